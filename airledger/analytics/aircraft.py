@@ -7,8 +7,10 @@ from airledger.functions.text import non_blank, non_empty
 from airledger.functions.times import DAY, SECOND, micros_between, time_slot, utc_day
 from airledger.operators.components import connected_components
 from airledger.operators.observations import addressed, recency, sightings
-from airledger.operators.sequences import join_spells, running_total, spell_pieces, value_runs, with_previous
+from airledger.operators.runs import value_runs
+from airledger.operators.sequences import running_total, with_previous
 from airledger.operators.sessions import ended_session_windows, session_windows
+from airledger.operators.spells import join_spells, spell_pieces
 from airledger.operators.windows import TimeWindows
 from airledger.workspace import materialize
 

@@ -25,6 +25,7 @@ def traffic_rollup(snapshots: DataFrame, messages: DataFrame) -> DataFrame:
         F.bool_or(F.col("lat").isNotNull() & F.col("lon").isNotNull()).alias("is_located"),
     )
     received = messages.groupBy(slot_start("received_at", HOUR).alias("hour")).agg(F.count("*").alias("messages"))
+    total_of_nothing = snapshots.sparkSession.range(1, numPartitions=1).toDF("snapshots")
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("snapshots", "messages")]
     grain = F.when(F.col("hour").isNotNull(), "hour").when(F.col("day").isNotNull(), "day").otherwise("all")
     label = F.coalesce(F.substring_index(wall_clock("hour", "UTC"), ":", 1), "day", F.lit("all"))
@@ -34,6 +35,7 @@ def traffic_rollup(snapshots: DataFrame, messages: DataFrame) -> DataFrame:
         .withColumn("day", day_label("hour"))
         .groupingSets([["hex", "day", "hour"], ["hex", "day"], ["hex"]], "hex", "day", "hour")
         .agg(*totals, F.bool_or("is_located").alias("is_located"))
+        .unionByName(total_of_nothing, allowMissingColumns=True)
         .groupBy("day", "hour")
         .agg(
             *totals,

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.text import matches
@@ -45,9 +45,9 @@ def replay_windows(sessions: DataFrame, days: DataFrame, day_key: str, prefix: s
     return TimeWindows(materialize(windows), [day_key, "session_id"])
 
 
-def replay_payloads(source: Recordings, days: DataFrame, day_key: str, prefix: str) -> Payloads:
-    """A payload for each session and day, from one scan of the snapshots and one of the messages."""
-    windows = replay_windows(source.sessions(), days, day_key, prefix)
+def replay_payloads(source: Recordings, days: DataFrame, prefix: str) -> Payloads:
+    """A payload for each session and ``local_day``, from one scan of the snapshots and one of the messages."""
+    windows = replay_windows(source.sessions(), days, "local_day", prefix)
     return Payloads.of_windows(source.snapshots(), source.messages(), windows)
 
 
@@ -67,16 +67,19 @@ def export_summary(payloads: Payloads, day_key: str) -> DataFrame:
     )
 
 
-def _replay(source: Recordings, settings: ExportSettings, days: DataFrame, day_key: str, area: str) -> Replay:
-    payloads = replay_payloads(source, days, day_key, settings.prefix).materialized()
-    path = document_path(area, *payloads.keys)
-    return Replay(payloads, write_session_documents(payloads.without_empty(), settings, path))
+def _replay(source: Recordings, settings: ExportSettings, days: DataFrame) -> Replay:
+    payloads = replay_payloads(source, days, settings.prefix).materialized()
+    return Replay(payloads, _write(payloads, settings, "replays"))
+
+
+def _write(payloads: Payloads, settings: ExportSettings, area: str) -> DataFrame:
+    return write_session_documents(payloads.without_empty(), settings, document_path(area, *payloads.keys))
 
 
 def replay_day(source: Recordings, settings: ExportSettings, day: date, as_of: datetime) -> Replay:
     """Write and queue the documents of one day in the settings' zone, as far as it has run by ``as_of``."""
     days = day_windows(local_days(source.spark, day, day, [settings.zone]), instant(as_of))
-    replay = _replay(source, settings, days, "local_day", "replays")
+    replay = _replay(source, settings, days)
     sizes = replay.receipts.select("session_id", "aircraft", "path")
     report = replay.payloads.headers.join(sizes, "session_id", "left").fillna(0, ["aircraft"]).drop("as_of")
     report = publish(report, settings.table_folder(f"replay_reports/{day}"))
@@ -114,7 +117,7 @@ def backfill(
     for offset in range(0, len(pending), days_per_step):
         step = pending[offset : offset + days_per_step]
         days = local_days(source.spark, step[0], step[-1], [settings.zone]).where(F.col("local_day").isin(step))
-        replay = _replay(source, settings, day_windows(days, instant(as_of)), "local_day", "replays")
+        replay = _replay(source, settings, day_windows(days, instant(as_of)))
         # A row without a session marks each day as finished, whether or not it had documents.
         listed = _manifest_rows(replay).unionByName(days.select("local_day"), allowMissingColumns=True)
         manifest.append(listed.withColumn("run", F.lit(run)))
@@ -149,11 +152,22 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 
 def run_requests(source: Recordings, requests: DataFrame, settings: ExportSettings) -> DataFrame:
-    """Replay all valid requests together, each into a folder of its own, and store a report on every request."""
-    checked = materialize(check_requests(requests))
-    is_valid = F.col("status") == "done"
-    replay = _replay(source, settings, checked.where(is_valid), "request_id", "requests")
-    summary = export_summary(replay.payloads, "request_id")
+    """Replay all valid requests together, each into a folder of its own, and store a report on every request.
+
+    Requests often ask for the same stretch of a session, so each distinct window is reduced only once.
+    """
+    checked, is_valid = materialize(check_requests(requests)), F.col("status") == "done"
+    windows = replay_windows(source.sessions(), checked.where(is_valid), "request_id", settings.prefix)
+    bounds = ["window_start", "window_end"]
+    distinct = TimeWindows(windows.rows.select(*bounds, "as_of").distinct(), bounds)
+    shared = Payloads.of_windows(source.snapshots(), source.messages(), distinct).materialized()
+    payloads = Payloads(
+        windows.rows.join(shared.headers.drop("as_of"), bounds),
+        shared.entries.join(windows.rows.select(*windows.keys, *bounds), bounds),
+        windows.keys,
+    )
+    _write(payloads, settings, "requests")
+    summary = export_summary(payloads, "request_id")
     figures = [F.when(is_valid, F.coalesce(name, F.lit(0))).alias(name) for name in summary.columns[1:]]
     report = checked.join(summary, "request_id", "left").select("request_id", "status", "day_start", "day_end", *figures)
     return publish(report, settings.table_folder("request_report"))

@@ -16,11 +16,13 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column, value_type: str)
     """Add ``text`` parsed as ``value_type``, or null unless the whole text is one such JSON value.
 
     Spark's parsers stop after the first value and ignore what follows it. Parsing the text as the
-    first of two array elements exposes such leftovers. The separate projection keeps it to one parse.
+    first of two array elements exposes such leftovers. The result passes through a one-row generator,
+    because the optimizer would otherwise copy the parse into every later filter that depends on it.
     """
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{value_type}>", _STRICT)
+    once = rows.withColumn(name, F.explode_outer(F.array(parsed)))
     is_whole = (F.size(name) == 2) & F.get(name, 1).isNull()
-    return rows.withColumn(name, parsed).withColumn(name, F.when(is_whole, F.get(name, 0)))
+    return once.withColumn(name, F.when(is_whole, F.get(name, 0)))
 
 
 def loose_text(printed: Column, json_text: Column, key: str) -> Column:

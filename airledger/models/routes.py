@@ -12,7 +12,7 @@ from airledger.functions.geo import from_cartesian, to_cartesian
 from airledger.functions.times import MINUTE, micros_between
 from airledger.models.motion import MAX_ALTITUDE
 from airledger.operators.observations import distinct_fixes, sightings
-from airledger.operators.sequences import with_spells
+from airledger.operators.spells import with_spells
 from airledger.workspace import materialize
 
 WAYPOINTS = 4

@@ -4,7 +4,7 @@ A payload can list millions of aircraft, so it stays two flat tables, a header a
 a consumer asks for another form.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import SECOND, epoch_seconds, floor_div, time_slot
 from airledger.operators.observations import latest_per_aircraft
-from airledger.operators.records import aircraft_records, drop_unidentified, position_records
+from airledger.operators.records import aircraft_records, drop_unidentified
 from airledger.operators.sequences import number_rows
 from airledger.operators.windows import TimeWindows
 from airledger.schemas import ENTRY_FIELDS, SNAPSHOT_FIELDS
@@ -20,29 +20,20 @@ from airledger.workspace import materialize
 
 _OMIT_NULLS = {"ignoreNullFields": "true"}
 
+RecordMaker = Callable[[DataFrame, str], DataFrame]
 
-def newest_in_windows(snapshots: DataFrame, windows: TimeWindows, fields: Sequence[str] = SNAPSHOT_FIELDS) -> DataFrame:
-    """Each aircraft's newest snapshot in each window, with the window's keys and ``as_of``.
 
-    Only ``fields`` and the JSON column are carried. Where the windows have a ``stored_by`` column,
-    each sees just the snapshots that had been stored by then.
+def window_entries(snapshots: DataFrame, windows: TimeWindows, to_records: RecordMaker = aircraft_records) -> DataFrame:
+    """The entries of each window's document: every aircraft's newest snapshot, aged to the window's ``as_of``.
+
+    Only the rows that survive the reduction are parsed and cleaned. Where the windows have a
+    ``stored_by`` column, each sees just the snapshots that had been stored by then.
     """
     inside = windows.assign(snapshots, "captured_at")
     if "stored_by" in windows.rows.columns:
         inside = inside.where(F.col("stored_at") <= F.col("stored_by"))
-    needed = inside.select(*windows.keys, "as_of", "snapshot_id", "captured_at", *fields, "snapshot")
-    return latest_per_aircraft(needed, windows.keys)
-
-
-def window_entries(snapshots: DataFrame, windows: TimeWindows) -> DataFrame:
-    """The entries of each window's document. Only rows that survive the reduction are parsed."""
-    return drop_unidentified(aircraft_records(newest_in_windows(snapshots, windows), "as_of")).drop("as_of")
-
-
-def window_positions(snapshots: DataFrame, windows: TimeWindows) -> DataFrame:
-    """The same entries with only their identity, age and position, which needs far fewer columns."""
-    newest = newest_in_windows(snapshots, windows, ["icao", "lat", "lon"])
-    return drop_unidentified(position_records(newest, "as_of")).drop("as_of")
+    needed = inside.select(*windows.keys, "as_of", "snapshot_id", "captured_at", *SNAPSHOT_FIELDS, "snapshot")
+    return drop_unidentified(to_records(latest_per_aircraft(needed, windows.keys), "as_of")).drop("as_of")
 
 
 def total_messages(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.times import MINUTE, floor_div, micros_between, time_slot
+from airledger.functions.times import MINUTE, floor_div, time_slot
 
 SLICE = "slice_no"
 SLICE_WIDTH = 15 * MINUTE
@@ -59,10 +59,10 @@ def with_previous(
         .where(F.col(SLICE).isNotNull())
     )
     return (
-        sliced.unionByName(lent)
+        sliced.unionByName(lent.withColumn("is_lent", F.lit(True)), allowMissingColumns=True)
         .withColumn("previous", F.lag(F.struct(*values)).over(Window.partitionBy(*keys, SLICE).orderBy(*order)))
-        .where(F.col(SLICE) == time_slot(order[0], slice_width))
-        .drop(SLICE)
+        .where(F.col("is_lent").isNull())
+        .drop(SLICE, "is_lent")
     )
 
 
@@ -72,107 +72,3 @@ def slices_within_reach(time: str, reach: int, slice_width: int = SLICE_WIDTH) -
     A window over one slice can then look back that far without needing any other slice.
     """
     return F.explode(F.sequence(time_slot(time, slice_width), floor_div(F.unix_micros(time) + reach, slice_width)))
-
-
-def number_spells(pieces: DataFrame, max_gap: int) -> DataFrame:
-    """Add ``spell_no``, from 1, shared by an aircraft's pieces that are at most ``max_gap`` apart.
-
-    A piece is a stretch ``first_seen`` to ``last_seen`` of one ``hex``; pieces may overlap. Their
-    number per aircraft must be limited by the length of the recording, not by its traffic.
-    """
-    in_order = Window.partitionBy("hex").orderBy("first_seen", "last_seen")
-    reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts_spell = F.coalesce(micros_between(reached, "first_seen") > max_gap, F.lit(True))
-    return pieces.withColumn("spell_no", starts_spell.cast("long")).withColumn(
-        "spell_no", F.sum("spell_no").over(in_order)
-    )
-
-
-def spell_pieces(sightings: DataFrame, max_gap: int, *figures: Column) -> DataFrame:
-    """Summarize sightings by aircraft and slot of ``max_gap``, numbered as by :func:`number_spells`.
-
-    No gap inside so short a slot can end a spell, so a plain aggregate does the bulk of the work.
-    """
-    pieces = sightings.groupBy("hex", time_slot("captured_at", max_gap).alias(SLICE)).agg(
-        F.min("captured_at").alias("first_seen"),
-        F.max("captured_at").alias("last_seen"),
-        F.count("*").alias("snapshots"),
-        *figures,
-    )
-    return number_spells(pieces, max_gap)
-
-
-def join_spells(pieces: DataFrame, *figures: Column) -> DataFrame:
-    """Reduce numbered pieces to one row per spell, with any further aggregates."""
-    return pieces.groupBy("hex", "spell_no").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("snapshots").alias("snapshots"),
-        *figures,
-    )
-
-
-def with_spells(rows: DataFrame, max_gap: int, *, spells_of: DataFrame) -> DataFrame:
-    """Add ``spell_no``, ``first_seen`` and ``last_seen`` to rows that derive from the sightings ``spells_of``."""
-    spell = Window.partitionBy("hex", "spell_no")
-    slots = spell_pieces(spells_of, max_gap).select(
-        "hex",
-        SLICE,
-        "spell_no",
-        F.min("first_seen").over(spell).alias("first_seen"),
-        F.max("last_seen").over(spell).alias("last_seen"),
-    )
-    return rows.withColumn(SLICE, time_slot("captured_at", max_gap)).join(slots, ["hex", SLICE]).drop(SLICE)
-
-
-def value_runs(
-    sightings: DataFrame, value: str, max_gap: int | None = None, slice_width: int = SLICE_WIDTH
-) -> DataFrame:
-    """One row for each run of an aircraft's consecutive sightings that share a non-null ``value``.
-
-    A pause of more than ``max_gap`` microseconds also ends a run. The columns are ``hex``, ``run_no``
-    (from 1), ``snapshots``, ``last_seen``, and the structs ``first`` and ``next``: the time, id and
-    value of the run's first sighting and of the sighting that follows the run.
-    """
-
-    def continues(earlier: Column, later: Column) -> Column:
-        same = earlier[value] == later[value]
-        if max_gap is not None:
-            same &= micros_between(earlier["captured_at"], later["captured_at"]) <= max_gap
-        return F.coalesce(same, F.lit(False)).cast("long")
-
-    in_slice = Window.partitionBy("hex", SLICE).orderBy("captured_at", "snapshot_id")
-    in_aircraft = Window.partitionBy("hex").orderBy(SLICE)
-    sighting = F.struct("captured_at", "snapshot_id", value)
-    sliced = sightings.select(
-        "hex", "captured_at", "snapshot_id", value, time_slot("captured_at", slice_width).alias(SLICE)
-    )
-    pieces = (
-        sliced.withColumn("starts", 1 - continues(F.lag(sighting).over(in_slice), sighting))
-        .withColumn("piece_no", F.sum("starts").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("hex", SLICE, "piece_no")
-        .agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"), F.count("*").alias("snapshots"))
-    )
-    seams = (
-        pieces.groupBy("hex", SLICE)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("pieces"))
-        .withColumn("new_runs", F.col("pieces") - continues(F.lag("last").over(in_aircraft), F.col("first")))
-        .select(
-            "hex",
-            SLICE,
-            (F.sum("new_runs").over(in_aircraft) - F.col("pieces")).alias("run_offset"),
-            F.lead("first").over(in_aircraft).alias("after_slice"),
-        )
-    )
-    next_piece = F.lead("first").over(Window.partitionBy("hex", SLICE).orderBy("piece_no"))
-    return (
-        pieces.withColumn("next", next_piece)
-        .join(seams, ["hex", SLICE])
-        .groupBy("hex", (F.col("run_offset") + F.col("piece_no")).alias("run_no"))
-        .agg(
-            F.sum("snapshots").alias("snapshots"),
-            F.max("last.captured_at").alias("last_seen"),
-            F.min("first").alias("first"),
-            F.max_by(F.coalesce("next", "after_slice"), SLICE).alias("next"),
-        )
-    )

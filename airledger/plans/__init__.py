@@ -7,3 +7,21 @@ and without one uses a new folder under ``spark.checkpoint.dir``.
 Beside a query stands, where SQL can say it, a plain DuckDB statement of its result with the default
 arguments. The tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query, by name."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "tables"]
+    }

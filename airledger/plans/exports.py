@@ -11,6 +11,7 @@ from airledger.functions.times import instant
 from airledger.operators import payloads
 from airledger.operators.calendar import day_windows, hour_windows, local_days
 from airledger.operators.naming import session_document_path
+from airledger.operators.records import position_records
 from airledger.operators.windows import TimeWindows
 from airledger.plans import sql
 from airledger.plans.defaults import AS_OF, FIRST_DAY, HOME_ZONE, LAST_DAY, RECORDING_START, REPLAY_DAY, export_settings
@@ -136,7 +137,7 @@ def assemble_payloads(
     windows = TimeWindows(hours.rows.withColumn("as_of", F.col("window_end")), hours.keys)
     hourly = payloads.Payloads(
         payloads.attach_message_counts(windows, source.messages()),
-        payloads.window_positions(source.snapshots(), windows),
+        payloads.window_entries(source.snapshots(), windows, position_records),
         windows.keys,
     )
     nested = payloads.assemble_payloads(hourly, ["hex", "seen", "lat", "lon"])
@@ -258,7 +259,7 @@ def _period_payloads(
     as_of: datetime = AS_OF,
 ) -> payloads.Payloads:
     days = day_windows(local_days(spark, first, last, [zone]), instant(as_of))
-    return replay.replay_payloads(TableFolder(spark, tables), days, "local_day", "aircraft")
+    return replay.replay_payloads(TableFolder(spark, tables), days, "aircraft")
 
 
 def attach_message_counts(spark: SparkSession, tables: str, **period) -> DataFrame:

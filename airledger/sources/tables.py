@@ -16,17 +16,19 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
-def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Give ``rows`` exactly the declared columns of ``table``.
-
-    A missing column is an error rather than a column of nulls. Timestamps without a zone are UTC.
-    """
-    found = {field.name.lower(): field.dataType for field in rows.schema}
-    missing = [name for name in table.schema.names if name not in found]
-    if missing:
+def require_columns(rows: DataFrame, table: Table) -> None:
+    """Refuse input that lacks a declared column, which Spark would otherwise read as nulls."""
+    found = {name.lower() for name in rows.columns}
+    if missing := [name for name in table.schema.names if name not in found]:
         raise ValueError(f"{table.name} lacks the column(s) {', '.join(missing)}")
+
+
+def conform(rows: DataFrame, table: Table) -> DataFrame:
+    """Give ``rows`` exactly the declared columns of ``table``. Timestamps without a zone are taken as UTC."""
+    require_columns(rows, table)
     if rows.schema == table.schema:
         return rows
+    found = {field.name.lower(): field.dataType for field in rows.schema}
     return rows.select(*[_as_declared(field, found[field.name]).alias(field.name) for field in table.schema])
 
 
@@ -75,7 +77,11 @@ class TableFolder(Recordings):
         path = self.path(table)
         if table.optional and not exists(self.spark, path):
             return empty_table(self.spark, table.schema)
-        return conform(self.spark.read.parquet(path), table)
+        rows = self.spark.read.parquet(path)
+        if any(data_type == "timestamp_ntz" for _, data_type in rows.dtypes):
+            # Asked for an instant, the reader takes the stored value as UTC, and filters still reach it.
+            rows = self.spark.read.schema(rows.schema.toDDL().replace(" TIMESTAMP_NTZ", " TIMESTAMP")).parquet(path)
+        return conform(rows, table)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """``table`` as a stream that takes each of its files once, oldest first."""

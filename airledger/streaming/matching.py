@@ -35,7 +35,7 @@ class MessageMatch(StreamJob):
         )
 
     def commit(self, rows: DataFrame, batch: str) -> None:
-        self._events.append(rows.withColumn("day_no", time_slot("at", DAY)).hint("rebalance", "day_no"), batch)
+        self._events.append(rows.withColumn("day_no", time_slot("at", DAY)), batch)
         arrived = self._events.read_last_batch()
         reports, bursts = _split(arrived) if self.table.is_new() else self._around(arrived)
         self.table.append(backing_messages(reports, bursts, self.reach), batch)

@@ -11,8 +11,8 @@ from airledger.functions.times import SECOND, instant, local_day
 from airledger.operators.observations import filter_recent, latest_per_aircraft, newest_rows, sightings
 from airledger.operators.payloads import order_by_recency
 from airledger.operators.records import aircraft_records, drop_unidentified
-from airledger.operators.sequences import join_spells, number_spells, spell_pieces
 from airledger.operators.sessions import session_windows
+from airledger.operators.spells import join_spells, number_spells, spell_pieces
 from airledger.schemas import SNAPSHOTS
 from airledger.settings import DEFAULT_MAX_AGE_SECONDS, ExportSettings
 from airledger.sinks.documents import write_latest_document

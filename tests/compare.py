@@ -15,7 +15,7 @@ def run_sql(statement: str, tables: str | Path) -> pa.Table:
         for path in Path(tables).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _sort_key(value: object) -> str:
@@ -25,7 +25,7 @@ def _sort_key(value: object) -> str:
         return _sort_key(sorted(value.values(), key=lambda item: isinstance(item, (float, list))))
     if isinstance(value, list):
         return "|".join(map(_sort_key, value))
-    return str(value) if not isinstance(value, str) else repr(value)
+    return repr(value) if isinstance(value, str) else str(value)
 
 
 def _same(left: object, right: object) -> bool:
