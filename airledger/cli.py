@@ -27,6 +27,12 @@ logger = logging.getLogger(__name__)
 PASSWORD_VARIABLE = "AIRLEDGER_DB_PASSWORD"
 API_KEY_VARIABLE = "AIRLEDGER_API_KEY"
 
+# Live mode runs the same plans at every poll: keep their compiled code, and free their checkpoints.
+SESSION_OPTIONS = {
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def _day(text: str) -> date:
     try:
@@ -133,7 +139,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("airledger").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("airledger").getOrCreate()
+    spark = SparkSession.builder.appName("airledger").config(map=SESSION_OPTIONS).getOrCreate()
     source = _source(spark, arguments)
     settings = ExportSettings(
         arguments.output, arguments.prefix, arguments.zone, arguments.max_age, arguments.latest_name or None

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,9 +115,8 @@ def backfill(
     finished = manifest.read().where(in_range & is_day_row & (F.col("run") == run)).select("local_day").collect()
     wanted = {first + timedelta(days=offset) for offset in range((last - first).days + 1)}
     pending = sorted(wanted - {row.local_day for row in finished})
-    for offset in range(0, len(pending), days_per_step):
-        step = pending[offset : offset + days_per_step]
-        days = local_days(source.spark, step[0], step[-1], [settings.zone]).where(F.col("local_day").isin(step))
+    for step in batched(pending, days_per_step):
+        days = local_days(source.spark, step[0], step[-1], [settings.zone]).where(F.col("local_day").isin(*step))
         replay = _replay(source, settings, day_windows(days, instant(as_of)))
         # A row without a session marks each day as finished, whether or not it had documents.
         listed = _manifest_rows(replay).unionByName(days.select("local_day"), allowMissingColumns=True)

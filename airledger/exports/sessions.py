@@ -1,18 +1,15 @@
-"""The finished document of each ended session, and its repair when snapshots arrive late."""
+"""The finished document of each ended session."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.naming import document_name, session_document_path
-from airledger.operators.payloads import Payloads, attach_message_counts, window_entries
+from airledger.operators.payloads import Payloads
 from airledger.operators.sessions import ended_session_windows
 from airledger.operators.windows import TimeWindows
-from airledger.schemas import ENTRY_SCHEMA
 from airledger.settings import ExportSettings
 from airledger.sinks.documents import write_session_documents
-from airledger.sinks.tables import VersionedTable, upsert_by
 from airledger.sources.tables import Recordings
-from airledger.workspace import materialize
 
 
 def finished_windows(sessions: DataFrame, settings: ExportSettings) -> TimeWindows:
@@ -32,86 +29,3 @@ def export_sessions(source: Recordings, settings: ExportSettings) -> Payloads:
     payloads = session_payloads(source, settings).materialized()
     write_session_documents(payloads, settings, session_document_path())
     return payloads
-
-
-class ExportedEntries:
-    """The entries that each ended session was exported with, kept to find the ones gone stale.
-
-    Beside its entries, a session has one row without a snapshot, so that an export without entries
-    is on record as well.
-    """
-
-    def __init__(self, spark: SparkSession, settings: ExportSettings):
-        self.settings = settings
-        schema = f"session_id long, snapshot_id long, captured_at timestamp, {ENTRY_SCHEMA.toDDL()}"
-        self._table = VersionedTable(
-            spark, settings.table_folder("session_entries"), schema, merge=upsert_by("session_id")
-        )
-
-    def read(self) -> DataFrame:
-        """The entries on record."""
-        return self._table.read().where(F.col("snapshot_id").isNotNull())
-
-    def record_first_exports(self, source: Recordings) -> None:
-        """Record, for sessions not yet on record, the entries as they stood when the session ended."""
-        windows = finished_windows(source.sessions(), self.settings).rows
-        new = windows.join(self._sessions_on_record(), "session_id", "left_anti")
-        at_the_time = TimeWindows(new.withColumn("stored_by", F.col("window_end")), ["session_id"])
-        if not new.isEmpty():
-            self._replace_sessions(new, window_entries(source.snapshots(), at_the_time))
-
-    def repair(self, source: Recordings) -> DataFrame:
-        """Rewrite and queue again the sessions whose entries have changed, and report on each.
-
-        Only sessions with a snapshot stored after their end are looked at. Documents go out before
-        the record is updated, so an interrupted repair is simply found due again.
-        """
-        snapshots = source.snapshots()
-        suspects = TimeWindows(materialize(self._with_late_snapshots(snapshots, source.sessions())), ["session_id"])
-        fresh = materialize(window_entries(snapshots, suspects))
-        recorded = self.read().join(suspects.rows, "session_id", "left_semi")
-        changed = materialize(suspects.rows.join(_entry_changes(recorded, fresh), "session_id"))
-        if not changed.isEmpty():
-            entries = fresh.join(changed, "session_id", "left_semi")
-            headers = attach_message_counts(TimeWindows(changed, ["session_id"]), source.messages())
-            write_session_documents(Payloads(headers, entries, ["session_id"]), self.settings, session_document_path())
-            self._replace_sessions(changed, entries)
-        return changed.select(
-            "session_id", "late_snapshots", "aircraft_before", "aircraft_after", "entries_added", "entries_removed"
-        )
-
-    def _sessions_on_record(self) -> DataFrame:
-        return self._table.read().where(F.col("snapshot_id").isNull()).select("session_id")
-
-    def _with_late_snapshots(self, snapshots: DataFrame, sessions: DataFrame) -> DataFrame:
-        windows = finished_windows(sessions, self.settings)
-        late = (
-            windows.assign(snapshots, "captured_at")
-            .where(F.col("stored_at") > F.col("window_end"))
-            .groupBy("session_id")
-            .agg(F.count("*").alias("late_snapshots"))
-        )
-        return windows.rows.join(late, "session_id").join(self._sessions_on_record(), "session_id", "left_semi")
-
-    def _replace_sessions(self, sessions: DataFrame, entries: DataFrame) -> None:
-        self._table.append(entries.unionByName(sessions.select("session_id"), allowMissingColumns=True))
-
-
-def _entry_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Compare two sets of entries by snapshot id, for the sessions in which they differ."""
-    sides = before.select("session_id", "snapshot_id", F.lit(False).alias("is_after")).unionByName(
-        after.select("session_id", "snapshot_id", F.lit(True).alias("is_after"))
-    )
-    was, stays = F.col("was"), F.col("stays")
-    return (
-        sides.groupBy("session_id", "snapshot_id")
-        .agg(F.bool_or(~F.col("is_after")).alias("was"), F.bool_or("is_after").alias("stays"))
-        .groupBy("session_id")
-        .agg(
-            F.count_if(was).alias("aircraft_before"),
-            F.count_if(stays).alias("aircraft_after"),
-            F.count_if(~was).alias("entries_added"),
-            F.count_if(~stays).alias("entries_removed"),
-        )
-        .where(F.col("entries_added") + F.col("entries_removed") > 0)
-    )

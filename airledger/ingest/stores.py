@@ -1,11 +1,13 @@
 """The recorded tables in long-term storage, split by day so that an export opens only the days it needs."""
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.times import day_label, utc_day
+from airledger.operators.observations import filter_window
 from airledger.schemas import MESSAGES, SESSIONS, SNAPSHOTS, Table
 from airledger.sinks.tables import VersionedTable
 from airledger.sources.tables import Recordings, conform
@@ -26,20 +28,24 @@ class SnapshotStore:
         """All stored snapshots."""
         return self._table.read()
 
-    def add(self, snapshots: DataFrame) -> None:
-        """Add one batch, or any number of waiting ones in a single pass, entirely or not at all.
+    def add(self, snapshots: DataFrame, batches_per_step: int = 7) -> None:
+        """Add the batches in ``snapshots``, oldest first. Each step of a few is stored whole or not at all.
 
-        Rows that are stored already are left out, so a batch may come twice or grow. Finding them
-        reads only the ids of the batches concerned.
+        A batch that is stored already is recognized by a checksum of its ids and skipped, so a stopped
+        run resumes and a second delivery changes nothing. Of a batch that has grown, the new rows are added.
         """
         rows = conform(snapshots, SNAPSHOTS).withColumns(
             {"capture_day": day_label("captured_at"), "arrival_day": utc_day("stored_at")}
         )
-        if not self._table.is_new():
-            first, last = rows.agg(F.min("arrival_day"), F.max("arrival_day")).first()
-            stored = self.read().where(F.col("arrival_day").between(first, last))
-            rows = rows.join(stored.select("snapshot_id"), "snapshot_id", "left_anti")
-        self._table.append(_in_large_files(rows, "capture_day", "captured_at"))
+        stored = _batch_checksums(self.read())
+        waiting = sorted(day for day, checksum in _batch_checksums(rows).items() if stored.get(day) != checksum)
+        for days in batched(waiting, batches_per_step):
+            start, end = (datetime.combine(day, time.min) for day in (days[0], days[-1] + timedelta(days=1)))
+            in_step = F.col("arrival_day").isin(*days)
+            new_rows = filter_window(rows, "stored_at", start, end).where(in_step)
+            if stored.keys() & days:
+                new_rows = new_rows.join(self.read().where(in_step), "snapshot_id", "left_anti")
+            self._table.append(_in_large_files(new_rows, ["capture_day", "arrival_day"], "captured_at"))
 
     def summary(self) -> DataFrame:
         """What each capture day holds."""
@@ -78,7 +84,7 @@ class MessageStore(StreamJob):
         return messages.withColumn("receive_day", day_label("received_at"))
 
     def commit(self, rows: DataFrame, batch: str) -> None:
-        self.table.append(_in_large_files(rows, "receive_day", "received_at"), batch)
+        self.table.append(_in_large_files(rows, ["receive_day"], "received_at"), batch)
 
     def summary(self) -> DataFrame:
         """What each receive day holds."""
@@ -142,7 +148,12 @@ class Warehouse(Recordings):
         return {SNAPSHOTS.name: self.snapshot_store, MESSAGES.name: self.message_store}[table.name].read()
 
 
-def _in_large_files(rows: DataFrame, day: str, time: str) -> DataFrame:
-    """Bring each day's rows together in time order. Unlike a repartition, this splits a crowded day."""
-    by_folder = [name for name in (day, "arrival_day") if name in rows.columns]
-    return rows.hint("rebalance", day).sortWithinPartitions(*by_folder, time)
+def _batch_checksums(snapshots: DataFrame) -> dict[date, tuple[int, int]]:
+    """The size of each batch and a hash of its set of ids."""
+    checksum = F.struct(F.count("*"), F.bit_xor(F.xxhash64("snapshot_id")))
+    return dict(snapshots.groupBy("arrival_day").agg(checksum).collect())
+
+
+def _in_large_files(rows: DataFrame, folders: list[str], time_column: str) -> DataFrame:
+    """Bring each folder's rows together in time order. Unlike a repartition, this splits a crowded day."""
+    return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, time_column)

@@ -1,5 +1,7 @@
 """Checks that set unusable snapshots aside before they are exported."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,13 @@ from airledger.functions.text import matches, non_empty
 from airledger.sinks.tables import publish
 
 
+class Validation(NamedTuple):
+    """The sound snapshots, unchanged, and the others with their ``broken_rules``."""
+
+    accepted: DataFrame
+    quarantine: DataFrame
+
+
 def _rules(parsed: Column) -> dict[str, Column]:
     """The condition under which each rule is broken. Null counts as not broken."""
     return {
@@ -29,11 +38,14 @@ def with_broken_rules(snapshots: DataFrame) -> DataFrame:
     return parsed.withColumn("broken_rules", F.array_compact(F.array(*names))).drop("parsed")
 
 
-def validate_snapshots(snapshots: DataFrame, folder: str) -> DataFrame:
-    """Store each snapshot under ``outcome=accepted`` or ``outcome=quarantined``, and return the quarantine.
+def validate_snapshots(snapshots: DataFrame, folder: str) -> Validation:
+    """Store the sound snapshots under ``outcome=accepted`` and the others under ``outcome=quarantined``.
 
-    Both come from one write, so the input is read once and no snapshot can end up in both or neither.
+    Both tables come from one write: the input is read once, and no snapshot can be in both or neither.
     """
     outcome = F.when(F.size("broken_rules") == 0, "accepted").otherwise("quarantined")
     stored = publish(with_broken_rules(snapshots).withColumn("outcome", outcome), folder, partition_by=["outcome"])
-    return stored.where(F.col("outcome") == "quarantined").drop("outcome")
+    return Validation(
+        accepted=stored.where(F.col("outcome") == "accepted").select(*snapshots.columns),
+        quarantine=stored.where(F.col("outcome") == "quarantined").drop("outcome"),
+    )

@@ -1,5 +1,6 @@
 """Suggesting an aircraft's type from how high and how fast it flies."""
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -14,32 +15,41 @@ from airledger.models.motion import plausible_motion
 from airledger.operators.observations import sightings
 from airledger.workspace import materialize
 
+_EXAMPLES_PER_TASK = 200_000
+
 
 def daily_examples(snapshots: DataFrame) -> DataFrame:
     """One row per aircraft and UTC day: its most frequent type as ``label``, and its ``features``.
 
-    The features are the least, mean and greatest altitude, speed and rate of climb or descent.
+    The features are the least, greatest and mean altitude, speed and rate of climb or descent. They
+    are summed as whole numbers, so that not even their rounding depends on how the rows are labelled.
     """
-    measures = {"altitude": F.col("altitude"), "speed": F.col("speed"), "rate": F.abs("vertical_rate")}
-    reducers = {"min": F.min, "max": F.max, "sum": F.sum}
-    figures = [(f"{kind}_{name}", reducer, value) for name, value in measures.items() for kind, reducer in reducers.items()]
-    per_type = (
+    measures = {"altitude": F.col("altitude"), "speed": F.floor(F.col("speed") * 10), "rate": F.abs("vertical_rate")}
+    partial_figures, features = [F.count("*").alias("rows")], []
+    for name, value in measures.items():
+        least, greatest, total = (f"{figure}_{name}" for figure in ("least", "greatest", "total"))
+        partial_figures += [F.min(value).alias(least), F.max(value).alias(greatest), F.sum(value).alias(total)]
+        features += [F.min(least), F.max(greatest), F.sum(total) / F.sum("rows")]
+    commonest_first = F.when(F.col("label").isNotNull(), F.struct(-F.col("rows"), "label"))
+    return (
         sightings(snapshots.where(plausible_motion()))
         .groupBy("hex", utc_day("captured_at").alias("utc_day"), non_empty("type_code").alias("label"))
-        .agg(F.count("*").alias("rows"), *[reducer(value).alias(name) for name, reducer, value in figures])
-    )
-    commonest_first = F.when(F.col("label").isNotNull(), F.struct(-F.col("rows"), "label"))
-    features = [reducer(name) / (F.sum("rows") if reducer is F.sum else 1) for name, reducer, _ in figures]
-    return per_type.groupBy("hex", "utc_day").agg(
-        F.min_by("label", commonest_first).alias("label"), array_to_vector(F.array(*features)).alias("features")
+        .agg(*partial_figures)
+        .groupBy("hex", "utc_day")
+        .agg(F.min_by("label", commonest_first).alias("label"), array_to_vector(F.array(*features)).alias("features"))
     )
 
 
 def train_type_model(labelled: DataFrame, folder: str) -> None:
-    """Fit a random forest to labelled examples and save it, with its labels, in the unused ``folder``."""
+    """Fit a random forest to labelled examples and save it, with its labels, in the unused ``folder``.
+
+    The forest draws its samples by position, so the examples are put in a fixed order first.
+    """
+    tasks = math.ceil(labelled.count() / _EXAMPLES_PER_TASK)
+    in_fixed_order = labelled.repartition(tasks, "hex", "utc_day").sortWithinPartitions("hex", "utc_day")
     labels = StringIndexer(inputCol="label", outputCol="label_no").fit(labelled)
     forest = RandomForestClassifier(labelCol="label_no", numTrees=20, maxDepth=8, maxBins=64, seed=1)
-    forest.fit(labels.transform(labelled)).save(f"{folder}/forest")
+    forest.fit(labels.transform(in_fixed_order)).save(f"{folder}/forest")
     labels.save(f"{folder}/labels")
 
 

@@ -21,10 +21,26 @@ def forecast_messages(
     """Each forecast hour's true and expected number of messages, learned from the hours before them.
 
     Traffic follows the time of day, and little of it is logged while no session records. The model
-    is a linear one with two daily curves, for recorded and for unrecorded time, mixed by the share of
+    is therefore a daily curve for recorded time and a flat rate for the rest, mixed by the share of
     the hour that the session table covers.
     """
-    hours = hour_windows(messages.sparkSession, learn_from, forecast_until)
+    history = materialize(_hourly_history(messages, sessions, learn_from, forecast_until))
+    is_past = F.col("hour_start") < instant(forecast_from)
+    mean, spread = history.where(is_past).agg(F.avg("messages"), F.stddev_pop("messages")).first()
+    if spread:
+        # Learning multiples of the mean gives the penalty the same strength at any volume.
+        training = history.where(is_past).withColumn("label", F.col("messages") / mean)
+        ridge = LinearRegression(regParam=0.001, fitIntercept=False, standardization=False, solver="normal")
+        history = ridge.fit(training).transform(history)
+    else:
+        history = history.withColumn("prediction", F.lit(1.0))
+    expected = F.greatest("prediction", F.lit(0.0)) * (mean or 0.0)
+    return history.where(~is_past).select("hour_start", "messages", expected.alias("expected_messages"))
+
+
+def _hourly_history(messages: DataFrame, sessions: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Each hour's ``messages``, and ``features`` that come from the calendar and the sessions alone."""
+    hours = hour_windows(messages.sparkSession, start, end)
     periods = hours.rows.withColumnsRenamed({"window_start": "day_start", "window_end": "day_end"})
     gaps = gaps_by_period(sessions, periods).groupBy("hour_start")
     unrecorded = gaps.agg(F.sum(micros_between("window_start", "window_end")).alias("gap_micros"))
@@ -32,19 +48,6 @@ def forecast_messages(
     angle = F.pmod(F.unix_micros("hour_start"), F.lit(DAY)) * (2 * math.pi / DAY)
     daily_curve = [F.lit(1.0), F.sin(angle), F.cos(angle), F.sin(angle * 2), F.cos(angle * 2)]
     gap_share = F.col("gap_micros") / HOUR
-    terms = [term * (1 - gap_share) for term in daily_curve] + [term * gap_share for term in daily_curve[:3]]
-    history = materialize(
-        hours.with_counts(messages_per_window(messages, hours), unrecorded).select(
-            "hour_start", "messages", array_to_vector(F.array(*terms)).alias("features")
-        )
-    )
-    is_past = F.col("hour_start") < instant(forecast_from)
-    training = history.where(is_past)
-    least, most = training.agg(F.min("messages"), F.max("messages")).first()
-    if least == most:
-        expected = history.withColumn("prediction", F.lit(float(most or 0)))
-    else:
-        expected = LinearRegression(labelCol="messages", regParam=0.01, solver="normal").fit(training).transform(history)
-    return expected.where(~is_past).select(
-        "hour_start", "messages", F.greatest("prediction", F.lit(0.0)).alias("expected_messages")
-    )
+    features = array_to_vector(F.array(gap_share, *[term * (1 - gap_share) for term in daily_curve]))
+    counted = hours.with_counts(messages_per_window(messages, hours), unrecorded)
+    return counted.select("hour_start", "messages", features.alias("features"))

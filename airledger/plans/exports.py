@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.exports import replay, rolling
-from airledger.exports.sessions import ExportedEntries, export_sessions, session_payloads
+from airledger.exports.repair import ExportedEntries
+from airledger.exports.sessions import export_sessions, session_payloads
 from airledger.functions.times import instant
 from airledger.operators import payloads
 from airledger.operators.calendar import day_windows, hour_windows, local_days

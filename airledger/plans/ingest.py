@@ -67,8 +67,8 @@ FROM ranked JOIN (SELECT hex, count(*) AS writes, max(age_rank) AS age_rank FROM
 
 def snapshot_validation(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
     """Split the snapshots into accepted and quarantined ones, and list each rule that one breaks."""
-    quarantine = validate_snapshots(TableFolder(spark, tables).snapshots(), output_folder(spark, output))
-    return quarantine.select("snapshot_id", F.explode("broken_rules").alias("rule"))
+    validation = validate_snapshots(TableFolder(spark, tables).snapshots(), output_folder(spark, output))
+    return validation.quarantine.select("snapshot_id", F.explode("broken_rules").alias("rule"))
 
 
 SNAPSHOT_VALIDATION_SQL = f"""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from airledger.sources.tables import empty_table
-from airledger.workspace import child_names, exists
+from airledger.workspace import child_names, exists, hadoop_path
 
 VERSION = "version"
 MAX_UNMERGED_VERSIONS = 16
+KEPT_SUPERSEDED_VERSIONS = 60
 
 _FOLDER_NAME = re.compile(rf"{VERSION}=(\d+)_(whole|added)_([\w.-]+)")
 
@@ -32,7 +33,7 @@ class VersionedTable:
 
     Every batch gets a new folder, which counts once Spark has put its ``_SUCCESS`` marker there.
     Readers therefore see a batch entirely or not at all, an interrupted write is ignored, and a
-    batch that is stored already is not stored again. Nothing is overwritten or deleted.
+    batch that is stored already is not stored again. Nothing is ever overwritten.
 
     With ``merge``, appended batches are changes: the function reduces their union, which has a
     sortable ``version`` column, to the current rows. An upsert then costs only the changed rows.
@@ -52,6 +53,8 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self.merge = merge
+        self._written_here: list[str] = []
+        self._superseded_here: list[str] = []
 
     def batches(self) -> list[str]:
         """The names of the stored batches, oldest first."""
@@ -97,6 +100,15 @@ class VersionedTable:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
         self._write(rows, "whole", batch)
 
+    def discard_own_history(self) -> None:
+        """Delete the superseded folders that this very object wrote, but for the last few, which readers may hold.
+
+        Their batch names are forgotten with them, so this suits writers that repeat only their last batch.
+        """
+        while len(self._superseded_here) > KEPT_SUPERSEDED_VERSIONS:
+            file_system, folder = hadoop_path(self.spark, self._superseded_here.pop(0))
+            file_system.delete(folder, True)
+
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
         if batch is not None and self.has(batch):
             return
@@ -106,6 +118,10 @@ class VersionedTable:
             raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-', not {batch!r}")
         writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.folder}/{name}", partitionBy=self.partition_by or None)
+        if kind == "whole":
+            self._superseded_here += self._written_here
+            self._written_here = []
+        self._written_here.append(f"{self.folder}/{name}")
 
     def _current_versions(self) -> list[_Version]:
         current = []

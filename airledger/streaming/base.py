@@ -54,3 +54,4 @@ class StreamJob:
             rows.write.format("noop").mode("append").save()
         else:
             self.commit(rows, str(batch_id))
+            self.table.discard_own_history()

@@ -53,13 +53,14 @@ class PollFollower(StreamJob):
 
     def commit(self, rows: DataFrame, batch: str) -> None:
         if not self._transitions.has(batch):
-            before = _last_poll(self._transitions.read_last_batch())
+            before = _last_poll(self._transitions.read())
             polls = materialize(poll_sessions(rows, self.source.sessions()))
             if polls.isEmpty():
                 return
             labelled = session_transitions(before.unionByName(polls))
-            self._transitions.append(labelled.join(before, "tick_id", "left_anti"), batch)
-        self.act(self._transitions.read_last_batch(), batch)
+            self._transitions.replace(labelled.join(before, "tick_id", "left_anti"), batch)
+            self._transitions.discard_own_history()
+        self.act(self._transitions.read(), batch)
 
     def _file_name(self) -> Column:
         return document_name("started_at", self.settings.prefix, self.settings.zone)

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,32 +34,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _resolve(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.isFile(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, so that it means the same place in every process."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # The paths cross from the JVM as one text; asking for each name would cost two calls apiece.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{qualified(spark, folder)}/")[1:])

@@ -9,8 +9,9 @@ from pathlib import Path
 import pytest
 
 from airledger.exports import replay
+from airledger.exports.repair import ExportedEntries
 from airledger.exports.rolling import export_rolling
-from airledger.exports.sessions import ExportedEntries, export_sessions
+from airledger.exports.sessions import export_sessions
 from airledger.plans import exports as plans
 from airledger.plans import sql
 from airledger.schemas import ENTRY_FIELDS, REPLAY_REQUESTS, SNAPSHOTS

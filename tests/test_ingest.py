@@ -100,10 +100,9 @@ def test_aircraft_states_resume_at_the_first_unmerged_batch(spark, awkward, tmp_
 
 def test_every_snapshot_is_accepted_or_quarantined_unchanged(spark, awkward, tmp_path):
     snapshots = TableFolder(spark, awkward).snapshots()
-    quarantine = validate_snapshots(snapshots, str(tmp_path))
-    accepted = read_published(spark, str(tmp_path)).where(F.col("outcome") == "accepted")
+    accepted, quarantine = validate_snapshots(snapshots, str(tmp_path))
     assert accepted.count() > 0 and quarantine.where(F.size("broken_rules") == 0).isEmpty()
-    assert_same_rows(accepted.select(*snapshots.columns).union(quarantine.select(*snapshots.columns)), snapshots)
+    assert_same_rows(accepted.union(quarantine.drop("broken_rules")), snapshots)
 
 
 def test_copies_give_way_to_the_highest_id(spark, tmp_path):

@@ -43,6 +43,16 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_writer_discards_only_superseded_folders_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "KEPT_SUPERSEDED_VERSIONS", 1)
+    VersionedTable(spark, str(tmp_path), "id long").replace(spark.range(1), "earlier")
+    table = VersionedTable(spark, str(tmp_path), "id long")
+    for write, batch in [(table.append, "a"), (table.replace, "b"), (table.replace, "c"), (table.append, "d")]:
+        write(spark.range(1), batch)
+        table.discard_own_history()
+    assert (table.batches(), table.read().count()) == (["earlier", "b", "c", "d"], 2)
+
+
 def cluster_session(options):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=options)
