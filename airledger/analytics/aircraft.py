@@ -4,18 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.text import non_blank, non_empty
-from airledger.functions.times import DAY, SECOND, micros_between, time_slot, utc_day
+from airledger.functions.times import DAY, micros_between, time_slot, utc_day
 from airledger.operators.components import connected_components
 from airledger.operators.observations import addressed, recency, sightings
 from airledger.operators.runs import value_runs
 from airledger.operators.sequences import running_total, with_previous
 from airledger.operators.sessions import ended_session_windows, session_windows
-from airledger.operators.spells import join_spells, spell_pieces
+from airledger.operators.spells import VISIT_GAP, join_spells, spell_pieces
 from airledger.operators.windows import TimeWindows
 from airledger.workspace import materialize
 
-VISIT_GAP = 900 * SECOND
-
 # The transponder codes for unlawful interference, radio failure and general emergency.
 EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
 PLACEHOLDER_REGISTRATION = "UNKNOWN"
@@ -49,7 +47,9 @@ def logbook(snapshots: DataFrame, sessions: DataFrame) -> DataFrame:
     return (
         totals.join(attended, "hex", "left")
         .fillna(0, ["sessions"])
-        .select("hex", "first_seen", "last_seen", "snapshots", "days_seen", "sessions", "max_altitude", "usual_callsign")
+        .select(
+            "hex", "first_seen", "last_seen", "snapshots", "days_seen", "sessions", "max_altitude", "usual_callsign"
+        )
     )
 
 

@@ -75,7 +75,8 @@ def session_overlaps(sessions: DataFrame, snapshots: DataFrame, messages: DataFr
         .groupBy(*overlaps.keys)
         .agg(F.sum("snapshots").alias("snapshots"), F.sum("messages").alias("messages"))
     )
-    return overlaps.with_counts(totals).withColumnsRenamed({"window_start": "overlap_start", "window_end": "overlap_end"})
+    names = {"window_start": "overlap_start", "window_end": "overlap_end"}
+    return overlaps.with_counts(totals).withColumnsRenamed(names)
 
 
 def gaps_by_period(sessions: DataFrame, periods: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def gaps_by_period(sessions: DataFrame, periods: DataFrame) -> DataFrame:
         F.col("window_end").alias("ended_at"),
     )
     pieces = clip_sessions(overlapping_sessions(materialize(gaps), periods))
-    return pieces.where(F.col("window_start") < F.col("window_end")).select(*periods.columns, "window_start", "window_end")
+    has_length = F.col("window_start") < F.col("window_end")
+    return pieces.where(has_length).select(*periods.columns, "window_start", "window_end")
 
 
 def recording_coverage(sessions: DataFrame, messages: DataFrame, days: DataFrame) -> DataFrame:
@@ -183,7 +185,8 @@ def reception_outages(messages: DataFrame, sessions: DataFrame, as_of: datetime,
         .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
         .drop("slot")
     )
-    bounds = windows.with_length.select("session_id", F.explode(F.array("window_start", "window_end")).alias("first_at"))
+    both_ends = F.explode(F.array("window_start", "window_end"))
+    bounds = windows.with_length.select("session_id", both_ends.alias("first_at"))
     return (
         heard.unionByName(bounds.withColumn("last_at", F.col("first_at")))
         .select(

@@ -1,15 +1,18 @@
 """How well the raw snapshots serve the export: their gaps, their JSON, their delays and their addresses."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.json_values import json_type, with_parsed_json
 from airledger.functions.text import description
-from airledger.functions.times import SECOND, floor_div, micros_between, utc_day
-from airledger.operators.observations import recency
+from airledger.functions.times import SECOND, floor_div, micros_between, time_slot, utc_day
+from airledger.operators.observations import recency, sightings
 from airledger.operators.records import column_value, json_value, parse_snapshot_json, with_hex
 from airledger.operators.sequences import running_total
 from airledger.operators.sessions import ended_session_windows
+from airledger.operators.spells import VISIT_GAP
 from airledger.schemas import SNAPSHOT_FIELDS
 from airledger.workspace import materialize
 
@@ -29,7 +32,8 @@ def fallback_usage(snapshots: DataFrame) -> DataFrame:
         counts.append(F.count(F.when(column_value(field).isNull(), json_value(field))).alias(f"{field}_in_json"))
         lines.extend([F.lit(field), in_column, in_json, F.col("total") - in_column - in_json])
     totals = parse_snapshot_json(snapshots, SNAPSHOT_FIELDS, only_with_gaps=True).agg(*counts)
-    return totals.select(F.stack(F.lit(len(SNAPSHOT_FIELDS)), *lines).alias("field", "from_column", "from_json", "absent"))
+    per_field = F.stack(F.lit(len(SNAPSHOT_FIELDS)), *lines)
+    return totals.select(per_field.alias("field", "from_column", "from_json", "absent"))
 
 
 def json_key_profile(snapshots: DataFrame) -> DataFrame:
@@ -81,6 +85,32 @@ def late_arrivals(snapshots: DataFrame, max_age_seconds: int) -> DataFrame:
     )
 
 
+def max_age_tradeoff(snapshots: DataFrame, candidate_seconds: Sequence[int], visit_gap: int = VISIT_GAP) -> DataFrame:
+    """What each candidate for the rolling view's maximum age would have done to the view.
+
+    A short age makes aircraft flicker: ``dropouts`` counts the pauses within a visit that outlast it,
+    and ``hidden_micros`` the time out of view. A long one keeps departed aircraft: ``stale_micros``.
+    No pause inside a slot of the shortest age matters, so only each slot's two ends are sorted.
+    """
+    slots = sightings(snapshots).groupBy("hex", time_slot("captured_at", min(candidate_seconds) * SECOND))
+    ends = slots.agg(F.min("captured_at").alias("first_at"), F.max("captured_at").alias("last_at"))
+    next_report = F.lead("first_at").over(Window.partitionBy("hex").orderBy("first_at"))
+    pause, age = F.col("pause"), F.col("max_age_seconds").cast("long") * SECOND
+    is_dropout = pause <= visit_gap
+    return (
+        ends.withColumn("pause", micros_between("last_at", next_report))
+        .withColumn("max_age_seconds", F.explode(F.lit(sorted(set(candidate_seconds)))))
+        .where(pause.isNull() | (pause > F.least(age, F.lit(visit_gap))))
+        .groupBy("max_age_seconds")
+        .agg(
+            F.count_if(is_dropout).alias("dropouts"),
+            F.count_distinct(F.when(is_dropout, F.col("hex"))).alias("flickering_aircraft"),
+            F.sum(F.when(is_dropout, pause - age).otherwise(0)).alias("hidden_micros"),
+            F.sum(F.when(is_dropout, 0).otherwise(F.least(pause, age))).alias("stale_micros"),
+        )
+    )
+
+
 def export_identity_audit(snapshots: DataFrame, sessions: DataFrame) -> DataFrame:
     """The aircraft that a session's document has ``lost`` or lists ``repeated``.
 
@@ -92,7 +122,8 @@ def export_identity_audit(snapshots: DataFrame, sessions: DataFrame) -> DataFram
         .groupBy("session_id", "icao", "hex")
         .agg(F.count("*").alias("snapshots"), F.max(recency()).alias("newest"))
     )
-    listed = spellings.groupBy("session_id", "icao").agg(F.max_by("hex", "newest").alias("hex"), F.lit(1).alias("entry"))
+    winners = spellings.groupBy("session_id", "icao").agg(F.max_by("hex", "newest").alias("hex"))
+    listed = winners.withColumn("entry", F.lit(1))
     return (
         spellings.unionByName(listed, allowMissingColumns=True)
         .groupBy("session_id", "hex")

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.analytics.aircraft import VISIT_GAP
 from airledger.functions.times import micros_between, utc_day
 from airledger.operators.observations import sightings
 from airledger.operators.sequences import with_previous
 from airledger.operators.sessions import session_windows
+from airledger.operators.spells import VISIT_GAP
 from airledger.sinks.tables import VersionedTable, upsert_by
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from airledger.functions.geo import EARTH_RADIUS_KM, haversine_km
 from airledger.functions.times import SECOND, floor_div, slot_start
 from airledger.operators.observations import fixes, newest_rows
-from airledger.workspace import materialize
 
 _CELL = ["slot_start", "layer", "band", "sector"]
 
@@ -26,7 +25,7 @@ def close_approaches(
     airborne = fixes(snapshots.where(F.col("altitude") >= min_altitude))
     slot = slot_start("captured_at", slot_seconds * SECOND).alias("slot_start")
     in_slots = airborne.select(slot, "hex", "captured_at", "snapshot_id", "lat", "lon", "altitude")
-    positions = materialize(newest_rows(in_slots, ["slot_start", "hex"]).drop("captured_at", "snapshot_id"))
+    positions = newest_rows(in_slots, ["hex", "slot_start"])
 
     reach = math.degrees(max_km / EARTH_RADIUS_KM) * 1.001
     aircraft = F.struct("altitude", "hex", "lat", "lon")
@@ -35,7 +34,7 @@ def close_approaches(
     distance = haversine_km(F.col("lower.lat"), F.col("lower.lon"), F.col("upper.lat"), F.col("upper.lon"))
     altitude_gap = F.col("upper.altitude") - F.col("lower.altitude")
     return (
-        lower.join(upper, _CELL)
+        lower.join(upper.hint("merge"), _CELL)
         .where((F.col("lower") < F.col("upper")) & (altitude_gap < max_feet) & (distance < max_km))
         .select(
             "slot_start",

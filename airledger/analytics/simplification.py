@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from airledger.functions.polylines import thin_sorted_paths
 from airledger.functions.times import HOUR, time_slot
-from airledger.operators.observations import distinct_fixes
-from airledger.workspace import materialize
+from airledger.operators.observations import distinct_fixes, fixes
+from airledger.workspace import materialize, save_iteration
 
 # A stretch runs between two kept fixes of one track and reports the kept fixes later than `after`.
 _STRETCH = ["hex", "hour", "after"]
 _POINT = ["micros", "lat", "lon", "snapshot_id"]
 
 
-def simplify_tracks(snapshots: DataFrame, tolerance: float = 0.005, max_fixes_in_task: int = 250_000) -> DataFrame:
+def simplify_tracks(snapshots: DataFrame, tolerance: float = 0.005, max_fixes_in_task: int = 1_000_000) -> DataFrame:
     """The fixes to keep of each aircraft's track in each UTC hour, by the Douglas-Peucker method.
 
     A fix's error is its distance in degrees from where the kept path is at the same moment. Tasks
@@ -26,22 +26,25 @@ def simplify_tracks(snapshots: DataFrame, tolerance: float = 0.005, max_fixes_in
     tracks = distinct_fixes(snapshots).withColumns(
         {"hour": hour, "after": hour * HOUR - 1, "micros": F.unix_micros("captured_at")}
     )
-    points, kept = materialize(tracks.select(*_STRETCH, *_POINT)), []
-    while not (too_long := _stretches_over(points, max(max_fixes_in_task, 2))).isEmpty():
+    points = tracks.select(*_STRETCH, *_POINT)
+    if fixes(snapshots).groupBy("hex", hour).count().where(F.col("count") > max_fixes_in_task).isEmpty():
+        kept = _thin_in_tasks(points, tolerance)
+    else:
+        kept = _split_and_thin(save_iteration(points), tolerance, max(max_fixes_in_task, 2))
+    captured_at = F.timestamp_micros("micros").alias("captured_at")
+    return kept.where(F.col("micros") > F.col("after")).select("snapshot_id", "hex", captured_at, "dropped_before")
+
+
+def _split_and_thin(points: DataFrame, tolerance: float, max_fixes: int) -> DataFrame:
+    """Each pass hands the short stretches to tasks, and finishes or halves the long ones."""
+    kept = []
+    while not points.isEmpty():
+        too_long = materialize(points.groupBy(*_STRETCH).count().where(F.col("count") > max_fixes))
         kept.append(_thin_in_tasks(points.join(too_long, _STRETCH, "left_anti"), tolerance))
         verdicts = materialize(_worst_fixes(points.join(too_long, _STRETCH, "left_semi")))
         kept.append(_ends_only(verdicts.where(F.col("error") <= tolerance)))
-        points = materialize(_split(points, verdicts.where(F.col("error") > tolerance)))
-    kept.append(_thin_in_tasks(points, tolerance))
-    return (
-        reduce(DataFrame.unionByName, kept)
-        .where(F.col("micros") > F.col("after"))
-        .select("snapshot_id", "hex", F.timestamp_micros("micros").alias("captured_at"), "dropped_before")
-    )
-
-
-def _stretches_over(points: DataFrame, max_fixes: int) -> DataFrame:
-    return materialize(points.groupBy(*_STRETCH).count().where(F.col("count") > max_fixes))
+        points = save_iteration(_split(points, verdicts.where(F.col("error") > tolerance)))
+    return reduce(DataFrame.unionByName, kept)
 
 
 def _thin_in_tasks(points: DataFrame, tolerance: float) -> DataFrame:

@@ -42,7 +42,8 @@ def traffic_rollup(snapshots: DataFrame, messages: DataFrame) -> DataFrame:
             F.count("hex").alias("aircraft"),
             F.count(F.when(F.col("is_located"), F.col("hex"))).alias("located_aircraft"),
         )
-        .select(grain.alias("grain"), label.alias("period_label"), "snapshots", "messages", "aircraft", "located_aircraft")
+        .withColumns({"grain": grain, "period_label": label})
+        .select("grain", "period_label", "snapshots", "messages", "aircraft", "located_aircraft")
     )
 
 

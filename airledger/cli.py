@@ -56,7 +56,15 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     source.add_argument("--tables", metavar="FOLDER", help="read a folder of Parquet tables")
     source.add_argument("--warehouse", metavar="FOLDER", help="read the day-split stores")
     source.add_argument("--jdbc-url", help=f"read a SQL database; the password is taken from ${PASSWORD_VARIABLE}")
-    parser.add_argument("--jdbc-user")
+    parser.add_argument("--jdbc-user", help="the database user")
+    parser.add_argument(
+        "--jdbc-table",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "RELATION"),
+        help="read a table from another name, a view or an aliased subquery",
+    )
     parser.add_argument("--output", metavar="FOLDER", required=True, help="where the documents go")
     parser.add_argument("--prefix", default="aircraft", help="the start of session file names")
     parser.add_argument("--zone", type=_zone, default="UTC", help="the IANA zone of days and file names")
@@ -64,7 +72,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     replay = parser.add_argument_group("replay")
     replay.add_argument("--date", type=_day, help="the local day to replay, as YYYY-MM-DD")
     replay.add_argument("--until", type=_day, help="backfill every day from --date to this one")
-    replay.add_argument("--run", default="backfill", help="a backfill under the same name resumes; a new name redoes it")
+    replay.add_argument("--run", default="backfill", help="a backfill resumes under this name; a new name redoes it")
 
     live = parser.add_argument_group("live mode")
     live.add_argument("--refresh", type=float, default=DEFAULT_REFRESH_SECONDS, help="seconds between polls")
@@ -91,7 +99,8 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Recordings:
     if arguments.warehouse:
         return Warehouse(spark, arguments.warehouse)
     login = {"user": arguments.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    return Database(spark, arguments.jdbc_url, {name: value for name, value in login.items() if value})
+    options = {name: value for name, value in login.items() if value}
+    return Database(spark, arguments.jdbc_url, options, relations=dict(arguments.jdbc_table))
 
 
 def _courier(spark: SparkSession, settings: ExportSettings, arguments: argparse.Namespace) -> Callable[[], None]:

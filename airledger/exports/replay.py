@@ -41,7 +41,12 @@ def replay_windows(sessions: DataFrame, days: DataFrame, day_key: str, prefix: s
     """The sessions cut to ``days``, whose rows ``day_key`` identifies, and named by their uncut start."""
     file_name = document_name("started_at", prefix, F.col("time_zone"), replay=True)
     windows = clip_sessions(overlapping_sessions(sessions, days)).select(
-        day_key, "session_id", "window_start", "window_end", F.col("window_end").alias("as_of"), file_name.alias("file_name")
+        day_key,
+        "session_id",
+        "window_start",
+        "window_end",
+        F.col("window_end").alias("as_of"),
+        file_name.alias("file_name"),
     )
     return TimeWindows(materialize(windows), [day_key, "session_id"])
 
@@ -148,7 +153,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
     checked = requests.withColumn("status", status).withColumns(
         {"local_day": F.when(is_valid, day), "time_zone": F.when(is_valid, zone)}
     )
-    return day_windows(checked, F.col("requested_at")).select("request_id", "status", "time_zone", "day_start", "day_end")
+    bounded = day_windows(checked, F.col("requested_at"))
+    return bounded.select("request_id", "status", "time_zone", "day_start", "day_end")
 
 
 def run_requests(source: Recordings, requests: DataFrame, settings: ExportSettings) -> DataFrame:
@@ -169,5 +175,6 @@ def run_requests(source: Recordings, requests: DataFrame, settings: ExportSettin
     _write(payloads, settings, "requests")
     summary = export_summary(payloads, "request_id")
     figures = [F.when(is_valid, F.coalesce(name, F.lit(0))).alias(name) for name in summary.columns[1:]]
-    report = checked.join(summary, "request_id", "left").select("request_id", "status", "day_start", "day_end", *figures)
+    requested = ["request_id", "status", "day_start", "day_end"]
+    report = checked.join(summary, "request_id", "left").select(*requested, *figures)
     return publish(report, settings.table_folder("request_report"))

@@ -32,7 +32,7 @@ def export_rolling(source: Recordings, settings: ExportSettings, as_of: datetime
     but the entries are returned all the same.
     """
     entries = materialize(rolling_entries(source.snapshots(), as_of, settings.max_age_seconds))
-    header = {"as_of": instant(as_of), "messages": F.lit(source.messages().count()).cast("long")}
+    header = {"as_of": instant(as_of), "messages": F.lit(source.message_total()).cast("long")}
     session = current_session(source.sessions(), as_of).select(
         F.col("id").alias("session_id"), document_name("started_at", settings.prefix, settings.zone).alias("file_name")
     )
@@ -55,7 +55,8 @@ def _polls_that_see(snapshots: DataFrame, polls: DataFrame, max_age: int) -> Dat
     Both sides meet in time slots as wide as the mean distance between polls. A snapshot is listed
     only under slots between the first and the last poll, however far ahead it is dated.
     """
-    count, first, last = polls.selectExpr("count(*)", "unix_micros(min(polled_at))", "unix_micros(max(polled_at))").first()
+    polled = F.unix_micros("polled_at")
+    count, first, last = polls.agg(F.count("*"), F.min(polled), F.max(polled)).first()
     first, last = first or 0, last or 0
     width = max(SECOND, max_age, math.ceil((last - first) / max(count, 1)))
     from_micros = F.greatest(F.unix_micros("stored_at"), F.lit(first))

@@ -8,7 +8,6 @@ from airledger.functions.times import epoch_seconds
 from airledger.operators.observations import sightings
 from airledger.sinks.tables import VersionedTable, publish, upsert_by
 from airledger.sources.archive import document_kind, entry_field, file_name, parse_documents, verdict
-from airledger.workspace import materialize
 
 _LOADED_KEYS = ("flight", "r", "t", "desc", "squawk", "alt_baro", "baro_rate", "gs", "track", "lat", "lon")
 
@@ -35,36 +34,39 @@ def validate_archive(files: DataFrame, folder: str) -> DataFrame:
     return publish(verdicts, f"{folder}/verdicts")
 
 
-def unpack_documents(files: DataFrame) -> DataFrame:
-    """A typed row per entry of each usable file, and one row with the ``reason`` for every other file."""
+def _with_refusals(files: DataFrame) -> DataFrame:
+    """Parse the files, and give those that cannot be loaded a ``reason``."""
     reason = (
         F.when(~matches(file_name(), r"aircraft.*\.json"), "not_a_document")
         .when(~F.col("is_json"), "unreadable")
         .when(F.col("now").isNull() | F.col("aircraft").isNull(), "bad_shape")
     )
-    usable_entries = F.when(F.col("reason").isNull(), F.col("aircraft"))
+    return parse_documents(files).withColumn("reason", reason)
+
+
+def archived_entries(files: DataFrame) -> DataFrame:
+    """A typed row for each entry that names an aircraft, from all files that can be loaded."""
     entry = F.col("entry")
     return (
-        parse_documents(files)
-        .withColumn("reason", reason)
-        .select("path", "reason", "now", F.posexplode_outer(usable_entries).alias("place", "entry"))
+        _with_refusals(files)
+        .where(F.col("reason").isNull())
+        .select("path", "now", F.posexplode("aircraft").alias("place", "entry"))
         .select(
             "path",
-            "reason",
             (F.col("place") + 1).cast("long").alias("entry_no"),
             F.lower(entry_field(entry, "hex")).alias("hex"),
             *[entry_field(entry, key).alias(key) for key in _LOADED_KEYS],
             (F.col("now") - entry_field(entry, "seen")).alias("observed_epoch"),
         )
+        .where(F.col("hex") != "")
     )
 
 
 def load_archive(files: DataFrame, folder: str) -> DataFrame:
-    """Store the entries that name an aircraft in ``entries``, and unusable files in ``quarantine``."""
-    unpacked = materialize(unpack_documents(files))
-    refused = unpacked.where(F.col("reason").isNotNull()).select("path", "reason")
-    publish(files.join(refused, "path"), f"{folder}/quarantine")
-    return publish(unpacked.where(F.col("hex") != "").drop("reason"), f"{folder}/entries")
+    """Store the entries in ``entries``, and the files that cannot be loaded in ``quarantine``. No shuffle."""
+    refused = _with_refusals(files).where(F.col("reason").isNotNull())
+    publish(refused.select(*files.columns, "reason"), f"{folder}/quarantine")
+    return publish(archived_entries(files), f"{folder}/entries")
 
 
 class AircraftRegister:
@@ -81,8 +83,8 @@ class AircraftRegister:
     def merge_archive(self, files: DataFrame) -> None:
         """Enter the dated entries of a whole archive."""
         per_document = (
-            unpack_documents(files)
-            .where((F.col("hex") != "") & F.col("observed_epoch").isNotNull())
+            archived_entries(files)
+            .where(F.col("observed_epoch").isNotNull())
             .groupBy("hex", "path")
             .agg(F.min("observed_epoch").alias("first_epoch"), F.max("observed_epoch").alias("last_epoch"))
         )

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.analytics.aircraft import VISIT_GAP
 from airledger.analytics.tracks import is_jump, with_legs
 from airledger.functions.geo import on_globe
 from airledger.functions.times import MINUTE, SECOND, micros_between
 from airledger.models.motion import MAX_ALTITUDE, MAX_SPEED, MAX_VERTICAL_RATE, plausible_motion
 from airledger.operators.observations import distinct_fixes, sightings
-from airledger.operators.spells import with_spells
+from airledger.operators.spells import VISIT_GAP, with_spells
 from airledger.workspace import materialize
 
 KMH_PER_KNOT = 1.852

@@ -7,12 +7,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.analytics.aircraft import VISIT_GAP
 from airledger.functions.geo import from_cartesian, to_cartesian
 from airledger.functions.times import MINUTE, micros_between
 from airledger.models.motion import MAX_ALTITUDE
 from airledger.operators.observations import distinct_fixes, sightings
-from airledger.operators.spells import with_spells
+from airledger.operators.spells import VISIT_GAP, with_spells
 from airledger.workspace import materialize
 
 WAYPOINTS = 4
@@ -85,7 +84,8 @@ def discover_routes(snapshots: DataFrame, radius_km: float = 15.0, min_visits: i
     )
     is_busier = F.struct("other_visits", "other_route_id") > F.struct("visits", "route_id")
     seeds = materialize(pools.join(_alike(pools, pools, radius_km).where(is_busier), "route_id", "left_anti"))
-    nearest = F.min(F.struct("deviation_km", F.col("other_route_id").alias("route_id"), "kind", *_PATH)).alias("nearest")
+    membership = F.struct("deviation_km", F.col("other_route_id").alias("route_id"), "kind", *_PATH)
+    nearest = F.min(membership).alias("nearest")
     members = materialize(_alike(paths, seeds, radius_km).groupBy(*_VISIT).agg(nearest).select(*_VISIT, "nearest.*"))
     routes = (
         members.groupBy("route_id", "kind")
@@ -120,7 +120,8 @@ def _alike(paths: DataFrame, pools: DataFrame, radius_km: float) -> DataFrame:
         F.sqrt(sum((F.col(f"{axis}{stage}") - F.col(f"other_{axis}{stage}")) ** 2 for axis in _AXES))
         for stage in range(WAYPOINTS)
     ]
-    same_way = F.cos(F.radians(F.col("course") - F.col("other_course"))) >= math.cos(math.radians(MAX_COURSE_DIFFERENCE))
+    turn = F.radians(F.col("course") - F.col("other_course"))
+    same_way = F.cos(turn) >= math.cos(math.radians(MAX_COURSE_DIFFERENCE))
     return (
         paths.join(others.drop(*_PATH).hint("merge"), ["kind", *[f"cell_{axis}" for axis in _AXES]])
         .withColumn("deviation_km", sum(gaps) / WAYPOINTS)

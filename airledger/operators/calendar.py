@@ -47,20 +47,23 @@ def overlapping_sessions(sessions: DataFrame, days: DataFrame) -> DataFrame:
     looks up an instant among windows, so days and sessions are never compared all against all.
     """
     named = sessions.withColumnRenamed("id", "session_id")
-    as_windows = named.withColumns({"window_start": F.col("started_at"), "window_end": F.col("ended_at")})
     already_running = (
-        TimeWindows(as_windows, ["session_id"])
+        TimeWindows(_as_windows(named, "started_at", "ended_at"), ["session_id"])
         .assign(days, "day_start")
         .where(F.col("started_at") < F.least("day_start", "day_end"))
     )
     starting = (
-        TimeWindows(days.withColumns({"window_start": F.col("day_start"), "window_end": F.col("day_end")}), days.columns)
+        TimeWindows(_as_windows(days, "day_start", "day_end"), days.columns)
         .assign(named, "started_at")
         .where(F.col("ended_at").isNull() | (F.col("ended_at") > F.col("day_start")))
     )
     return already_running.unionByName(starting).drop("window_start", "window_end")
 
 
+def _as_windows(rows: DataFrame, start: str, end: str) -> DataFrame:
+    return rows.withColumns({"window_start": F.col(start), "window_end": F.col(end)})
+
+
 def clip_sessions(session_days: DataFrame) -> DataFrame:
     """Add the window that a session and its day have in common; an open session runs to the day's end."""
     return session_days.withColumns(

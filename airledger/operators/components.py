@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.workspace import materialize
+from airledger.workspace import save_iteration
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,9 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    links = save_iteration(links.where(F.col("node") != F.col("root")).distinct())
     while not _is_settled(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = save_iteration(_small_star(_large_star(links)))
     return links
 
 

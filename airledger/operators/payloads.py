@@ -71,7 +71,7 @@ def header_json() -> Column:
     """A document's text up to its list of aircraft, with ``now`` in plain digits."""
     seconds = (F.unix_micros("as_of").cast("decimal(20,0)") / SECOND).cast("string")
     now = F.regexp_replace(seconds, r"(\.[0-9]+?)0*$", "$1")
-    return F.concat(F.lit('{"now":'), now, F.lit(',"messages":'), F.col("messages").cast("string"), F.lit(',"aircraft":'))
+    return F.format_string('{"now":%s,"messages":%s,"aircraft":', now, "messages")
 
 
 @dataclass(frozen=True)

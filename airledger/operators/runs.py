@@ -27,7 +27,8 @@ def value_runs(
             same &= micros_between(earlier["captured_at"], later["captured_at"]) <= max_gap
         return same.eqNullSafe(True)
 
-    rows = sightings.select("hex", time_slot("captured_at", SLICE_WIDTH).alias(SLICE), "captured_at", "snapshot_id", value)
+    slice_no = time_slot("captured_at", SLICE_WIDTH).alias(SLICE)
+    rows = sightings.select("hex", slice_no, "captured_at", "snapshot_id", value)
     sighting = F.struct("captured_at", "snapshot_id", value)
     in_slice = Window.partitionBy("hex", SLICE).orderBy("captured_at", "snapshot_id")
     pieces = materialize(

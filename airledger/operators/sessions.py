@@ -124,7 +124,8 @@ def recording_gaps(sessions: DataFrame) -> DataFrame:
         .groupBy("at")
         .agg(F.sum("change").alias("change"), F.max("starting").alias("starting"), F.max("ending").alias("ending"))
     )
-    counted = running_total(instants, "recording", F.col("change"), keys=[], order=["at"], slice_no=time_slot("at", DAY))
+    by_day = time_slot("at", DAY)
+    counted = running_total(instants, "recording", F.col("change"), keys=[], order=["at"], slice_no=by_day)
     return (
         with_previous(counted, keys=[], order=["at"], slice_width=DAY)
         .where(F.col("previous.recording") == 0)

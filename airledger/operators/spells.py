@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.times import micros_between, time_slot
+from airledger.functions.times import SECOND, micros_between, time_slot
 from airledger.operators.sequences import SLICE
 
+# The longest silence within one visit of an aircraft.
+VISIT_GAP = 900 * SECOND
+
 
 def number_spells(pieces: DataFrame, max_gap: int) -> DataFrame:
     """Add ``spell_no``, from 1, shared by an aircraft's pieces that are at most ``max_gap`` apart.

@@ -9,7 +9,8 @@ from airledger.plans import sql
 from airledger.settings import DEFAULT_MAX_AGE_SECONDS
 from airledger.sources.tables import TableFolder
 
-_NAMED = f"(SELECT * FROM (SELECT * REPLACE ({sql.stripped('callsign')} AS callsign) FROM {sql.SIGHTINGS}) WHERE callsign <> '')"
+_NAMED = f"""(SELECT * FROM (SELECT * REPLACE ({sql.stripped("callsign")} AS callsign) FROM {sql.SIGHTINGS})
+    WHERE callsign <> '')"""
 _IN_ORDER = "(PARTITION BY hex ORDER BY captured_at, snapshot_id)"
 
 
@@ -38,7 +39,8 @@ def new_aircraft_per_session(spark: SparkSession, tables: str) -> DataFrame:
 
 
 NEW_AIRCRAFT_PER_SESSION_SQL = f"""
-WITH ordered AS (SELECT *, row_number() OVER (ORDER BY started_at, id) AS place FROM adsb_sessions WHERE started_at IS NOT NULL),
+WITH ordered AS (
+    SELECT *, row_number() OVER (ORDER BY started_at, id) AS place FROM adsb_sessions WHERE started_at IS NOT NULL),
 held AS (SELECT DISTINCT place, hex FROM ordered JOIN {sql.SIGHTINGS} ON {sql.covers("captured_at")}),
 counts AS (
     SELECT id, place, count(hex) AS aircraft, count(debut.hex) AS new_aircraft, count(earlier.hex) AS kept_aircraft
@@ -81,7 +83,8 @@ def aircraft_visits(spark: SparkSession, tables: str) -> DataFrame:
 
 AIRCRAFT_VISITS_SQL = f"""
 SELECT hex, visit_no, min(captured_at) AS first_seen, max(captured_at) AS last_seen, count(*) AS snapshots,
-    min(altitude) AS min_altitude, max(altitude) AS max_altitude, max(pause) FILTER (WHERE pause > 900000000) AS away_micros
+    min(altitude) AS min_altitude, max(altitude) AS max_altitude,
+    max(pause) FILTER (WHERE pause > 900000000) AS away_micros
 FROM (SELECT *, 1 + count(*) FILTER (WHERE pause > 900000000) OVER {_IN_ORDER} AS visit_no
     FROM (SELECT *, {sql.micros(f"lag(captured_at) OVER {_IN_ORDER}", "captured_at")} AS pause FROM {sql.SIGHTINGS}))
 GROUP BY ALL
@@ -116,13 +119,16 @@ WITH steps AS (
             THEN lead(squawk) OVER in_order END AS following_squawk
     FROM {sql.SIGHTINGS} WHERE squawk <> '' WINDOW in_order AS {_IN_ORDER})
 SELECT min(snapshot_id) FILTER (WHERE starts) AS first_snapshot_id, hex, squawk, min(captured_at) AS first_seen,
-    max(captured_at) AS last_seen, count(*) AS snapshots, first(following_squawk ORDER BY {sql.NEWEST_FIRST}) AS next_squawk
+    max(captured_at) AS last_seen, count(*) AS snapshots,
+    first(following_squawk ORDER BY {sql.NEWEST_FIRST}) AS next_squawk
 FROM (SELECT *, count(*) FILTER (WHERE starts) OVER {_IN_ORDER} AS run_no FROM steps)
 WHERE squawk IN ('7500', '7600', '7700') GROUP BY hex, run_no, squawk
 """
 
 
-def message_state_lookup(spark: SparkSession, tables: str, *, max_age_seconds: int = DEFAULT_MAX_AGE_SECONDS) -> DataFrame:
+def message_state_lookup(
+    spark: SparkSession, tables: str, *, max_age_seconds: int = DEFAULT_MAX_AGE_SECONDS
+) -> DataFrame:
     """The raw messages with the state that their aircraft was last known to have, if it was fresh."""
     source = TableFolder(spark, tables)
     return states_at_messages(source.messages(), source.snapshots(), max_age_seconds * SECOND)
@@ -146,7 +152,8 @@ def linked_addresses(spark: SparkSession, tables: str) -> DataFrame:
 
 LINKED_ADDRESSES_SQL = f"""
 WITH RECURSIVE held AS (
-    SELECT DISTINCT lower(icao) AS hex, nullif(nullif(upper({sql.stripped("registration")}), ''), 'UNKNOWN') AS registration
+    SELECT DISTINCT lower(icao) AS hex,
+        nullif(nullif(upper({sql.stripped("registration")}), ''), 'UNKNOWN') AS registration
     FROM adsb_snapshots WHERE icao <> ''),
 reachable(hex, other) AS (
     SELECT hex, hex FROM held

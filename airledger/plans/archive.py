@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.ingest.archive import AircraftRegister, load_archive, validate_archive
+from airledger.analytics import stations
+from airledger.ingest.archive import AircraftRegister, archived_entries, load_archive, validate_archive
 from airledger.plans import sql
 from airledger.plans.defaults import output_folder
 from airledger.schemas import ARCHIVE
@@ -76,7 +77,8 @@ def archive_merge(spark: SparkSession, tables: str, *, output: str | None = None
 
 
 ARCHIVE_MERGE_SQL = f"""
-SELECT hex, CASE WHEN count(path) = 0 THEN 'database' WHEN count(snapshot_id) = 0 THEN 'archive' ELSE 'both' END AS origin,
+SELECT hex,
+    CASE WHEN count(path) = 0 THEN 'database' WHEN count(snapshot_id) = 0 THEN 'archive' ELSE 'both' END AS origin,
     count(DISTINCT path) AS documents, count(snapshot_id) AS snapshots,
     min(observed_epoch) AS first_epoch, max(observed_epoch) AS last_epoch
 FROM (SELECT hex, path, observed_epoch FROM {_ACCEPTED_ENTRIES} WHERE observed_epoch IS NOT NULL
@@ -85,6 +87,23 @@ GROUP BY hex
 """
 
 
+def station_contributions(spark: SparkSession, tables: str) -> DataFrame:
+    """What each station's documents add: aircraft seen, located, seen first, and seen by it alone."""
+    return stations.station_contributions(archived_entries(TableFolder(spark, tables).read(ARCHIVE)))
+
+
+STATION_CONTRIBUTIONS_SQL = f"""
+SELECT station, count(*) AS entries, count(DISTINCT hex) AS aircraft,
+    count(DISTINCT hex) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS located_aircraft,
+    count(observed_epoch) FILTER (WHERE place = 1) AS first_seen_aircraft,
+    count(DISTINCT hex) FILTER (WHERE stations = 1) AS exclusive_aircraft
+FROM (SELECT *, row_number() OVER (PARTITION BY hex ORDER BY observed_epoch NULLS LAST, station) AS place,
+        count(DISTINCT station) OVER (PARTITION BY hex) AS stations
+    FROM (SELECT *, split_part(path, '/', -2) AS station FROM ({ARCHIVE_LOAD_SQL})))
+GROUP BY station
+"""
+
+
 def document_delivery(
     spark: SparkSession, tables: str, *, transport: Transport | None = None, output: str | None = None
 ) -> DataFrame:
@@ -93,6 +112,7 @@ def document_delivery(
     Pass an ``HttpUpload`` to post them to a service; by default they go to a drop folder in ``output``.
     """
     folder = output_folder(spark, output)
-    deliveries = Deliveries(spark, f"{folder}/ledger", Sender(transport or DropFolder(qualified(spark, f"{folder}/drop"))))
+    sender = Sender(transport or DropFolder(qualified(spark, f"{folder}/drop")))
+    deliveries = Deliveries(spark, f"{folder}/ledger", sender)
     deliveries.deliver_archive(TableFolder(spark, tables).read(ARCHIVE))
     return deliveries.read()

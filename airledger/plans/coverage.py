@@ -91,7 +91,8 @@ def missed_sessions(spark: SparkSession, tables: str) -> DataFrame:
 MISSED_SESSIONS_SQL = f"""
 SELECT id AS session_id, reason, count(snapshot_id) AS snapshots, count(DISTINCT lower(nullif(icao, ''))) AS aircraft
 FROM (SELECT *, CASE WHEN ended_at <= started_at THEN 'empty'
-        WHEN EXISTS (SELECT 1 FROM poll_ticks WHERE {sql.covers("polled_at")}) THEN 'shadowed' ELSE 'unpolled' END AS reason
+        WHEN EXISTS (SELECT 1 FROM poll_ticks WHERE {sql.covers("polled_at")}) THEN 'shadowed'
+        ELSE 'unpolled' END AS reason
     FROM adsb_sessions ANTI JOIN (SELECT session_id FROM {sql.POLLS}) ON id = session_id WHERE started_at IS NOT NULL)
 LEFT JOIN adsb_snapshots ON {sql.covers("captured_at")}
 GROUP BY ALL
@@ -116,7 +117,8 @@ actual AS (
     FROM finalized JOIN {sql.SIGHTINGS} ON {sql.covers("captured_at")} GROUP BY ALL)
 SELECT session_id, finalized_at,
     count(hex) - count(true_at) AS extra_aircraft, count(hex) - count(live_at) AS missing_aircraft,
-    count(*) FILTER (WHERE live_at <> true_at) AS changed_aircraft, count(*) FILTER (WHERE live_at = true_at) AS same_aircraft
+    count(*) FILTER (WHERE live_at <> true_at) AS changed_aircraft,
+    count(*) FILTER (WHERE live_at = true_at) AS same_aircraft
 FROM finalized LEFT JOIN (SELECT * FROM live FULL JOIN actual USING (session_id, hex)) USING (session_id)
 GROUP BY ALL
 """
@@ -133,7 +135,8 @@ SELECT session_id, lag(mark) OVER (PARTITION BY session_id ORDER BY mark) AS sil
     {sql.micros("silent_from", "mark")} AS silent_micros
 FROM (SELECT session_id, unnest([window_start, window_end]) AS mark FROM {sql.WINDOWS_UNTIL_NOW}
         WHERE window_start < window_end
-    UNION SELECT session_id, received_at FROM {sql.WINDOWS_UNTIL_NOW} JOIN adsb_messages ON {sql.in_window("received_at")})
+    UNION SELECT session_id, received_at
+    FROM {sql.WINDOWS_UNTIL_NOW} JOIN adsb_messages ON {sql.in_window("received_at")})
 QUALIFY silent_micros > 300000000
 """
 

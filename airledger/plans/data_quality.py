@@ -1,5 +1,7 @@
 """Queries on how complete, timely and consistent the raw snapshots are."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics import data_quality
@@ -31,7 +33,8 @@ _PRESENCE = ", ".join(
     for field in SNAPSHOT_FIELDS
 )
 FALLBACK_USAGE_SQL = f"""
-SELECT field, count(*) FILTER (WHERE in_column) AS from_column, count(*) FILTER (WHERE in_json > in_column) AS from_json,
+SELECT field, count(*) FILTER (WHERE in_column) AS from_column,
+    count(*) FILTER (WHERE in_json AND NOT in_column) AS from_json,
     count(*) FILTER (WHERE NOT (in_column OR in_json)) AS absent
 FROM (SELECT unnest({list(SNAPSHOT_FIELDS)}) AS field)
 LEFT JOIN (SELECT unnest([{_PRESENCE}], recursive := true) FROM {sql.PARSED}) USING (field)
@@ -69,6 +72,29 @@ WHERE delay IS NOT NULL GROUP BY stored_day
 """
 
 
+def max_age_tradeoff(
+    spark: SparkSession, tables: str, *, candidate_seconds: Sequence[int] = (30, 60, 120, 300, 600)
+) -> DataFrame:
+    """How much flicker and how much staleness each candidate maximum age would give the rolling view."""
+    return data_quality.max_age_tradeoff(TableFolder(spark, tables).snapshots(), candidate_seconds)
+
+
+MAX_AGE_TRADEOFF_SQL = f"""
+WITH pauses AS (
+    SELECT hex,
+        lead(epoch_us(captured_at)) OVER (PARTITION BY hex ORDER BY captured_at) - epoch_us(captured_at) AS pause
+    FROM {sql.SIGHTINGS})
+SELECT max_age_seconds, count(hidden) AS dropouts,
+    count(DISTINCT hex) FILTER (WHERE hidden > 0) AS flickering_aircraft,
+    coalesce(sum(hidden), 0)::BIGINT AS hidden_micros,
+    count(*) FILTER (WHERE pause IS NULL OR pause > 900000000) * max_age_seconds * 1000000 AS stale_micros
+FROM (SELECT *,
+        CASE WHEN pause <= 900000000 THEN nullif(greatest(pause - max_age_seconds * 1000000, 0), 0) END AS hidden
+    FROM (SELECT *, unnest([30, 60, 120, 300, 600]) AS max_age_seconds FROM pauses))
+GROUP BY max_age_seconds
+"""
+
+
 def export_identity_audit(spark: SparkSession, tables: str) -> DataFrame:
     """The aircraft that a session's document lists more than once or not at all."""
     source = TableFolder(spark, tables)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.exports import replay, rolling
+from airledger.exports.audit import audit_exports
 from airledger.exports.repair import ExportedEntries
 from airledger.exports.sessions import export_sessions, session_payloads
 from airledger.functions.times import instant
@@ -66,7 +67,8 @@ def write_latest_document(
 
 
 WRITE_LATEST_DOCUMENT_SQL = f"""
-SELECT 'aircraft.json' AS path, {sql.NOW} AS as_of, (SELECT count(*) FROM adsb_messages) AS messages, count(*) AS aircraft
+SELECT 'aircraft.json' AS path, {sql.NOW} AS as_of, (SELECT count(*) FROM adsb_messages) AS messages,
+    count(*) AS aircraft
 FROM {sql.ROLLING_ENTRIES}
 """
 
@@ -119,6 +121,20 @@ FROM ({SESSION_EXPORT_SQL}) GROUP BY ALL
 """
 
 
+def export_audit(spark: SparkSession, tables: str, *, output: str | None = None, **choices) -> DataFrame:
+    """Export every ended session, then read each queued file back and check it against its receipt."""
+    settings = export_settings(spark, output, **choices)
+    write_session_documents(spark, tables, output=settings.folder, **choices)
+    return audit_exports(spark, settings)
+
+
+EXPORT_AUDIT_SQL = f"""
+SELECT concat_ws('/', 'sessions', session_id, file_name) AS path, 'intact' AS finding, now, messages,
+    count(hex) AS aircraft
+FROM ({SESSION_EXPORT_SQL}) GROUP BY ALL
+"""
+
+
 def serialize_payloads(spark: SparkSession, tables: str, *, entries_per_part: int = 50_000) -> DataFrame:
     """Every ended session's payload as a nested row and as compact JSON, for readers of tables.
 
@@ -151,7 +167,8 @@ ASSEMBLE_PAYLOADS_SQL = f"""
 SELECT window_start AS hour_start, {sql.epoch("window_end")} AS now, {sql.MESSAGES_IN_WINDOW} AS messages,
     coalesce(aircraft, []) AS aircraft
 FROM {_HOURS} NATURAL LEFT JOIN (
-    SELECT window_start, list({{hex: hex, seen: {sql.seen("window_end")}, lat: lat, lon: lon}} ORDER BY entry_no) AS aircraft
+    SELECT window_start,
+        list({{hex: hex, seen: {sql.seen("window_end")}, lat: lat, lon: lon}} ORDER BY entry_no) AS aircraft
     FROM {sql.entries(_HOURS, "window_start")} GROUP BY ALL)
 """
 
@@ -171,7 +188,8 @@ WITH changes AS (
     FULL JOIN {sql.entries(sql.ENDED_WINDOWS, "session_id")} b USING (session_id, snapshot_id)
     GROUP BY ALL)
 SELECT session_id,
-    (SELECT count(*) FROM adsb_snapshots WHERE {sql.in_window("captured_at")} AND stored_at > window_end) AS late_snapshots,
+    (SELECT count(*) FROM adsb_snapshots WHERE {sql.in_window("captured_at")} AND stored_at > window_end)
+        AS late_snapshots,
     aircraft_before, aircraft_after, entries_added, entries_removed
 FROM changes JOIN {sql.ENDED_WINDOWS} USING (session_id)
 WHERE entries_added + entries_removed > 0
@@ -216,7 +234,8 @@ def replay_backfill(
 ) -> DataFrame:
     """Replay a range of local days in a run that can be resumed, and return the manifest."""
     settings = export_settings(spark, output, zone=zone, **choices)
-    return replay.backfill(TableFolder(spark, tables), settings, first, last, as_of, run=run).drop("path", "sha256", "run")
+    manifest = replay.backfill(TableFolder(spark, tables), settings, first, last, as_of, run=run)
+    return manifest.drop("path", "sha256", "run")
 
 
 _PERIOD_ENTRIES = sql.entries(sql.PERIOD_WINDOWS, "local_day, session_id")
@@ -239,7 +258,8 @@ REPLAY_REQUEST_RUN_SQL = f"""
 WITH requests AS MATERIALIZED {sql.CHECKED_REQUESTS},
 windows AS MATERIALIZED (SELECT *, {sql.MESSAGES_IN_WINDOW} AS messages FROM {sql.session_days("requests")}),
 written AS (
-    SELECT request_id, session_id, count(*) AS aircraft FROM {sql.entries("windows", "request_id, session_id")} GROUP BY ALL),
+    SELECT request_id, session_id, count(*) AS aircraft
+    FROM {sql.entries("windows", "request_id, session_id")} GROUP BY ALL),
 figures AS (
     SELECT request_id, count(session_id) AS sessions_found, count(aircraft) AS documents,
         coalesce(sum(aircraft), 0)::BIGINT AS aircraft,

@@ -41,7 +41,8 @@ def message_ingest(spark: SparkSession, tables: str, *, output: str | None = Non
 
 MESSAGE_INGEST_SQL = f"""
 SELECT {_day_label("received_at")} AS receive_day, count(*) AS messages,
-    count(DISTINCT (received_at, icao, msg_type)) AS distinct_rows, min(received_at) AS first_at, max(received_at) AS last_at
+    count(DISTINCT (received_at, icao, msg_type)) AS distinct_rows,
+    min(received_at) AS first_at, max(received_at) AS last_at
 FROM adsb_messages GROUP BY ALL
 """
 

@@ -47,7 +47,9 @@ def filter_recent(
 FILTER_RECENT_SQL = f"SELECT * FROM adsb_snapshots WHERE captured_at >= {sql.NOW} - INTERVAL 60 SECOND"
 
 
-def filter_window(spark: SparkSession, tables: str, *, start: datetime = RECORDING_START, end: datetime = AS_OF) -> DataFrame:
+def filter_window(
+    spark: SparkSession, tables: str, *, start: datetime = RECORDING_START, end: datetime = AS_OF
+) -> DataFrame:
     """The snapshots captured in ``[start, end)``; by default that leaves out the undated and misdated ones."""
     return observations.filter_window(TableFolder(spark, tables).snapshots(), "captured_at", start, end)
 
@@ -88,7 +90,9 @@ def fill_snapshot_fields(spark: SparkSession, tables: str) -> DataFrame:
 _FILLED_COUNT = " + ".join(
     f"({sql.column_field(field)} IS NULL AND {sql.json_field(field)} IS NOT NULL)::INTEGER" for field in SNAPSHOT_FIELDS
 )
-FILL_SNAPSHOT_FIELDS_SQL = f"SELECT snapshot_id, {sql.filled(*SNAPSHOT_FIELDS)}, {_FILLED_COUNT} AS filled FROM {sql.PARSED}"
+FILL_SNAPSHOT_FIELDS_SQL = f"""
+SELECT snapshot_id, {sql.filled(*SNAPSHOT_FIELDS)}, {_FILLED_COUNT} AS filled FROM {sql.PARSED}
+"""
 
 
 def fill_text_fields(spark: SparkSession, tables: str) -> DataFrame:

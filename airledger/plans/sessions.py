@@ -49,7 +49,8 @@ def messages_per_window(spark: SparkSession, tables: str, *, as_of: datetime = A
 
 MESSAGES_PER_WINDOW_SQL = f"""
 SELECT *,
-    CASE WHEN window_end > window_start THEN messages / ({sql.micros("window_start", "window_end")} / 1e6) END AS per_second,
+    CASE WHEN window_end > window_start THEN messages / ({sql.micros("window_start", "window_end")} / 1e6) END
+        AS per_second,
     ({TOTAL_MESSAGES_SQL}) AS total_messages
 FROM (SELECT *, {sql.MESSAGES_IN_WINDOW} AS messages FROM {sql.WINDOWS_UNTIL_NOW})
 """
@@ -60,7 +61,9 @@ def current_session(spark: SparkSession, tables: str, *, as_of: datetime = AS_OF
     return sessions.current_session(TableFolder(spark, tables).sessions(), as_of)
 
 
-CURRENT_SESSION_SQL = f"SELECT * FROM adsb_sessions WHERE {sql.covers(sql.NOW)} ORDER BY started_at DESC, id DESC LIMIT 1"
+CURRENT_SESSION_SQL = f"""
+SELECT * FROM adsb_sessions WHERE {sql.covers(sql.NOW)} ORDER BY started_at DESC, id DESC LIMIT 1
+"""
 
 
 def active_sessions(spark: SparkSession, tables: str) -> DataFrame:

@@ -25,7 +25,8 @@ def live_export(spark: SparkSession, tables: str, *, output: str | None = None,
 
 LIVE_EXPORT_SQL = f"""
 WITH writes AS (
-    SELECT 'final' AS kind, tick_id, session_id, window_start AS started_at, window_end AS polled_at FROM {sql.FINALIZATIONS}
+    SELECT 'final' AS kind, tick_id, session_id, window_start AS started_at, window_end AS polled_at
+    FROM {sql.FINALIZATIONS}
     UNION ALL
     SELECT unnest(['rolling', 'latest']), tick_id, session_id, started_at, polled_at
     FROM {sql.POLLS} WHERE session_id IS NOT NULL),
@@ -33,7 +34,8 @@ last_writes AS MATERIALIZED (
     SELECT *, if(kind = 'final', started_at, polled_at - INTERVAL 60 SECOND) AS window_start,
         if(kind = 'final', polled_at, 'infinity') AS window_end
     FROM writes
-    QUALIFY row_number() OVER (PARTITION BY if(kind = 'latest', NULL, session_id) ORDER BY polled_at DESC, tick_id DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY if(kind = 'latest', NULL, session_id) ORDER BY polled_at DESC, tick_id DESC) = 1)
 SELECT kind, session_id, if(kind = 'latest', 'aircraft.json', {sql.file_name()}) AS file_name, polled_at,
     if(kind = 'final', {sql.MESSAGES_IN_WINDOW}, (SELECT count(*) FROM adsb_messages)) AS messages,
     coalesce(aircraft, 0) AS aircraft
@@ -96,7 +98,8 @@ def stream_session_states(spark: SparkSession, tables: str, *, output: str | Non
 
 
 STREAM_SESSION_STATES_SQL = f"""
-SELECT id AS session_id, hex, count(*) OVER (PARTITION BY id, hex) AS snapshots, snapshot_id, captured_at, altitude, lat, lon
+SELECT id AS session_id, hex, count(*) OVER (PARTITION BY id, hex) AS snapshots,
+    snapshot_id, captured_at, altitude, lat, lon
 FROM adsb_sessions JOIN {sql.SIGHTINGS} ON {sql.covers("captured_at")}
 QUALIFY row_number() OVER (PARTITION BY id, hex ORDER BY {sql.NEWEST_FIRST}) = 1
 """
@@ -120,7 +123,8 @@ def stream_first_sightings(
     spark: SparkSession, tables: str, *, zone: str = HOME_ZONE, output: str | None = None
 ) -> DataFrame:
     """One announcement per aircraft and local day, from the first of its snapshots to arrive."""
-    return FirstSightings(spark, output_folder(spark, output), zone).catch_up(TableFolder(spark, tables).stream(SNAPSHOTS))
+    announcer = FirstSightings(spark, output_folder(spark, output), zone)
+    return announcer.catch_up(TableFolder(spark, tables).stream(SNAPSHOTS))
 
 
 STREAM_FIRST_SIGHTINGS_SQL = f"""

@@ -19,7 +19,8 @@ SELECT CASE grouping(day_label, hour_label) WHEN 0 THEN 'hour' WHEN 1 THEN 'day'
     coalesce(hour_label, day_label, 'all') AS period_label,
     count(snapshot_id) AS snapshots, count(*) - count(snapshot_id) AS messages, count(DISTINCT hex) AS aircraft,
     count(DISTINCT hex) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS located_aircraft
-FROM (SELECT *, strftime({sql.utc("moment")}, '%Y-%m-%d') AS day_label, strftime({sql.utc("moment")}, '%Y-%m-%d %H') AS hour_label
+FROM (SELECT *, strftime({sql.utc("moment")}, '%Y-%m-%d') AS day_label,
+        strftime({sql.utc("moment")}, '%Y-%m-%d %H') AS hour_label
     FROM (SELECT captured_at AS moment, snapshot_id, lower(nullif(icao, '')) AS hex, lat, lon FROM adsb_snapshots
         UNION ALL BY NAME SELECT received_at AS moment FROM adsb_messages)
     WHERE moment IS NOT NULL)
@@ -69,6 +70,7 @@ touching AS (
     FROM busy a JOIN busy b ON abs(a.cell_lat - b.cell_lat) <= 1 AND abs(a.cell_lon - b.cell_lon) IN (0, 1, 2879)),
 reachable(cell, reached) AS (
     SELECT * FROM touching UNION SELECT cell, neighbour FROM reachable JOIN touching USING (reached))
-SELECT cell_lat, cell_lon, aircraft, min(reached)[1] AS region_lat, min(reached)[2] AS region_lon, count(*) AS region_cells
+SELECT cell_lat, cell_lon, aircraft, min(reached)[1] AS region_lat, min(reached)[2] AS region_lon,
+    count(*) AS region_cells
 FROM busy JOIN reachable ON cell = [cell_lat, cell_lon] GROUP BY cell_lat, cell_lon, aircraft
 """

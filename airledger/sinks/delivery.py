@@ -11,7 +11,7 @@ from airledger.sinks.documents import delivery_queue
 from airledger.sinks.tables import VersionedTable, upsert_by
 from airledger.sinks.transports import Sender
 from airledger.sources.archive import document_kind, file_name, parse_documents, verdict
-from airledger.workspace import materialize, qualified
+from airledger.workspace import qualified
 
 _LEDGER_SCHEMA = "path string, sha256 string, file_name string, outcome string, status int, detail string, attempts int"
 
@@ -49,30 +49,24 @@ class Deliveries:
     def deliver_queue(self, settings: ExportSettings) -> None:
         """Send the documents that the exports have queued."""
         queued = delivery_queue(self.spark, settings).read().select("path", "sha256", "file_name")
-        self._record(self._send(self._not_yet_accepted(queued), qualified(self.spark, settings.folder)))
+        self._send(self._not_yet_accepted(queued), qualified(self.spark, settings.folder))
 
     def deliver_archive(self, files: DataFrame) -> None:
         """Send an archive's session and replay documents. Broken ones are recorded as failed, unsent."""
         documents = files.where(document_kind().isin("session", "replay")).select(
             "path", F.sha2(F.coalesce("body", F.lit("")), 256).alias("sha256"), file_name().alias("file_name"), "body"
         )
-        checked = materialize(
-            parse_documents(self._not_yet_accepted(documents)).select(*documents.columns, verdict().alias("detail"))
+        checked = parse_documents(self._not_yet_accepted(documents)).select(
+            "path", "sha256", "file_name", F.col("body").cast("binary"), F.nullif(verdict(), F.lit("ok")).alias("flaw")
         )
-        is_whole = F.col("detail") == "ok"
-        whole = checked.where(is_whole).withColumn("body", F.col("body").cast("binary"))
-        broken = checked.where(~is_whole).drop("body").withColumns({"outcome": F.lit("failed"), "attempts": F.lit(0)})
-        self._record(self._send(whole, None).unionByName(broken, allowMissingColumns=True))
+        self._send(checked, None)
 
     def _not_yet_accepted(self, documents: DataFrame) -> DataFrame:
         return documents.join(self.read().where(F.col("outcome") == "accepted"), ["path", "sha256"], "left_anti")
 
-    def _send(self, documents: DataFrame, folder: str | None) -> DataFrame:
+    def _send(self, documents: DataFrame, folder: str | None) -> None:
         spread = documents.repartition(self.connections, "path")
-        return spread.mapInArrow(partial(self.sender.send_all, folder), _LEDGER_SCHEMA)
-
-    def _record(self, reports: DataFrame) -> None:
-        self._ledger.append(reports)
+        self._ledger.append(spread.mapInArrow(partial(self.sender.send_all, folder), _LEDGER_SCHEMA))
         if self.health_check:
             outcomes = dict(self._ledger.read_last_batch().groupBy("outcome").count().collect())
             if outcomes:

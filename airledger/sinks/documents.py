@@ -45,7 +45,8 @@ def write_latest_document(entries: DataFrame, settings: ExportSettings, as_of: d
     header = entries.sparkSession.range(1, numPartitions=1).select(
         instant(as_of).alias("as_of"), F.lit(messages).cast("long").alias("messages")
     )
-    return write_documents(Payloads(header, entries, keys=[]), settings.folder, F.lit(settings.latest_name).cast("string"))
+    path = F.lit(settings.latest_name).cast("string")
+    return write_documents(Payloads(header, entries, keys=[]), settings.folder, path)
 
 
 def delivery_queue(spark: SparkSession, settings: ExportSettings) -> VersionedTable:

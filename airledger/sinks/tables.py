@@ -16,6 +16,7 @@ VERSION = "version"
 MAX_UNMERGED_VERSIONS = 16
 KEPT_SUPERSEDED_VERSIONS = 60
 
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(rf"{VERSION}=(\d+)_(whole|added)_([\w.-]+)")
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -116,7 +117,7 @@ class VersionedTable:
         name = f"{VERSION}={number:010d}_{kind}_{uuid.uuid4().hex if batch is None else batch}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-', not {batch!r}")
-        writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.select(*self.schema.names).write.option(_WRITE_SUCCESS_MARKER, "true")
         writer.parquet(f"{self.folder}/{name}", partitionBy=self.partition_by or None)
         if kind == "whole":
             self._superseded_here += self._written_here

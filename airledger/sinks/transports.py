@@ -106,7 +106,10 @@ class Sender:
     first_pause_seconds: float = 1.0
 
     def send_all(self, folder: str | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Yield a report on each document. One without a ``body`` is read from its ``path`` in ``folder``."""
+        """Yield a report on each document.
+
+        Documents without a ``body`` are read from their ``path`` in ``folder``. One with a ``flaw`` is not sent.
+        """
         texts = [(name, pa.string()) for name in ("path", "sha256", "file_name", "outcome")]
         schema = pa.schema([*texts, ("status", pa.int32()), ("detail", pa.string()), ("attempts", pa.int32())])
         for batch in batches:
@@ -114,6 +117,8 @@ class Sender:
             yield pa.RecordBatch.from_pylist(reports, schema)
 
     def _send(self, folder: str | None, document: dict) -> dict:
+        if document.get("flaw"):
+            return {"outcome": "failed", "detail": document["flaw"], "attempts": 0}
         for attempt in range(1, self.max_attempts + 1):
             status, detail = self._try_once(folder, document)
             may_pass = status is None or status == HTTPStatus.TOO_MANY_REQUESTS or status >= 500

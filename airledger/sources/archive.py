@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from airledger.functions.json_values import strict_number, strict_text, with_parsed_json
 from airledger.functions.text import matches
 from airledger.schemas import ENTRY_SCHEMA
+from airledger.workspace import qualified
 
 # Values are read as variants, so that one of the wrong type spoils nothing but itself.
 DOCUMENT_SCHEMA = "struct<now: variant, messages: variant, aircraft: array<variant>>"
 
 
-def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder``, at any depth, as a row of ``path``, ``modified_at`` and ``body``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+def read_document_folder(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """The files under ``folder``, at any depth, as rows of ``path`` within it, ``modified_at`` and ``body``."""
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(folder)
     return files.select(
-        "path", F.col("modificationTime").alias("modified_at"), F.col("content").cast("string").alias("body")
+        F.substr("path", F.lit(len(qualified(spark, folder)) + 2)).alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string").alias("body"),
     )
 
 

@@ -57,6 +57,10 @@ class Recordings(ABC):
         """The raw message log; empty where the source keeps none."""
         return self.read(schemas.MESSAGES)
 
+    def message_total(self) -> int:
+        """The size of the whole message log, which rolling documents report."""
+        return self.messages().count()
+
     def sessions(self) -> DataFrame:
         """The recording intervals."""
         return self.read(schemas.SESSIONS)

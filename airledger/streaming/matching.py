@@ -31,7 +31,10 @@ class MessageMatch(StreamJob):
         super().__init__(folder, VersionedTable(spark, f"{folder}/matches", schema, merge=upsert_by("snapshot_id")))
         self.reach = reach_seconds * SECOND
         self._events = VersionedTable(
-            spark, f"{folder}/events", "hex string, at timestamp, snapshot_id long, day_no long", partition_by=["day_no"]
+            spark,
+            f"{folder}/events",
+            "hex string, at timestamp, snapshot_id long, day_no long",
+            partition_by=["day_no"],
         )
 
     def commit(self, rows: DataFrame, batch: str) -> None:

@@ -75,7 +75,8 @@ class SessionRotation(PollFollower):
             "stint_no long, first_tick_id long, session_id long, started_at timestamp, opened_at timestamp, "
             "last_polled_at timestamp, polls long, ended_by string"
         )
-        super().__init__(source, settings, folder, VersionedTable(source.spark, f"{folder}/stints", schema, merge=_stints))
+        stints = VersionedTable(source.spark, f"{folder}/stints", schema, merge=_stints)
+        super().__init__(source, settings, folder, stints)
 
     def act(self, transitions: DataFrame, batch: str) -> None:
         """Store this batch's share of each stint; reading joins the shares."""
@@ -183,11 +184,11 @@ class SessionFinalizer(PollFollower):
 
     def _headers(self, windows: TimeWindows, kinds: set[str]) -> DataFrame:
         """A finished document counts the messages of its window; a rolling one counts the whole log."""
-        messages, is_final = self.source.messages(), F.col("kind") == "final"
-        total = F.lit(messages.count() if "rolling" in kinds else 0).cast("long")
+        total = F.lit(self.source.message_total() if "rolling" in kinds else 0).cast("long")
         if "final" not in kinds:
             return windows.rows.withColumn("messages", total)
-        counts = messages_per_window(messages, TimeWindows(windows.rows.where(is_final), windows.keys))
+        is_final = F.col("kind") == "final"
+        counts = messages_per_window(self.source.messages(), TimeWindows(windows.rows.where(is_final), windows.keys))
         return windows.with_counts(counts).withColumn("messages", F.when(is_final, F.col("messages")).otherwise(total))
 
 

@@ -42,7 +42,8 @@ class LiveView(StreamJob):
         message_total: Callable[[], int] = lambda: 0,
     ):
         folder = settings.table_folder("live_view")
-        super().__init__(folder, VersionedTable(spark, f"{folder}/state", f"{SNAPSHOTS.schema.toDDL()}, as_of timestamp"))
+        schema = f"{SNAPSHOTS.schema.toDDL()}, as_of timestamp"
+        super().__init__(folder, VersionedTable(spark, f"{folder}/state", schema))
         self.spark = spark
         self.settings = settings
         self.clock = clock

@@ -34,6 +34,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_iteration(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for the state of a loop: write ``rows`` to a shared table and read it back.
+
+    A checkpoint inherits the planner's size estimate, which every self-join squares, until after a
+    dozen passes planning stalls on the arithmetic alone. A table is planned with its real size.
+    """
+    folder = new_folder(rows.sparkSession, "iteration")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -4,14 +4,14 @@ All content, the corrupted texts included, is made up for the tests.
 """
 
 import json
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 from random import Random
 
-from tests.builders import at
+from tests.builders import at, session
 
-ANCHORS = [at(text) for text in ("03-01 05:00", "03-08 00:00", "03-08 05:00", "03-08 07:00", "03-09 04:00", "03-14 18:00")]
+ANCHORS = list(map(at, ["03-01 05:00", "03-08 00:00", "03-08 05:00", "03-08 07:00", "03-09 04:00", "03-14 18:00"]))
 STEPS = [0, 0, 0.000001, 0.05, 0.15, 0.25, 5, 10, 30, 60, 60.000001, 120, 300, 300.000001, 900, 900.000001, 1800, 3600]
-ADDRESSES = ["ABC123", "ABC123", "ABC123", "abc123", "DEF456", "0A0B0C", "777777", " DEF456", "~12AB34", "AAAAAA\n", "", None]
+ADDRESSES = ["ABC123"] * 3 + ["abc123", "DEF456", "0A0B0C", "777777", " DEF456", "~12AB34", "AAAAAA\n", "", None]
 PLACES = [(0.0, 0.0), (51.5, -0.01), (-21.3, 179.99), (-21.3, -179.99), (89.99, 10.0), (89.99, -170.0), (-90.0, 180.0)]
 TEXTS = {
     "callsign": ["UAL1", "UAL1 ", "\tUAL1 ", "ual1", "DLH2", "ÉTÉ3", "   ", "", None],
@@ -26,7 +26,8 @@ NUMBERS = {
     "speed": [0.0, 250.5, 4088.0, None],
     "heading": [0.0, 359.9, None],
 }
-JSON_VALUES = [None, "", " ", "0", 0, 0.0, False, True, [], {}, ["A", 1], 1200, -64.9, "51.5", "1e3", "ground", 1e3, "FED321"]
+JSON_VALUES = [None, "", " ", "0", 0, 0.0, False, True, [], {}, ["A", 1]]
+JSON_VALUES += [1200, -64.9, "51.5", "1e3", "ground", 1e3, "FED321"]
 NOT_OBJECTS = [None, None, "", "null", "[]", '"{}"', '{"icao": "FED321"', '{"icao": "FED321"} x', "{'lat': 1}", "{}"]
 ENTRY_VALUES = {
     "hex": ["abc123", "ABC123", "fed321", "", None, 7],
@@ -41,13 +42,14 @@ ENTRY_VALUES = {
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every input table."""
     random = Random(seed)
+    open_twins = [session(number, at("03-14 17:55"), None) for number in (0, 500)]
     return {
         "snapshots": [_snapshot(random, number) for number in random.sample(range(1, 5000), 900)],
         "messages": [
             {"received_at": _odd_moment(random), "icao": random.choice([*ADDRESSES, "BEEF00"]), "msg_type": 3}
             for _ in range(700)
         ],
-        "sessions": [_session(random, number) for number in random.sample(range(1, 500), 24)],
+        "sessions": [_session(random, number) for number in random.sample(range(1, 500), 24)] + open_twins,
         "polls": [{"tick_id": number, "polled_at": _moment(random)} for number in random.sample(range(1, 500), 90)],
         "requests": [_request(random, number) for number in range(30)],
         "archive": [_file(random, number) for number in range(80)],
@@ -59,7 +61,7 @@ def _moment(random: Random) -> datetime:
 
 
 def _odd_moment(random: Random) -> datetime | None:
-    misdated = [None, datetime(1969, 12, 31, 23, 59, 59, tzinfo=timezone.utc), datetime(2099, 1, 1, tzinfo=timezone.utc)]
+    misdated = [None, at("12-31 23:59:59").replace(year=1969), at("01-01 00:00").replace(year=2099)]
     return random.choice(misdated) if random.random() < 0.015 else _moment(random)
 
 
@@ -86,11 +88,11 @@ def _session(random: Random, session_id: int) -> dict:
     start = _moment(random)
     end = start + timedelta(seconds=random.choice([-60, 0, 0.1, 5, 60, 60, 300, 900, 1800, 3600]))
     is_open = start > ANCHORS[-1] - timedelta(minutes=5) and random.random() < 0.5
-    return {"id": session_id, "started_at": start if random.random() < 0.93 else None, "ended_at": None if is_open else end}
+    return session(session_id, start if random.random() < 0.93 else None, None if is_open else end)
 
 
 def _request(random: Random, request_id: int) -> dict:
-    days = ["2026-03-07", "2026-03-08", "2026-03-08", "2026-03-14", "2026-03-15", "2026-02-30", "2026-3-8", "2026-03-08\n"]
+    days = [f"2026-{day}" for day in ("03-07", "03-08", "03-08", "03-14", "03-15", "02-30", "3-8", "03-08\n")]
     zones = [None, "UTC", "America/New_York", "America/Havana", "Asia/Kathmandu", "ROC", "utc", "+05:00", ""]
     return {
         "request_id": request_id,
@@ -108,7 +110,9 @@ def _file(random: Random, number: int) -> dict:
     document = {
         "now": random.choice([1770000000.25] * 4 + [1770000060] * 3 + ["1770000000", None]),
         "messages": random.choice([12] * 6 + [True, "12"]),
-        "aircraft": random.choice([entries] * 5 + [[None, 5, "abc123", ["abc123"], *entries], {"hex": "abc123"}, "none", ""]),
+        "aircraft": random.choice(
+            [entries] * 5 + [[None, 5, "abc123", ["abc123"], *entries], {"hex": "abc123"}, "none", ""]
+        ),
     }
     text = json.dumps(document)
     names = ["aircraft_1.json"] * 4 + ["aircraft_replay_1.json", "aircraft.json", "aircraft2.json", "Aircraft_1.json"]

@@ -5,19 +5,22 @@ The URLs, the API key and the broken bodies are made up for the tests.
 
 import hashlib
 import io
+import subprocess
+import sys
 from contextlib import nullcontext
 from email.parser import BytesParser
 from types import SimpleNamespace
 from urllib import request
 
 import pytest
+from pyspark import cloudpickle
 
 from airledger import schemas
 from airledger.exports.sessions import export_sessions
 from airledger.plans.archive import ARCHIVE_VALIDATION_SQL, document_delivery
 from airledger.sinks.delivery import Deliveries
 from airledger.sinks.transports import DropFolder, HealthCheck, HttpUpload, Sender
-from tests.builders import add_file, at, documents_in, frame, rows_of, snapshot, write_times
+from tests.builders import add_file, at, documents_in, frame, snapshot, write_times
 from tests.compare import assert_same_rows, run_sql
 from tests.scenario import RECORDING, hexes
 
@@ -54,7 +57,7 @@ def test_outcomes_are_recorded_and_only_unaccepted_documents_go_again(spark, tmp
         sender = Sender(transport, first_pause_seconds=0)
         deliveries = Deliveries(spark, str(tmp_path), sender, health_check=lambda *report: reports.append(report))
         deliveries.deliver_archive(files)
-        return {name: tuple(rest) for name, *rest in rows_of(deliveries.read(), "file_name", "outcome", "status", "attempts")}
+        return {row.file_name: (row.outcome, row.status, row.attempts) for row in deliveries.read().collect()}
 
     first = deliver(strained_service)
     assert first == {
@@ -93,7 +96,8 @@ def test_queued_documents_go_out_once_per_content(spark, source_of, tmp_path, ex
 def test_exactly_the_whole_finished_documents_of_an_archive_arrive(spark, request, tmp_path, dataset):
     tables = request.getfixturevalue(dataset)
     ledger = document_delivery(spark, tables, output=str(tmp_path))
-    statement = f"""SELECT path, sha256(coalesce(body, '')) AS sha256, if(verdict = 'ok', 'accepted', 'failed') AS outcome
+    statement = f"""
+        SELECT path, sha256(coalesce(body, '')) AS sha256, if(verdict = 'ok', 'accepted', 'failed') AS outcome
         FROM ({ARCHIVE_VALIDATION_SQL}) NATURAL JOIN export_archive WHERE kind IN ('session', 'replay')"""
     assert_same_rows(ledger.select("path", "sha256", "outcome"), run_sql(statement, tables))
     arrived = {hashlib.sha256(path.read_bytes()).hexdigest() for path in tmp_path.glob("drop/*/*")}
@@ -104,13 +108,21 @@ def test_an_upload_is_a_form_with_the_file_and_the_key(posts):
     upload = HttpUpload("https://service.invalid/upload", "made-up-key")
     assert upload("aircraft_1+0545.json", io.BytesIO(WHOLE.encode()), "digest") == (200, "thanks")
     (post,) = posts
-    (part,) = BytesParser().parsebytes(f"Content-Type: {post.headers['Content-type']}\r\n\r\n".encode() + post.body).get_payload()
-    assert (part.get_param("name", header="content-disposition"), part.get_filename()) == ("file", "aircraft_1+0545.json")
+    form = BytesParser().parsebytes(f"Content-Type: {post.headers['Content-type']}\r\n\r\n".encode() + post.body)
+    (part,) = form.get_payload()
+    assert part["Content-Disposition"] == 'form-data; name="file"; filename="aircraft_1+0545.json"'
     assert (part.get_content_type(), part.get_payload()) == ("application/json", WHOLE)
     assert (post.headers["X-api-key"], int(post.headers["Content-length"])) == ("made-up-key", len(post.body))
     assert "made-up-key" not in repr(upload)
 
 
+def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
+    senders = [Sender(DropFolder(str(tmp_path))), Sender(HttpUpload("https://service.invalid", "made-up-key"))]
+    script = "import io, pickle, sys; pickle.load(sys.stdin.buffer)[0].transport('a.json', io.BytesIO(b'{}'), 'digest')"
+    subprocess.run([sys.executable, "-I", "-c", script], input=cloudpickle.dumps(senders), cwd=tmp_path, check=True)
+    assert documents_in(str(tmp_path)) == {"digest/a.json": {}}
+
+
 def test_a_health_check_reports_failures_at_their_own_address(posts):
     check = HealthCheck("https://monitor.invalid/job")
     check(True, "fine")

@@ -68,7 +68,8 @@ def test_daily_weekly_and_total_aircraft_also_when_summarized_twice(spark, table
 
 def test_update_intervals(spark, tables):
     statement = f"""SELECT {sql.utc("captured_at")}::DATE AS utc_day, list(pause ORDER BY pause) AS pauses
-        FROM (SELECT *, {sql.micros("lag(captured_at) OVER (PARTITION BY hex ORDER BY captured_at)", "captured_at")} AS pause
+        FROM (SELECT *, epoch_us(captured_at) - lag(epoch_us(captured_at)) OVER (PARTITION BY hex ORDER BY captured_at)
+                AS pause
             FROM {sql.SIGHTINGS})
         WHERE pause BETWEEN 1 AND 900000000 GROUP BY 1"""
     for row, exact in paired(estimates.approx_update_intervals(spark, tables), statement, tables, "utc_day"):

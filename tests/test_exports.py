@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from airledger.exports import replay
+from airledger.exports.audit import audit_exports
 from airledger.exports.repair import ExportedEntries
 from airledger.exports.rolling import export_rolling
 from airledger.exports.sessions import export_sessions
@@ -80,7 +81,8 @@ def test_files_and_payload_rows_hold_every_field_of_every_entry(spark, spark_opt
     for row in run_sql(statement, tables).to_pylist():
         present = [(name, row[name]) for name in ENTRY_FIELDS if row[name] is not None]
         expected[row["session_id"]].append([(name, value if value == value else "NaN") for name, value in present])
-    assert {key: [list(entry.items()) for entry in document["aircraft"]] for key, document in written.items()} == expected
+    listed = {key: [list(entry.items()) for entry in document["aircraft"]] for key, document in written.items()}
+    assert listed == expected
 
     rows = plans.serialize_payloads(spark, tables).collect()
     assert {row.session_id: json.loads(row.document) for row in rows} == written
@@ -89,10 +91,24 @@ def test_files_and_payload_rows_hold_every_field_of_every_entry(spark, spark_opt
 
 def test_long_payloads_continue_in_further_rows(spark, source_of):
     parts = plans.serialize_payloads(spark, source_of(**RECORDING).folder, entries_per_part=2)
-    listed = [(*key, hexes(json.loads(text))) for *key, text in rows_of(parts, "session_id", "part_no", "parts", "document")]
+    rows = rows_of(parts, "session_id", "part_no", "parts", "document")
+    listed = [(*key, hexes(json.loads(text))) for *key, text in rows]
     assert listed == [(1, 1, 2, ["abc123", "def456"]), (1, 2, 2, ["aaa000"]), (2, 1, 1, [])]
 
 
+def test_an_audit_tells_missing_broken_and_altered_documents_apart(spark, source_of, tmp_path, export):
+    settings = replace(export, folder=str(tmp_path / "a folder"), zone="Asia/Kathmandu")
+    sessions = [session(number, at("05-08 23:00"), at("05-09 01:00")) for number in range(4)]
+    export_sessions(source_of(**RECORDING | {"sessions": sessions}), settings)
+    _, lost, cut, edited = sorted(Path(settings.folder).glob("sessions/*/*.json"))
+    # The damage is made up for the test.
+    lost.unlink()
+    cut.write_text(cut.read_text()[:50])
+    edited.write_text(edited.read_text().replace("abc123", "abc124"))
+    findings = [finding for _, finding in rows_of(audit_exports(spark, settings), "path", "finding")]
+    assert findings == ["intact", "missing", "broken", "altered"]
+
+
 def test_an_interrupted_write_leaves_the_earlier_document(tmp_path):
     (tmp_path / "aircraft.json").write_text("earlier")
     with pytest.raises(InterruptedError), replacing(str(tmp_path), "aircraft.json") as output:
@@ -102,7 +118,8 @@ def test_an_interrupted_write_leaves_the_earlier_document(tmp_path):
 
 
 def test_a_poll_writes_the_session_file_and_the_latest_file(spark, source_of, tmp_path, export):
-    settings = replace(export, folder=str(tmp_path / "a folder"), prefix="sky", zone="America/New_York", max_age_seconds=30)
+    folder = str(tmp_path / "a folder")
+    settings = replace(export, folder=folder, prefix="sky", zone="America/New_York", max_age_seconds=30)
     export_rolling(source_of(**RECORDING), settings, at("05-09 00:59:45"))
     written = documents_in(settings.folder)
     assert set(written) == {"sessions/1/sky_20260508_190000EDT.json", "aircraft.json"}
@@ -184,7 +201,8 @@ def test_a_repair_rewrites_only_stale_sessions_and_only_once(spark, source_of, e
 def test_a_repair_can_leave_a_session_without_entries(spark, source_of, export):
     named_in_json = snapshot(1, None, at("05-09 10:10"), snapshot='{"icao": "ABC123"}')
     nameless = snapshot(2, None, at("05-09 10:20"), stored_at=LATER)
-    source, record = source_of(sessions=scenario.SESSIONS, snapshots=[named_in_json, nameless]), ExportedEntries(spark, export)
+    source = source_of(sessions=scenario.SESSIONS, snapshots=[named_in_json, nameless])
+    record = ExportedEntries(spark, export)
     record.record_first_exports(source)
     assert rows_of(record.repair(source), "aircraft_before", "aircraft_after") == [(1, 0)]
     assert record.read().isEmpty()

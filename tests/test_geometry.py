@@ -65,7 +65,8 @@ def test_tracks_too_long_for_a_task_are_split_to_the_same_result(source_of):
 
 def test_close_approaches_are_found_everywhere_on_the_globe(spark, source_of):
     random, rows = Random(4), []
-    for lat, lon, lon_spread in [(0, 0, 0.1), (60, 180, 0.2), (-88, -180, 3), (89.8, 0, 30), (90, 0, 180), (-90, 0, 180)]:
+    crowds = [(0, 0, 0.1), (60, 180, 0.2), (-88, -180, 3), (89.8, 0, 30), (90, 0, 180), (-90, 0, 180)]
+    for lat, lon, lon_spread in crowds:
         for _ in range(250):
             position = {
                 "lat": max(-90.0, min(90.0, lat + random.uniform(-0.12, 0.12))),

@@ -122,7 +122,7 @@ def test_exported_documents_load_back_unchanged(spark, recorded, tmp_path, expor
     written = export_sessions(TableFolder(spark, recorded), export).flattened()
     loaded = load_archive(read_document_folder(spark, f"{export.folder}/sessions"), str(tmp_path / "loaded"))
     columns = [name for name in loaded.columns if name in written.columns]
-    session_id = F.split("path", "/")[F.size(F.split("path", "/")) - 2].cast("long").alias("session_id")
+    session_id = F.substring_index("path", "/", 1).cast("long").alias("session_id")
     assert_same_rows(loaded.select(session_id, *columns), written.select("session_id", *columns))
 
 

@@ -62,17 +62,19 @@ def test_a_session_that_returns_does_not_change_its_queued_document(source_of, e
     assert [hexes(document) for document in queued_documents(source, settings)] == [["abc123", "aaa000"], ["def456"]]
 
 
-@pytest.mark.parametrize("failing_table", ["transitions", "delivery_queue", "files"])
-def test_a_failure_at_any_step_neither_loses_nor_repeats_a_finalization(source_of, export, monkeypatch, failing_table):
-    source, append = source_of(**RECORDING), VersionedTable.append
+@pytest.mark.parametrize(
+    ("failing_table", "method"), [("transitions", "replace"), ("delivery_queue", "append"), ("files", "append")]
+)
+def test_no_failure_loses_or_repeats_a_finalization(source_of, export, monkeypatch, failing_table, method):
+    source, write = source_of(**RECORDING), getattr(VersionedTable, method)
 
-    def failing_append(table, *arguments):
+    def failing_write(table, *arguments):
         if table.folder.endswith(failing_table):
             raise InterruptedError
-        append(table, *arguments)
+        write(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedTable, "append", failing_append)
+        patch.setattr(VersionedTable, method, failing_write)
         poll(source, export, "05-09 00:59:45", "05-09 01:00:45")
     written = poll(source, export, "05-09 02:00")
     assert hexes(written[FIRST_SESSION]) == ["fff999", "abc123", "def456", "aaa000"]

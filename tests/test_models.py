@@ -66,13 +66,14 @@ def test_types_are_predicted_well_and_without_the_later_labels(spark, recorded,
 
     hidden = F.when(F.col("captured_at") < instant(PREDICT_FROM), F.col("type_code")).otherwise("OTHER")
     relabelled = TableFolder(spark, recorded).snapshots().withColumn("type_code", hidden)
-    assert_same_rows(suggest_types(relabelled, PREDICT_FROM.date(), str(tmp_path)).drop("label"), predicted.drop("label"))
+    repeated = suggest_types(relabelled, PREDICT_FROM.date(), str(tmp_path))
+    assert_same_rows(repeated.drop("label"), predicted.drop("label"))
 
 
 @pytest.mark.parametrize("only_label", [None, "B738"])
 def test_type_prediction_needs_one_label_at_least(spark, source_of, only_label):
     motion = {"altitude": 1000, "speed": 100.0, "vertical_rate": 0}
-    rows = [snapshot(1, "A", at("03-10 23:59"), type_code=only_label, **motion), snapshot(2, "B", PREDICT_FROM, **motion)]
+    rows = [snapshot(1, "A", at("03-10 23:59"), type_code=only_label) | motion, snapshot(2, "B", PREDICT_FROM) | motion]
     predicted = models.aircraft_type_prediction(spark, source_of(snapshots=rows).folder)
     assert rows_of(predicted, "hex", "label", "predicted_type") == [("b", None, only_label)]
 
@@ -97,7 +98,7 @@ def test_flight_states_are_a_settled_and_tight_clustering(spark, request, tmp_pa
 
 @pytest.mark.parametrize("altitudes", [[], [500, 500], [0, 0, 30_000, 100]])
 def test_few_distinct_points_are_their_own_centres(spark, source_of, altitudes):
-    rows = [snapshot(n, None, None, altitude=altitude, speed=0.0, vertical_rate=0) for n, altitude in enumerate(altitudes)]
+    rows = [snapshot(n, None, None, altitude=feet, speed=0.0, vertical_rate=0) for n, feet in enumerate(altitudes)]
     states = models.flight_state_clusters(spark, source_of(snapshots=rows).folder)
     assert rows_of(states, "snapshot_id", "centre_altitude") == list(enumerate(altitudes))
 
@@ -136,15 +137,19 @@ def test_planted_anomalies_are_held_back_and_normal_visits_are_not(spark):
         "climb_mismatch": lambda step, row: {"vertical_rate": 6000},
         "impossible_values": lambda step, row: {"speed": 4088.0} if step % 2 else {},
     }
-    odd = [[row | spoil(*pair) for pair in enumerate(flight(name, 40, 0, 90)) for row in pair[1:]] for name, spoil in planted.items()]
+    odd = [
+        [row | spoil(step, row) for step, row in enumerate(flight(name, 40, 0, 90))] for name, spoil in planted.items()
+    ]
     scores = score_visits(numbered(spark, [*normal, *odd, flight("unusual_speed", 40, 0, 90, knots=900.0)]))
-    assert rows_of(scores.where("hold_back"), "hex", "reason") == sorted((name, name) for name in [*planted, "unusual_speed"])
+    expected = [(name, name) for name in sorted([*planted, "unusual_speed"])]
+    assert rows_of(scores.where("hold_back"), "hex", "reason") == expected
 
 
 @pytest.mark.parametrize("dataset", ["recorded", "awkward", "empty"])
 def test_every_visit_gets_a_finite_score(spark, request, dataset):
     tables = request.getfixturevalue(dataset)
-    scores, visit = models.track_anomalies(spark, tables).toArrow(), ["hex", "visit_no", "first_seen", "last_seen", "snapshots"]
+    scores = models.track_anomalies(spark, tables).toArrow()
+    visit = ["hex", "visit_no", "first_seen", "last_seen", "snapshots"]
     assert_same_rows(scores.select(visit), run_sql(AIRCRAFT_VISITS_SQL, tables).select(visit))
     assert all(0 <= score < math.inf for score in scores["anomaly_score"].to_pylist())
 
@@ -157,12 +162,12 @@ def test_planted_routes_are_recovered_with_their_paths(spark):
         "level": {"lat": 9.7, "lon": 180.0, "course": 0},
     }
     flights = [
-        flight(f"{kind}-{number}", **route | {name: route[name] + random.uniform(-0.03, 0.03) for name in ("lat", "lon", "course")})
+        flight(f"{kind}-{number}", **route | {axis: random.gauss(route[axis], 0.015) for axis in ("lat", "lon")})
         for kind, route in planted.items()
         for number in range(12)
     ]
     flights[0][3] |= {"lat": 0.0, "lon": 0.0}
-    strays = [flight("stray-1", 10.4, 180.0, 180), flight("stray-2", 50, 8, 45), flight("parked", 10, 179.7, 0, knots=0.0)]
+    strays = [flight("stray-1", 10.4, 180, 180), flight("stray-2", 50, 8, 45), flight("parked", 10, 179.7, 0, knots=0)]
     found = discover_routes(numbered(spark, [*flights, *strays]))
 
     routes = {route.kind: route for route in found.routes.collect()}

@@ -47,10 +47,11 @@ def test_cleaning_stays_in_the_jvm_and_parses_each_row_once(spark, recorded, pla
     assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_slices_and_their_seams_share_one_scan(spark, recorded, plan_of):
-    jumps = tracks.position_jumps(spark, recorded)
-    jumps.collect()
-    assert plan_of(jumps).count("FileScan") == 1
+@pytest.mark.parametrize("query", [tracks.position_jumps, tracks.close_approaches])
+def test_both_uses_of_the_fixes_share_one_scan(spark, recorded, plan_of, query):
+    result = query(spark, recorded)
+    result.collect()
+    assert plan_of(result).count("FileScan") == 1
 
 
 def test_a_flood_of_copies_is_split_over_several_tasks(spark, spark_options, plan_of):

@@ -68,7 +68,8 @@ def test_runs_do_not_depend_on_how_the_work_is_divided(history, max_minutes, max
                 runs.append([])
             runs[-1].append(row)
         for number, (run, following) in enumerate(pairwise([*runs, [{}]]), start=1):
-            expected.append((run[0]["snapshot_id"], number, len(run), run[-1]["captured_at"], following[0].get("snapshot_id")))
+            next_id = following[0].get("snapshot_id")
+            expected.append((run[0]["snapshot_id"], number, len(run), run[-1]["captured_at"], next_id))
     found = value_runs(rows, "squawk", max_minutes and max_minutes * MINUTE, max_rows_in_task)
     found = found.withColumn("next_id", found.next.snapshot_id)
     assert rows_of(found, "first.snapshot_id", "run_no", "snapshots", "last_seen", "next_id") == sorted(expected)
@@ -83,6 +84,7 @@ def test_components_span_long_chains_hubs_and_cycles(spark):
         2000: [(2500, spoke) for spoke in range(2000, 2200)],
         3000: [(3000, 3001), (3001, 3002), (3002, 3000), (3001, 3000), (3002, 3002)],
         4000: [(4000, 4000)],
+        10_000: list(pairwise(range(10_000, 50_000))),
     }
     edges = spark.createDataFrame([edge for group in groups.values() for edge in group], "a long, b long")
     expected = {(node, root) for root, group in groups.items() for edge in group for node in edge if node != root}

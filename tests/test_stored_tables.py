@@ -59,6 +59,7 @@ def cluster_session(options):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert new_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"}), "job").startswith("hdfs:///shared/job-")
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert new_folder(configured, "job").startswith("hdfs:///shared/job-")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))

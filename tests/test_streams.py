@@ -1,5 +1,6 @@
 """Arrival order, batch sizes, stops and repeated batches change no streaming result."""
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -96,9 +97,11 @@ def test_late_rows_on_either_side_match_across_midnight(spark, source_of, tmp_pa
 
 
 def test_aircraft_age_out_of_the_live_view_without_new_rows(spark, source_of, export):
-    source = source_of(snapshots=[snapshot(1, "AAA000", at("03-01 00:00")), snapshot(2, "BBB111", at("03-01 00:00:50"))])
+    rows = [snapshot(1, "AAA000", at("03-01 00:00")), snapshot(2, "BBB111", at("03-01 00:00:50"))]
+    source = source_of(snapshots=rows)
     for now, expected in [("03-01 00:01", ["bbb111", "aaa000"]), ("03-01 00:01:01", ["bbb111"])]:
-        LiveView(spark, export, clock=lambda: at(now), message_total=lambda: 7).catch_up(source.stream(schemas.SNAPSHOTS))
+        view = LiveView(spark, export, clock=partial(at, now), message_total=lambda: 7)
+        view.catch_up(source.stream(schemas.SNAPSHOTS))
         latest = documents_in(export.folder)["aircraft.json"]
         assert (hexes(latest), latest["messages"]) == (expected, 7)
 
