@@ -6,6 +6,7 @@ import os
 import re
 import time
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date, datetime, timezone
 
 from pyspark.errors import StreamingQueryException
@@ -15,8 +16,7 @@ from airledger.exports.replay import backfill, replay_day
 from airledger.functions.zones import zone_names
 from airledger.ingest.stores import Warehouse
 from airledger.settings import DEFAULT_MAX_AGE_SECONDS, DEFAULT_REFRESH_SECONDS, ExportSettings
-from airledger.sinks.delivery import Deliveries
-from airledger.sinks.documents import delivery_queue
+from airledger.sinks.delivery import Courier, Deliveries
 from airledger.sinks.transports import HealthCheck, HttpUpload, Sender
 from airledger.sources.database import Database
 from airledger.sources.tables import Recordings, TableFolder
@@ -103,35 +103,29 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Recordings:
     return Database(spark, arguments.jdbc_url, options, relations=dict(arguments.jdbc_table))
 
 
-def _courier(spark: SparkSession, settings: ExportSettings, arguments: argparse.Namespace) -> Callable[[], None]:
-    """A function that delivers all outstanding documents if any were queued since it was last called."""
+def _courier(spark: SparkSession, settings: ExportSettings, arguments: argparse.Namespace) -> Callable[[], bool]:
+    """A function that delivers any outstanding documents, and tells whether none is left."""
     if not arguments.upload_url:
-        return lambda: None
+        return lambda: True
     deliveries = Deliveries(
         spark,
         settings.table_folder("deliveries"),
         Sender(HttpUpload(arguments.upload_url, os.environ[API_KEY_VARIABLE])),
         health_check=HealthCheck(arguments.health_url) if arguments.health_url else None,
     )
-    queue, delivered_up_to = delivery_queue(spark, settings), None
+    return Courier(deliveries, settings).deliver_if_due
 
-    def deliver() -> None:
-        nonlocal delivered_up_to
-        if (newest := queue.last_batch()) != delivered_up_to:
-            deliveries.deliver_queue(settings)
-            delivered_up_to = newest
 
-    return deliver
-
-
-def run_live(job: LiveExport, refresh_seconds: float, max_errors: int, deliver: Callable[[], None]) -> None:
-    """Poll until stopped. A failed poll is repeated from the checkpoint, at most ``max_errors`` times in a row."""
+def run_live(job: LiveExport, refresh_seconds: float, max_errors: int, deliver: Callable[[], object]) -> None:
+    """Poll until interrupted. A failed poll is repeated from the checkpoint, up to ``max_errors`` times in a row."""
     failures = 0
     while True:
         query = job.start(clock_polls(job.source.spark), refresh_seconds)
         try:
-            while not query.awaitTermination(refresh_seconds):
+            while query.isActive:
+                time.sleep(refresh_seconds)
                 deliver()
+            query.awaitTermination()
             return
         except StreamingQueryException:
             failures = 1 if query.lastProgress else failures + 1
@@ -140,15 +134,22 @@ def run_live(job: LiveExport, refresh_seconds: float, max_errors: int, deliver:
                 raise
         finally:
             query.stop()
-        time.sleep(refresh_seconds)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the mode that the arguments select."""
-    arguments = parse_arguments(argv)
+def _start_session() -> SparkSession:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("airledger").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("airledger").config(map=SESSION_OPTIONS).getOrCreate()
+    # Spark would warn at every poll about the window that stitches the days, which has one row for each.
+    log4j = spark._jvm.org.apache.logging.log4j
+    log4j.core.config.Configurator.setLevel("org.apache.spark.sql.execution.window", log4j.Level.ERROR)
+    return spark
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run the mode that the arguments select. The exit status is 1 if a document could not be delivered."""
+    arguments = parse_arguments(argv)
+    spark = _start_session()
     source = _source(spark, arguments)
     settings = ExportSettings(
         arguments.output, arguments.prefix, arguments.zone, arguments.max_age, arguments.latest_name or None
@@ -161,5 +162,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif arguments.once:
         LiveExport(source, settings).catch_up(clock_polls(spark))
     else:
-        run_live(LiveExport(source, settings), arguments.refresh, arguments.max_errors, deliver)
-    deliver()
+        with suppress(KeyboardInterrupt):
+            run_live(LiveExport(source, settings), arguments.refresh, arguments.max_errors, deliver)
+    return 0 if deliver() else 1

@@ -1,5 +1,8 @@
 """Delivering finished documents to an outside service, with a ledger of how each one fared."""
 
+import logging
+import math
+import time
 from collections.abc import Callable
 from functools import partial
 
@@ -13,6 +16,8 @@ from airledger.sinks.transports import Sender
 from airledger.sources.archive import document_kind, file_name, parse_documents, verdict
 from airledger.workspace import qualified
 
+logger = logging.getLogger(__name__)
+
 _LEDGER_SCHEMA = "path string, sha256 string, file_name string, outcome string, status int, detail string, attempts int"
 
 
@@ -46,29 +51,53 @@ class Deliveries:
         """The latest outcome of every document."""
         return self._ledger.read()
 
-    def deliver_queue(self, settings: ExportSettings) -> None:
-        """Send the documents that the exports have queued."""
+    def deliver_queue(self, settings: ExportSettings) -> bool:
+        """Send the documents that the exports have queued, and tell whether all are now accepted."""
         queued = delivery_queue(self.spark, settings).read().select("path", "sha256", "file_name")
-        self._send(self._not_yet_accepted(queued), qualified(self.spark, settings.folder))
+        return self._send(self._not_yet_accepted(queued), qualified(self.spark, settings.folder))
 
-    def deliver_archive(self, files: DataFrame) -> None:
-        """Send an archive's session and replay documents. Broken ones are recorded as failed, unsent."""
+    def deliver_archive(self, files: DataFrame) -> bool:
+        """Likewise for an archive's session and replay documents. Broken ones are recorded as failed, unsent."""
         documents = files.where(document_kind().isin("session", "replay")).select(
             "path", F.sha2(F.coalesce("body", F.lit("")), 256).alias("sha256"), file_name().alias("file_name"), "body"
         )
         checked = parse_documents(self._not_yet_accepted(documents)).select(
             "path", "sha256", "file_name", F.col("body").cast("binary"), F.nullif(verdict(), F.lit("ok")).alias("flaw")
         )
-        self._send(checked, None)
+        return self._send(checked, None)
 
     def _not_yet_accepted(self, documents: DataFrame) -> DataFrame:
         return documents.join(self.read().where(F.col("outcome") == "accepted"), ["path", "sha256"], "left_anti")
 
-    def _send(self, documents: DataFrame, folder: str | None) -> None:
+    def _send(self, documents: DataFrame, folder: str | None) -> bool:
         spread = documents.repartition(self.connections, "path")
         self._ledger.append(spread.mapInArrow(partial(self.sender.send_all, folder), _LEDGER_SCHEMA))
-        if self.health_check:
-            outcomes = dict(self._ledger.read_last_batch().groupBy("outcome").count().collect())
-            if outcomes:
-                summary = ", ".join(f"{count} {outcome}" for outcome, count in sorted(outcomes.items()))
-                self.health_check(set(outcomes) == {"accepted"}, summary)
+        outcomes = dict(self._ledger.read_last_batch().groupBy("outcome").count().collect())
+        all_accepted = outcomes.keys() <= {"accepted"}
+        if outcomes:
+            summary = ", ".join(f"{count} {outcome}" for outcome, count in sorted(outcomes.items()))
+            logger.log(logging.INFO if all_accepted else logging.WARNING, "Deliveries: %s", summary)
+            if self.health_check:
+                self.health_check(all_accepted, summary)
+        return all_accepted
+
+
+class Courier:
+    """Watches the delivery queue: sends new documents at once, and tries refused ones again after a while."""
+
+    def __init__(self, deliveries: Deliveries, settings: ExportSettings, retry_seconds: float = 600.0):
+        self.deliveries = deliveries
+        self.settings = settings
+        self.retry_seconds = retry_seconds
+        self._queue = delivery_queue(deliveries.spark, settings)
+        self._seen_batch: str | None = None
+        self._retry_at = math.inf
+
+    def deliver_if_due(self) -> bool:
+        """Cheap to call at every poll. Tells whether all queued documents have been accepted."""
+        newest = self._queue.last_batch()
+        if newest != self._seen_batch or time.monotonic() >= self._retry_at:
+            all_accepted = self.deliveries.deliver_queue(self.settings)
+            self._seen_batch = newest
+            self._retry_at = math.inf if all_accepted else time.monotonic() + self.retry_seconds
+        return self._retry_at == math.inf

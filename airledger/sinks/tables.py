@@ -17,14 +17,16 @@ MAX_UNMERGED_VERSIONS = 16
 KEPT_SUPERSEDED_VERSIONS = 60
 
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_FOLDER_NAME = re.compile(rf"{VERSION}=(\d+)_(whole|added)_([\w.-]+)")
+_FOLDER_NAME = re.compile(rf"{VERSION}=(\d+)_since(\d+)_([\w.-]+)")
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
 class _Version(NamedTuple):
+    """A folder that stands for all versions from ``since`` up to its own ``number``."""
+
     number: int
-    is_whole: bool
+    since: int
     batch: str
     path: str
 
@@ -36,8 +38,8 @@ class VersionedTable:
     Readers therefore see a batch entirely or not at all, an interrupted write is ignored, and a
     batch that is stored already is not stored again. Nothing is ever overwritten.
 
-    With ``merge``, appended batches are changes: the function reduces their union, which has a
-    sortable ``version`` column, to the current rows. An upsert then costs only the changed rows.
+    With ``merge``, appended batches are changes: the function reduces any consecutive ones, which come
+    with a sortable ``version`` column, to their joint effect. An upsert then costs only the changed rows.
     """
 
     def __init__(
@@ -55,11 +57,15 @@ class VersionedTable:
         self.partition_by = list(partition_by)
         self.merge = merge
         self._written_here: list[str] = []
-        self._superseded_here: list[str] = []
 
-    def batches(self) -> list[str]:
-        """The names of the stored batches, oldest first."""
-        return [version.batch for version in _versions(self.spark, self.folder) if _is_finished(self.spark, version)]
+    def batches(self) -> set[str]:
+        """The names of the stored batches."""
+        return {version.batch for version in _versions(self.spark, self.folder) if _is_finished(self.spark, version)}
+
+    def has(self, batch: str) -> bool:
+        """Whether the named batch is stored."""
+        attempts = [version for version in _versions(self.spark, self.folder) if version.batch == batch]
+        return any(_is_finished(self.spark, version) for version in attempts)
 
     def last_batch(self) -> str | None:
         """The name of the newest stored batch."""
@@ -72,78 +78,75 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
-        versions = self._current_versions()
-        rows = self._scan(versions)
-        if self.merge and len(versions) > 1:
-            rows = self.merge(rows)
-        return rows.select(*self.schema.names)
+        return self._read(self._current_versions())
 
     def read_last_batch(self) -> DataFrame:
-        """The rows written by the newest batch."""
+        """The rows of the batch just stored."""
         newest = _newest_finished(self.spark, self.folder)
-        return self._scan([newest] if newest else []).select(*self.schema.names)
-
-    def has(self, batch: str) -> bool:
-        """Whether the named batch is stored."""
-        attempts = [version for version in _versions(self.spark, self.folder) if version.batch == batch]
-        return any(_is_finished(self.spark, version) for version in attempts)
+        return self._read([newest] if newest else [])
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add a batch. A long series of changes is merged on the way, to keep reads short."""
-        versions = self._current_versions() if self.merge else []
-        if len(versions) < MAX_UNMERGED_VERSIONS:
-            self._write(rows, "added", batch)
-        else:
-            changes = rows.select(*self.schema.names, F.lit(f"{versions[-1].number + 1:010d}").alias(VERSION))
-            self.replace(self.merge(self._scan(versions).unionByName(changes)), batch)
+        """Add a batch, unless one of that name is stored."""
+        if batch is None or not self.has(batch):
+            if self.merge:
+                self._merge_recent_versions()
+            self._write(rows, batch, since=None)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Make ``rows`` the whole content. They may be computed from the table itself."""
-        self._write(rows, "whole", batch)
+        """Likewise, but make ``rows`` the whole content. They may be computed from the table itself."""
+        if batch is None or not self.has(batch):
+            self._write(rows, batch, since=0)
 
     def discard_own_history(self) -> None:
         """Delete the superseded folders that this very object wrote, but for the last few, which readers may hold.
 
         Their batch names are forgotten with them, so this suits writers that repeat only their last batch.
         """
-        while len(self._superseded_here) > KEPT_SUPERSEDED_VERSIONS:
-            file_system, folder = hadoop_path(self.spark, self._superseded_here.pop(0))
-            file_system.delete(folder, True)
-
-    def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
-        if batch is not None and self.has(batch):
-            return
+        current = {version.path for version in self._current_versions()}
+        superseded = [path for path in self._written_here if path not in current]
+        for path in superseded[:-KEPT_SUPERSEDED_VERSIONS]:
+            file_system, own_folder = hadoop_path(self.spark, path)
+            file_system.delete(own_folder, True)
+            self._written_here.remove(path)
+
+    def _merge_recent_versions(self) -> None:
+        """Keep reads short. A version is merged again only once as many batches have followed as it stands for."""
+        current = self._current_versions()
+        if len(current) >= MAX_UNMERGED_VERSIONS:
+            last = current[-1]
+            due = (place for place, old in enumerate(current) if old.number - old.since < last.number - old.number)
+            recent = current[next(due, 0) :]
+            self._write(self._read(recent), last.batch, since=recent[0].since)
+
+    def _write(self, rows: DataFrame, batch: str | None, since: int | None) -> None:
         number = max((version.number for version in _versions(self.spark, self.folder)), default=0) + 1
-        name = f"{VERSION}={number:010d}_{kind}_{uuid.uuid4().hex if batch is None else batch}"
+        name = f"{VERSION}={number:010d}_since{number if since is None else since}_{batch or uuid.uuid4().hex}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-', not {batch!r}")
         writer = rows.select(*self.schema.names).write.option(_WRITE_SUCCESS_MARKER, "true")
         writer.parquet(f"{self.folder}/{name}", partitionBy=self.partition_by or None)
-        if kind == "whole":
-            self._superseded_here += self._written_here
-            self._written_here = []
         self._written_here.append(f"{self.folder}/{name}")
 
     def _current_versions(self) -> list[_Version]:
         current = []
         for version in reversed(_versions(self.spark, self.folder)):
-            if _is_finished(self.spark, version):
+            if (not current or version.number < current[-1].since) and _is_finished(self.spark, version):
                 current.append(version)
-                if version.is_whole:
-                    break
         return current[::-1]
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(VERSION, StringType())])
+    def _read(self, versions: list[_Version]) -> DataFrame:
         if not versions:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*[version.path for version in versions])
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(StructType([*self.schema, StructField(VERSION, StringType())]))
+        rows = reader.option("basePath", self.folder).parquet(*[version.path for version in versions])
+        if self.merge and len(versions) > 1:
+            rows = self.merge(rows)
+        return rows.select(*self.schema.names)
 
 
 def _versions(spark: SparkSession, folder: str) -> list[_Version]:
     found = filter(None, map(_FOLDER_NAME.fullmatch, child_names(spark, folder)))
-    return [_Version(int(name[1]), name[2] == "whole", name[3], f"{folder}/{name[0]}") for name in found]
+    return [_Version(int(name[1]), int(name[2]), name[3], f"{folder}/{name[0]}") for name in found]
 
 
 def _is_finished(spark: SparkSession, version: _Version) -> bool:
@@ -164,6 +167,11 @@ def upsert_by(*keys: str) -> Merge:
     return merge
 
 
+def keep_all(changes: DataFrame) -> DataFrame:
+    """The merge of a log of many small batches: no row replaces another, but the folders stay few."""
+    return changes
+
+
 def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the whole content of the table in ``folder`` and return them from there."""
     table = VersionedTable(rows.sparkSession, folder, rows.schema, partition_by=partition_by)

@@ -7,7 +7,7 @@ from airledger.functions.times import DAY, SECOND, floor_div, time_slot
 from airledger.operators.matching import backing_messages
 from airledger.operators.observations import sightings
 from airledger.operators.sequences import SLICE, SLICE_WIDTH, slices_within_reach
-from airledger.sinks.tables import VersionedTable, upsert_by
+from airledger.sinks.tables import VersionedTable, keep_all, upsert_by
 from airledger.streaming.base import StreamJob
 
 
@@ -35,10 +35,12 @@ class MessageMatch(StreamJob):
             f"{folder}/events",
             "hex string, at timestamp, snapshot_id long, day_no long",
             partition_by=["day_no"],
+            merge=keep_all,
         )
 
     def commit(self, rows: DataFrame, batch: str) -> None:
         self._events.append(rows.withColumn("day_no", time_slot("at", DAY)), batch)
+        self._events.discard_own_history()
         arrived = self._events.read_last_batch()
         reports, bursts = _split(arrived) if self.table.is_new() else self._around(arrived)
         self.table.append(backing_messages(reports, bursts, self.reach), batch)

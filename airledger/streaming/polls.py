@@ -1,5 +1,8 @@
 """Live mode: following a stream of polls, and the documents that each poll brings about."""
 
+import logging
+from collections.abc import Container
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from airledger.sources.tables import Recordings
 from airledger.streaming.base import StreamJob
 from airledger.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 _POLL = ("tick_id", "polled_at", "session_id", "started_at")
 _TRANSITIONS = (
     "tick_id long, polled_at timestamp, session_id long, started_at timestamp, "
@@ -34,7 +39,7 @@ def _last_poll(polls: DataFrame) -> DataFrame:
 
 
 class PollFollower(StreamJob):
-    """A job that acts on session transitions. Polls must arrive in order from one batch to the next.
+    """A job that acts on session transitions. It skips a poll that a later one has overtaken.
 
     Each batch is labelled against a fresh read of the session table and the last poll before it.
     The labels are stored before anything acts on them, so a repeated batch does exactly the same,
@@ -54,11 +59,11 @@ class PollFollower(StreamJob):
     def commit(self, rows: DataFrame, batch: str) -> None:
         if not self._transitions.has(batch):
             before = _last_poll(self._transitions.read())
-            polls = materialize(poll_sessions(rows, self.source.sessions()))
+            is_later = F.coalesce(poll_order() > before.select(poll_order()).scalar(), F.lit(True))
+            polls = materialize(poll_sessions(rows.where(is_later), self.source.sessions()))
             if polls.isEmpty():
                 return
-            labelled = session_transitions(before.unionByName(polls))
-            self._transitions.replace(labelled.join(before, "tick_id", "left_anti"), batch)
+            self._transitions.replace(session_transitions(before.unionByName(polls)).where(is_later), batch)
             self._transitions.discard_own_history()
         self.act(self._transitions.read(), batch)
 
@@ -148,8 +153,9 @@ class SessionFinalizer(PollFollower):
     def act(self, transitions: DataFrame, batch: str) -> None:
         """Write all documents of a batch from one scan of the snapshots."""
         windows = TimeWindows(materialize(self._as_windows(self.due(transitions))), ["tick_id", "kind"])
-        kinds = {kind for (kind,) in windows.rows.select("kind").distinct().collect()}
+        kinds = dict(windows.rows.groupBy("kind").count().collect())
         if not kinds:
+            logger.info("Batch %s: no session is active", batch)
             return
         is_final = F.col("kind") == "final"
         receipts = write_documents(
@@ -161,6 +167,7 @@ class SessionFinalizer(PollFollower):
         if "final" in kinds:
             delivery_queue(self.source.spark, self.settings).append(receipts.where(_is_outbox_copy()), batch)
         self.table.append(receipts, batch)
+        logger.info("Batch %s: wrote %s", batch, ", ".join(f"{count} {kind}" for kind, count in sorted(kinds.items())))
 
     def read(self) -> DataFrame:
         """One row per finalization."""
@@ -182,7 +189,7 @@ class SessionFinalizer(PollFollower):
             }
         )
 
-    def _headers(self, windows: TimeWindows, kinds: set[str]) -> DataFrame:
+    def _headers(self, windows: TimeWindows, kinds: Container[str]) -> DataFrame:
         """A finished document counts the messages of its window; a rolling one counts the whole log."""
         total = F.lit(self.source.message_total() if "rolling" in kinds else 0).cast("long")
         if "final" not in kinds:

@@ -16,7 +16,7 @@ from airledger.operators.spells import join_spells, number_spells, spell_pieces
 from airledger.schemas import SNAPSHOTS
 from airledger.settings import DEFAULT_MAX_AGE_SECONDS, ExportSettings
 from airledger.sinks.documents import write_latest_document
-from airledger.sinks.tables import VersionedTable, upsert_by
+from airledger.sinks.tables import VersionedTable, keep_all, upsert_by
 from airledger.sources.tables import empty_table
 from airledger.streaming.base import StreamJob
 from airledger.streaming.polls import clock_polls
@@ -129,25 +129,27 @@ class AircraftPresence(StreamJob):
 class FirstSightings(StreamJob):
     """Announces each aircraft once per local day, with the first of its snapshots to arrive.
 
-    The announcements themselves are the memory. They are filed by day, and a batch is checked
-    against only the days that it has rows for, however far back those lie.
+    ``dropDuplicates`` would keep any one row of a batch, and shuffle all of them. An aggregate picks the
+    right one within each task first. It also notes the times of the batches that it has seen: while
+    those are all the same, the aircraft is new that day.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, zone: str):
         schema = "local_day date, hex string, snapshot_id long, captured_at timestamp, stored_at timestamp"
-        super().__init__(folder, VersionedTable(spark, f"{folder}/announced", schema, partition_by=["local_day"]))
+        super().__init__(folder, VersionedTable(spark, f"{folder}/announced", schema, merge=keep_all))
         self.zone = zone
 
-    def commit(self, rows: DataFrame, batch: str) -> None:
-        arrivals = (
-            sightings(rows)
-            .groupBy(local_day("captured_at", self.zone).alias("local_day"), "hex")
-            .agg(F.min(F.struct("stored_at", "snapshot_id", "captured_at")).alias("first"))
+    def transform(self, snapshots: DataFrame) -> DataFrame:
+        return (
+            sightings(snapshots)
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("hex", local_day("captured_at", self.zone).alias("local_day"))
+            .agg(
+                F.min(F.struct("stored_at", "snapshot_id", "captured_at")).alias("first"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
+            .where("is_new")
             .select("local_day", "hex", "first.*")
         )
-        if not self.table.is_new():
-            arrivals = materialize(arrivals)
-            days = [day for (day,) in arrivals.select("local_day").distinct().collect()]
-            announced = self.read().where(F.col("local_day").isin(days))
-            arrivals = arrivals.join(announced, ["local_day", "hex"], "left_anti")
-        self.table.append(arrivals.hint("rebalance", "local_day"), batch)

@@ -19,7 +19,7 @@ def test_a_date_replays_that_day_and_delivers_it(source_of, export, tmp_path, mo
     monkeypatch.setenv(cli.API_KEY_VARIABLE, "made-up-key")
     monkeypatch.setattr(cli, "HttpUpload", lambda url, key: DropFolder(str(tmp_path / "drop")))
     common = ["--tables", source_of(**RECORDING).folder, "--output", export.folder]
-    cli.main([*common, "--date", "2026-05-09", "--upload-url", "https://service.invalid"])
+    assert cli.main([*common, "--date", "2026-05-09", "--upload-url", "https://service.invalid"]) == 0
     assert Path(export.folder, REPLAY).read_text() == REPLAY_TEXT
     assert [path.read_text() for path in tmp_path.glob("drop/*/*")] == [REPLAY_TEXT]
 
@@ -27,6 +27,15 @@ def test_a_date_replays_that_day_and_delivers_it(source_of, export, tmp_path, mo
     assert set(documents_in(export.folder)) == {REPLAY, "replays/2026-05-08/1/sky_replay_20260508_230000UTC.json"}
 
 
+def test_a_refused_delivery_shows_in_the_log_and_the_exit_status(source_of, export, monkeypatch, caplog):
+    # The key and the URL are made up for the test.
+    monkeypatch.setenv(cli.API_KEY_VARIABLE, "made-up-key")
+    monkeypatch.setattr(cli, "HttpUpload", lambda url, key: lambda *document: (403, "refused"))
+    common = ["--tables", source_of(**RECORDING).folder, "--output", export.folder]
+    assert cli.main([*common, "--date", "2026-05-09", "--upload-url", "https://service.invalid"]) == 1
+    assert "Deliveries: 1 failed" in caplog.messages
+
+
 def test_without_a_date_it_polls_by_the_clock(source_of, export):
     now = datetime.now(timezone.utc)
     source = source_of(sessions=[session(1, now - timedelta(hours=1), None)], snapshots=[snapshot(1, "ABC123", now)])

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from airledger import schemas
 from airledger.exports.sessions import export_sessions
 from airledger.plans.archive import ARCHIVE_VALIDATION_SQL, document_delivery
-from airledger.sinks.delivery import Deliveries
+from airledger.sinks.delivery import Courier, Deliveries
 from airledger.sinks.transports import DropFolder, HealthCheck, HttpUpload, Sender
 from tests.builders import add_file, at, documents_in, frame, snapshot, write_times
 from tests.compare import assert_same_rows, run_sql
@@ -92,6 +92,17 @@ def test_queued_documents_go_out_once_per_content(spark, source_of, tmp_path, ex
     assert reports == [(True, "2 accepted"), (True, "1 accepted")]
 
 
+@pytest.mark.parametrize(("retry_seconds", "is_retried"), [(0, True), (3600, False)])
+def test_a_courier_waits_before_it_tries_refused_documents_again(spark, source_of, export, retry_seconds, is_retried):
+    deliveries = Deliveries(spark, export.table_folder("deliveries"), Sender(lambda *document: (403, "")))
+    courier = Courier(deliveries, export, retry_seconds)
+    assert courier.deliver_if_due()
+    export_sessions(source_of(**RECORDING), export)
+    assert not courier.deliver_if_due()
+    deliveries.sender = Sender(lambda *document: (200, ""))
+    assert courier.deliver_if_due() == is_retried
+
+
 @pytest.mark.parametrize("dataset", ["recorded", "awkward", "empty"])
 def test_exactly_the_whole_finished_documents_of_an_archive_arrive(spark, request, tmp_path, dataset):
     tables = request.getfixturevalue(dataset)

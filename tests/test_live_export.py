@@ -34,7 +34,7 @@ def test_sessions_open_and_close_across_restarts(source_of, export):
     assert queued_documents(source, export) == []
     latest = write_times(export.folder)["aircraft.json"]
 
-    assert poll(source, export) == written
+    assert poll(source, export) == poll(source, export, "05-08 12:00", "05-09 00:30") == written
     finished = poll(source, export, "05-09 01:00:45")[FIRST_SESSION]
     assert hexes(finished) == ["fff999", "abc123", "def456", "aaa000"]
     assert (finished["now"], finished["messages"]) == (at("05-09 01:00:45").timestamp(), 5)

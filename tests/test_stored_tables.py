@@ -1,12 +1,13 @@
 """Stored tables take each batch once and whole; intermediate results go to shared storage."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from airledger.sinks import tables
-from airledger.sinks.tables import VersionedTable, publish, read_published, upsert_by
+from airledger.sinks.tables import VersionedTable, keep_all, publish, read_published, upsert_by
 from airledger.workspace import new_folder, shared_folder
 from tests.builders import rows_of
 
@@ -22,7 +23,7 @@ def test_a_batch_counts_once_and_only_if_it_finished(spark, tmp_path):
     assert table.is_new() and table.read().isEmpty()
     table.append(rows, "one")
     table.append(rows, "one")
-    assert (table.batches(), table.read().count()) == (["one"], 4)
+    assert (table.batches(), table.read().count()) == ({"one"}, 4)
 
 
 def test_upserts_replace_whole_groups_also_once_they_are_merged(spark, tmp_path, monkeypatch):
@@ -34,6 +35,17 @@ def test_upserts_replace_whole_groups_also_once_they_are_merged(spark, tmp_path,
         assert rows_of(table.read(), "key", "value") == [(key, value) for key in expected for value in expected[key]]
 
 
+def test_a_long_log_stays_in_few_folders_without_being_rewritten_each_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UNMERGED_VERSIONS", 4)
+    table = VersionedTable(spark, str(tmp_path), "id long", merge=keep_all)
+    for number in range(24):
+        table.append(spark.range(number, number + 1, numPartitions=1), str(number))
+    assert rows_of(table.read(), "id") == [(number,) for number in range(24)]
+    assert rows_of(table.read_last_batch(), "id") == [(23,)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    assert spark.read.parquet(str(tmp_path)).where("id = 0").count() <= 4
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     before = publish(spark.range(2), str(tmp_path))
@@ -50,7 +62,7 @@ def test_a_writer_discards_only_superseded_folders_of_its_own(spark, tmp_path, m
     for write, batch in [(table.append, "a"), (table.replace, "b"), (table.replace, "c"), (table.append, "d")]:
         write(spark.range(1), batch)
         table.discard_own_history()
-    assert (table.batches(), table.read().count()) == (["earlier", "b", "c", "d"], 2)
+    assert (table.batches(), table.read().count()) == ({"earlier", "b", "c", "d"}, 2)
 
 
 def cluster_session(options):
