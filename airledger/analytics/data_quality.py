@@ -119,7 +119,7 @@ def export_identity_audit(snapshots: DataFrame, sessions: DataFrame) -> DataFram
     """
     spellings = materialize(
         with_hex(ended_session_windows(sessions).assign(snapshots, "captured_at"))
-        .groupBy("session_id", "icao", "hex")
+        .groupBy("icao", "hex", "session_id")
         .agg(F.count("*").alias("snapshots"), F.max(recency()).alias("newest"))
     )
     winners = spellings.groupBy("session_id", "icao").agg(F.max_by("hex", "newest").alias("hex"))

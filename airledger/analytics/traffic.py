@@ -51,7 +51,7 @@ def top_types_per_day(snapshots: DataFrame, zone: str, places: int = 5) -> DataF
     """Each local day's most common types by distinct aircraft, each aircraft under its last type that day."""
     types = materialize(
         sightings(snapshots.where(F.col("type_code") != ""))
-        .groupBy(local_day("captured_at", zone).alias("local_day"), "hex")
+        .groupBy("hex", local_day("captured_at", zone).alias("local_day"))
         .agg(F.max_by("type_code", recency()).alias("type_code"))
         .groupBy("local_day", "type_code")
         .agg(F.count("*").alias("aircraft"))

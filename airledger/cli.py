@@ -20,7 +20,8 @@ from airledger.sinks.delivery import Courier, Deliveries
 from airledger.sinks.transports import HealthCheck, HttpUpload, Sender
 from airledger.sources.database import Database
 from airledger.sources.tables import Recordings, TableFolder
-from airledger.streaming.polls import LiveExport, clock_polls
+from airledger.streaming.live import LiveExport
+from airledger.streaming.polls import clock_polls
 
 logger = logging.getLogger(__name__)
 

@@ -38,7 +38,7 @@ class AircraftStates:
         merged_days = [date.fromisoformat(batch) for batch in self._table.batches()]
         waiting = sightings(snapshots).select("hex", *_STATE, utc_day("stored_at").alias("arrival_day"))
         waiting = waiting.where(~F.col("arrival_day").isin(merged_days))
-        batches = materialize(newest_rows(waiting, ["arrival_day", "hex"], snapshots=F.count("*")))
+        batches = materialize(newest_rows(waiting, ["hex", "arrival_day"], snapshots=F.count("*")))
         for (day,) in sorted(batches.select("arrival_day").distinct().collect()):
             self._table.replace(self._upsert(batches.where(F.col("arrival_day") == day)), day.isoformat())
 

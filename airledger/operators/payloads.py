@@ -23,15 +23,18 @@ _OMIT_NULLS = {"ignoreNullFields": "true"}
 RecordMaker = Callable[[DataFrame, str], DataFrame]
 
 
+def visible_snapshots(snapshots: DataFrame, windows: TimeWindows) -> DataFrame:
+    """The snapshots of each window. Windows with a ``stored_by`` column see only those stored by then."""
+    inside = windows.assign(snapshots, "captured_at")
+    return inside.where(F.col("stored_at") <= F.col("stored_by")) if "stored_by" in inside.columns else inside
+
+
 def window_entries(snapshots: DataFrame, windows: TimeWindows, to_records: RecordMaker = aircraft_records) -> DataFrame:
     """The entries of each window's document: every aircraft's newest snapshot, aged to the window's ``as_of``.
 
-    Only the rows that survive the reduction are parsed and cleaned. Where the windows have a
-    ``stored_by`` column, each sees just the snapshots that had been stored by then.
+    Only the rows that survive the reduction are parsed and cleaned.
     """
-    inside = windows.assign(snapshots, "captured_at")
-    if "stored_by" in windows.rows.columns:
-        inside = inside.where(F.col("stored_at") <= F.col("stored_by"))
+    inside = visible_snapshots(snapshots, windows)
     needed = inside.select(*windows.keys, "as_of", "snapshot_id", "captured_at", *SNAPSHOT_FIELDS, "snapshot")
     return drop_unidentified(to_records(latest_per_aircraft(needed, windows.keys), "as_of")).drop("as_of")
 

@@ -91,6 +91,12 @@ def poll_order() -> Column:
     return F.struct("polled_at", "tick_id")
 
 
+def last_poll(transitions: DataFrame) -> DataFrame:
+    """The latest of some polls, with its session; no row if there are none."""
+    polls = transitions.select("tick_id", "polled_at", "session_id", "started_at")
+    return polls.orderBy(poll_order().desc()).limit(1)
+
+
 def finalizations(transitions: DataFrame) -> DataFrame:
     """The polls at which a session stopped being current, each with that session's id and start."""
     return transitions.where(F.col("transition").isin("rotate", "close")).select(

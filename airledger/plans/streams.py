@@ -11,9 +11,10 @@ from airledger.plans import sql
 from airledger.plans.defaults import AS_OF, HOME_ZONE, export_settings, output_folder
 from airledger.schemas import MESSAGES, POLLS, SNAPSHOTS
 from airledger.sources.tables import TableFolder
+from airledger.streaming.live import LiveExport, SessionFinalizer
 from airledger.streaming.matching import MessageMatch, radio_events
 from airledger.streaming.messages import MessageRate, MessageTotal
-from airledger.streaming.polls import LiveExport, SessionFinalizer, SessionRotation
+from airledger.streaming.polls import SessionRotation
 from airledger.streaming.snapshots import AircraftPresence, FirstSightings, LiveView, SessionStates
 
 

@@ -1,27 +1,18 @@
-"""Live mode: following a stream of polls, and the documents that each poll brings about."""
+"""Following a stream of polls, to learn when the current session changes."""
 
-import logging
-from collections.abc import Container
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.times import DAY, SECOND, time_slot
-from airledger.operators.naming import document_name, document_path, session_document_path
-from airledger.operators.payloads import Payloads, messages_per_window, window_entries
+from airledger.functions.times import DAY, time_slot
+from airledger.operators.naming import document_name
 from airledger.operators.sequences import running_total
-from airledger.operators.sessions import finalizations, poll_order, poll_sessions, session_transitions
-from airledger.operators.windows import TimeWindows
+from airledger.operators.sessions import last_poll, poll_order, poll_sessions, session_transitions
 from airledger.settings import ExportSettings
-from airledger.sinks.documents import delivery_queue, write_documents
-from airledger.sinks.tables import VersionedTable, upsert_by
+from airledger.sinks.tables import VersionedTable
 from airledger.sources.tables import Recordings
 from airledger.streaming.base import StreamJob
 from airledger.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
-_POLL = ("tick_id", "polled_at", "session_id", "started_at")
 _TRANSITIONS = (
     "tick_id long, polled_at timestamp, session_id long, started_at timestamp, "
     "previous_session_id long, previous_started_at timestamp, transition string"
@@ -34,10 +25,6 @@ def clock_polls(spark: SparkSession) -> DataFrame:
     return beats.select(F.col("value").alias("tick_id"), F.current_timestamp().alias("polled_at"))
 
 
-def _last_poll(polls: DataFrame) -> DataFrame:
-    return polls.select(*_POLL).orderBy(F.desc("polled_at"), F.desc("tick_id")).limit(1)
-
-
 class PollFollower(StreamJob):
     """A job that acts on session transitions. It skips a poll that a later one has overtaken.
 
@@ -58,7 +45,7 @@ class PollFollower(StreamJob):
 
     def commit(self, rows: DataFrame, batch: str) -> None:
         if not self._transitions.has(batch):
-            before = _last_poll(self._transitions.read())
+            before = last_poll(self._transitions.read())
             is_later = F.coalesce(poll_order() > before.select(poll_order()).scalar(), F.lit(True))
             polls = materialize(poll_sessions(rows.where(is_later), self.source.sessions()))
             if polls.isEmpty():
@@ -67,7 +54,8 @@ class PollFollower(StreamJob):
             self._transitions.discard_own_history()
         self.act(self._transitions.read(), batch)
 
-    def _file_name(self) -> Column:
+    def file_name(self) -> Column:
+        """The name of the document of the session that began at ``started_at``."""
         return document_name("started_at", self.settings.prefix, self.settings.zone)
 
 
@@ -111,7 +99,7 @@ class SessionRotation(PollFollower):
 
     def read(self) -> DataFrame:
         """One row per stint; ``ended_by`` is ``rotate``, ``close``, or null while it lasts."""
-        file_name = self._file_name().alias("file_name")
+        file_name = self.file_name().alias("file_name")
         return self.table.read().select(
             "first_tick_id", "session_id", file_name, "opened_at", "last_polled_at", "polls", "ended_by"
         )
@@ -125,109 +113,3 @@ def _stints(shares: DataFrame) -> DataFrame:
         F.max("last_polled_at").alias("last_polled_at"),
         F.sum("polls").alias("polls"),
     )
-
-
-class SessionFinalizer(PollFollower):
-    """Writes and queues the whole-session document each time a session stops being current.
-
-    The document covers the session from its start up to the poll that noticed the change, with the
-    snapshots stored by then. A session can become current again and have its file overwritten, so
-    the delivery queue points at a copy under ``outbox`` that never changes.
-    """
-
-    name = "session_finalizer"
-
-    def __init__(self, source: Recordings, settings: ExportSettings):
-        folder = settings.table_folder(self.name)
-        schema = (
-            "path string, kind string, tick_id long, session_id long, file_name string, "
-            "window_start timestamp, polled_at timestamp, messages long, aircraft long"
-        )
-        files = VersionedTable(source.spark, f"{folder}/files", schema, merge=upsert_by("path"))
-        super().__init__(source, settings, folder, files)
-
-    def due(self, transitions: DataFrame) -> DataFrame:
-        """The documents that a batch calls for: a poll, a session, and ``kind``."""
-        return finalizations(transitions).withColumn("kind", F.lit("final"))
-
-    def act(self, transitions: DataFrame, batch: str) -> None:
-        """Write all documents of a batch from one scan of the snapshots."""
-        windows = TimeWindows(materialize(self._as_windows(self.due(transitions))), ["tick_id", "kind"])
-        kinds = dict(windows.rows.groupBy("kind").count().collect())
-        if not kinds:
-            logger.info("Batch %s: no session is active", batch)
-            return
-        is_final = F.col("kind") == "final"
-        receipts = write_documents(
-            Payloads(self._headers(windows, kinds), window_entries(self.source.snapshots(), windows), windows.keys),
-            self.settings.folder,
-            F.when(F.col("is_last_of_session"), session_document_path()),
-            F.when(is_final, document_path("outbox", "tick_id")).otherwise(F.lit(self.settings.latest_name)),
-        )
-        if "final" in kinds:
-            delivery_queue(self.source.spark, self.settings).append(receipts.where(_is_outbox_copy()), batch)
-        self.table.append(receipts, batch)
-        logger.info("Batch %s: wrote %s", batch, ", ".join(f"{count} {kind}" for kind, count in sorted(kinds.items())))
-
-    def read(self) -> DataFrame:
-        """One row per finalization."""
-        window_end = F.col("polled_at").alias("window_end")
-        finished = self.table.read().where(_is_outbox_copy())
-        return finished.select("tick_id", "session_id", "window_start", window_end, "messages", "aircraft")
-
-    def _as_windows(self, due: DataFrame) -> DataFrame:
-        is_final, poll = F.col("kind") == "final", F.col("polled_at")
-        oldest_in_view = F.timestamp_micros(F.unix_micros(poll) - self.settings.max_age_seconds * SECOND)
-        return due.withColumns(
-            {
-                "window_start": F.when(is_final, F.col("started_at")).otherwise(oldest_in_view),
-                "window_end": F.when(is_final, poll),
-                "as_of": poll,
-                "stored_by": poll,
-                "file_name": self._file_name(),
-                "is_last_of_session": poll_order() == F.max(poll_order()).over(Window.partitionBy("session_id")),
-            }
-        )
-
-    def _headers(self, windows: TimeWindows, kinds: Container[str]) -> DataFrame:
-        """A finished document counts the messages of its window; a rolling one counts the whole log."""
-        total = F.lit(self.source.message_total() if "rolling" in kinds else 0).cast("long")
-        if "final" not in kinds:
-            return windows.rows.withColumn("messages", total)
-        is_final = F.col("kind") == "final"
-        counts = messages_per_window(self.source.messages(), TimeWindows(windows.rows.where(is_final), windows.keys))
-        return windows.with_counts(counts).withColumn("messages", F.when(is_final, F.col("messages")).otherwise(total))
-
-
-class LiveExport(SessionFinalizer):
-    """All of live mode: finalizes sessions, and keeps the current one's file and the latest file fresh.
-
-    While no session is active, nothing is written and the latest file stays as it was.
-    """
-
-    name = "live_export"
-
-    def due(self, transitions: DataFrame) -> DataFrame:
-        """Of a batch's rolling documents only the last is written; it would replace the others at once."""
-        rolling = _last_poll(transitions.where(F.col("session_id").isNotNull()))
-        return super().due(transitions).unionByName(rolling.withColumn("kind", F.lit("rolling")))
-
-    def read(self) -> DataFrame:
-        """One row per document as it was last written; ``kind`` is ``final``, ``rolling`` or ``latest``."""
-        is_latest = F.col("path") == F.lit(self.settings.latest_name)
-        return (
-            self.table.read()
-            .where(~_is_outbox_copy())
-            .select(
-                F.when(is_latest, "latest").otherwise(F.col("kind")).alias("kind"),
-                "session_id",
-                F.when(is_latest, F.col("path")).otherwise(F.col("file_name")).alias("file_name"),
-                "polled_at",
-                "messages",
-                "aircraft",
-            )
-        )
-
-
-def _is_outbox_copy() -> Column:
-    return F.col("path").startswith("outbox/")

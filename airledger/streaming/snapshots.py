@@ -98,7 +98,7 @@ class SessionStates(StreamJob):
     def transform(self, snapshots: DataFrame) -> DataFrame:
         inside = session_windows(self.sessions).assign(sightings(snapshots), "captured_at")
         states = inside.select("session_id", "hex", "snapshot_id", "captured_at", "altitude", "lat", "lon")
-        return newest_rows(states, ["session_id", "hex"], snapshots=F.count("*"))
+        return newest_rows(states, ["hex", "session_id"], snapshots=F.count("*"))
 
 
 class AircraftPresence(StreamJob):

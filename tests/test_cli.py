@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from airledger import cli
 from airledger.schemas import SESSIONS
 from airledger.sinks.transports import DropFolder
-from airledger.streaming.polls import LiveExport
+from airledger.streaming.live import LiveExport
 from tests.builders import add_file, documents_in, session, snapshot
 from tests.scenario import RECORDING, REPLAY, REPLAY_TEXT, hexes
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from airledger.schemas import POLLS, SESSIONS
 from airledger.sinks.documents import delivery_queue
 from airledger.sinks.tables import VersionedTable
-from airledger.streaming.polls import LiveExport
+from airledger.streaming.live import LiveExport
 from tests import scenario
 from tests.builders import add_file, at, documents_in, rows_of, session, snapshot, write_times
 from tests.scenario import FIRST_SESSION, RECORDING, SECOND_SESSION, hexes
