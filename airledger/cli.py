@@ -12,14 +12,17 @@ from datetime import date, datetime, timezone
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from airledger.exports.replay import backfill, replay_day
+from airledger.exports.backfill import backfill
+from airledger.exports.replay import replay_day
+from airledger.exports.requests import run_requests
 from airledger.functions.zones import zone_names
 from airledger.ingest.stores import Warehouse
+from airledger.schemas import REPLAY_REQUESTS
 from airledger.settings import DEFAULT_MAX_AGE_SECONDS, DEFAULT_REFRESH_SECONDS, ExportSettings
 from airledger.sinks.delivery import Courier, Deliveries
 from airledger.sinks.transports import HealthCheck, HttpUpload, Sender
 from airledger.sources.database import Database
-from airledger.sources.tables import Recordings, TableFolder
+from airledger.sources.tables import Recordings, TableFolder, conform
 from airledger.streaming.live import LiveExport
 from airledger.streaming.polls import clock_polls
 
@@ -73,7 +76,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     replay = parser.add_argument_group("replay")
     replay.add_argument("--date", type=_day, help="the local day to replay, as YYYY-MM-DD")
     replay.add_argument("--until", type=_day, help="backfill every day from --date to this one")
-    replay.add_argument("--run", default="backfill", help="a backfill resumes under this name; a new name redoes it")
+    replay.add_argument("--requests", metavar="PATH", help="replay the days named by a Parquet table of requests")
 
     live = parser.add_argument_group("live mode")
     live.add_argument("--refresh", type=float, default=DEFAULT_REFRESH_SECONDS, help="seconds between polls")
@@ -89,6 +92,8 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     arguments = parser.parse_args(argv)
     if arguments.until and not (arguments.date and arguments.date <= arguments.until):
         parser.error("--until needs a --date that is not after it")
+    if arguments.date and arguments.requests:
+        parser.error("give either --date or --requests")
     if arguments.upload_url and not os.environ.get(API_KEY_VARIABLE):
         parser.error(f"--upload-url needs ${API_KEY_VARIABLE}")
     return arguments
@@ -157,9 +162,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     )
     deliver, now = _courier(spark, settings, arguments), datetime.now(timezone.utc)
     if arguments.until:
-        backfill(source, settings, arguments.date, arguments.until, now, run=arguments.run)
+        backfill(source, settings, arguments.date, arguments.until, now)
     elif arguments.date:
         replay_day(source, settings, arguments.date, now)
+    elif arguments.requests:
+        run_requests(source, conform(spark.read.parquet(arguments.requests), REPLAY_REQUESTS), settings)
     elif arguments.once:
         LiveExport(source, settings).catch_up(clock_polls(spark))
     else:

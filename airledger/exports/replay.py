@@ -2,32 +2,24 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
-from itertools import batched
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.text import matches
 from airledger.functions.times import instant
-from airledger.functions.zones import is_zone_name
 from airledger.operators.calendar import clip_sessions, day_windows, local_days, overlapping_sessions
 from airledger.operators.naming import document_name, document_path
 from airledger.operators.payloads import Payloads
 from airledger.operators.windows import TimeWindows
 from airledger.settings import ExportSettings
 from airledger.sinks.documents import write_session_documents
-from airledger.sinks.tables import VersionedTable, publish, upsert_by
+from airledger.sinks.tables import publish
 from airledger.sources.tables import Recordings
 from airledger.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-_MANIFEST_SCHEMA = (
-    "local_day date, session_id long, file_name string, window_start timestamp, window_end timestamp, "
-    "messages long, aircraft long, distinct_hexes long, first_hex string, path string, sha256 string, run string"
-)
-
 
 @dataclass(frozen=True)
 class Replay:
@@ -73,108 +65,23 @@ def export_summary(payloads: Payloads, day_key: str) -> DataFrame:
     )
 
 
-def _replay(source: Recordings, settings: ExportSettings, days: DataFrame) -> Replay:
-    payloads = replay_payloads(source, days, settings.prefix).materialized()
-    return Replay(payloads, _write(payloads, settings, "replays"))
+def replay_days(source: Recordings, settings: ExportSettings, days: DataFrame, as_of: datetime) -> Replay:
+    """Write and queue the documents of some local days, as far as those have run by ``as_of``."""
+    payloads = replay_payloads(source, day_windows(days, instant(as_of)), settings.prefix).materialized()
+    return Replay(payloads, write_replay_documents(payloads, settings, "replays"))
 
 
-def _write(payloads: Payloads, settings: ExportSettings, area: str) -> DataFrame:
+def write_replay_documents(payloads: Payloads, settings: ExportSettings, area: str) -> DataFrame:
+    """Write and queue the payloads that list an aircraft, each in a folder named by its keys."""
     return write_session_documents(payloads.without_empty(), settings, document_path(area, *payloads.keys))
 
 
 def replay_day(source: Recordings, settings: ExportSettings, day: date, as_of: datetime) -> Replay:
-    """Write and queue the documents of one day in the settings' zone, as far as it has run by ``as_of``."""
-    days = day_windows(local_days(source.spark, day, day, [settings.zone]), instant(as_of))
-    replay = _replay(source, settings, days)
+    """Replay one day in the settings' zone, and store a report with a row for every session found."""
+    replay = replay_days(source, settings, local_days(source.spark, day, day, [settings.zone]), as_of)
     sizes = replay.receipts.select("session_id", "aircraft", "path")
     report = replay.payloads.headers.join(sizes, "session_id", "left").fillna(0, ["aircraft"]).drop("as_of")
     report = publish(report, settings.table_folder(f"replay_reports/{day}"))
     found, written = report.agg(F.count("*"), F.count("path")).first()
     logger.info("Replay of %s in %s: %d sessions found, %d documents written", day, settings.zone, found, written)
     return replay
-
-
-def backfill(
-    source: Recordings,
-    settings: ExportSettings,
-    first: date,
-    last: date,
-    as_of: datetime,
-    *,
-    run: str,
-    days_per_step: int = 7,
-) -> DataFrame:
-    """Replay the days from ``first`` to ``last``, and return the manifest of their documents.
-
-    Days are replayed a step at a time and entered in the manifest once their documents are out.
-    Calling again with the same ``run`` resumes: days finished under that name are left alone. A new
-    name replays the whole range again. Days outside the range are never touched.
-    """
-    manifest = VersionedTable(
-        source.spark,
-        settings.table_folder(f"replay_manifest/{settings.zone}"),
-        _MANIFEST_SCHEMA,
-        merge=upsert_by("local_day"),
-    )
-    in_range, is_day_row = F.col("local_day").between(first, last), F.col("session_id").isNull()
-    finished = manifest.read().where(in_range & is_day_row & (F.col("run") == run)).select("local_day").collect()
-    wanted = {first + timedelta(days=offset) for offset in range((last - first).days + 1)}
-    pending = sorted(wanted - {row.local_day for row in finished})
-    for step in batched(pending, days_per_step):
-        days = local_days(source.spark, step[0], step[-1], [settings.zone]).where(F.col("local_day").isin(*step))
-        replay = _replay(source, settings, day_windows(days, instant(as_of)))
-        # A row without a session marks each day as finished, whether or not it had documents.
-        listed = _manifest_rows(replay).unionByName(days.select("local_day"), allowMissingColumns=True)
-        manifest.append(listed.withColumn("run", F.lit(run)))
-        logger.info("Backfill %s has finished the days up to %s", run, step[-1])
-    return manifest.read().where(in_range & ~is_day_row)
-
-
-def _manifest_rows(replay: Replay) -> DataFrame:
-    keys = replay.payloads.keys
-    contents = (
-        replay.payloads.entries.groupBy(*keys, "hex")
-        .agg(F.max(F.struct("captured_at", "snapshot_id")).alias("newest"))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("distinct_hexes"), F.max_by("hex", "newest").alias("first_hex"))
-    )
-    return replay.receipts.join(contents, keys)
-
-
-def check_requests(requests: DataFrame) -> DataFrame:
-    """Give each request a ``status`` of ``bad_zone``, ``bad_date`` or ``done``, and valid ones their day.
-
-    A request without a zone means UTC. The day ends no later than the moment of the request.
-    """
-    zone = F.coalesce("time_zone", F.lit("UTC"))
-    day = F.when(matches("day_text", "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.col("day_text").try_cast("date"))
-    status = F.when(~is_zone_name(zone), "bad_zone").when(day.isNull(), "bad_date").otherwise("done")
-    is_valid = F.col("status") == "done"
-    checked = requests.withColumn("status", status).withColumns(
-        {"local_day": F.when(is_valid, day), "time_zone": F.when(is_valid, zone)}
-    )
-    bounded = day_windows(checked, F.col("requested_at"))
-    return bounded.select("request_id", "status", "time_zone", "day_start", "day_end")
-
-
-def run_requests(source: Recordings, requests: DataFrame, settings: ExportSettings) -> DataFrame:
-    """Replay all valid requests together, each into a folder of its own, and store a report on every request.
-
-    Requests often ask for the same stretch of a session, so each distinct window is reduced only once.
-    """
-    checked, is_valid = materialize(check_requests(requests)), F.col("status") == "done"
-    windows = replay_windows(source.sessions(), checked.where(is_valid), "request_id", settings.prefix)
-    bounds = ["window_start", "window_end"]
-    distinct = TimeWindows(windows.rows.select(*bounds, "as_of").distinct(), bounds)
-    shared = Payloads.of_windows(source.snapshots(), source.messages(), distinct).materialized()
-    payloads = Payloads(
-        windows.rows.join(shared.headers.drop("as_of"), bounds),
-        shared.entries.join(windows.rows.select(*windows.keys, *bounds), bounds),
-        windows.keys,
-    )
-    _write(payloads, settings, "requests")
-    summary = export_summary(payloads, "request_id")
-    figures = [F.when(is_valid, F.coalesce(name, F.lit(0))).alias(name) for name in summary.columns[1:]]
-    requested = ["request_id", "status", "day_start", "day_end"]
-    report = checked.join(summary, "request_id", "left").select(*requested, *figures)
-    return publish(report, settings.table_folder("request_report"))

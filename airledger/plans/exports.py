@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from airledger.exports import replay, rolling
 from airledger.exports.audit import audit_exports
+from airledger.exports.backfill import backfill
 from airledger.exports.repair import ExportedEntries
+from airledger.exports.requests import run_requests
 from airledger.exports.sessions import export_sessions, session_payloads
 from airledger.functions.times import instant
 from airledger.operators import payloads
@@ -228,13 +230,12 @@ def replay_backfill(
     last: date = LAST_DAY,
     zone: str = HOME_ZONE,
     as_of: datetime = AS_OF,
-    run: str = "backfill",
     output: str | None = None,
     **choices,
 ) -> DataFrame:
     """Replay a range of local days in a run that can be resumed, and return the manifest."""
     settings = export_settings(spark, output, zone=zone, **choices)
-    manifest = replay.backfill(TableFolder(spark, tables), settings, first, last, as_of, run=run)
+    manifest = backfill(TableFolder(spark, tables), settings, first, last, as_of)
     return manifest.drop("path", "sha256", "run")
 
 
@@ -251,7 +252,7 @@ FROM (SELECT local_day, session_id, {_REPLAY_NAME} AS file_name, window_start, w
 def replay_request_run(spark: SparkSession, tables: str, *, output: str | None = None, **choices) -> DataFrame:
     """Check every replay request, write the documents of the valid ones, and report on each."""
     source = TableFolder(spark, tables)
-    return replay.run_requests(source, source.read(REPLAY_REQUESTS), export_settings(spark, output, **choices))
+    return run_requests(source, source.read(REPLAY_REQUESTS), export_settings(spark, output, **choices))
 
 
 REPLAY_REQUEST_RUN_SQL = f"""

@@ -93,7 +93,8 @@ class TableFolder(Recordings):
         if is_file(self.spark, path) or (table.optional and not exists(self.spark, path)):
             # The file source takes an existing folder or a pattern, so name the path by a pattern.
             path = f"{self.folder}/{{{table.name}.parquet}}"
-        reader = self.spark.readStream.schema(table.schema)
+        # By default Spark would ignore a new file that is dated over a week before the newest one.
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(path)

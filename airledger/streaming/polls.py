@@ -1,5 +1,7 @@
 """Following a stream of polls, to learn when the current session changes."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def clock_polls(spark: SparkSession) -> DataFrame:
     return beats.select(F.col("value").alias("tick_id"), F.current_timestamp().alias("polled_at"))
 
 
-class PollFollower(StreamJob):
+class PollFollower(StreamJob, ABC):
     """A job that acts on session transitions. It skips a poll that a later one has overtaken.
 
     Each batch is labelled against a fresh read of the session table and the last poll before it.
@@ -39,9 +41,9 @@ class PollFollower(StreamJob):
         self.settings = settings
         self._transitions = VersionedTable(source.spark, f"{folder}/transitions", _TRANSITIONS)
 
+    @abstractmethod
     def act(self, transitions: DataFrame, batch: str) -> None:
         """Respond to the labelled polls of one batch, writing to ``table`` last."""
-        raise NotImplementedError
 
     def commit(self, rows: DataFrame, batch: str) -> None:
         if not self._transitions.has(batch):
@@ -73,7 +75,7 @@ class SessionRotation(PollFollower):
 
     def act(self, transitions: DataFrame, batch: str) -> None:
         """Store this batch's share of each stint; reading joins the shares."""
-        stints_before = 0 if self.table.is_new() else self.table.read().agg(F.max("stint_no")).first()[0] or 0
+        stints_before = self.table.read().agg(F.max("stint_no")).first()[0] or 0
         opens = F.col("transition").isin("open", "rotate")
         numbered = running_total(
             transitions.where(F.col("transition") != "idle"),

@@ -74,7 +74,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    # The paths cross from the JVM as one text; asking for each name would cost two calls apiece.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    if not paths:
+        return []
+    # The paths cross from the JVM as one text, "{a,b}"; asking for each name would cost two calls apiece.
     listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
-    return sorted(f",{listing}".split(f",{qualified(spark, folder)}/")[1:])
+    return sorted(f",{listing}".split(f",{paths[0].getParent()}/")[1:])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger import cli
-from airledger.schemas import SESSIONS
+from airledger.schemas import REPLAY_REQUESTS, SESSIONS
 from airledger.sinks.transports import DropFolder
 from airledger.streaming.live import LiveExport
 from tests.builders import add_file, documents_in, session, snapshot
@@ -27,6 +27,13 @@ def test_a_date_replays_that_day_and_delivers_it(source_of, export, tmp_path, mo
     assert set(documents_in(export.folder)) == {REPLAY, "replays/2026-05-08/1/sky_replay_20260508_230000UTC.json"}
 
 
+def test_a_table_of_requests_is_replayed(source_of, export):
+    request = {"request_id": 4, "requested_at": datetime(2026, 6, 1, tzinfo=timezone.utc), "day_text": "2026-05-09"}
+    source = source_of(**RECORDING, requests=[request])
+    cli.main(["--tables", source.folder, "--output", export.folder, "--requests", source.path(REPLAY_REQUESTS)])
+    assert Path(export.folder, "requests/4/1", Path(REPLAY).name).read_text() == REPLAY_TEXT
+
+
 def test_a_refused_delivery_shows_in_the_log_and_the_exit_status(source_of, export, monkeypatch, caplog):
     # The key and the URL are made up for the test.
     monkeypatch.setenv(cli.API_KEY_VARIABLE, "made-up-key")
@@ -72,6 +79,7 @@ def test_live_mode_gives_up_after_too_many_failures_and_recovers_later(source_of
         ["--date", ""],
         ["--zone", "America/New York"],
         ["--until", "2026-05-09"],
+        ["--date", "2026-05-09", "--requests", "requests.parquet"],
         ["--upload-url", "https://service.invalid"],
     ],
 )

@@ -4,13 +4,16 @@ import hashlib
 import json
 from dataclasses import replace
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from airledger.exports import replay
 from airledger.exports.audit import audit_exports
+from airledger.exports.backfill import backfill
 from airledger.exports.repair import ExportedEntries
+from airledger.exports.requests import run_requests
 from airledger.exports.rolling import export_rolling
 from airledger.exports.sessions import export_sessions
 from airledger.plans import exports as plans
@@ -137,29 +140,30 @@ def test_a_poll_needs_a_session_but_no_aircraft(source_of, export):
     assert documents_in(export.folder) == {SECOND_SESSION: {"now": 1778322600.0, "messages": 5, "aircraft": []}}
 
 
-def test_a_backfill_resumes_and_a_new_run_replaces_only_its_range(source_of, export, monkeypatch):
-    source, replay_payloads, steps = source_of(**RECORDING), replay.replay_payloads, []
+def test_a_stopped_backfill_resumes_and_a_rerun_replaces_only_its_range(source_of, export, monkeypatch):
+    source, replay_payloads, steps = source_of(**RECORDING), replay.replay_payloads, count(1)
 
     def stop_at_second_step(*arguments):
-        steps.append(arguments)
-        if len(steps) == 2:
+        if next(steps) == 2:
             raise InterruptedError
         return replay_payloads(*arguments)
 
     monkeypatch.setattr(replay, "replay_payloads", stop_at_second_step)
     with pytest.raises(InterruptedError):
-        replay.backfill(source, export, MAY_8, MAY_10, LATER, run="first", days_per_step=1)
+        backfill(source, export, MAY_8, MAY_10, LATER, days_per_step=1)
     first_day = write_times(export.folder)
-    manifest = replay.backfill(source, export, MAY_8, MAY_10, LATER, run="first")
+    manifest = backfill(source, export, MAY_8, MAY_10, LATER)
     assert rows_of(manifest, "local_day", "aircraft", "first_hex") == [(MAY_8, 1, "aaa000"), (MAY_9, 2, "abc123")]
     assert Path(export.folder, REPLAY).read_text() == REPLAY_TEXT
-    replay.backfill(source, export, MAY_8, MAY_10, LATER, run="first")
-    assert len(steps) == 3
 
     add_file(source.folder, SNAPSHOTS, [snapshot(6, "BBB111", at("05-09 00:59:59"))])
-    manifest = replay.backfill(source, export, MAY_9, MAY_9, LATER, run="second")
+    manifest = backfill(source, export, MAY_9, MAY_10, LATER)
     assert rows_of(manifest, "local_day", "aircraft", "first_hex") == [(MAY_9, 3, "bbb111")]
-    assert len(first_day) == 1 and first_day.items() < write_times(export.folder).items()
+    both_days = write_times(export.folder)
+    assert len(first_day) == 1 and first_day.items() < both_days.items()
+
+    backfill(source, export, MAY_8, MAY_10, LATER)
+    assert both_days.items().isdisjoint(write_times(export.folder).items())
 
 
 def test_each_valid_request_gets_documents_and_each_bad_one_a_reason(spark, source_of, export):
@@ -168,7 +172,7 @@ def test_each_valid_request_gets_documents_and_each_bad_one_a_reason(spark, sour
         {"request_id": number, "requested_at": LATER, "day_text": day, "time_zone": zone}
         for number, (day, zone) in enumerate(asked)
     ]
-    replay.run_requests(source_of(**RECORDING), frame(spark, REPLAY_REQUESTS, requests), export)
+    run_requests(source_of(**RECORDING), frame(spark, REPLAY_REQUESTS, requests), export)
     report = read_published(spark, export.table_folder("request_report"))
     assert rows_of(report, "request_id", "status", "sessions_found", "documents") == [
         (0, "done", 2, 1),
