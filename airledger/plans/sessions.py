@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.analytics.coverage import session_message_rates
-from airledger.exports.replay import check_requests
+from airledger.exports.requests import check_requests
 from airledger.functions.times import instant, micros_between
 from airledger.operators import calendar, naming, payloads, sessions
 from airledger.plans import sql
