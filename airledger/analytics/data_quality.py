@@ -95,7 +95,8 @@ def max_age_tradeoff(snapshots: DataFrame, candidate_seconds: Sequence[int], vis
     slots = sightings(snapshots).groupBy("hex", time_slot("captured_at", min(candidate_seconds) * SECOND))
     ends = slots.agg(F.min("captured_at").alias("first_at"), F.max("captured_at").alias("last_at"))
     next_report = F.lead("first_at").over(Window.partitionBy("hex").orderBy("first_at"))
-    pause, age = F.col("pause"), F.col("max_age_seconds").cast("long") * SECOND
+    pause = F.col("pause")
+    age = F.col("max_age_seconds").cast("long") * SECOND
     is_dropout = pause <= visit_gap
     return (
         ends.withColumn("pause", micros_between("last_at", next_report))

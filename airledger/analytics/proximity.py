@@ -70,7 +70,9 @@ def _in_own_cell(positions: DataFrame, reach: float, max_feet: int) -> DataFrame
 
 
 def _in_cells_within_reach(positions: DataFrame, reach: float, max_feet: int) -> DataFrame:
-    lat, lon, layer = F.col("lat"), F.col("lon"), floor_div(F.col("altitude"), max_feet)
+    lat = F.col("lat")
+    lon = F.col("lon")
+    layer = floor_div(F.col("altitude"), max_feet)
     widest = F.degrees(F.asin(math.sin(math.radians(reach)) / F.cos(F.radians(lat))))
     lon_reach = F.when(F.abs(lat) + reach < 90, F.nanvl(widest, F.lit(180.0))).otherwise(180.0)
     westmost = _sector(lon - lon_reach)

@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.geo import haversine_km
-from airledger.functions.times import HOUR, micros_between, time_slot
+from airledger.functions.times import HOUR, micros_between
 from airledger.operators.observations import distinct_fixes
-from airledger.operators.sequences import SLICE_WIDTH, number_rows, with_previous
+from airledger.operators.sequences import with_previous
 from airledger.operators.sessions import ended_session_windows
 from airledger.sinks.tables import publish
-from airledger.workspace import materialize
 
 JUMP_KM = 10.0
 JUMP_KMH = 2000.0
 
+_TRACK = ["session_id", "hex"]
+
 
 def with_legs(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the ``distance_km`` from each point's predecessor and the ``speed_kmh`` that it implies."""
@@ -41,26 +42,24 @@ def position_jumps(snapshots: DataFrame) -> DataFrame:
 
 
 def export_session_tracks(snapshots: DataFrame, sessions: DataFrame, folder: str) -> DataFrame:
-    """Store every aircraft's numbered points through each ended session, filed by session, and return them."""
-    windows, track = ended_session_windows(sessions), ["session_id", "hex"]
-    positions = distinct_fixes(snapshots, ["altitude"])
-    points = materialize(windows.assign(positions, "captured_at").drop("window_start", "window_end"))
-    by_time = time_slot("captured_at", SLICE_WIDTH)
-    numbered = number_rows(points, "point_no", keys=track, order=["captured_at"], slice_no=by_time)
-    filed = numbered.hint("rebalance", "session_id").sortWithinPartitions(*track, "point_no")
+    """Store every aircraft's numbered points through each ended session, filed by session, and return them.
+
+    Each point also has the ``distance_km`` from the one before.
+    """
+    point = ["captured_at", "lat", "lon", "altitude", "snapshot_id"]
+    inside = ended_session_windows(sessions).assign(distinct_fixes(snapshots, ["altitude"]), "captured_at")
+    numbered = with_legs(inside.select(*_TRACK, *point), _TRACK).select(
+        *_TRACK, F.col("place").alias("point_no"), *point, "distance_km"
+    )
+    filed = numbered.hint("rebalance", "session_id").sortWithinPartitions(*_TRACK, "point_no")
     return publish(filed, folder, partition_by=["session_id"])
 
 
 def track_summaries(points: DataFrame) -> DataFrame:
     """One row per stored track: its number of fixes, its two ends and its length."""
-    track = ["session_id", "hex"]
-    return (
-        with_legs(points.select(*track, "captured_at", "snapshot_id", "lat", "lon"), track)
-        .groupBy(*track)
-        .agg(
-            F.count("*").alias("fixes"),
-            F.min_by("snapshot_id", "captured_at").alias("first_snapshot_id"),
-            F.max_by("snapshot_id", "captured_at").alias("last_snapshot_id"),
-            F.coalesce(F.sum("distance_km"), F.lit(0.0)).alias("path_km"),
-        )
+    return points.groupBy(*_TRACK).agg(
+        F.count("*").alias("fixes"),
+        F.min_by("snapshot_id", "point_no").alias("first_snapshot_id"),
+        F.max_by("snapshot_id", "point_no").alias("last_snapshot_id"),
+        F.coalesce(F.sum("distance_km"), F.lit(0.0)).alias("path_km"),
     )

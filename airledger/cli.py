@@ -18,7 +18,13 @@ from airledger.exports.requests import run_requests
 from airledger.functions.zones import zone_names
 from airledger.ingest.stores import Warehouse
 from airledger.schemas import REPLAY_REQUESTS
-from airledger.settings import DEFAULT_MAX_AGE_SECONDS, DEFAULT_REFRESH_SECONDS, ExportSettings
+from airledger.settings import (
+    DEFAULT_LATEST_NAME,
+    DEFAULT_MAX_AGE_SECONDS,
+    DEFAULT_PREFIX,
+    DEFAULT_REFRESH_SECONDS,
+    ExportSettings,
+)
 from airledger.sinks.delivery import Courier, Deliveries
 from airledger.sinks.transports import HealthCheck, HttpUpload, Sender
 from airledger.sources.database import Database
@@ -70,7 +76,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         help="read a table from another name, a view or an aliased subquery",
     )
     parser.add_argument("--output", metavar="FOLDER", required=True, help="where the documents go")
-    parser.add_argument("--prefix", default="aircraft", help="the start of session file names")
+    parser.add_argument("--prefix", default=DEFAULT_PREFIX, help="the start of session file names")
     parser.add_argument("--zone", type=_zone, default="UTC", help="the IANA zone of days and file names")
 
     replay = parser.add_argument_group("replay")
@@ -81,7 +87,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     live = parser.add_argument_group("live mode")
     live.add_argument("--refresh", type=float, default=DEFAULT_REFRESH_SECONDS, help="seconds between polls")
     live.add_argument("--max-age", type=int, default=DEFAULT_MAX_AGE_SECONDS, help="seconds an aircraft stays in view")
-    live.add_argument("--latest-name", default="aircraft.json", help="the name of the latest document; empty for none")
+    live.add_argument("--latest-name", default=DEFAULT_LATEST_NAME, help="the latest file's name; empty for none")
     live.add_argument("--max-errors", type=int, default=10, help="give up after this many failed polls in a row")
     live.add_argument("--once", action="store_true", help="poll once and exit, for use under a scheduler")
 
@@ -160,7 +166,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = ExportSettings(
         arguments.output, arguments.prefix, arguments.zone, arguments.max_age, arguments.latest_name or None
     )
-    deliver, now = _courier(spark, settings, arguments), datetime.now(timezone.utc)
+    deliver = _courier(spark, settings, arguments)
+    now = datetime.now(timezone.utc)
     if arguments.until:
         backfill(source, settings, arguments.date, arguments.until, now)
     elif arguments.date:

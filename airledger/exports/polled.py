@@ -23,7 +23,8 @@ class DueDocuments:
     """
 
     def __init__(self, due: DataFrame, max_age_seconds: int):
-        is_final, poll = F.col("kind") == "final", F.col("polled_at")
+        is_final = F.col("kind") == "final"
+        poll = F.col("polled_at")
         oldest_in_view = F.timestamp_micros(F.unix_micros(poll) - max_age_seconds * SECOND)
         bounds = {
             "window_start": F.when(is_final, F.col("started_at")).otherwise(oldest_in_view),

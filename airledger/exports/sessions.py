@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.naming import document_name, session_document_path
-from airledger.operators.payloads import Payloads
+from airledger.operators.payloads import Payloads, assemble_payloads, serialize_payloads
 from airledger.operators.sessions import ended_session_windows
 from airledger.operators.windows import TimeWindows
 from airledger.settings import ExportSettings
 from airledger.sinks.documents import write_session_documents
+from airledger.sinks.tables import publish
 from airledger.sources.tables import Recordings
 
+# A reader loads thousands of rows at once, up to a whole row group, so long rows need small groups.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+
 
 def finished_windows(sessions: DataFrame, settings: ExportSettings) -> TimeWindows:
     """The window of each ended session, aged to its end and with the name of its document."""
@@ -29,3 +33,12 @@ def export_sessions(source: Recordings, settings: ExportSettings) -> Payloads:
     payloads = session_payloads(source, settings).materialized()
     write_session_documents(payloads, settings, session_document_path())
     return payloads
+
+
+def publish_payloads(source: Recordings, settings: ExportSettings, entries_per_part: int) -> DataFrame:
+    """Store the ended sessions' payloads as a table, nested and as JSON, in rows of bounded size."""
+    parts = session_payloads(source, settings).materialized().in_parts(entries_per_part)
+    rows = serialize_payloads(assemble_payloads(parts)).select(
+        "session_id", "part_no", "parts", "file_name", "now", "messages", "aircraft", "document"
+    )
+    return publish(rows, settings.table_folder("session_payloads"), options=_SMALL_ROW_GROUPS)

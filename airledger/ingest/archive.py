@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.text import matches
 from airledger.functions.times import epoch_seconds
 from airledger.operators.observations import sightings
+from airledger.settings import DEFAULT_PREFIX
 from airledger.sinks.tables import VersionedTable, publish, upsert_by
 from airledger.sources.archive import document_kind, entry_field, file_name, parse_documents, verdict
 
@@ -37,7 +38,7 @@ def validate_archive(files: DataFrame, folder: str) -> DataFrame:
 def _with_refusals(files: DataFrame) -> DataFrame:
     """Parse the files, and give those that cannot be loaded a ``reason``."""
     reason = (
-        F.when(~matches(file_name(), r"aircraft.*\.json"), "not_a_document")
+        F.when(~matches(file_name(), rf"{DEFAULT_PREFIX}.*\.json"), "not_a_document")
         .when(~F.col("is_json"), "unreadable")
         .when(F.col("now").isNull() | F.col("aircraft").isNull(), "bad_shape")
     )

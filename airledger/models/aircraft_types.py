@@ -25,7 +25,8 @@ def daily_examples(snapshots: DataFrame) -> DataFrame:
     are summed as whole numbers, so that not even their rounding depends on how the rows are labelled.
     """
     measures = {"altitude": F.col("altitude"), "speed": F.floor(F.col("speed") * 10), "rate": F.abs("vertical_rate")}
-    partial_figures, features = [F.count("*").alias("rows")], []
+    partial_figures = [F.count("*").alias("rows")]
+    features = []
     for name, value in measures.items():
         least, greatest, total = (f"{figure}_{name}" for figure in ("least", "greatest", "total"))
         partial_figures += [F.min(value).alias(least), F.max(value).alias(greatest), F.sum(value).alias(total)]

@@ -45,24 +45,28 @@ def number_rows(
 def with_previous(
     rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], slice_width: int = SLICE_WIDTH
 ) -> DataFrame:
-    """Add ``previous``: a struct of the row before in the same group, however long ago, or null.
+    """Add ``previous``, a struct of the row before in the same group or null, and ``place``, from 1.
 
     ``order`` starts with a time column and must be unique within a group. The last row of each slice
-    is lent to the group's next slice, where it serves as a predecessor and is then dropped.
+    is lent to the group's next slice, however much later, where it stands for all rows so far.
     """
     values = [name for name in rows.columns if name not in keys]
     sliced = rows.withColumn(SLICE, time_slot(order[0], slice_width))
+    in_group = Window.partitionBy(*keys).orderBy(SLICE)
     lent = (
         sliced.groupBy(*keys, SLICE)
-        .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("last_row"))
-        .select(*keys, "last_row.*", F.lead(SLICE).over(Window.partitionBy(*keys).orderBy(SLICE)).alias(SLICE))
+        .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("last_row"), F.count("*").alias("size"))
+        .withColumn("so_far", F.sum("size").over(in_group))
+        .select(*keys, "last_row.*", "so_far", F.lead(SLICE).over(in_group).alias(SLICE))
         .where(F.col(SLICE).isNotNull())
     )
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    place = F.sum(F.coalesce("so_far", F.lit(1))).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        sliced.unionByName(lent.withColumn("is_lent", F.lit(True)), allowMissingColumns=True)
-        .withColumn("previous", F.lag(F.struct(*values)).over(Window.partitionBy(*keys, SLICE).orderBy(*order)))
-        .where(F.col("is_lent").isNull())
-        .drop(SLICE, "is_lent")
+        sliced.unionByName(lent, allowMissingColumns=True)
+        .withColumns({"previous": F.lag(F.struct(*values)).over(in_slice), "place": place})
+        .where(F.col("so_far").isNull())
+        .drop(SLICE, "so_far")
     )
 
 

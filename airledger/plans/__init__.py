@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:
     """Every ready-made query, by name."""
-    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    names = [found.name for found in pkgutil.iter_modules(__path__) if not found.name.startswith("_")]
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
     return {
         name: function
         for module in modules

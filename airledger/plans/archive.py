@@ -70,7 +70,8 @@ FROM {_ACCEPTED_ENTRIES}
 
 def archive_merge(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
     """Merge the archive and the snapshots into the stored register of all aircraft ever seen, and return it."""
-    source, register = TableFolder(spark, tables), AircraftRegister(spark, output_folder(spark, output))
+    source = TableFolder(spark, tables)
+    register = AircraftRegister(spark, output_folder(spark, output))
     register.merge_archive(source.read(ARCHIVE))
     register.merge_snapshots(source.snapshots())
     return register.read()

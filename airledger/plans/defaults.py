@@ -1,6 +1,7 @@
 """The reporting period and home zone that the ready-made queries assume unless told otherwise."""
 
 from datetime import date, datetime, timezone
+from typing import TypedDict, Unpack
 
 from pyspark.sql import SparkSession
 
@@ -16,11 +17,20 @@ REPLAY_DAY = date(2026, 3, 8)
 PREDICT_FROM = datetime(2026, 3, 11, tzinfo=timezone.utc)
 
 
+class ExportChoices(TypedDict, total=False):
+    """The arguments that a query passes on to its ``ExportSettings``."""
+
+    prefix: str
+    zone: str
+    max_age_seconds: int
+    latest_name: str | None
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """``output``, or else a new folder in shared storage."""
     return output or new_folder(spark, "airledger")
 
 
-def export_settings(spark: SparkSession, output: str | None, **choices) -> ExportSettings:
+def export_settings(spark: SparkSession, output: str | None, **choices: Unpack[ExportChoices]) -> ExportSettings:
     """Export settings with the given choices, writing to :func:`output_folder`."""
     return ExportSettings(output_folder(spark, output), **choices)

@@ -1,40 +1,40 @@
 """Queries that build payloads and write them as documents."""
 
-from datetime import date, datetime
+from datetime import datetime
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.exports import replay, rolling
+from airledger.exports import rolling
 from airledger.exports.audit import audit_exports
-from airledger.exports.backfill import backfill
 from airledger.exports.repair import ExportedEntries
-from airledger.exports.requests import run_requests
-from airledger.exports.sessions import export_sessions, session_payloads
-from airledger.functions.times import instant
+from airledger.exports.sessions import export_sessions, publish_payloads, session_payloads
 from airledger.operators import payloads
-from airledger.operators.calendar import day_windows, hour_windows, local_days
+from airledger.operators.calendar import hour_windows
 from airledger.operators.naming import session_document_path
 from airledger.operators.records import position_records
 from airledger.operators.windows import TimeWindows
 from airledger.plans import sql
-from airledger.plans.defaults import AS_OF, FIRST_DAY, HOME_ZONE, LAST_DAY, RECORDING_START, REPLAY_DAY, export_settings
-from airledger.schemas import POLLS, REPLAY_REQUESTS
+from airledger.plans.defaults import AS_OF, RECORDING_START, ExportChoices, export_settings
+from airledger.schemas import POLLS
 from airledger.settings import DEFAULT_MAX_AGE_SECONDS
 from airledger.sinks import documents
 from airledger.sources.tables import TableFolder
 from airledger.workspace import materialize
 
-_ENTRY_ROW = ("session_id", "entry_no", "file_name", "now", "messages", "snapshot_id", "hex", "seen", "lat", "lon")
+ENTRY_ROW = ("session_id", "entry_no", "file_name", "now", "messages", "snapshot_id", "hex", "seen", "lat", "lon")
 
 
 def live_snapshot(
-    spark: SparkSession, tables: str, *, as_of: datetime = AS_OF, output: str | None = None, **choices
+    spark: SparkSession,
+    tables: str,
+    *,
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+    **choices: Unpack[ExportChoices],
 ) -> DataFrame:
-    """One poll of live mode: write the rolling document, and return its entries, newest first.
-
-    ``choices`` are those of ``ExportSettings``: prefix, zone, maximum age and the latest file's name.
-    """
+    """One poll of live mode: write the rolling document, and return its entries, newest first."""
     entries = rolling.export_rolling(TableFolder(spark, tables), export_settings(spark, output, **choices), as_of)
     fields = ("hex", "flight", "r", "t", "alt_baro", "gs", "track", "baro_rate", "squawk", "seen", "lat", "lon")
     return entries.select("entry_no", *fields, "now", "messages")
@@ -59,10 +59,16 @@ ORDER_BY_RECENCY_SQL = f"SELECT snapshot_id, hex, captured_at, entry_no FROM {sq
 
 
 def write_latest_document(
-    spark: SparkSession, tables: str, *, as_of: datetime = AS_OF, output: str | None = None, **choices
+    spark: SparkSession,
+    tables: str,
+    *,
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+    **choices: Unpack[ExportChoices],
 ) -> DataFrame:
     """Write the rolling document under its fixed name, whatever the sessions, and return the receipt."""
-    source, settings = TableFolder(spark, tables), export_settings(spark, output, **choices)
+    source = TableFolder(spark, tables)
+    settings = export_settings(spark, output, **choices)
     entries = rolling.rolling_entries(source.snapshots(), as_of, settings.max_age_seconds)
     receipt = documents.write_latest_document(entries, settings, as_of, source.messages().count())
     return receipt.select("path", "as_of", "messages", "aircraft")
@@ -92,13 +98,15 @@ FROM {sql.entries(_POLL_WINDOWS, "tick_id", "stored_at <= polled_at")}
 """
 
 
-def session_export(spark: SparkSession, tables: str, *, output: str | None = None, **choices) -> DataFrame:
+def session_export(
+    spark: SparkSession, tables: str, *, output: str | None = None, **choices: Unpack[ExportChoices]
+) -> DataFrame:
     """Write the finished document of every ended session, and return the entries.
 
     A document without entries gives one row, numbered 0.
     """
     written = export_sessions(TableFolder(spark, tables), export_settings(spark, output, **choices))
-    return written.flattened(keep_empty=True).select(*_ENTRY_ROW)
+    return written.flattened(keep_empty=True).select(*ENTRY_ROW)
 
 
 SESSION_EXPORT_SQL = f"""
@@ -109,7 +117,9 @@ NATURAL LEFT JOIN {sql.entries(sql.ENDED_WINDOWS, "session_id")}
 """
 
 
-def write_session_documents(spark: SparkSession, tables: str, *, output: str | None = None, **choices) -> DataFrame:
+def write_session_documents(
+    spark: SparkSession, tables: str, *, output: str | None = None, **choices: Unpack[ExportChoices]
+) -> DataFrame:
     """Write every ended session's document straight from the scan, and return one receipt for each."""
     settings = export_settings(spark, output, **choices)
     finished = session_payloads(TableFolder(spark, tables), settings)
@@ -123,7 +133,9 @@ FROM ({SESSION_EXPORT_SQL}) GROUP BY ALL
 """
 
 
-def export_audit(spark: SparkSession, tables: str, *, output: str | None = None, **choices) -> DataFrame:
+def export_audit(
+    spark: SparkSession, tables: str, *, output: str | None = None, **choices: Unpack[ExportChoices]
+) -> DataFrame:
     """Export every ended session, then read each queued file back and check it against its receipt."""
     settings = export_settings(spark, output, **choices)
     write_session_documents(spark, tables, output=settings.folder, **choices)
@@ -137,22 +149,28 @@ FROM ({SESSION_EXPORT_SQL}) GROUP BY ALL
 """
 
 
-def serialize_payloads(spark: SparkSession, tables: str, *, entries_per_part: int = 50_000) -> DataFrame:
-    """Every ended session's payload as a nested row and as compact JSON, for readers of tables.
+def serialize_payloads(
+    spark: SparkSession,
+    tables: str,
+    *,
+    entries_per_part: int = 5_000,
+    output: str | None = None,
+    **choices: Unpack[ExportChoices],
+) -> DataFrame:
+    """Store every ended session's payload as a nested row and as compact JSON, for readers of tables.
 
     A session with more than ``entries_per_part`` aircraft continues in further rows, each a valid
     document of its own; ``part_no`` and ``parts`` say which of how many.
     """
-    finished = session_payloads(TableFolder(spark, tables), export_settings(spark, None)).materialized()
-    serialized = payloads.serialize_payloads(payloads.assemble_payloads(finished.in_parts(entries_per_part)))
-    return serialized.select("session_id", "part_no", "parts", "file_name", "now", "messages", "aircraft", "document")
+    return publish_payloads(TableFolder(spark, tables), export_settings(spark, output, **choices), entries_per_part)
 
 
 def assemble_payloads(
     spark: SparkSession, tables: str, *, start: datetime = RECORDING_START, end: datetime = AS_OF
 ) -> DataFrame:
     """One nested payload of aircraft positions for every UTC hour, for map playback."""
-    source, hours = TableFolder(spark, tables), hour_windows(spark, start, end)
+    source = TableFolder(spark, tables)
+    hours = hour_windows(spark, start, end)
     windows = TimeWindows(hours.rows.withColumn("as_of", F.col("window_end")), hours.keys)
     hourly = payloads.Payloads(
         payloads.attach_message_counts(windows, source.messages()),
@@ -175,9 +193,12 @@ FROM {_HOURS} NATURAL LEFT JOIN (
 """
 
 
-def late_row_reexport(spark: SparkSession, tables: str, *, output: str | None = None, **choices) -> DataFrame:
+def late_row_reexport(
+    spark: SparkSession, tables: str, *, output: str | None = None, **choices: Unpack[ExportChoices]
+) -> DataFrame:
     """Export again the finished sessions that late snapshots have made stale, and report what changed."""
-    source, record = TableFolder(spark, tables), ExportedEntries(spark, export_settings(spark, output, **choices))
+    source = TableFolder(spark, tables)
+    record = ExportedEntries(spark, export_settings(spark, output, **choices))
     record.record_first_exports(source)
     return record.repair(source)
 
@@ -196,121 +217,3 @@ SELECT session_id,
 FROM changes JOIN {sql.ENDED_WINDOWS} USING (session_id)
 WHERE entries_added + entries_removed > 0
 """
-
-
-def historical_replay(
-    spark: SparkSession,
-    tables: str,
-    *,
-    day: date = REPLAY_DAY,
-    zone: str = HOME_ZONE,
-    as_of: datetime = AS_OF,
-    output: str | None = None,
-    **choices,
-) -> DataFrame:
-    """Write a document for each session that saw aircraft on one local day, and return the entries."""
-    settings = export_settings(spark, output, zone=zone, **choices)
-    return replay.replay_day(TableFolder(spark, tables), settings, day, as_of).payloads.flattened().select(*_ENTRY_ROW)
-
-
-_REPLAY_WINDOWS = sql.session_days(sql.days("2026-03-08", "2026-03-08"))
-_REPLAY_NAME = sql.file_name("aircraft_replay", "time_zone")
-HISTORICAL_REPLAY_SQL = f"""
-SELECT session_id, entry_no, {_REPLAY_NAME} AS file_name, {sql.epoch("window_end")} AS now,
-    {sql.MESSAGES_IN_WINDOW} AS messages, snapshot_id, hex, {sql.seen("window_end")} AS seen, lat, lon
-FROM {sql.entries(_REPLAY_WINDOWS, "session_id")}
-"""
-
-
-def replay_backfill(
-    spark: SparkSession,
-    tables: str,
-    *,
-    first: date = FIRST_DAY,
-    last: date = LAST_DAY,
-    zone: str = HOME_ZONE,
-    as_of: datetime = AS_OF,
-    output: str | None = None,
-    **choices,
-) -> DataFrame:
-    """Replay a range of local days in a run that can be resumed, and return the manifest."""
-    settings = export_settings(spark, output, zone=zone, **choices)
-    manifest = backfill(TableFolder(spark, tables), settings, first, last, as_of)
-    return manifest.drop("path", "sha256", "run")
-
-
-_PERIOD_ENTRIES = sql.entries(sql.PERIOD_WINDOWS, "local_day, session_id")
-REPLAY_BACKFILL_SQL = f"""
-SELECT local_day, session_id, file_name, window_start, window_end, {sql.MESSAGES_IN_WINDOW} AS messages,
-    aircraft, distinct_hexes, first_hex
-FROM (SELECT local_day, session_id, {_REPLAY_NAME} AS file_name, window_start, window_end,
-        count(*) AS aircraft, count(DISTINCT hex) AS distinct_hexes, arg_min(hex, entry_no) AS first_hex
-    FROM {_PERIOD_ENTRIES} GROUP BY ALL)
-"""
-
-
-def replay_request_run(spark: SparkSession, tables: str, *, output: str | None = None, **choices) -> DataFrame:
-    """Check every replay request, write the documents of the valid ones, and report on each."""
-    source = TableFolder(spark, tables)
-    return run_requests(source, source.read(REPLAY_REQUESTS), export_settings(spark, output, **choices))
-
-
-REPLAY_REQUEST_RUN_SQL = f"""
-WITH requests AS MATERIALIZED {sql.CHECKED_REQUESTS},
-windows AS MATERIALIZED (SELECT *, {sql.MESSAGES_IN_WINDOW} AS messages FROM {sql.session_days("requests")}),
-written AS (
-    SELECT request_id, session_id, count(*) AS aircraft
-    FROM {sql.entries("windows", "request_id, session_id")} GROUP BY ALL),
-figures AS (
-    SELECT request_id, count(session_id) AS sessions_found, count(aircraft) AS documents,
-        coalesce(sum(aircraft), 0)::BIGINT AS aircraft,
-        coalesce(sum(messages) FILTER (WHERE aircraft > 0), 0)::BIGINT AS messages
-    FROM requests LEFT JOIN windows USING (request_id) LEFT JOIN written USING (request_id, session_id)
-    WHERE requests.status = 'done' GROUP BY ALL)
-SELECT * EXCLUDE (time_zone) FROM requests LEFT JOIN figures USING (request_id)
-"""
-
-
-def _period_payloads(
-    spark: SparkSession,
-    tables: str,
-    *,
-    first: date = FIRST_DAY,
-    last: date = LAST_DAY,
-    zone: str = HOME_ZONE,
-    as_of: datetime = AS_OF,
-) -> payloads.Payloads:
-    days = day_windows(local_days(spark, first, last, [zone]), instant(as_of))
-    return replay.replay_payloads(TableFolder(spark, tables), days, "aircraft")
-
-
-def attach_message_counts(spark: SparkSession, tables: str, **period) -> DataFrame:
-    """Every replay window of a ``period`` (``first``, ``last``, ``zone``, ``as_of``) with its message count."""
-    headers = _period_payloads(spark, tables, **period).headers
-    return headers.select("local_day", "session_id", "window_start", "window_end", "messages")
-
-
-ATTACH_MESSAGE_COUNTS_SQL = f"""
-SELECT local_day, session_id, window_start, window_end, {sql.MESSAGES_IN_WINDOW} AS messages FROM {sql.PERIOD_WINDOWS}
-"""
-
-
-def nonempty_windows(spark: SparkSession, tables: str, **period) -> DataFrame:
-    """The replay windows of a ``period`` that would get a document, because they saw an aircraft."""
-    headers = _period_payloads(spark, tables, **period).without_empty().headers
-    return headers.select("local_day", "session_id", "window_start", "window_end")
-
-
-NONEMPTY_WINDOWS_SQL = f"SELECT DISTINCT local_day, session_id, window_start, window_end FROM {_PERIOD_ENTRIES}"
-
-
-def export_summary(spark: SparkSession, tables: str, **period) -> DataFrame:
-    """A dry run of replaying a ``period``: per day, the sessions found and what their documents would hold."""
-    return replay.export_summary(_period_payloads(spark, tables, **period), "local_day")
-
-
-EXPORT_SUMMARY_SQL = f"""
-SELECT local_day, count(*) AS sessions_found, count(aircraft) AS documents,
-    coalesce(sum(aircraft), 0)::BIGINT AS aircraft, coalesce(sum(messages), 0)::BIGINT AS messages
-FROM {sql.PERIOD_WINDOWS} LEFT JOIN ({REPLAY_BACKFILL_SQL}) USING (local_day, session_id) GROUP BY ALL
-"""

@@ -34,7 +34,8 @@ def message_forecast(
     hours: int = 72,
 ) -> DataFrame:
     """The true and the normally expected message count of each hour after the training period."""
-    source, until = TableFolder(spark, tables), predict_from + timedelta(hours=hours)
+    source = TableFolder(spark, tables)
+    until = predict_from + timedelta(hours=hours)
     return forecast_messages(source.messages(), source.sessions(), learn_from, predict_from, until)
 
 

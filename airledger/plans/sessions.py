@@ -13,6 +13,7 @@ from airledger.operators import calendar, naming, payloads, sessions
 from airledger.plans import sql
 from airledger.plans.defaults import AS_OF, FIRST_DAY, HOME_ZONE, LAST_DAY
 from airledger.schemas import POLLS, REPLAY_REQUESTS
+from airledger.settings import DEFAULT_PREFIX
 from airledger.sources.tables import TableFolder
 
 PLANNING_ZONES = ("UTC", HOME_ZONE, "Asia/Kathmandu")
@@ -155,7 +156,7 @@ FROM {sql.session_days(sql.days("2026-03-01", "2026-03-15", "'UTC', 'America/New
 
 
 def document_names(
-    spark: SparkSession, tables: str, *, prefix: str = "aircraft", zones: Sequence[str] = NAMING_ZONES
+    spark: SparkSession, tables: str, *, prefix: str = DEFAULT_PREFIX, zones: Sequence[str] = NAMING_ZONES
 ) -> DataFrame:
     """Every started session's file names in several zones, and how many sessions get the same ones."""
     return naming.document_names(TableFolder(spark, tables).sessions(), prefix, zones)

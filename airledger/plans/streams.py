@@ -4,11 +4,12 @@ Run again with the same ``output``, each continues from its checkpoint and takes
 """
 
 from datetime import datetime
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.plans import sql
-from airledger.plans.defaults import AS_OF, HOME_ZONE, export_settings, output_folder
+from airledger.plans.defaults import AS_OF, HOME_ZONE, ExportChoices, export_settings, output_folder
 from airledger.schemas import MESSAGES, POLLS, SNAPSHOTS
 from airledger.sources.tables import TableFolder
 from airledger.streaming.live import LiveExport, SessionFinalizer
@@ -18,7 +19,9 @@ from airledger.streaming.polls import SessionRotation
 from airledger.streaming.snapshots import AircraftPresence, FirstSightings, LiveView, SessionStates
 
 
-def live_export(spark: SparkSession, tables: str, *, output: str | None = None, **choices) -> DataFrame:
+def live_export(
+    spark: SparkSession, tables: str, *, output: str | None = None, **choices: Unpack[ExportChoices]
+) -> DataFrame:
     """All of live mode over the poll stream; returns each document as it was last written."""
     source = TableFolder(spark, tables)
     return LiveExport(source, export_settings(spark, output, **choices)).catch_up(source.stream(POLLS))
@@ -46,7 +49,9 @@ FROM last_writes NATURAL LEFT JOIN (
 """
 
 
-def stream_session_rotation(spark: SparkSession, tables: str, *, output: str | None = None, **choices) -> DataFrame:
+def stream_session_rotation(
+    spark: SparkSession, tables: str, *, output: str | None = None, **choices: Unpack[ExportChoices]
+) -> DataFrame:
     """The stints during which the rolling output went to one session's file, and what ended each."""
     source = TableFolder(spark, tables)
     return SessionRotation(source, export_settings(spark, output, **choices)).catch_up(source.stream(POLLS))
@@ -64,7 +69,9 @@ WHERE session_id IS NOT NULL GROUP BY stint_no, session_id, started_at
 """
 
 
-def stream_session_finalize(spark: SparkSession, tables: str, *, output: str | None = None, **choices) -> DataFrame:
+def stream_session_finalize(
+    spark: SparkSession, tables: str, *, output: str | None = None, **choices: Unpack[ExportChoices]
+) -> DataFrame:
     """Write and queue a whole-session document each time a session stops being current; one row for each."""
     source = TableFolder(spark, tables)
     return SessionFinalizer(source, export_settings(spark, output, **choices)).catch_up(source.stream(POLLS))
@@ -79,7 +86,12 @@ FROM due NATURAL LEFT JOIN (
 
 
 def stream_live_snapshot(
-    spark: SparkSession, tables: str, *, as_of: datetime = AS_OF, output: str | None = None, **choices
+    spark: SparkSession,
+    tables: str,
+    *,
+    as_of: datetime = AS_OF,
+    output: str | None = None,
+    **choices: Unpack[ExportChoices],
 ) -> DataFrame:
     """Publish the latest document from the snapshot stream, with the clock at ``as_of``; returns its entries."""
     view = LiveView(spark, export_settings(spark, output, **choices), clock=lambda: as_of)

@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 from airledger.functions.zones import zone_names
 
+# What consumers of the documents expect unless told otherwise: the file names and live mode's timing.
+DEFAULT_PREFIX = "aircraft"
+DEFAULT_LATEST_NAME = "aircraft.json"
 DEFAULT_MAX_AGE_SECONDS = 60
 DEFAULT_REFRESH_SECONDS = 60.0
 
@@ -21,10 +24,10 @@ class ExportSettings:
     """
 
     folder: str
-    prefix: str = "aircraft"
+    prefix: str = DEFAULT_PREFIX
     zone: str = "UTC"
     max_age_seconds: int = DEFAULT_MAX_AGE_SECONDS
-    latest_name: str | None = "aircraft.json"
+    latest_name: str | None = DEFAULT_LATEST_NAME
 
     def __post_init__(self) -> None:
         if self.zone not in zone_names():

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,12 +50,14 @@ class VersionedTable:
         *,
         partition_by: Sequence[str] = (),
         merge: Merge | None = None,
+        write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self.merge = merge
+        self.write_options = {**(write_options or {}), _WRITE_SUCCESS_MARKER: "true"}
         self._written_here: list[str] = []
 
     def batches(self) -> set[str]:
@@ -123,7 +125,7 @@ class VersionedTable:
         name = f"{VERSION}={number:010d}_since{number if since is None else since}_{batch or uuid.uuid4().hex}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A batch name takes letters, digits, '_', '.' and '-', not {batch!r}")
-        writer = rows.select(*self.schema.names).write.option(_WRITE_SUCCESS_MARKER, "true")
+        writer = rows.select(*self.schema.names).write.options(**self.write_options)
         writer.parquet(f"{self.folder}/{name}", partitionBy=self.partition_by or None)
         self._written_here.append(f"{self.folder}/{name}")
 
@@ -172,9 +174,11 @@ def keep_all(changes: DataFrame) -> DataFrame:
     return changes
 
 
-def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Store ``rows`` as the whole content of the table in ``folder`` and return them from there."""
-    table = VersionedTable(rows.sparkSession, folder, rows.schema, partition_by=partition_by)
+    table = VersionedTable(rows.sparkSession, folder, rows.schema, partition_by=partition_by, write_options=options)
     table.replace(rows)
     return table.read()
 

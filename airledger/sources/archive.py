@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.json_values import strict_number, strict_text, with_parsed_json
 from airledger.functions.text import matches
 from airledger.schemas import ENTRY_SCHEMA
+from airledger.settings import DEFAULT_PREFIX
 from airledger.workspace import qualified
 
 # Values are read as variants, so that one of the wrong type spoils nothing but itself.
@@ -27,7 +28,7 @@ def file_name(path: Column | str = "path") -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def document_kind(prefix: str = "aircraft") -> Column:
+def document_kind(prefix: str = DEFAULT_PREFIX) -> Column:
     """What a file is by its name: ``latest``, ``replay``, ``session`` or ``other``."""
     name = file_name()
     return (

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger import cli
+from airledger.plans.__main__ import main as run_query
 from airledger.schemas import REPLAY_REQUESTS, SESSIONS
 from airledger.sinks.transports import DropFolder
 from airledger.streaming.live import LiveExport
-from tests.builders import add_file, documents_in, session, snapshot
+from tests.builders import add_file, documents_in, rows_of, session, snapshot
 from tests.scenario import RECORDING, REPLAY, REPLAY_TEXT, hexes
 
 
@@ -71,6 +72,17 @@ def test_live_mode_gives_up_after_too_many_failures_and_recovers_later(source_of
     assert not source.spark.streams.active
 
 
+def test_any_query_runs_by_name_with_its_arguments_as_options(spark, source_of, export, tmp_path, capsys):
+    tables, saved = source_of(**RECORDING).folder, str(tmp_path / "saved")
+    options = ["--as-of", "2026-05-09T00:59:45Z", "--max-age-seconds", "10", "--output", export.folder]
+    run_query(["live_snapshot", tables, *options, "--save", saved])
+    assert rows_of(spark.read.parquet(saved), "hex") == [("fff999",)]
+    assert hexes(documents_in(export.folder)["aircraft.json"]) == ["fff999"]
+
+    run_query(["document_names", tables, "--zones", "Asia/Dubai", "Europe/Berlin"])
+    assert "Europe/Berlin" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "wrong",
     [

@@ -10,6 +10,7 @@ import pytest
 from airledger.analytics.simplification import simplify_tracks
 from airledger.functions.times import HOUR
 from airledger.plans import sql, tracks, traffic
+from airledger.sinks.tables import read_published
 from tests.builders import at, rows_of, snapshot
 from tests.compare import assert_same_rows, run_sql
 
@@ -63,6 +64,15 @@ def test_tracks_too_long_for_a_task_are_split_to_the_same_result(source_of):
     assert rows_of(kept, "snapshot_id", "captured_at", "dropped_before") == thinned(source.folder)
 
 
+def test_stored_tracks_hold_every_point_in_order(spark, awkward, tmp_path):
+    tracks.session_tracks(spark, awkward, output=str(tmp_path))
+    statement = f"""SELECT session_id, hex, captured_at, lat, lon, altitude,
+            row_number() OVER (PARTITION BY session_id, hex ORDER BY captured_at) AS point_no
+        FROM {sql.ENDED_WINDOWS} JOIN {sql.DISTINCT_FIXES} ON {sql.in_window("captured_at")}"""
+    expected = run_sql(statement, awkward)
+    assert_same_rows(read_published(spark, str(tmp_path)).select(*expected.column_names), expected)
+
+
 def test_close_approaches_are_found_everywhere_on_the_globe(spark, source_of):
     random, rows = Random(4), []
     crowds = [(0, 0, 0.1), (60, 180, 0.2), (-88, -180, 3), (89.8, 0, 30), (90, 0, 180), (-90, 0, 180)]

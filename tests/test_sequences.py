@@ -37,11 +37,16 @@ def history(spark):
     return sightings(frame(spark, SNAPSHOTS, rows)), groups
 
 
-def test_previous_rows_reach_across_slices_and_pauses(history):
+def test_previous_rows_and_places_reach_across_slices_and_pauses(history):
     rows, groups = history
     found = with_previous(rows.select("hex", *ORDER), keys=["hex"], order=ORDER)
-    expected = {b["snapshot_id"]: a.get("snapshot_id") for group in groups for a, b in pairwise([{}, *group])}
-    assert sorted(map(tuple, found.select("snapshot_id", "previous.snapshot_id").collect())) == sorted(expected.items())
+    expected = [
+        (row["snapshot_id"], before.get("snapshot_id"), place)
+        for group in groups
+        for place, (before, row) in enumerate(pairwise([{}, *group]), start=1)
+    ]
+    found = found.withColumn("previous_id", found.previous.snapshot_id)
+    assert rows_of(found, "snapshot_id", "previous_id", "place") == sorted(expected)
 
 
 def test_running_totals_continue_from_slice_to_slice(history):
