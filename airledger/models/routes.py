@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airledger.functions.geo import from_cartesian, to_cartesian
 from airledger.functions.times import MINUTE, micros_between
 from airledger.models.motion import MAX_ALTITUDE
-from airledger.operators.observations import distinct_fixes, sightings
+from airledger.operators.observations import fixes, sightings
 from airledger.operators.spells import VISIT_GAP, with_spells
 from airledger.workspace import materialize
 
@@ -46,7 +46,7 @@ def visit_paths(snapshots: DataFrame) -> DataFrame:
     climb = F.try_divide(F.col(f"altitude{last}") - F.col("altitude0"), F.col("duration") * (last / WAYPOINTS / MINUTE))
     kind = F.when(climb > LEVEL_FEET_PER_MINUTE, "departure").when(climb < -LEVEL_FEET_PER_MINUTE, "approach")
     return (
-        with_spells(distinct_fixes(snapshots, ["altitude"]), VISIT_GAP, spells_of=sightings(snapshots))
+        with_spells(fixes(snapshots), VISIT_GAP, spells_of=sightings(snapshots))
         .groupBy("hex", F.col("spell_no").alias("visit_no"), duration.alias("duration"), stage.alias("stage"))
         .agg(*[F.percentile_approx(value, 0.5, 100).alias(name) for name, value in measures.items()])
         .groupBy(*_VISIT, "duration")

@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import micros_between, time_slot
 from airledger.operators.observations import sightings
-from airledger.operators.sequences import SLICE, SLICE_WIDTH, slices_within_reach
+from airledger.operators.sequences import SLICE, configured_slice_width, slices_within_reach
 
 
 def states_at_messages(messages: DataFrame, snapshots: DataFrame, max_age: int) -> DataFrame:
     """Give an aircraft's messages of each instant its newest snapshot, if at most ``max_age`` microseconds old."""
+    width = configured_slice_width(messages)
     reports = sightings(snapshots).select(
         "hex",
         F.col("captured_at").alias("at"),
-        slices_within_reach("captured_at", max_age).alias(SLICE),
+        slices_within_reach("captured_at", max_age, width).alias(SLICE),
         "snapshot_id",
         "altitude",
     )
     received = sightings(messages, "received_at").select(
-        "hex", F.col("received_at").alias("at"), time_slot("received_at", SLICE_WIDTH).alias(SLICE)
+        "hex", F.col("received_at").alias("at"), time_slot("received_at", width).alias(SLICE)
     )
     timeline = (
         reports.unionByName(received, allowMissingColumns=True)
@@ -58,9 +59,10 @@ def backing_messages(reports: DataFrame, bursts: DataFrame, reach: int) -> DataF
         reports: Rows of ``snapshot_id``, ``hex`` and ``at``.
         bursts: Rows of ``hex``, ``at`` and a number of ``messages``.
     """
-    reports = reports.select("snapshot_id", "hex", "at", time_slot("at", SLICE_WIDTH).alias(SLICE))
+    width = configured_slice_width(reports)
+    reports = reports.select("snapshot_id", "hex", "at", time_slot("at", width).alias(SLICE))
     timeline = (
-        bursts.select("hex", "at", "messages", slices_within_reach("at", reach).alias(SLICE))
+        bursts.select("hex", "at", "messages", slices_within_reach("at", reach, width).alias(SLICE))
         .unionByName(reports, allowMissingColumns=True)
         .groupBy("hex", SLICE, "at")
         .agg(F.sum("messages").alias("messages"), F.count("snapshot_id").alias("reports"))

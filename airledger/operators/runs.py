@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import floor_div, micros_between, time_slot
-from airledger.operators.sequences import SLICE, SLICE_WIDTH
+from airledger.operators.sequences import SLICE, configured_slice_width
 from airledger.workspace import materialize
 
 
@@ -27,7 +27,7 @@ def value_runs(
             same &= micros_between(earlier["captured_at"], later["captured_at"]) <= max_gap
         return same.eqNullSafe(True)
 
-    slice_no = time_slot("captured_at", SLICE_WIDTH).alias(SLICE)
+    slice_no = time_slot("captured_at", configured_slice_width(sightings)).alias(SLICE)
     rows = sightings.select("hex", slice_no, "captured_at", "snapshot_id", value)
     sighting = F.struct("captured_at", "snapshot_id", value)
     in_slice = Window.partitionBy("hex", SLICE).orderBy("captured_at", "snapshot_id")

@@ -10,10 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.times import MINUTE, floor_div, time_slot
+from airledger.functions.times import SECOND, floor_div, time_slot
 
 SLICE = "slice_no"
-SLICE_WIDTH = 15 * MINUTE
+SLICE_SECONDS_OPTION = "spark.airledger.sliceSeconds"
+
+
+def configured_slice_width(rows: DataFrame) -> int:
+    """The microseconds of one aircraft's history that a task sorts: five minutes, unless the session says otherwise."""
+    return int(rows.sparkSession.conf.get(SLICE_SECONDS_OPTION, "300")) * SECOND
 
 
 def running_total(
@@ -43,7 +48,7 @@ def number_rows(
 
 
 def with_previous(
-    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], slice_width: int = SLICE_WIDTH
+    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], slice_width: int | None = None
 ) -> DataFrame:
     """Add ``previous``, a struct of the row before in the same group or null, and ``place``, from 1.
 
@@ -51,7 +56,7 @@ def with_previous(
     is lent to the group's next slice, however much later, where it stands for all rows so far.
     """
     values = [name for name in rows.columns if name not in keys]
-    sliced = rows.withColumn(SLICE, time_slot(order[0], slice_width))
+    sliced = rows.withColumn(SLICE, time_slot(order[0], slice_width or configured_slice_width(rows)))
     in_group = Window.partitionBy(*keys).orderBy(SLICE)
     lent = (
         sliced.groupBy(*keys, SLICE)
@@ -70,7 +75,7 @@ def with_previous(
     )
 
 
-def slices_within_reach(time: str, reach: int, slice_width: int = SLICE_WIDTH) -> Column:
+def slices_within_reach(time: str, reach: int, slice_width: int) -> Column:
     """Repeat a row for each slice that holds an instant from ``time`` to ``reach`` microseconds later.
 
     A window over one slice can then look back that far without needing any other slice.

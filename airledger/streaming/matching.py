@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.times import DAY, SECOND, floor_div, time_slot
 from airledger.operators.matching import backing_messages
 from airledger.operators.observations import sightings
-from airledger.operators.sequences import SLICE, SLICE_WIDTH, slices_within_reach
+from airledger.operators.sequences import SLICE, configured_slice_width, slices_within_reach
 from airledger.sinks.tables import VersionedTable, keep_all, upsert_by
 from airledger.streaming.base import StreamJob
 
@@ -48,13 +48,14 @@ class MessageMatch(StreamJob):
     def _around(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored snapshots in the slices that new events affect, and the messages that reach those."""
         at = F.unix_micros("at")
-        margin = self.reach + SLICE_WIDTH
+        width = configured_slice_width(arrived)
+        margin = self.reach + width
         days = arrived.select(F.explode(F.sequence(floor_div(at - margin, DAY), floor_div(at + margin, DAY))))
         nearby = self._events.read().where(F.col("day_no").isin([day for (day,) in days.distinct().collect()]))
-        touched = arrived.select("hex", slices_within_reach("at", self.reach).alias(SLICE)).distinct()
-        earliest_source = floor_div(F.col(SLICE) * SLICE_WIDTH - self.reach, SLICE_WIDTH)
+        touched = arrived.select("hex", slices_within_reach("at", self.reach, width).alias(SLICE)).distinct()
+        earliest_source = floor_div(F.col(SLICE) * width - self.reach, width)
         sources = touched.select("hex", F.explode(F.sequence(earliest_source, SLICE)).alias(SLICE)).distinct()
-        reports, bursts = _split(nearby.withColumn(SLICE, time_slot("at", SLICE_WIDTH)))
+        reports, bursts = _split(nearby.withColumn(SLICE, time_slot("at", width)))
         return reports.join(touched, ["hex", SLICE], "left_semi"), bursts.join(sources, ["hex", SLICE], "left_semi")
 
 
