@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.settings import ExportSettings
-from airledger.sinks.documents import delivery_queue
+from airledger.sinks.documents import DeliveryQueue
 from airledger.sources.archive import parse_documents, read_document_folder, verdict
 
 
@@ -28,5 +28,5 @@ def audit_exports(spark: SparkSession, settings: ExportSettings) -> DataFrame:
         .when(F.col("found_sha256") != F.col("sha256"), "altered")
         .otherwise("intact")
     )
-    queued = delivery_queue(spark, settings).read().select("path", "sha256")
+    queued = DeliveryQueue(spark, settings).read().select("path", "sha256")
     return queued.join(found, "path", "left").select("path", finding.alias("finding"), "now", "messages", "aircraft")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.exports.sessions import finished_windows
-from airledger.operators.naming import session_document_path
 from airledger.operators.observations import latest_per_aircraft
 from airledger.operators.payloads import Payloads, attach_message_counts
 from airledger.operators.records import aircraft_records, drop_unidentified
@@ -60,7 +59,7 @@ class ExportedEntries:
             stale = TimeWindows(windows.rows.join(report, _KEY, "left_semi"), _KEY)
             records = current.join(report, _KEY, "left_semi")
             payloads = Payloads(attach_message_counts(stale, source.messages()), drop_unidentified(records), _KEY)
-            write_session_documents(payloads, self.settings, session_document_path())
+            write_session_documents(payloads, self.settings)
             self._replace_sessions(report, records)
         return report
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import instant
 from airledger.operators.calendar import clip_sessions, day_windows, local_days, overlapping_sessions
-from airledger.operators.naming import document_name, document_path
+from airledger.operators.naming import Area, document_name
 from airledger.operators.payloads import Payloads
 from airledger.operators.windows import TimeWindows
 from airledger.settings import ExportSettings
@@ -68,12 +68,7 @@ def export_summary(payloads: Payloads, day_key: str) -> DataFrame:
 def replay_days(source: Recordings, settings: ExportSettings, days: DataFrame, as_of: datetime) -> Replay:
     """Write and queue the documents of some local days, as far as those have run by ``as_of``."""
     payloads = replay_payloads(source, day_windows(days, instant(as_of)), settings.prefix).materialized()
-    return Replay(payloads, write_replay_documents(payloads, settings, "replays"))
-
-
-def write_replay_documents(payloads: Payloads, settings: ExportSettings, area: str) -> DataFrame:
-    """Write and queue the payloads that list an aircraft, each in a folder named by its keys."""
-    return write_session_documents(payloads.without_empty(), settings, document_path(area, *payloads.keys))
+    return Replay(payloads, write_session_documents(payloads.without_empty(), settings, Area.REPLAYS))
 
 
 def replay_day(source: Recordings, settings: ExportSettings, day: date, as_of: datetime) -> Replay:

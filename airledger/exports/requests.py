@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.exports.replay import export_summary, replay_windows, write_replay_documents
+from airledger.exports.replay import export_summary, replay_windows
 from airledger.functions.text import matches
 from airledger.functions.zones import is_zone_name
 from airledger.operators.calendar import day_windows
+from airledger.operators.naming import Area
 from airledger.operators.payloads import Payloads
 from airledger.operators.windows import TimeWindows
 from airledger.settings import ExportSettings
+from airledger.sinks.documents import write_session_documents
 from airledger.sinks.tables import publish
 from airledger.sources.tables import Recordings
 from airledger.workspace import materialize
@@ -47,7 +49,7 @@ def run_requests(source: Recordings, requests: DataFrame, settings: ExportSettin
         shared.entries.join(windows.rows.select(*windows.keys, *bounds), bounds),
         windows.keys,
     )
-    write_replay_documents(payloads, settings, "requests")
+    write_session_documents(payloads.without_empty(), settings, Area.REQUESTS)
     summary = export_summary(payloads, "request_id")
     figures = [F.when(is_valid, F.coalesce(name, F.lit(0))).alias(name) for name in summary.columns[1:]]
     requested = ["request_id", "status", "day_start", "day_end"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.naming import document_name, session_document_path
+from airledger.operators.naming import document_name
 from airledger.operators.payloads import Payloads, assemble_payloads, serialize_payloads
 from airledger.operators.sessions import ended_session_windows
 from airledger.operators.windows import TimeWindows
@@ -31,7 +31,7 @@ def session_payloads(source: Recordings, settings: ExportSettings) -> Payloads:
 def export_sessions(source: Recordings, settings: ExportSettings) -> Payloads:
     """Write and queue the document of every ended session, and return what was written."""
     payloads = session_payloads(source, settings).materialized()
-    write_session_documents(payloads, settings, session_document_path())
+    write_session_documents(payloads, settings)
     return payloads
 
 

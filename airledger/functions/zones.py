@@ -19,8 +19,9 @@ def zone_names() -> frozenset[str]:
 
 
 def is_zone_name(zone: Column) -> Column:
-    """Whether the text is exactly an IANA zone name."""
-    return F.find_in_set(zone, F.lit(",".join(sorted(zone_names())))) > 0
+    """Whether the text is exactly an IANA zone name, and not one so new that the JVM lacks its rules."""
+    known_to_jvm = F.try_make_timestamp(*map(F.lit, (2000, 1, 1, 0, 0, 0)), jvm_zone(zone)).isNotNull()
+    return (F.find_in_set(zone, F.lit(",".join(sorted(zone_names())))) > 0) & known_to_jvm
 
 
 def jvm_zone(zone: Column) -> Column:

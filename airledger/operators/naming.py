@@ -1,6 +1,7 @@
 """The file names of documents and their places in the export folder."""
 
 from collections.abc import Sequence
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,15 @@ from airledger.functions.times import wall_clock
 from airledger.functions.zones import jvm_zone, zone_abbreviation
 
 
+class Area(StrEnum):
+    """The parts of an export folder that hold finished documents."""
+
+    SESSIONS = "sessions"
+    REPLAYS = "replays"
+    REQUESTS = "requests"
+    OUTBOX = "outbox"
+
+
 def document_name(started_at: Column | str, prefix: str, zone: Column | str, *, replay: bool = False) -> Column:
     """``<prefix>[_replay]_YYYYMMDD_HHMMSS<zone>.json``, from a session's start in local time.
 
@@ -20,14 +30,14 @@ def document_name(started_at: Column | str, prefix: str, zone: Column | str, *,
     return F.concat(F.lit(f"{prefix}_replay_" if replay else f"{prefix}_"), stamp, abbreviation, F.lit(".json"))
 
 
-def document_path(area: str, *keys: str) -> Column:
+def document_path(area: Area, *keys: str) -> Column:
     """``<area>/<key>/.../<file_name>``. The keys keep apart documents whose file names are equal."""
-    return F.concat_ws("/", F.lit(area), *[F.col(key).cast("string") for key in keys], "file_name")
+    return F.concat_ws("/", F.lit(area.value), *[F.col(key).cast("string") for key in keys], "file_name")
 
 
 def session_document_path() -> Column:
     """The place of a session's own document, whether rolling or finished."""
-    return document_path("sessions", "session_id")
+    return document_path(Area.SESSIONS, "session_id")
 
 
 def document_names(sessions: DataFrame, prefix: str, zones: Sequence[str]) -> DataFrame:

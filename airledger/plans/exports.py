@@ -12,7 +12,6 @@ from airledger.exports.repair import ExportedEntries
 from airledger.exports.sessions import export_sessions, publish_payloads, session_payloads
 from airledger.operators import payloads
 from airledger.operators.calendar import hour_windows
-from airledger.operators.naming import session_document_path
 from airledger.operators.records import position_records
 from airledger.operators.windows import TimeWindows
 from airledger.plans import sql
@@ -70,7 +69,7 @@ def write_latest_document(
     source = TableFolder(spark, tables)
     settings = export_settings(spark, output, **choices)
     entries = rolling.rolling_entries(source.snapshots(), as_of, settings.max_age_seconds)
-    receipt = documents.write_latest_document(entries, settings, as_of, source.messages().count())
+    receipt = documents.write_latest_document(entries, settings, as_of, source.message_total())
     return receipt.select("path", "as_of", "messages", "aircraft")
 
 
@@ -123,7 +122,7 @@ def write_session_documents(
     """Write every ended session's document straight from the scan, and return one receipt for each."""
     settings = export_settings(spark, output, **choices)
     finished = session_payloads(TableFolder(spark, tables), settings)
-    receipts = documents.write_session_documents(finished, settings, session_document_path())
+    receipts = documents.write_session_documents(finished, settings)
     return receipts.select("session_id", "path", "messages", "aircraft")
 
 

@@ -94,8 +94,9 @@ def stream_live_snapshot(
     **choices: Unpack[ExportChoices],
 ) -> DataFrame:
     """Publish the latest document from the snapshot stream, with the clock at ``as_of``; returns its entries."""
-    view = LiveView(spark, export_settings(spark, output, **choices), clock=lambda: as_of)
-    entries = view.catch_up(TableFolder(spark, tables).stream(SNAPSHOTS))
+    source = TableFolder(spark, tables)
+    view = LiveView(spark, export_settings(spark, output, **choices), lambda: as_of, source.message_total)
+    entries = view.catch_up(source.stream(SNAPSHOTS))
     return entries.select("entry_no", "snapshot_id", "hex", "captured_at", "seen", "lat", "lon")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.settings import ExportSettings
-from airledger.sinks.documents import delivery_queue
+from airledger.sinks.documents import DeliveryQueue
 from airledger.sinks.tables import VersionedTable, upsert_by
 from airledger.sinks.transports import Sender
 from airledger.sources.archive import document_kind, file_name, parse_documents, verdict
@@ -53,7 +53,7 @@ class Deliveries:
 
     def deliver_queue(self, settings: ExportSettings) -> bool:
         """Send the documents that the exports have queued, and tell whether all are now accepted."""
-        queued = delivery_queue(self.spark, settings).read().select("path", "sha256", "file_name")
+        queued = DeliveryQueue(self.spark, settings).read().select("path", "sha256", "file_name")
         return self._send(self._not_yet_accepted(queued), qualified(self.spark, settings.folder))
 
     def deliver_archive(self, files: DataFrame) -> bool:
@@ -89,15 +89,15 @@ class Courier:
         self.deliveries = deliveries
         self.settings = settings
         self.retry_seconds = retry_seconds
-        self._queue = delivery_queue(deliveries.spark, settings)
-        self._seen_batch: str | None = None
+        self._queue = DeliveryQueue(deliveries.spark, settings)
+        self._seen_batches: set[str] = set()
         self._retry_at = math.inf
 
     def deliver_if_due(self) -> bool:
         """Cheap to call at every poll. Tells whether all queued documents have been accepted."""
-        newest = self._queue.last_batch()
-        if newest != self._seen_batch or time.monotonic() >= self._retry_at:
+        newest = self._queue.last_batches()
+        if newest != self._seen_batches or time.monotonic() >= self._retry_at:
             all_accepted = self.deliveries.deliver_queue(self.settings)
-            self._seen_batch = newest
+            self._seen_batches = newest
             self._retry_at = math.inf if all_accepted else time.monotonic() + self.retry_seconds
         return self._retry_at == math.inf

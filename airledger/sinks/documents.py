@@ -1,13 +1,14 @@
 """Writing payloads as JSON files, and queueing finished ones for delivery."""
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airledger.functions.times import instant
+from airledger.operators.naming import Area, document_path
 from airledger.operators.payloads import Payloads, entry_json, header_json
 from airledger.settings import ExportSettings
 from airledger.sinks.files import write_sorted_lines
@@ -49,14 +50,34 @@ def write_latest_document(entries: DataFrame, settings: ExportSettings, as_of: d
     return write_documents(Payloads(header, entries, keys=[]), settings.folder, path)
 
 
-def delivery_queue(spark: SparkSession, settings: ExportSettings) -> VersionedTable:
-    """The finished documents, each under its path with the digest of its newest content."""
-    schema = "path string, file_name string, sha256 string, aircraft long"
-    return VersionedTable(spark, settings.table_folder("delivery_queue"), schema, merge=upsert_by("path"))
+class DeliveryQueue:
+    """The finished documents, each under its path with the digest of its newest content.
+
+    Each area of the export folder has a table of its own, so a replay can run beside live mode.
+    """
+
+    def __init__(self, spark: SparkSession, settings: ExportSettings):
+        schema = "path string, file_name string, sha256 string, aircraft long"
+        folder = settings.table_folder("delivery_queue")
+        self._tables = {
+            area: VersionedTable(spark, f"{folder}/{area}", schema, merge=upsert_by("path")) for area in Area
+        }
+
+    def add(self, area: Area, receipts: DataFrame, batch: str | None = None) -> None:
+        """Queue the documents just written to ``area``, unless a batch of that name has been queued."""
+        self._tables[area].append(receipts, batch)
+
+    def read(self) -> DataFrame:
+        """Everything ever queued; the ledger of deliveries knows what is still outstanding."""
+        return reduce(DataFrame.unionByName, (table.read() for table in self._tables.values()))
+
+    def last_batches(self) -> set[str]:
+        """A cheap mark that changes whenever something is queued."""
+        return {table.last_batch() for table in self._tables.values()} - {None}
 
 
-def write_session_documents(payloads: Payloads, settings: ExportSettings, path: Column) -> DataFrame:
-    """Write finished payloads, whose headers have a ``file_name``, and queue them for delivery."""
-    receipts = write_documents(payloads, settings.folder, path)
-    delivery_queue(receipts.sparkSession, settings).append(receipts)
+def write_session_documents(payloads: Payloads, settings: ExportSettings, area: Area = Area.SESSIONS) -> DataFrame:
+    """Write finished payloads, each under its keys and its header's ``file_name``, and queue them."""
+    receipts = write_documents(payloads, settings.folder, document_path(area, *payloads.keys))
+    DeliveryQueue(receipts.sparkSession, settings).add(area, receipts)
     return receipts

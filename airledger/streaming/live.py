@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.exports.polled import DueDocuments
-from airledger.operators.naming import document_path, session_document_path
+from airledger.operators.naming import Area, document_path, session_document_path
 from airledger.operators.sessions import finalizations, last_poll, poll_order
 from airledger.settings import ExportSettings
-from airledger.sinks.documents import delivery_queue, write_documents
+from airledger.sinks.documents import DeliveryQueue, write_documents
 from airledger.sinks.tables import VersionedTable, upsert_by
 from airledger.sources.tables import Recordings
 from airledger.streaming.polls import PollFollower
@@ -52,12 +52,12 @@ class SessionFinalizer(PollFollower):
             due.payloads(self.source),
             self.settings.folder,
             F.when(F.col("is_last"), session_document_path()),
-            F.when(F.col("kind") == "final", document_path("outbox", "tick_id")),
+            F.when(F.col("kind") == "final", document_path(Area.OUTBOX, "tick_id")),
             F.when(F.col("kind") == "rolling", F.lit(self.settings.latest_name)),
         )
         if due.finals:
-            queue = delivery_queue(self.source.spark, self.settings)
-            queue.append(receipts.where(_is_outbox_copy()), f"{self.name}-{batch}-{due.last_poll_micros}")
+            queue = DeliveryQueue(self.source.spark, self.settings)
+            queue.add(Area.OUTBOX, receipts.where(_is_outbox_copy()), f"{self.name}-{batch}-{due.last_poll_micros}")
         self.table.append(receipts, batch)
         logger.info("Batch %s: wrote %d finished and %d rolling document(s)", batch, due.finals, due.rolling)
 
@@ -99,4 +99,4 @@ class LiveExport(SessionFinalizer):
 
 
 def _is_outbox_copy() -> Column:
-    return F.col("path").startswith("outbox/")
+    return F.col("path").startswith(f"{Area.OUTBOX}/")

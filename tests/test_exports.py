@@ -19,7 +19,7 @@ from airledger.exports.sessions import export_sessions
 from airledger.plans import exports as plans
 from airledger.plans import sql
 from airledger.schemas import ENTRY_FIELDS, REPLAY_REQUESTS, SNAPSHOTS
-from airledger.sinks.documents import delivery_queue
+from airledger.sinks.documents import DeliveryQueue
 from airledger.sinks.files import replacing
 from airledger.sinks.tables import read_published
 from airledger.sources.tables import TableFolder
@@ -33,7 +33,7 @@ MAY_8, MAY_9, MAY_10 = (date(2026, 5, day) for day in (8, 9, 10))
 
 
 def queued(spark, settings):
-    return [path for (path,) in rows_of(delivery_queue(spark, settings).read(), "path")]
+    return [path for (path,) in rows_of(DeliveryQueue(spark, settings).read(), "path")]
 
 
 def test_a_replay_writes_exact_bytes_skips_empty_sessions_and_reports(spark, source_of, export):
@@ -41,7 +41,7 @@ def test_a_replay_writes_exact_bytes_skips_empty_sessions_and_reports(spark, sou
     assert list(documents_in(export.folder)) == [REPLAY]
     assert Path(export.folder, REPLAY).read_text() == REPLAY_TEXT
     digest = hashlib.sha256(REPLAY_TEXT.encode()).hexdigest()
-    assert rows_of(delivery_queue(spark, export).read(), "path", "sha256") == [(REPLAY, digest)]
+    assert rows_of(DeliveryQueue(spark, export).read(), "path", "sha256") == [(REPLAY, digest)]
     report = read_published(spark, export.table_folder("replay_reports/2026-05-09"))
     assert rows_of(report, "session_id", "aircraft", "path") == [(1, 2, REPLAY), (2, 0, None)]
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airledger.schemas import POLLS, SESSIONS
-from airledger.sinks.documents import delivery_queue
+from airledger.sinks.documents import DeliveryQueue
 from airledger.sinks.tables import VersionedTable
 from airledger.streaming.live import LiveExport
 from tests import scenario
@@ -23,7 +23,7 @@ def poll(source, settings, *times):
 
 def queued_documents(source, settings):
     written = documents_in(settings.folder)
-    return [written[path] for (path,) in rows_of(delivery_queue(source.spark, settings).read(), "path")]
+    return [written[path] for (path,) in rows_of(DeliveryQueue(source.spark, settings).read(), "path")]
 
 
 def test_sessions_open_and_close_across_restarts(source_of, export):
@@ -63,7 +63,7 @@ def test_a_session_that_returns_does_not_change_its_queued_document(source_of, e
 
 
 @pytest.mark.parametrize(
-    ("failing_table", "method"), [("transitions", "replace"), ("delivery_queue", "append"), ("files", "append")]
+    ("failing_table", "method"), [("transitions", "replace"), ("outbox", "append"), ("files", "append")]
 )
 def test_no_failure_loses_or_repeats_a_finalization(source_of, export, monkeypatch, failing_table, method):
     source, write = source_of(**RECORDING), getattr(VersionedTable, method)
@@ -79,4 +79,4 @@ def test_no_failure_loses_or_repeats_a_finalization(source_of, export, monkeypat
     written = poll(source, export, "05-09 02:00")
     assert hexes(written[FIRST_SESSION]) == ["fff999", "abc123", "def456", "aaa000"]
     assert queued_documents(source, export) == [written[FIRST_SESSION]]
-    assert len(delivery_queue(source.spark, export).batches()) == 1
+    assert source.spark.read.parquet(export.table_folder("delivery_queue/outbox")).count() == 1
