@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.text import non_blank, non_empty
 from airledger.functions.times import DAY, micros_between, time_slot, utc_day
 from airledger.operators.components import connected_components
+from airledger.operators.joins import HotKeys
 from airledger.operators.observations import addressed, recency, sightings
 from airledger.operators.runs import value_runs
 from airledger.operators.sequences import running_total, with_previous
@@ -163,8 +164,10 @@ def linked_addresses(snapshots: DataFrame) -> DataFrame:
     registration = F.nullif(F.upper(non_blank("registration")), F.lit(PLACEHOLDER_REGISTRATION))
     spellings = addressed(snapshots.select("icao", "registration").distinct())
     held = materialize(spellings.select("hex", registration.alias("registration")))
-    first_holders = held.dropna().groupBy("registration").agg(F.min("hex").alias("first_holder"))
-    roots = connected_components(held.join(first_holders, "registration").select("hex", "first_holder"))
+    holders = held.dropna()
+    first_holders = holders.groupBy("registration").agg(F.min("hex").alias("first_holder"))
+    links = HotKeys.of(holders, ["registration"]).join(holders, first_holders, ["registration"], spread_by="hex")
+    roots = connected_components(links.select("hex", "first_holder"))
     # Each registration is counted with its first holder, and so exactly once in its group.
     members = materialize(
         held.select("hex", F.lit(0).alias("registrations"))
@@ -177,4 +180,6 @@ def linked_addresses(snapshots: DataFrame) -> DataFrame:
     groups = members.groupBy("group_hex").agg(
         F.count("*").alias("group_size"), F.sum("registrations").alias("registrations")
     )
-    return members.drop("registrations").join(groups, "group_hex").select("hex", *groups.columns)
+    large_groups = HotKeys.of(members, ["group_hex"])
+    grouped = large_groups.join(members.drop("registrations"), groups, ["group_hex"], spread_by="hex")
+    return grouped.select("hex", *groups.columns)

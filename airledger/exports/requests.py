@@ -1,5 +1,7 @@
 """Checking a table of replay requests, and running the valid ones together."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
 def run_requests(source: Recordings, requests: DataFrame, settings: ExportSettings) -> DataFrame:
     """Replay all valid requests together, each into a folder of its own, and store a report on every request.
 
-    Requests often ask for the same stretch of a session, so each distinct window is reduced only once.
+    Requests often ask for the same stretch of a session, so each distinct window is reduced and rendered once.
     """
     checked = materialize(check_requests(requests))
     is_valid = F.col("status") == "done"
@@ -44,12 +46,8 @@ def run_requests(source: Recordings, requests: DataFrame, settings: ExportSettin
     bounds = ["window_start", "window_end"]
     distinct = TimeWindows(windows.rows.select(*bounds, "as_of").distinct(), bounds)
     shared = Payloads.of_windows(source.snapshots(), source.messages(), distinct).materialized()
-    payloads = Payloads(
-        windows.rows.join(shared.headers.drop("as_of"), bounds),
-        shared.entries.join(windows.rows.select(*windows.keys, *bounds), bounds),
-        windows.keys,
-    )
-    write_session_documents(payloads.without_empty(), settings, Area.REQUESTS)
+    payloads = replace(shared, headers=windows.rows.join(shared.headers.drop("as_of"), bounds))
+    write_session_documents(payloads.without_empty(), settings, Area.REQUESTS, folders=windows.keys)
     summary = export_summary(payloads, "request_id")
     figures = [F.when(is_valid, F.coalesce(name, F.lit(0))).alias(name) for name in summary.columns[1:]]
     requested = ["request_id", "status", "day_start", "day_end"]

@@ -6,17 +6,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.times import SECOND, epoch_seconds, floor_div, instant, time_slot
+from airledger.functions.times import SECOND, floor_div, instant, time_slot
+from airledger.operators.joins import broadcast_if_small
 from airledger.operators.naming import document_name, session_document_path
 from airledger.operators.observations import filter_recent, filter_window, latest_per_aircraft
-from airledger.operators.payloads import Payloads, order_by_recency
+from airledger.operators.payloads import order_by_recency, rolling_payload
 from airledger.operators.records import aircraft_records, drop_unidentified, observation_ages, with_hex
 from airledger.operators.sessions import current_session
-from airledger.operators.windows import broadcast_if_small
 from airledger.settings import ExportSettings
 from airledger.sinks.documents import write_documents
 from airledger.sources.tables import Recordings
-from airledger.workspace import materialize
 
 
 def rolling_entries(snapshots: DataFrame, as_of: datetime, max_age_seconds: int) -> DataFrame:
@@ -31,14 +30,14 @@ def export_rolling(source: Recordings, settings: ExportSettings, as_of: datetime
     The documents report the all-time message count. Without an active session nothing is written,
     but the entries are returned all the same.
     """
-    entries = materialize(rolling_entries(source.snapshots(), as_of, settings.max_age_seconds))
-    header = {"as_of": instant(as_of), "messages": F.lit(source.message_total()).cast("long")}
+    entries = rolling_entries(source.snapshots(), as_of, settings.max_age_seconds)
+    payload = rolling_payload(entries, as_of, source.message_total()).materialized()
     session = current_session(source.sessions(), as_of).select(
         F.col("id").alias("session_id"), document_name("started_at", settings.prefix, settings.zone).alias("file_name")
     )
-    payload = Payloads(session.withColumns(header), entries, keys=[])
-    write_documents(payload, settings.folder, session_document_path(), F.lit(settings.latest_name))
-    return order_by_recency(entries).withColumns(header).withColumn("now", epoch_seconds("as_of"))
+    if current := session.select(session_document_path().alias("path")).first():
+        write_documents(payload, settings.folder, F.lit(current.path), F.lit(settings.latest_name))
+    return payload.flattened()
 
 
 def rolling_history(snapshots: DataFrame, polls: DataFrame, max_age_seconds: int) -> DataFrame:
@@ -46,7 +45,7 @@ def rolling_history(snapshots: DataFrame, polls: DataFrame, max_age_seconds: int
     identified = with_hex(snapshots).select("snapshot_id", "icao", "hex", "captured_at", "stored_at")
     in_view = _polls_that_see(identified, polls, max_age_seconds * SECOND).drop("stored_at")
     entries = drop_unidentified(latest_per_aircraft(in_view, ["tick_id"])).drop("icao")
-    return observation_ages(order_by_recency(materialize(entries), ["tick_id"]), "polled_at")
+    return observation_ages(order_by_recency(entries, ["tick_id"]), "polled_at")
 
 
 def _polls_that_see(snapshots: DataFrame, polls: DataFrame, max_age: int) -> DataFrame:

@@ -37,7 +37,7 @@ def export_sessions(source: Recordings, settings: ExportSettings) -> Payloads:
 
 def publish_payloads(source: Recordings, settings: ExportSettings, entries_per_part: int) -> DataFrame:
     """Store the ended sessions' payloads as a table, nested and as JSON, in rows of bounded size."""
-    parts = session_payloads(source, settings).materialized().in_parts(entries_per_part)
+    parts = session_payloads(source, settings).in_parts(entries_per_part)
     rows = serialize_payloads(assemble_payloads(parts)).select(
         "session_id", "part_no", "parts", "file_name", "now", "messages", "aircraft", "document"
     )

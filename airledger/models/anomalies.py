@@ -44,6 +44,7 @@ def visit_measures(snapshots: DataFrame) -> DataFrame:
         .select(
             "hex",
             "captured_at",
+            "snapshot_id",
             is_jump().alias("is_jump"),
             F.when(is_measurable, F.abs(F.col("speed_kmh") / KMH_PER_KNOT - _speed())).alias("speed_error"),
             F.when(is_measurable, F.abs(climb - _vertical_rate())).alias("climb_error"),
@@ -52,6 +53,7 @@ def visit_measures(snapshots: DataFrame) -> DataFrame:
     reports = sightings(snapshots).select(
         "hex",
         "captured_at",
+        "snapshot_id",
         (plausible_motion() & on_globe(F.col("lat"), F.col("lon"))).eqNullSafe(False).alias("is_impossible"),
         F.when(F.col("altitude").between(0, MAX_ALTITUDE), F.col("altitude")).alias("altitude"),
         _speed().alias("speed"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.operators.joins import HotKeys
 from airledger.workspace import save_iteration
 
 
@@ -17,25 +18,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     links = save_iteration(links.where(F.col("node") != F.col("root")).distinct())
     while not _is_settled(links):
-        links = save_iteration(_small_star(_large_star(links)))
+        hubs = HotKeys.of(_ends(links), ["end"])
+        links = save_iteration(_small_star(_large_star(links, hubs), hubs))
     return links
 
 
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
+
+
 def _is_settled(links: DataFrame) -> bool:
     """Whether every node that points somewhere has that one link and no other."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
-    usage = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("links"))
+    usage = _ends(links).groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("links"))
     return usage.where((F.col("points") == 1) & (F.col("links") > 1)).isEmpty()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Move every link on to the least node that its target points at."""
     onward = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    moved = hubs.join(links, onward, ["root"], "left", spread_by="node")
+    return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Let each node keep only its least target, and point its other targets at that one."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     source = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(source.alias("node"), F.col("least").alias("root")).distinct()
+    with_least = hubs.join(links, least, ["node"], spread_by="root")
+    return with_least.select(source.alias("node"), F.col("least").alias("root")).distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import micros_between, time_slot
+from airledger.operators.joins import HotKeys
 from airledger.operators.observations import sightings
 from airledger.operators.sequences import SLICE, configured_slice_width, slices_within_reach
 
@@ -73,6 +74,8 @@ def backing_messages(reports: DataFrame, bursts: DataFrame, reach: int) -> DataF
     in_reach = F.zeroifnull(F.sum("messages").over(up_to_now)) - F.zeroifnull(F.sum("messages").over(out_of_reach))
     last_heard = F.max(F.when(F.col("messages") > 0, F.col("at"))).over(up_to_now)
     backing = timeline.withColumns({"messages": in_reach, "last_heard": last_heard}).where(F.col("reports") > 0)
-    return reports.join(backing, ["hex", "at"]).select(
+    instant = ["hex", "at"]
+    backed = HotKeys.of(reports, instant).join(reports, backing, instant, spread_by="snapshot_id")
+    return backed.select(
         "snapshot_id", "hex", "messages", F.when(F.col("messages") > 0, F.col("last_heard")).alias("last_received_at")
     )

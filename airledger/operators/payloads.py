@@ -6,14 +6,15 @@ a consumer asks for another form.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.times import SECOND, epoch_seconds, floor_div, time_slot
+from airledger.functions.times import SECOND, epoch_micros, epoch_seconds, floor_div, instant
 from airledger.operators.observations import latest_per_aircraft
+from airledger.operators.ordering import RANGE, number_rows, range_offsets, sort_in_ranges
 from airledger.operators.records import aircraft_records, drop_unidentified
-from airledger.operators.sequences import number_rows
 from airledger.operators.windows import TimeWindows
 from airledger.schemas import ENTRY_FIELDS, SNAPSHOT_FIELDS
 from airledger.workspace import materialize
@@ -59,10 +60,15 @@ def nonempty_windows(windows: DataFrame, entries: DataFrame, keys: Sequence[str]
     return windows.join(entries.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def _in_document_order(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A range sort reads its input twice, first to choose the ranges, so the cleaned entries are stored."""
+    return sort_in_ranges(materialize(entries), [*keys, F.desc("captured_at"), F.desc("snapshot_id")])
+
+
 def order_by_recency(entries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``entry_no``: the place in the document, from 1, by exact capture time, newest first."""
-    newest_first = [F.desc("captured_at"), F.desc("snapshot_id")]
-    return number_rows(entries, "entry_no", keys=keys, order=newest_first, slice_no=-time_slot("captured_at", SECOND))
+    in_order = materialize(_in_document_order(entries, keys))
+    return number_rows(in_order, materialize(range_offsets(in_order, keys)), "entry_no", keys)
 
 
 def entry_json() -> Column:
@@ -79,25 +85,33 @@ def header_json() -> Column:
 
 @dataclass(frozen=True)
 class Payloads:
-    """Payloads identified by ``keys``.
+    """Payloads whose headers and entries belong together by ``keys``, which are never null.
 
     Attributes:
         headers: One row per payload, with ``as_of``, ``messages`` and whatever else describes it.
-        entries: One row per aircraft and payload, with ``captured_at``, ``snapshot_id`` and its fields.
+            Headers with equal keys list the same aircraft.
+        entries: One row per aircraft and value of the keys, with ``captured_at``, ``snapshot_id`` and its fields.
     """
 
     headers: DataFrame
     entries: DataFrame
     keys: list[str]
+    is_materialized: bool = False
 
     @classmethod
     def of_windows(cls, snapshots: DataFrame, messages: DataFrame, windows: TimeWindows) -> "Payloads":
         """Each window's last state of every aircraft, aged to its ``as_of``, and its message count."""
         return cls(attach_message_counts(windows, messages), window_entries(snapshots, windows), windows.keys)
 
+    def sorted_entries(self) -> DataFrame:
+        """Compute the entries, and give them in the order of their documents, each with its ``position``."""
+        return self.entries if self.is_materialized else _in_document_order(self.entries, self.keys)
+
     def materialized(self) -> "Payloads":
-        """The same payloads, computed once, so that several uses share one scan of the sources."""
-        return replace(self, headers=materialize(self.headers), entries=materialize(self.entries))
+        """The same payloads, computed and sorted once, so that writing and numbering them share that work."""
+        if self.is_materialized:
+            return self
+        return Payloads(materialize(self.headers), materialize(self.sorted_entries()), self.keys, is_materialized=True)
 
     def without_empty(self) -> "Payloads":
         """Only the payloads that list an aircraft."""
@@ -105,25 +119,35 @@ class Payloads:
 
     def flattened(self, *, keep_empty: bool = False) -> DataFrame:
         """One row per entry, numbered and beside its header. An empty payload can keep a row numbered 0."""
-        numbered = order_by_recency(self.entries, self.keys)
+        stored = self.materialized()
+        offsets = materialize(stored.headers.join(range_offsets(stored.entries, self.keys), self.keys, "left"))
+        numbered = number_rows(stored.entries, offsets, "entry_no", self.keys)
         if keep_empty:
-            empty = self.headers.select(*self.keys).join(self.entries.select(*self.keys).distinct(), self.keys, "anti")
-            numbered = numbered.unionByName(empty.withColumn("entry_no", F.lit(0)), allowMissingColumns=True)
-        return numbered.join(self.headers, self.keys).withColumn("now", epoch_seconds("as_of"))
+            empty = offsets.where(F.col(RANGE).isNull()).select(*self.headers.columns, F.lit(0).alias("entry_no"))
+            numbered = numbered.unionByName(empty, allowMissingColumns=True)
+        return numbered.withColumn("now", epoch_seconds("as_of"))
 
     def in_parts(self, entries_per_part: int) -> "Payloads":
         """Cut long payloads into consecutive parts, numbered from 1 in ``part_no``, that repeat the header."""
         part_no = floor_div(F.col("entry_no") - 1, entries_per_part) + 1
         entries = order_by_recency(self.entries, self.keys).withColumn("part_no", part_no).drop("entry_no")
-        sizes = self.entries.groupBy(*self.keys).agg((floor_div(F.count("*") - 1, entries_per_part) + 1).alias("parts"))
         headers = (
-            self.headers.join(sizes, self.keys, "left")
+            self.headers.join(entries.groupBy(*self.keys).agg(F.max("part_no").alias("parts")), self.keys, "left")
             .fillna(1, ["parts"])
             .withColumn("part_no", F.explode(F.sequence(F.lit(1), "parts")))
         )
         return Payloads(headers, entries, [*self.keys, "part_no"])
 
 
+def rolling_payload(entries: DataFrame, as_of: datetime, messages: int) -> Payloads:
+    """The single payload of a poll at ``as_of``, which is also its key."""
+    micros = epoch_micros(as_of)
+    header = entries.sparkSession.range(micros, micros + 1, numPartitions=1).select(
+        F.timestamp_micros("id").alias("as_of"), F.lit(messages).cast("long").alias("messages")
+    )
+    return Payloads(header, entries.withColumn("as_of", instant(as_of)), ["as_of"])
+
+
 def assemble_payloads(payloads: Payloads, fields: Sequence[str] = ENTRY_FIELDS) -> DataFrame:
     """One row per payload, with ``now`` and with ``aircraft``: ``fields`` of its entries, newest first.
 

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.times import floor_div, micros_between, time_slot
+from airledger.functions.times import micros_between, time_slot
+from airledger.operators.joins import HotKeys
+from airledger.operators.ordering import POSITION, RANGE, sort_in_ranges
 from airledger.operators.sequences import SLICE, configured_slice_width
 from airledger.workspace import materialize
 
 
 def value_runs(
-    sightings: DataFrame, value: str, max_gap: int | None = None, max_rows_in_task: int = 250_000
+    sightings: DataFrame, value: str, max_gap: int | None = None, max_rows_in_task: int | None = None
 ) -> DataFrame:
     """One row for each run of an aircraft's consecutive sightings that share a non-null ``value``.
 
@@ -27,20 +29,18 @@ def value_runs(
             same &= micros_between(earlier["captured_at"], later["captured_at"]) <= max_gap
         return same.eqNullSafe(True)
 
-    slice_no = time_slot("captured_at", configured_slice_width(sightings)).alias(SLICE)
-    rows = sightings.select("hex", slice_no, "captured_at", "snapshot_id", value)
+    rows = _in_slices(sightings.select("hex", "captured_at", "snapshot_id", value), max_rows_in_task)
     sighting = F.struct("captured_at", "snapshot_id", value)
     in_slice = Window.partitionBy("hex", SLICE).orderBy("captured_at", "snapshot_id")
     pieces = materialize(
-        _weigh_copies(rows, value, max_rows_in_task)
-        .withColumn("starts", ~continues(F.lag(sighting).over(in_slice), sighting))
+        rows.withColumn("starts", ~continues(F.lag(sighting).over(in_slice), sighting))
         .withColumn("piece_no", F.count_if("starts").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("hex", SLICE, "piece_no", value)
         .agg(
             F.min("captured_at").alias("captured_at"),
             F.min(F.when(F.col("starts"), F.col("snapshot_id"))).alias("snapshot_id"),
             F.max("captured_at").alias("last_seen"),
-            F.sum("snapshots").alias("snapshots"),
+            F.count("*").alias("snapshots"),
         )
         .withColumn("next", F.lead(sighting).over(in_slice))
     )
@@ -70,20 +70,12 @@ def value_runs(
     )
 
 
-def _weigh_copies(rows: DataFrame, value: str, max_rows_in_task: int) -> DataFrame:
-    """Add ``snapshots``: how many sightings each row stands for, which is normally one.
+def _in_slices(rows: DataFrame, max_rows_in_task: int | None) -> DataFrame:
+    """Cut each aircraft's history into consecutive slices: by time, unless that leaves one too large.
 
-    Slices of time cannot divide a flood of copies of one observation. If a slice is too large for a
-    task, consecutive rows of equal time and value are therefore merged first, in blocks of ids.
+    Time cannot divide a flood of rows of one instant. The ranges of a sort can, for one more shuffle.
     """
-    if rows.groupBy("hex", SLICE).count().where(F.col("count") > max_rows_in_task).isEmpty():
-        return rows.withColumn("snapshots", F.lit(1))
-    in_block = Window.partitionBy("hex", "captured_at", "block").orderBy("snapshot_id")
-    return (
-        rows.withColumn("block", floor_div(F.col("snapshot_id"), max_rows_in_task))
-        .withColumn("starts", ~F.lag(value).over(in_block).eqNullSafe(F.col(value)))
-        .withColumn("piece_no", F.count_if("starts").over(in_block))
-        .groupBy("hex", SLICE, "captured_at", "block", "piece_no", value)
-        .agg(F.min("snapshot_id").alias("snapshot_id"), F.count("*").alias("snapshots"))
-        .drop("block", "piece_no")
-    )
+    by_time = rows.withColumn(SLICE, time_slot("captured_at", configured_slice_width(rows)))
+    if not HotKeys.of(by_time, ["hex", SLICE], max_rows_in_task):
+        return by_time
+    return sort_in_ranges(rows, ["hex", "captured_at", "snapshot_id"]).withColumnRenamed(RANGE, SLICE).drop(POSITION)

@@ -40,13 +40,6 @@ def running_total(
     return sliced.join(offsets, [*keys, SLICE]).withColumn(name, F.col(name) + F.sum(weight).over(so_far)).drop(SLICE)
 
 
-def number_rows(
-    rows: DataFrame, name: str, *, keys: Sequence[str], order: Sequence[Column | str], slice_no: Column
-) -> DataFrame:
-    """Number the rows of each group from 1; see :func:`running_total` for the arguments."""
-    return running_total(rows, name, F.lit(1), keys=keys, order=order, slice_no=slice_no)
-
-
 def with_previous(
     rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], slice_width: int | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import SECOND, micros_between, time_slot
+from airledger.operators.joins import HotKeys
 from airledger.operators.sequences import SLICE
 
 # The longest silence within one visit of an aircraft.
@@ -49,7 +50,10 @@ def join_spells(pieces: DataFrame, *figures: Column) -> DataFrame:
 
 
 def with_spells(rows: DataFrame, max_gap: int, *, spells_of: DataFrame) -> DataFrame:
-    """Add ``spell_no``, ``first_seen`` and ``last_seen`` to rows that derive from the sightings ``spells_of``."""
+    """Add ``spell_no``, ``first_seen`` and ``last_seen`` to rows that derive from the sightings ``spells_of``.
+
+    The rows need the ``hex``, ``captured_at`` and ``snapshot_id`` of their sighting.
+    """
     spell = Window.partitionBy("hex", "spell_no")
     slots = spell_pieces(spells_of, max_gap).select(
         "hex",
@@ -58,4 +62,6 @@ def with_spells(rows: DataFrame, max_gap: int, *, spells_of: DataFrame) -> DataF
         F.min("first_seen").over(spell).alias("first_seen"),
         F.max("last_seen").over(spell).alias("last_seen"),
     )
-    return rows.withColumn(SLICE, time_slot("captured_at", max_gap)).join(slots, ["hex", SLICE]).drop(SLICE)
+    slot = time_slot("captured_at", max_gap)
+    crowded = HotKeys.of(spells_of.withColumn(SLICE, slot), ["hex", SLICE])
+    return crowded.join(rows.withColumn(SLICE, slot), slots, ["hex", SLICE], spread_by="snapshot_id").drop(SLICE)

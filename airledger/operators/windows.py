@@ -14,22 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.times import HOUR, SECOND
+from airledger.operators.joins import broadcast_if_small
 from airledger.operators.observations import filter_window
 
-MAX_BROADCAST_ROWS = 500_000
-
 _CELLS_PER_WINDOW = 16
 _SPARE_CELLS = 20_000
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Prepare narrow ``rows``, known to number at most ``max_rows``, to be the lookup side of a join.
-
-    Beyond the limit the join is a sort-merge join, whose crowded keys adaptive execution splits.
-    """
-    return rows.hint("broadcast" if max_rows <= MAX_BROADCAST_ROWS else "merge")
-
-
 @dataclass(frozen=True)
 class _Grid:
     """Equal cells from ``low`` to ``high``, in epoch microseconds; the outer two extend without limit."""

@@ -20,7 +20,6 @@ from airledger.schemas import POLLS
 from airledger.settings import DEFAULT_MAX_AGE_SECONDS
 from airledger.sinks import documents
 from airledger.sources.tables import TableFolder
-from airledger.workspace import materialize
 
 ENTRY_ROW = ("session_id", "entry_no", "file_name", "now", "messages", "snapshot_id", "hex", "seen", "lat", "lon")
 
@@ -51,7 +50,7 @@ def order_by_recency(
 ) -> DataFrame:
     """The place of every recently seen aircraft in the rolling document."""
     entries = rolling.rolling_entries(TableFolder(spark, tables).snapshots(), as_of, max_age_seconds)
-    return payloads.order_by_recency(materialize(entries.select("snapshot_id", "hex", "captured_at")))
+    return payloads.order_by_recency(entries.select("snapshot_id", "hex", "captured_at"))
 
 
 ORDER_BY_RECENCY_SQL = f"SELECT snapshot_id, hex, captured_at, entry_no FROM {sql.ROLLING_ENTRIES}"

@@ -1,53 +1,64 @@
 """Writing payloads as JSON files, and queueing finished ones for delivery."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from airledger.functions.times import instant
 from airledger.operators.naming import Area, document_path
-from airledger.operators.payloads import Payloads, entry_json, header_json
+from airledger.operators.ordering import POSITION
+from airledger.operators.payloads import Payloads, entry_json, header_json, rolling_payload
 from airledger.settings import ExportSettings
-from airledger.sinks.files import write_sorted_lines
+from airledger.sinks.files import PIECE, join_pieces, spool_entries
 from airledger.sinks.tables import VersionedTable, upsert_by
-from airledger.workspace import materialize, qualified
+from airledger.workspace import materialize, qualified, scratch_folder
 
 
 def write_documents(payloads: Payloads, folder: str, *paths: Column) -> DataFrame:
     """Write each payload under ``folder``, at those of ``paths`` that are not null for its header.
 
-    Spark renders the entries and sorts them behind their header, spilling if it must. The task then
-    copies them to the file a batch at a time, so no document is ever held in memory. A file is
-    replaced whole or not at all, and a retried task writes the same bytes again.
+    The entries are sorted and rendered in ranges of equal size, however few documents they belong to,
+    and each task spools its text to shared storage. What is left for the one task that makes a file is
+    to copy those bytes. A file is replaced whole or not at all, and a retry writes the same bytes again.
 
     Returns:
         A receipt for each file: its header's columns, ``path``, ``aircraft`` and ``sha256``.
     """
-    headers = payloads.headers
-    document = F.concat_ws("/", F.lit(""), *[F.col(key).cast("string") for key in payloads.keys]).alias("document")
-    header = F.struct(*headers.columns, F.array_compact(F.array(*paths)).alias("paths")).alias("header")
-    lines = (
-        payloads.entries.select(document, "captured_at", "snapshot_id", entry_json().alias("text"))
-        .unionByName(headers.select(document, header, header_json().alias("text")), allowMissingColumns=True)
-        .repartition("document")
-        .sortWithinPartitions("document", F.desc_nulls_first("captured_at"), F.desc("snapshot_id"))
-        .select("document", "header", F.col("text").cast("binary"))
+    spark = payloads.headers.sparkSession
+    files = payloads.headers.select(
+        *payloads.keys,
+        F.struct(*payloads.headers.columns).alias("header"),
+        header_json().alias("opening"),
+        F.explode(F.array_compact(F.array(*paths))).alias("path"),
     )
-    receipt = StructType([lines.schema["header"]]).add("aircraft", "long").add("sha256", "string")
-    written = materialize(lines.mapInArrow(partial(write_sorted_lines, qualified(lines.sparkSession, folder)), receipt))
-    return written.select("header.*", F.explode("header.paths").alias("path"), "aircraft", "sha256").drop("paths")
+    receipt = StructType([files.schema["header"]]).add("path", "string").add("aircraft", "long").add("sha256", "string")
+    with scratch_folder(spark, "document-pieces") as spool_folder:
+        written = materialize(
+            files.join(_spooled_pieces(payloads, spool_folder).hint("merge"), payloads.keys, "left")
+            .select("path", POSITION, "header", "opening", "piece")
+            # These rows are tiny beside the work that they stand for, so Spark must not merge their partitions.
+            .repartition(spark.sparkContext.defaultParallelism, "path")
+            .sortWithinPartitions("path", POSITION)
+            .mapInArrow(partial(join_pieces, spool_folder, qualified(spark, folder)), receipt)
+        )
+    return written.select("header.*", "path", "aircraft", "sha256")
+
+
+def _spooled_pieces(payloads: Payloads, spool_folder: str) -> DataFrame:
+    """A row for each piece of rendered entries: its payload's keys, its first position, and where it lies."""
+    texts = payloads.sorted_entries().select(*payloads.keys, POSITION, entry_json().cast("binary").alias("text"))
+    schema = StructType(texts.schema.fields[:-1]).add("piece", from_arrow_type(PIECE))
+    return texts.mapInArrow(partial(spool_entries, spool_folder, payloads.keys), schema)
 
 
 def write_latest_document(entries: DataFrame, settings: ExportSettings, as_of: datetime, messages: int) -> DataFrame:
     """Write ``entries`` as one document under the fixed latest name, if the settings have one."""
-    header = entries.sparkSession.range(1, numPartitions=1).select(
-        instant(as_of).alias("as_of"), F.lit(messages).cast("long").alias("messages")
-    )
-    path = F.lit(settings.latest_name).cast("string")
-    return write_documents(Payloads(header, entries, keys=[]), settings.folder, path)
+    payload = rolling_payload(entries, as_of, messages)
+    return write_documents(payload, settings.folder, F.lit(settings.latest_name).cast("string"))
 
 
 class DeliveryQueue:
@@ -76,8 +87,13 @@ class DeliveryQueue:
         return {table.last_batch() for table in self._tables.values()} - {None}
 
 
-def write_session_documents(payloads: Payloads, settings: ExportSettings, area: Area = Area.SESSIONS) -> DataFrame:
-    """Write finished payloads, each under its keys and its header's ``file_name``, and queue them."""
-    receipts = write_documents(payloads, settings.folder, document_path(area, *payloads.keys))
+def write_session_documents(
+    payloads: Payloads, settings: ExportSettings, area: Area = Area.SESSIONS, folders: Sequence[str] = ()
+) -> DataFrame:
+    """Write finished payloads under their headers' ``file_name``, and queue them.
+
+    ``folders`` are the header columns that name a document's folders within ``area``; by default, the keys.
+    """
+    receipts = write_documents(payloads, settings.folder, document_path(area, *(folders or payloads.keys)))
     DeliveryQueue(receipts.sparkSession, settings).add(area, receipts)
     return receipts

@@ -1,7 +1,7 @@
 """Single files, written and read inside tasks.
 
 Spark's writers choose their own file names, while consumers of documents need exact ones. This
-module travels to the executors by value, so they need nothing installed beyond PyArrow.
+module travels to the executors by value, so they need nothing installed beyond PyArrow and NumPy.
 """
 
 import hashlib
@@ -9,9 +9,11 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import ExitStack, contextmanager, suppress
+from contextlib import contextmanager, suppress
 from itertools import chain, groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -19,6 +21,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Where a stretch of rendered entries lies, and how many they are.
+PIECE = pa.struct([("spool", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("entries", pa.int64())])
+
 
 def _locate(folder: str, path: str) -> tuple[fs.FileSystem, str]:
     if ".." in path.split("/"):
@@ -52,42 +57,57 @@ def replacing(folder: str, path: str) -> Iterator[pa.NativeFile]:
         raise
 
 
-def write_sorted_lines(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the rendered ``text`` of each ``document`` into its files, and yield a receipt for it.
+def spool_entries(folder: str, keys: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the ``text`` of a task's entries to a new file in ``folder``, and yield where each piece of it lies.
 
-    A document's lines are adjacent, and the first has its ``header``. Lines without one are skipped.
+    A piece is a run of one batch's entries with equal ``keys`` and consecutive ``position``, joined by commas.
     """
-    for _, pieces in groupby(_cut_by_document(batches), key=lambda piece: piece["document"][0].as_py()):
-        first = next(pieces)
-        header = first["header"][:1]
-        if header.null_count:
-            continue
-        entries = (piece["text"].to_pylist() for piece in chain([first[1:]], pieces) if len(piece))
-        aircraft, digest = _write_document(folder, header[0]["paths"].as_py(), first["text"][0].as_py(), entries)
-        yield pa.record_batch({"header": header, "aircraft": [aircraft], "sha256": [digest]})
-
-
-def _cut_by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        start = 0
-        for end in pc.run_end_encode(batch["document"]).run_ends.to_pylist():
-            yield batch[start:end]
-            start = end
-
-
-def _write_document(folder: str, paths: list[str], opening: bytes, entries: Iterable[list[bytes]]) -> tuple[int, str]:
-    aircraft, digest = 0, hashlib.sha256()
-    with ExitStack() as drafts:
-        outputs = [drafts.enter_context(replacing(folder, path)) for path in paths]
-
-        def write(chunk: bytes) -> None:
-            digest.update(chunk)
-            for output in outputs:
-                output.write(chunk)
+    name = uuid.uuid4().hex
+    with replacing(folder, name) as spool:
+        for batch in filter(len, batches):
+            bounds = _piece_bounds(batch, keys)
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), pa.scalar(b",", batch["text"].type))
+            pieces = []
+            for text, entries in zip(texts.to_pylist(), np.diff(bounds).tolist()):
+                pieces.append({"spool": name, "offset": spool.tell(), "length": len(text), "entries": entries})
+                spool.write(text)
+            yield batch.select([*keys, "position"]).take(bounds[:-1]).append_column("piece", pa.array(pieces, PIECE))
+
+
+def _piece_bounds(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    breaks = np.diff(batch["position"].to_numpy()) != 1
+    for key in keys:
+        breaks |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(np.r_[True, breaks, True])
 
-        write(opening + b"[")
-        for texts in entries:
-            write((b"," if aircraft else b"") + b",".join(texts))
-            aircraft += len(texts)
-        write(b"]}\n")
-    return aircraft, digest.hexdigest()
+
+def join_pieces(spool_folder: str, folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the document at each ``path`` from its ``opening`` and its spooled pieces, and yield a receipt for it.
+
+    The rows of a path are adjacent and in order. A document without entries has one row, without a ``piece``.
+    """
+    rows = (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
+    for path, of_document in groupby(rows, key=lambda row: row["path"][0].as_py()):
+        first = next(of_document)
+        pieces = filter(None, (row["piece"][0].as_py() for row in chain([first], of_document)))
+        aircraft, digest = 0, hashlib.sha256()
+        with replacing(folder, path) as output:
+            for chunk, entries in _document_chunks(spool_folder, first["opening"][0].as_py(), pieces):
+                output.write(chunk)
+                digest.update(chunk)
+                aircraft += entries
+        yield pa.record_batch(
+            {"header": first["header"], "path": [path], "aircraft": [aircraft], "sha256": [digest.hexdigest()]}
+        )
+
+
+def _document_chunks(spool_folder: str, opening: str, pieces: Iterable[dict]) -> Iterator[tuple[bytes, int]]:
+    """The bytes of a document from start to end, each chunk with the number of entries in it."""
+    yield f"{opening}[".encode(), 0
+    separator = b""
+    for name, of_spool in groupby(pieces, key=itemgetter("spool")):
+        with open_file(spool_folder, name) as spool:
+            for piece in of_spool:
+                yield separator + spool.read_at(piece["length"], piece["offset"]), piece["entries"]
+                separator = b","
+    yield b"]}\n", 0

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in shared storage, and remove that very folder afterwards."""
+    folder = qualified(spark, new_folder(spark, purpose))
+    file_system, own_folder = hadoop_path(spark, folder)
+    file_system.mkdirs(own_folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(own_folder, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint that outlives any executor."""
     shared_folder(rows.sparkSession)

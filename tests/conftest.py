@@ -20,7 +20,7 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with clock changes, which no result may depend on."""
+    """A session that retries a failed task once, in a zone with clock changes, which no result may depend on."""
     options = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -30,7 +30,7 @@ def spark():
         "spark.sql.ui.retainedExecutions": "20",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
+    session = SparkSession.builder.master("local[*,2]").config(map=options).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

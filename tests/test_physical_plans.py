@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.functions.times import SECOND, instant
-from airledger.operators import windows
+from airledger.operators import joins
 from airledger.operators.matching import backing_messages
 from airledger.plans import exports, records, sessions, tracks
 
@@ -30,7 +30,7 @@ def test_windows_are_a_hash_join_and_bound_the_scan(spark, recorded, plan_of):
 
 
 def test_too_many_windows_are_not_broadcast(spark, recorded, plan_of, monkeypatch):
-    monkeypatch.setattr(windows, "MAX_BROADCAST_ROWS", 100)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
     plan = plan_of(sessions.assign_to_windows(spark, recorded))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airledger.functions.times import HOUR, epoch_micros, instant
-from airledger.operators import windows as windows_module
+from airledger.operators import joins
 from airledger.operators.calendar import day_windows, local_days, overlapping_sessions
 from airledger.operators.naming import document_names
 from airledger.operators.observations import filter_recent
@@ -29,10 +29,10 @@ def timed(spark, rows, key, *times):
     return numbered.withColumns({name: F.timestamp_micros(name) for name in times})
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, windows_module.MAX_BROADCAST_ROWS])
+@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_ROWS])
 @given(bounds=intervals, points=st.lists(moments, min_size=20, max_size=40))
 def test_rows_join_exactly_the_windows_that_hold_them(spark, monkeypatch, broadcast_limit, bounds, points):
-    monkeypatch.setattr(windows_module, "MAX_BROADCAST_ROWS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     windows = TimeWindows(timed(spark, bounds, "window", "window_start", "window_end"), ["window"])
     joined = windows.assign(timed(spark, zip(points), "point", "time"), "time")
     assert rows_of(joined, "window", "point") == [
