@@ -8,6 +8,7 @@ import time
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
@@ -61,7 +62,8 @@ def _zone(text: str) -> str:
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     """Read the command line. Secrets come from the environment, so that process lists do not show them."""
-    parser = argparse.ArgumentParser(prog="airledger", description=__doc__)
+    epilog = "An argument @FILE stands for the options in that file, one --option=value on each line."
+    parser = argparse.ArgumentParser(prog="airledger", description=__doc__, epilog=epilog, fromfile_prefix_chars="@")
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", metavar="FOLDER", help="read a folder of Parquet tables")
     source.add_argument("--warehouse", metavar="FOLDER", help="read the day-split stores")
@@ -93,7 +95,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
     delivery = parser.add_argument_group("delivery")
     delivery.add_argument("--upload-url", help=f"post finished documents here, with the key from ${API_KEY_VARIABLE}")
-    delivery.add_argument("--health-url", help="report the outcome of deliveries here")
+    delivery.add_argument("--health-url", help="report deliveries here or, without uploads, each finalization")
 
     arguments = parser.parse_args(argv)
     if arguments.until and not (arguments.date and arguments.date <= arguments.until):
@@ -128,6 +130,12 @@ def _courier(spark: SparkSession, settings: ExportSettings, arguments: argparse.
     return Courier(deliveries, settings).deliver_if_due
 
 
+def _live_job(source: Recordings, settings: ExportSettings, arguments: argparse.Namespace) -> LiveExport:
+    """Where documents are uploaded, success is reported only once they have arrived."""
+    reports_itself = arguments.health_url and not arguments.upload_url
+    return LiveExport(source, settings, partial(HealthCheck(arguments.health_url), True) if reports_itself else None)
+
+
 def run_live(job: LiveExport, refresh_seconds: float, max_errors: int, deliver: Callable[[], object]) -> None:
     """Poll until interrupted. A failed poll is repeated from the checkpoint, up to ``max_errors`` times in a row."""
     failures = 0
@@ -175,8 +183,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif arguments.requests:
         run_requests(source, conform(spark.read.parquet(arguments.requests), REPLAY_REQUESTS), settings)
     elif arguments.once:
-        LiveExport(source, settings).catch_up(clock_polls(spark))
+        _live_job(source, settings, arguments).catch_up(clock_polls(spark))
     else:
         with suppress(KeyboardInterrupt):
-            run_live(LiveExport(source, settings), arguments.refresh, arguments.max_errors, deliver)
+            run_live(_live_job(source, settings, arguments), arguments.refresh, arguments.max_errors, deliver)
     return 0 if deliver() else 1

@@ -1,6 +1,7 @@
 """Live mode: the documents that a stream of polls brings about."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,14 +28,18 @@ class SessionFinalizer(PollFollower):
 
     A session can become current again and have its file overwritten, so the delivery queue points
     at a copy under ``outbox`` that never changes. The job's table has the last write of every file.
+
+    Args:
+        on_finalized: Is given a short report after each batch that finished a session.
     """
 
     name = "session_finalizer"
 
-    def __init__(self, source: Recordings, settings: ExportSettings):
+    def __init__(self, source: Recordings, settings: ExportSettings, on_finalized: Callable[[str], None] | None = None):
         folder = settings.table_folder(self.name)
         files = VersionedTable(source.spark, f"{folder}/files", _FILES, merge=upsert_by("path"))
         super().__init__(source, settings, folder, files)
+        self.on_finalized = on_finalized
 
     def due(self, transitions: DataFrame) -> DataFrame:
         """The documents that a batch calls for: a poll, a session, and ``kind``."""
@@ -60,6 +65,8 @@ class SessionFinalizer(PollFollower):
             queue.add(Area.OUTBOX, receipts.where(_is_outbox_copy()), f"{self.name}-{batch}-{due.last_poll_micros}")
         self.table.append(receipts, batch)
         logger.info("Batch %s: wrote %d finished and %d rolling document(s)", batch, due.finals, due.rolling)
+        if due.finals and self.on_finalized:
+            self.on_finalized(f"{due.finals} session(s) finalized")
 
     def read(self) -> DataFrame:
         """One row per finalization."""

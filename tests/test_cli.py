@@ -56,6 +56,22 @@ def test_without_a_date_it_polls_by_the_clock(source_of, export):
     assert [hexes(document) for document in documents_in(f"{export.folder}/outbox").values()] == [["abc123"]]
 
 
+def test_options_can_come_from_a_file_and_finalizations_are_reported(source_of, export, tmp_path, monkeypatch):
+    reports = []
+    monkeypatch.setattr(cli, "HealthCheck", lambda url: lambda *report: reports.append(report))
+    now = datetime.now(timezone.utc)
+    source = source_of(sessions=[session(1, now - timedelta(hours=1), None)])
+    options = tmp_path / "site.args"
+    # The URL is made up for the test.
+    options.write_text(f"--tables={source.folder}\n--output={export.folder}\n--health-url=https://health.invalid\n")
+    cli.main([f"@{options}", "--once"])
+    assert reports == []
+
+    add_file(source.folder, SESSIONS, [session(2, now, None)])
+    cli.main([f"@{options}", "--once"])
+    assert reports == [(True, "1 session(s) finalized")]
+
+
 def test_live_mode_gives_up_after_too_many_failures_and_recovers_later(source_of, export, caplog):
     source = source_of(sessions=None)
     with pytest.raises(StreamingQueryException, match="PATH_NOT_FOUND"):
