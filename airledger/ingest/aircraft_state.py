@@ -2,15 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import utc_day
-from airledger.operators.observations import newest_rows, recency, sightings
-from airledger.sinks.tables import VersionedTable
+from airledger.operators.observations import newest_rows, sightings
+from airledger.sinks.tables import VersionedTable, upsert_by
 from airledger.workspace import materialize
 
-_STATE = ("snapshot_id", "captured_at", "callsign", "altitude", "lat", "lon")
+# The time and the id come first, so that the greater of two states is the newer one.
+_STATE = ("captured_at", "snapshot_id", "callsign", "altitude", "lat", "lon")
 _SCHEMA = (
     "hex string, snapshot_id long, captured_at timestamp, callsign string, altitude int, lat double, lon double, "
     "writes long, snapshots long"
@@ -24,7 +25,7 @@ class AircraftStates:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, folder, _SCHEMA)
+        self._table = VersionedTable(spark, folder, _SCHEMA, merge=upsert_by("hex"))
 
     def read(self) -> DataFrame:
         """The states as of the last merged batch."""
@@ -33,18 +34,28 @@ class AircraftStates:
     def merge_batches(self, snapshots: DataFrame) -> None:
         """Merge the batches in ``snapshots`` that are not merged yet, oldest first, each as one change.
 
-        A single pass reduces all of them to a row per aircraft and day; only those rows are merged.
+        One pass works out what every batch changes. Each is then stored as those changed rows alone,
+        so the cost of a batch does not include rewriting the aircraft that it did not see.
         """
         merged_days = [date.fromisoformat(batch) for batch in self._table.batches()]
         waiting = sightings(snapshots).select("hex", *_STATE, utc_day("stored_at").alias("arrival_day"))
         waiting = waiting.where(~F.col("arrival_day").isin(merged_days))
-        batches = materialize(newest_rows(waiting, ["hex", "arrival_day"], snapshots=F.count("*")))
-        for (day,) in sorted(batches.select("arrival_day").distinct().collect()):
-            self._table.replace(self._upsert(batches.where(F.col("arrival_day") == day)), day.isoformat())
-
-    def _upsert(self, batch: DataFrame) -> DataFrame:
-        """The stored and the incoming row of each aircraft compete; only stored rows have ``writes``."""
-        candidates = self.read().unionByName(batch.drop("arrival_day"), allowMissingColumns=True)
-        incoming_wins = F.max_by(F.col("writes").isNull(), recency())
-        writes = F.coalesce(F.max("writes"), F.lit(0)) + incoming_wins.cast("long")
-        return newest_rows(candidates, ["hex"], writes=writes, snapshots=F.sum("snapshots"))
+        changes = materialize(self._states_after(newest_rows(waiting, ["hex", "arrival_day"], snapshots=F.count("*"))))
+        for (day,) in sorted(changes.select("arrival_day").distinct().collect()):
+            self._table.append(changes.where(F.col("arrival_day") == day), day.isoformat())
+
+    def _states_after(self, batches: DataFrame) -> DataFrame:
+        """Each aircraft's state after each batch that has it. Its stored row, which has no day, goes first."""
+        in_order = Window.partitionBy("hex").orderBy(F.asc_nulls_first("arrival_day"))
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        offered = F.struct(*_STATE)
+        wins = (offered == F.col("state")).cast("long")
+        totals = {"writes": F.coalesce("writes", wins), "snapshots": F.col("snapshots")}
+        return (
+            self.read()
+            .unionByName(batches, allowMissingColumns=True)
+            .withColumn("state", F.max(offered).over(so_far))
+            .withColumns({name: F.sum(share).over(so_far) for name, share in totals.items()})
+            .where(F.col("arrival_day").isNotNull())
+            .select("arrival_day", "hex", "state.*", *totals)
+        )

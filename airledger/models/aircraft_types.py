@@ -6,14 +6,14 @@ from datetime import date
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.text import non_empty
 from airledger.functions.times import utc_day
 from airledger.models.motion import plausible_motion
 from airledger.operators.observations import sightings
-from airledger.workspace import materialize
+from airledger.workspace import child_names, materialize
 
 _EXAMPLES_PER_TASK = 200_000
 
@@ -42,7 +42,7 @@ def daily_examples(snapshots: DataFrame) -> DataFrame:
 
 
 def train_type_model(labelled: DataFrame, folder: str) -> None:
-    """Fit a random forest to labelled examples and save it, with its labels, in the unused ``folder``.
+    """Fit a random forest to labelled examples and save it, with its labels, as the next model in ``folder``.
 
     The forest draws its samples by position, so the examples are put in a fixed order first.
     """
@@ -50,16 +50,30 @@ def train_type_model(labelled: DataFrame, folder: str) -> None:
     in_fixed_order = labelled.repartition(tasks, "hex", "utc_day").sortWithinPartitions("hex", "utc_day")
     labels = StringIndexer(inputCol="label", outputCol="label_no").fit(labelled)
     forest = RandomForestClassifier(labelCol="label_no", numTrees=20, maxDepth=8, maxBins=64, seed=1)
-    forest.fit(labels.transform(in_fixed_order)).save(f"{folder}/forest")
-    labels.save(f"{folder}/labels")
+    model = f"{folder}/model={max(_model_numbers(labelled.sparkSession, folder), default=0) + 1}"
+    forest.fit(labels.transform(in_fixed_order)).save(f"{model}/forest")
+    labels.save(f"{model}/labels")
+
+
+def _model_numbers(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(name.removeprefix("model=")) for name in child_names(spark, folder) if name.startswith("model="))
+
+
+def _newest_model(spark: SparkSession, folder: str) -> str:
+    """The labels are saved last, so a model without them was interrupted."""
+    for number in reversed(_model_numbers(spark, folder)):
+        if any(name.startswith("part-") for name in child_names(spark, f"{folder}/model={number}/labels/data")):
+            return f"{folder}/model={number}"
+    raise FileNotFoundError(f"No model has been saved in {folder}")
 
 
 def predict_types(examples: DataFrame, folder: str) -> DataFrame:
-    """Add ``predicted_type`` with the model saved in ``folder``. The examples' own labels are not read."""
+    """Add ``predicted_type`` with the newest model saved in ``folder``. The examples' own labels are not read."""
+    model = _newest_model(examples.sparkSession, folder)
     names = IndexToString(
-        inputCol="prediction", outputCol="predicted_type", labels=StringIndexerModel.load(f"{folder}/labels").labels
+        inputCol="prediction", outputCol="predicted_type", labels=StringIndexerModel.load(f"{model}/labels").labels
     )
-    predicted = RandomForestClassificationModel.load(f"{folder}/forest").transform(examples)
+    predicted = RandomForestClassificationModel.load(f"{model}/forest").transform(examples)
     return names.transform(predicted).select(*examples.columns, "predicted_type")
 
 

@@ -34,7 +34,7 @@ _ACCEPTED_ENTRIES = f"(SELECT * FROM {_ENTRIES} WHERE name LIKE 'aircraft%.json'
 
 def archive_validation(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
     """Store and return a verdict on every archived file, with counts of its unusable entries."""
-    return validate_archive(TableFolder(spark, tables).read(ARCHIVE), output_folder(spark, output))
+    return validate_archive(TableFolder(spark, tables).read_for_parsing(ARCHIVE), output_folder(spark, output))
 
 
 ARCHIVE_VALIDATION_SQL = f"""
@@ -55,7 +55,7 @@ SELECT * FROM verdicts LEFT JOIN (
 
 def archive_load(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
     """Store and return the archived documents' entries as a flat, typed table; other files are quarantined."""
-    return load_archive(TableFolder(spark, tables).read(ARCHIVE), output_folder(spark, output))
+    return load_archive(TableFolder(spark, tables).read_for_parsing(ARCHIVE), output_folder(spark, output))
 
 
 ARCHIVE_LOAD_SQL = f"""
@@ -72,7 +72,7 @@ def archive_merge(spark: SparkSession, tables: str, *, output: str | None = None
     """Merge the archive and the snapshots into the stored register of all aircraft ever seen, and return it."""
     source = TableFolder(spark, tables)
     register = AircraftRegister(spark, output_folder(spark, output))
-    register.merge_archive(source.read(ARCHIVE))
+    register.merge_archive(source.read_for_parsing(ARCHIVE))
     register.merge_snapshots(source.snapshots())
     return register.read()
 
@@ -90,7 +90,7 @@ GROUP BY hex
 
 def station_contributions(spark: SparkSession, tables: str) -> DataFrame:
     """What each station's documents add: aircraft seen, located, seen first, and seen by it alone."""
-    return stations.station_contributions(archived_entries(TableFolder(spark, tables).read(ARCHIVE)))
+    return stations.station_contributions(archived_entries(TableFolder(spark, tables).read_for_parsing(ARCHIVE)))
 
 
 STATION_CONTRIBUTIONS_SQL = f"""
@@ -106,14 +106,20 @@ GROUP BY station
 
 
 def document_delivery(
-    spark: SparkSession, tables: str, *, transport: Transport | None = None, output: str | None = None
+    spark: SparkSession,
+    tables: str,
+    *,
+    transport: Transport | None = None,
+    connections: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Deliver the archive's session and replay documents, and return the ledger of outcomes.
 
-    Pass an ``HttpUpload`` to post them to a service; by default they go to a drop folder in ``output``.
+    By default every core of the cluster copies them to a drop folder in ``output``. To post them to a
+    service, pass an ``HttpUpload`` and the number of ``connections`` that the service allows.
     """
     folder = output_folder(spark, output)
     sender = Sender(transport or DropFolder(qualified(spark, f"{folder}/drop")))
-    deliveries = Deliveries(spark, f"{folder}/ledger", sender)
+    deliveries = Deliveries(spark, f"{folder}/ledger", sender, connections or spark.sparkContext.defaultParallelism)
     deliveries.deliver_archive(TableFolder(spark, tables).read(ARCHIVE))
     return deliveries.read()

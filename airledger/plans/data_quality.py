@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics import data_quality
 from airledger.plans import sql
-from airledger.schemas import SNAPSHOT_FIELDS, TEXT_FIELDS
+from airledger.schemas import SNAPSHOT_FIELDS, SNAPSHOTS, TEXT_FIELDS
 from airledger.settings import DEFAULT_MAX_AGE_SECONDS
 from airledger.sources.tables import TableFolder
 
@@ -24,7 +24,7 @@ FROM adsb_snapshots WHERE type_desc IS NOT NULL GROUP BY type_desc
 
 def fallback_usage(spark: SparkSession, tables: str) -> DataFrame:
     """How often each exported field comes from its column, from the JSON, or from nowhere."""
-    return data_quality.fallback_usage(TableFolder(spark, tables).snapshots())
+    return data_quality.fallback_usage(TableFolder(spark, tables).read_for_parsing(SNAPSHOTS))
 
 
 _PRESENCE = ", ".join(
@@ -44,7 +44,7 @@ GROUP BY field
 
 def snapshot_key_profile(spark: SparkSession, tables: str) -> DataFrame:
     """The undeclared schema of the JSON column: its keys, their value types, and when they appeared."""
-    return data_quality.json_key_profile(TableFolder(spark, tables).snapshots())
+    return data_quality.json_key_profile(TableFolder(spark, tables).read_for_parsing(SNAPSHOTS))
 
 
 SNAPSHOT_KEY_PROFILE_SQL = f"""

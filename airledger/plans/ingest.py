@@ -9,7 +9,7 @@ from airledger.ingest.stores import MessageStore, SnapshotStore
 from airledger.ingest.validation import validate_snapshots
 from airledger.plans import sql
 from airledger.plans.defaults import output_folder
-from airledger.schemas import MESSAGES, SNAPSHOT_FIELDS
+from airledger.schemas import MESSAGES, SNAPSHOT_FIELDS, SNAPSHOTS
 from airledger.sources.tables import TableFolder
 
 
@@ -68,7 +68,8 @@ FROM ranked JOIN (SELECT hex, count(*) AS writes, max(age_rank) AS age_rank FROM
 
 def snapshot_validation(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
     """Split the snapshots into accepted and quarantined ones, and list each rule that one breaks."""
-    validation = validate_snapshots(TableFolder(spark, tables).snapshots(), output_folder(spark, output))
+    snapshots = TableFolder(spark, tables).read_for_parsing(SNAPSHOTS)
+    validation = validate_snapshots(snapshots, output_folder(spark, output))
     return validation.quarantine.select("snapshot_id", F.explode("broken_rules").alias("rule"))
 
 

@@ -8,7 +8,7 @@ from airledger.functions.times import instant
 from airledger.operators import observations, records
 from airledger.plans import sql
 from airledger.plans.defaults import AS_OF, RECORDING_START
-from airledger.schemas import ENTRY_FIELDS, NUMBER_FIELDS, SNAPSHOT_FIELDS, TEXT_FIELDS
+from airledger.schemas import ENTRY_FIELDS, NUMBER_FIELDS, SNAPSHOT_FIELDS, SNAPSHOTS, TEXT_FIELDS
 from airledger.settings import DEFAULT_MAX_AGE_SECONDS
 from airledger.sources.tables import TableFolder
 
@@ -72,7 +72,7 @@ QUALIFY row_number() OVER (PARTITION BY icao ORDER BY {sql.NEWEST_FIRST}) = 1
 
 def extract_snapshot_fields(spark: SparkSession, tables: str) -> DataFrame:
     """The loosely typed JSON column of every snapshot as twelve typed columns."""
-    extracted = records.extract_snapshot_fields(TableFolder(spark, tables).snapshots())
+    extracted = records.extract_snapshot_fields(TableFolder(spark, tables).read_for_parsing(SNAPSHOTS))
     return extracted.select("snapshot_id", *SNAPSHOT_FIELDS)
 
 
@@ -83,7 +83,7 @@ SELECT snapshot_id, {", ".join(f"{sql.json_field(field)} AS {field}" for field i
 
 def fill_snapshot_fields(spark: SparkSession, tables: str) -> DataFrame:
     """Every snapshot with its gaps filled from the JSON column, and how many values that supplied."""
-    repaired = records.fill_and_count(TableFolder(spark, tables).snapshots())
+    repaired = records.fill_and_count(TableFolder(spark, tables).read_for_parsing(SNAPSHOTS))
     return repaired.select("snapshot_id", *SNAPSHOT_FIELDS, "filled")
 
 
@@ -157,7 +157,7 @@ PAIR_POSITIONS_SQL = f"SELECT snapshot_id, lat, lon, {_SEEN_POS} FROM {sql.RECOR
 
 def aircraft_records(spark: SparkSession, tables: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Every snapshot as the cleaned entry that a document would list for it."""
-    entries = records.aircraft_records(TableFolder(spark, tables).snapshots(), instant(as_of))
+    entries = records.aircraft_records(TableFolder(spark, tables).read_for_parsing(SNAPSHOTS), instant(as_of))
     return entries.select("snapshot_id", *ENTRY_FIELDS)
 
 

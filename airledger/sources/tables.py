@@ -72,6 +72,7 @@ class TableFolder(Recordings):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._stored_schemas: dict[str, str] = {}
 
     def path(self, table: Table) -> str:
         """Where ``table`` lies."""
@@ -81,11 +82,21 @@ class TableFolder(Recordings):
         path = self.path(table)
         if table.optional and not exists(self.spark, path):
             return empty_table(self.spark, table.schema)
-        rows = self.spark.read.parquet(path)
-        if any(data_type == "timestamp_ntz" for _, data_type in rows.dtypes):
-            # Asked for an instant, the reader takes the stored value as UTC, and filters still reach it.
-            rows = self.spark.read.schema(rows.schema.toDDL().replace(" TIMESTAMP_NTZ", " TIMESTAMP")).parquet(path)
-        return conform(rows, table)
+        if path not in self._stored_schemas:
+            # Asked for an instant, the reader takes a value without a zone as UTC, and filters still reach it.
+            stored = self.spark.read.parquet(path).schema.toDDL()
+            self._stored_schemas[path] = stored.replace(" TIMESTAMP_NTZ", " TIMESTAMP")
+        return conform(self.spark.read.schema(self._stored_schemas[path]).parquet(path), table)
+
+    def read_for_parsing(self, table: Table) -> DataFrame:
+        """Like :meth:`read`, for jobs that spend far longer on each row than the scan does.
+
+        A table of a few splits is dealt out to all cores. A larger one keeps them busy as it is, and one
+        that fits in a single split is not worth the shuffle.
+        """
+        rows = self.read(table)
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if 1 < rows.rdd.getNumPartitions() < cores else rows
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """``table`` as a stream that takes each of its files once, oldest first."""
