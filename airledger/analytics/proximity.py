@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from airledger.functions.geo import EARTH_RADIUS_KM, haversine_km
 from airledger.functions.times import SECOND, floor_div, slot_start
+from airledger.operators.joins import HotKeys
 from airledger.operators.observations import fixes, newest_rows
 
 _CELL = ["slot_start", "layer", "band", "sector"]
 
+# A cell's work grows with the square of its rows, so it is split long before its size alone would call for that.
+MAX_FIXES_PER_CELL = 2_000
+
 
 def close_approaches(
     snapshots: DataFrame, max_km: float = 5.0, max_feet: int = 1000, min_altitude: int = 1000, slot_seconds: int = 10
@@ -33,8 +37,9 @@ def close_approaches(
     lower = _in_cells_within_reach(positions, reach, max_feet).select(*_CELL, aircraft.alias("lower"))
     distance = haversine_km(F.col("lower.lat"), F.col("lower.lon"), F.col("upper.lat"), F.col("upper.lon"))
     altitude_gap = F.col("upper.altitude") - F.col("lower.altitude")
+    crowded = HotKeys.of(_in_own_cell(in_slots, reach, max_feet), _CELL, MAX_FIXES_PER_CELL)
     return (
-        lower.join(upper.hint("merge"), _CELL)
+        crowded.join(lower, upper.hint("merge"), _CELL, spread_by="lower.hex")
         .where((F.col("lower") < F.col("upper")) & (altitude_gap < max_feet) & (distance < max_km))
         .select(
             "slot_start",

@@ -1,32 +1,69 @@
 """Checking that the export folder holds what the delivery queue promises."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.json_values import with_parsed_json
 from airledger.settings import ExportSettings
 from airledger.sinks.documents import DeliveryQueue
-from airledger.sources.archive import parse_documents, read_document_folder, verdict
+from airledger.sinks.files import digest_files
+from airledger.workspace import qualified
+
+# The written form of a document. JSON escapes the quotes in texts, so only an entry can begin like one.
+_OPENING = r'\A\{"now":(-?[0-9.]+),"messages":([0-9]+),"aircraft":\[(\]\}\n)?\z'
+_ENTRY_START = '{"hex":'
+_CLOSING = "]}\n"
 
 
 def audit_exports(spark: SparkSession, settings: ExportSettings) -> DataFrame:
-    """Read every queued document back, and report on it beside what it holds.
+    """Read every queued document back, and report on it beside what it holds. None is held in memory.
 
-    ``finding`` is ``missing``, ``broken`` (not a whole document), ``altered`` (whole, but not the
-    bytes that were queued) or ``intact``.
+    ``finding`` is ``missing``, ``broken`` (not a whole document in the written form), ``altered``
+    (whole, but not the bytes that were queued) or ``intact``.
     """
-    found = parse_documents(read_document_folder(spark, settings.folder, "*.json")).select(
-        "path",
-        verdict().alias("verdict"),
-        F.sha2("body", 256).alias("found_sha256"),
-        "now",
-        F.col("messages").try_cast("long"),
-        F.array_size("aircraft").cast("long").alias("aircraft"),
+    folder = qualified(spark, settings.folder)
+    queued = DeliveryQueue(spark, settings).read().select("path", "sha256")
+    digests = queued.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(
+        partial(digest_files, folder), "path string, sha256 string, found_sha256 string"
     )
     finding = (
-        F.when(F.col("verdict").isNull(), "missing")
-        .when(F.col("verdict") != "ok", "broken")
+        F.when(F.col("found_sha256").isNull(), "missing")
+        .when(~F.col("is_whole").eqNullSafe(True), "broken")
         .when(F.col("found_sha256") != F.col("sha256"), "altered")
         .otherwise("intact")
     )
-    queued = DeliveryQueue(spark, settings).read().select("path", "sha256")
-    return queued.join(found, "path", "left").select("path", finding.alias("finding"), "now", "messages", "aircraft")
+    found = digests.join(_contents(spark, folder), "path", "left")
+    return found.select("path", finding.alias("finding"), "now", "messages", "aircraft")
+
+
+def _contents(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document under ``folder`` holds. Cut before every entry, a large one is read by many tasks."""
+    text = F.col("value")
+    cuts = spark.read.text(folder, lineSep=_ENTRY_START, pathGlobFilter="*.json", recursiveFileLookup=True).select(
+        _path_within(folder).alias("path"),
+        F.regexp_extract(text, _OPENING, 1).try_cast("double").alias("now"),
+        F.regexp_extract(text, _OPENING, 2).try_cast("long").alias("messages"),
+        F.concat(F.lit(_ENTRY_START), F.regexp_extract(text, r"(?s)\A(.*)(?:,|\]\}\n)\z", 1)).alias("entry"),
+        text.endswith(_CLOSING).alias("closes"),
+    )
+    is_whole = (F.count("now") == 1) & (F.count("entry") == F.count("*") - 1) & (F.count_if("closes") == 1)
+    return (
+        with_parsed_json(cuts, "entry", F.col("entry"), "struct<hex: string>")
+        .groupBy("path")
+        .agg(
+            is_whole.alias("is_whole"),
+            F.max("now").alias("now"),
+            F.max("messages").alias("messages"),
+            F.count("entry").alias("aircraft"),
+        )
+    )
+
+
+def _path_within(folder: str) -> Column:
+    """Spark reports a file as a URI, which escapes spaces but not plus signs, and may spell the scheme its own way."""
+    scheme_and_host = "^[^/]*(//[^/]*)?"
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    root = F.regexp_replace(F.lit(folder), scheme_and_host, "")
+    return F.substr(F.regexp_replace(file, scheme_and_host, ""), F.length(root) + 2)

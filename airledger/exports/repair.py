@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.exports.sessions import finished_windows
+from airledger.operators.joins import broadcast_if_small
 from airledger.operators.observations import latest_per_aircraft
 from airledger.operators.payloads import Payloads, attach_message_counts
 from airledger.operators.records import aircraft_records, drop_unidentified
@@ -50,14 +51,14 @@ class ExportedEntries:
         windows = self._windows(source, "left_semi")
         inside = windows.assign(source.snapshots(), "captured_at")
         late = materialize(inside.where(F.col("stored_at") > F.col("window_end")))
-        suspects = late.groupBy(*_KEY).agg(F.count("*").alias("late_snapshots"))
-        recorded = self._table.read().join(suspects, _KEY, "left_semi")
+        suspects = materialize(late.groupBy(*_KEY).agg(F.count("*").alias("late_snapshots")))
+        recorded = self._table.read().join(broadcast_if_small(suspects, suspects.count()), _KEY, "left_semi")
         current = materialize(latest_per_aircraft(recorded.unionByName(_newest_records(late)), _KEY))
         changes = _entry_changes(drop_unidentified(recorded), drop_unidentified(current))
         report = materialize(suspects.join(changes, _KEY))
-        if not report.isEmpty():
+        if changed := report.count():
             stale = TimeWindows(windows.rows.join(report, _KEY, "left_semi"), _KEY)
-            records = current.join(report, _KEY, "left_semi")
+            records = current.join(broadcast_if_small(report, changed), _KEY, "left_semi")
             payloads = Payloads(attach_message_counts(stale, source.messages()), drop_unidentified(records), _KEY)
             write_session_documents(payloads, self.settings)
             self._replace_sessions(report, records)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airledger.functions.geo import from_cartesian, to_cartesian
 from airledger.functions.times import MINUTE, micros_between
 from airledger.models.motion import MAX_ALTITUDE
+from airledger.operators.joins import HotKeys
 from airledger.operators.observations import fixes, sightings
 from airledger.operators.spells import VISIT_GAP, with_spells
 from airledger.workspace import materialize
@@ -83,10 +84,12 @@ def discover_routes(snapshots: DataFrame, radius_km: float = 15.0, min_visits: i
         .select("route_id", "visits", "kind", _course().alias("course"), *_PATH)
     )
     is_busier = F.struct("other_visits", "other_route_id") > F.struct("visits", "route_id")
-    seeds = materialize(pools.join(_alike(pools, pools, radius_km).where(is_busier), "route_id", "left_anti"))
+    outdone = _alike(pools, "route_id", pools, radius_km).where(is_busier)
+    seeds = materialize(pools.join(outdone, "route_id", "left_anti"))
     membership = F.struct("deviation_km", F.col("other_route_id").alias("route_id"), "kind", *_PATH)
     nearest = F.min(membership).alias("nearest")
-    members = materialize(_alike(paths, seeds, radius_km).groupBy(*_VISIT).agg(nearest).select(*_VISIT, "nearest.*"))
+    candidates = _alike(paths, "hex", seeds, radius_km)
+    members = materialize(candidates.groupBy(*_VISIT).agg(nearest).select(*_VISIT, "nearest.*"))
     routes = (
         members.groupBy("route_id", "kind")
         .agg(
@@ -110,8 +113,11 @@ def discover_routes(snapshots: DataFrame, radius_km: float = 15.0, min_visits: i
     return Routes(routes, members.join(routes, "route_id", "left_semi").select(*_VISIT, "route_id", "deviation_km"))
 
 
-def _alike(paths: DataFrame, pools: DataFrame, radius_km: float) -> DataFrame:
-    """Join each path to the pools that run alike, in columns ``other_*``. Their centres are in adjacent cells."""
+def _alike(paths: DataFrame, name: str, pools: DataFrame, radius_km: float) -> DataFrame:
+    """Join each path to the pools that run alike, in columns ``other_*``. Their centres are in adjacent cells.
+
+    The paths of a crowded cell, such as an airport's, are spread over several tasks by their column ``name``.
+    """
     others = pools.select("kind", *_PATH, *[F.col(name).alias(f"other_{name}") for name in pools.columns])
     for axis, index in zip(_AXES, _cell(radius_km)):
         others = others.withColumn(f"cell_{axis}", F.explode(F.sequence(index - 1, index + 1)))
@@ -122,8 +128,10 @@ def _alike(paths: DataFrame, pools: DataFrame, radius_km: float) -> DataFrame:
     ]
     turn = F.radians(F.col("course") - F.col("other_course"))
     same_way = F.cos(turn) >= math.cos(math.radians(MAX_COURSE_DIFFERENCE))
+    cell = ["kind", *[f"cell_{axis}" for axis in _AXES]]
     return (
-        paths.join(others.drop(*_PATH).hint("merge"), ["kind", *[f"cell_{axis}" for axis in _AXES]])
+        HotKeys.of(paths, cell)
+        .join(paths, others.drop(*_PATH).hint("merge"), cell, spread_by=name)
         .withColumn("deviation_km", sum(gaps) / WAYPOINTS)
         .where(same_way & (F.col("deviation_km") <= radius_km))
     )

@@ -111,3 +111,15 @@ def _document_chunks(spool_folder: str, opening: str, pieces: Iterable[dict]) ->
                 yield separator + spool.read_at(piece["length"], piece["offset"]), piece["entries"]
                 separator = b","
     yield b"]}\n", 0
+
+
+def digest_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``found_sha256``: the digest of the file at each ``path``, or null if there is none."""
+
+    def digest(path: str) -> str | None:
+        with suppress(FileNotFoundError), open_file(folder, path) as content:
+            return hashlib.file_digest(content, "sha256").hexdigest()
+        return None
+
+    for batch in batches:
+        yield batch.append_column("found_sha256", pa.array(map(digest, batch["path"].to_pylist()), pa.string()))
