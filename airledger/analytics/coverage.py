@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.text import non_empty
 from airledger.functions.times import SECOND, micros_between, time_slot
-from airledger.operators.calendar import clip_sessions, overlapping_sessions
+from airledger.operators.calendar import gaps_by_period
 from airledger.operators.observations import sightings
 from airledger.operators.payloads import attach_message_counts, total_messages
 from airledger.operators.sequences import with_previous
@@ -79,18 +79,6 @@ def session_overlaps(sessions: DataFrame, snapshots: DataFrame, messages: DataFr
     return overlaps.with_counts(totals).withColumnsRenamed(names)
 
 
-def gaps_by_period(sessions: DataFrame, periods: DataFrame) -> DataFrame:
-    """The stretches without a session, cut to ``periods`` that run from ``day_start`` to ``day_end``."""
-    gaps = recording_gaps(sessions).select(
-        F.unix_micros("window_start").alias("id"),
-        F.col("window_start").alias("started_at"),
-        F.col("window_end").alias("ended_at"),
-    )
-    pieces = clip_sessions(overlapping_sessions(materialize(gaps), periods))
-    has_length = F.col("window_start") < F.col("window_end")
-    return pieces.where(has_length).select(*periods.columns, "window_start", "window_end")
-
-
 def recording_coverage(sessions: DataFrame, messages: DataFrame, days: DataFrame) -> DataFrame:
     """For each of one zone's ``days``: the time recorded, the gaps, and the messages that fell in them."""
     gaps = materialize(gaps_by_period(sessions, days))

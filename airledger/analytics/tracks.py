@@ -1,4 +1,4 @@
-"""The paths that aircraft flew, and the moves in them that cannot be real."""
+"""The paths that aircraft flew, where they left and reached the ground, and the moves that cannot be real."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,7 @@ from airledger.functions.times import HOUR, micros_between
 from airledger.operators.observations import distinct_fixes
 from airledger.operators.sequences import with_previous
 from airledger.operators.sessions import ended_session_windows
+from airledger.operators.spells import VISIT_GAP
 from airledger.sinks.tables import publish
 
 JUMP_KM = 10.0
@@ -41,6 +42,27 @@ def position_jumps(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def takeoffs_and_landings(snapshots: DataFrame, max_altitude: int = 3_000, max_gap: int = VISIT_GAP) -> DataFrame:
+    """One row for each change between ground and air, with the time and place of its fix on the ground.
+
+    An altitude of 0 or less is the ground. The other fix must be the aircraft's very next or last one
+    with an altitude, in the same visit, no higher than ``max_altitude`` and not a jump away.
+    """
+    points = distinct_fixes(snapshots.where(F.col("altitude").isNotNull()), ["altitude"])
+    before, after = F.col("previous.altitude"), F.col("altitude")
+    is_landing = after <= 0
+    on_ground = [
+        F.when(is_landing, F.col(name)).otherwise(F.col(f"previous.{name}")).alias(name)
+        for name in ("snapshot_id", "captured_at", "lat", "lon")
+    ]
+    return (
+        with_legs(points, ["hex"])
+        .where((F.least(before, after) <= 0) & F.greatest(before, after).between(1, max_altitude))
+        .where((micros_between("previous.captured_at", "captured_at") <= max_gap) & ~is_jump())
+        .select("hex", F.when(is_landing, "landing").otherwise("takeoff").alias("movement"), *on_ground)
+    )
+
+
 def export_session_tracks(snapshots: DataFrame, sessions: DataFrame, folder: str) -> DataFrame:
     """Store every aircraft's numbered points through each ended session, filed by session, and return them.
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.naming import document_name
+from airledger.operators.naming import Area, document_name, session_document_path
 from airledger.operators.payloads import Payloads, assemble_payloads, serialize_payloads
 from airledger.operators.sessions import ended_session_windows
 from airledger.operators.windows import TimeWindows
 from airledger.settings import ExportSettings
-from airledger.sinks.documents import write_session_documents
+from airledger.sinks.documents import DeliveryQueue, write_session_documents
 from airledger.sinks.tables import publish
 from airledger.sources.tables import Recordings
+from airledger.workspace import materialize
 
 # A reader loads thousands of rows at once, up to a whole row group, so long rows need small groups.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
@@ -28,9 +29,18 @@ def session_payloads(source: Recordings, settings: ExportSettings) -> Payloads:
     return Payloads.of_windows(source.snapshots(), source.messages(), finished_windows(source.sessions(), settings))
 
 
-def export_sessions(source: Recordings, settings: ExportSettings) -> Payloads:
-    """Write and queue the document of every ended session, and return what was written."""
-    payloads = session_payloads(source, settings).materialized()
+def export_sessions(source: Recordings, settings: ExportSettings, *, only_new: bool = False) -> Payloads:
+    """Write and queue the document of every ended session, and return what was written.
+
+    With ``only_new``, sessions that an earlier run has queued are left alone. A regular run then
+    scans only the time of the sessions that have ended since.
+    """
+    windows = finished_windows(source.sessions(), settings)
+    if only_new:
+        queued = DeliveryQueue(source.spark, settings).read(Area.SESSIONS).select("path")
+        new = windows.rows.withColumn("path", session_document_path()).join(queued, "path", "left_anti")
+        windows = TimeWindows(materialize(new.drop("path")), windows.keys)
+    payloads = Payloads.of_windows(source.snapshots(), source.messages(), windows).materialized()
     write_session_documents(payloads, settings)
     return payloads
 

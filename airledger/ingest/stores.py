@@ -147,6 +147,10 @@ class Warehouse(Recordings):
             return conform(self.session_store.read(), SESSIONS)
         return {SNAPSHOTS.name: self.snapshot_store, MESSAGES.name: self.message_store}[table.name].read()
 
+    def message_total(self) -> int:
+        """Each poll of live mode counts only the batches stored since the one before."""
+        return self.message_store.table.count()
+
 
 def _batch_checksums(snapshots: DataFrame) -> dict[date, tuple[int, int]]:
     """The size of each batch and a hash of its set of ids."""

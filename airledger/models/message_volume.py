@@ -8,9 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.analytics.coverage import gaps_by_period
 from airledger.functions.times import DAY, HOUR, instant, micros_between
-from airledger.operators.calendar import hour_windows
+from airledger.operators.calendar import gaps_by_period, hour_windows
 from airledger.operators.payloads import messages_per_window
 from airledger.workspace import materialize
 

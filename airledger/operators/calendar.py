@@ -1,4 +1,4 @@
-"""Hours and local days as tables, and sessions cut to them."""
+"""Hours and local days as tables, and sessions and their gaps cut to them."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import HOUR, day_start, epoch_micros
 from airledger.functions.zones import jvm_zone
+from airledger.operators.sessions import recording_gaps
 from airledger.operators.windows import TimeWindows
+from airledger.workspace import materialize
 
 
 def hour_windows(spark: SparkSession, start: datetime, end: datetime) -> TimeWindows:
@@ -69,3 +71,15 @@ def clip_sessions(session_days: DataFrame) -> DataFrame:
     return session_days.withColumns(
         {"window_start": F.greatest("started_at", "day_start"), "window_end": F.least("ended_at", "day_end")}
     )
+
+
+def gaps_by_period(sessions: DataFrame, periods: DataFrame) -> DataFrame:
+    """The stretches without a session, cut to ``periods`` that run from ``day_start`` to ``day_end``."""
+    gaps = recording_gaps(sessions).select(
+        F.unix_micros("window_start").alias("id"),
+        F.col("window_start").alias("started_at"),
+        F.col("window_end").alias("ended_at"),
+    )
+    pieces = clip_sessions(overlapping_sessions(materialize(gaps), periods))
+    has_length = F.col("window_start") < F.col("window_end")
+    return pieces.where(has_length).select(*periods.columns, "window_start", "window_end")

@@ -16,6 +16,7 @@ class Area(StrEnum):
     SESSIONS = "sessions"
     REPLAYS = "replays"
     REQUESTS = "requests"
+    GAPS = "gaps"
     OUTBOX = "outbox"
 
 

@@ -34,14 +34,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("tables", help="the folder of Parquet tables")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         for keyword, declared in _keyword_types(query).items():
+            option = f"--{keyword.replace('_', '-')}"
             value_type = (get_args(declared) or [declared])[0]
-            if value_type in _PARSERS:
-                command.add_argument(
-                    f"--{keyword.replace('_', '-')}",
-                    type=_PARSERS[value_type],
-                    nargs="+" if get_origin(declared) is Sequence else None,
-                    default=argparse.SUPPRESS,
-                )
+            if value_type is bool:
+                command.add_argument(option, action="store_true")
+            elif value_type in _PARSERS:
+                values = "+" if get_origin(declared) is Sequence else None
+                command.add_argument(option, type=_PARSERS[value_type], nargs=values, default=argparse.SUPPRESS)
     return parser
 
 

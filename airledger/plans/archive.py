@@ -1,11 +1,14 @@
 """Queries on an archive of exported documents."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics import stations
+from airledger.exports.retention import retention_plan
 from airledger.ingest.archive import AircraftRegister, archived_entries, load_archive, validate_archive
 from airledger.plans import sql
-from airledger.plans.defaults import output_folder
+from airledger.plans.defaults import AS_OF, output_folder
 from airledger.schemas import ARCHIVE
 from airledger.sinks.delivery import Deliveries
 from airledger.sinks.transports import DropFolder, Sender, Transport
@@ -105,6 +108,25 @@ GROUP BY station
 """
 
 
+def archive_retention(spark: SparkSession, tables: str, *, as_of: datetime = AS_OF, keep_days: int = 30) -> DataFrame:
+    """Which archived files can go, as leftover drafts, expired documents or copies. Nothing is deleted."""
+    return retention_plan(TableFolder(spark, tables).read(ARCHIVE), as_of, keep_days)
+
+
+ARCHIVE_RETENTION_SQL = f"""
+SELECT path, kind, coalesce(strlen(body), 0) AS bytes,
+    CASE WHEN (path LIKE '%.tmp' OR split_part(path, '/', -1) LIKE '.draft-%')
+            AND modified_at < {sql.NOW} - INTERVAL 24 HOUR THEN 'leftover'
+        WHEN is_finished AND modified_at < {sql.NOW} - INTERVAL 720 HOUR THEN 'expired'
+        WHEN is_finished AND body <> '' AND newest <> path THEN 'copy'
+        ELSE 'keep' END AS verdict,
+    CASE WHEN verdict = 'copy' THEN newest END AS same_as
+FROM (SELECT *, first(path) OVER (PARTITION BY is_finished, body ORDER BY modified_at DESC, path DESC) AS newest
+    FROM export_archive NATURAL JOIN (
+        SELECT path, kind, kind IN ('session', 'replay') AS is_finished FROM ({ARCHIVE_VALIDATION_SQL})))
+"""
+
+
 def document_delivery(
     spark: SparkSession,
     tables: str,

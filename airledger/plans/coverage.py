@@ -5,11 +5,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airledger.analytics import coverage
+from airledger.exports.gaps import export_gaps
 from airledger.functions.times import instant
 from airledger.operators.calendar import day_windows, local_days
 from airledger.plans import sql
-from airledger.plans.defaults import AS_OF, FIRST_DAY, HOME_ZONE, LAST_DAY
+from airledger.plans.defaults import AS_OF, FIRST_DAY, HOME_ZONE, LAST_DAY, export_settings
 from airledger.schemas import POLLS
+from airledger.settings import DEFAULT_PREFIX
 from airledger.sources.tables import TableFolder
 
 _REAL_SESSIONS = "(SELECT * FROM adsb_sessions WHERE started_at < coalesce(ended_at, 'infinity'))"
@@ -65,14 +67,16 @@ def recording_coverage(
     return coverage.recording_coverage(source.sessions(), source.messages(), days)
 
 
-RECORDING_COVERAGE_SQL = f"""
-WITH days AS (SELECT local_day, day_start AS window_start, day_end AS window_end FROM {sql.PERIOD_DAYS}),
-gaps AS (
-    SELECT local_day, {sql.micros("opens", "closes")} AS length
+_DAYS = f"(SELECT time_zone, local_day, day_start AS window_start, day_end AS window_end FROM {sql.PERIOD_DAYS})"
+_GAPS = f"""(
+    SELECT time_zone, local_day, opens AS window_start, closes AS window_end
     FROM (SELECT *, least(window_end, (SELECT min(started_at) FROM {_REAL_SESSIONS} WHERE started_at > opens)) AS closes
-        FROM (SELECT *, window_start AS opens FROM days
-            UNION SELECT days.*, ended_at FROM days JOIN {_REAL_SESSIONS} ON {sql.in_window("ended_at")})
-        WHERE {_uncovered("opens")}))
+        FROM (SELECT *, window_start AS opens FROM {_DAYS}
+            UNION SELECT days.*, ended_at FROM {_DAYS} days JOIN {_REAL_SESSIONS} ON {sql.in_window("ended_at")})
+        WHERE {_uncovered("opens")}))"""
+RECORDING_COVERAGE_SQL = f"""
+WITH days AS {_DAYS},
+gaps AS (SELECT local_day, {sql.micros("window_start", "window_end")} AS length FROM {_GAPS})
 SELECT local_day, {sql.micros("window_start", "window_end")} AS day_micros,
     (day_micros - coalesce(uncovered, 0))::BIGINT AS covered_micros, coalesce(gaps, 0) AS gaps,
     coalesce(longest, 0) AS longest_gap_micros, {sql.MESSAGES_IN_WINDOW} AS messages,
@@ -83,6 +87,31 @@ FROM days NATURAL LEFT JOIN (
 """
 
 
+def gap_export(
+    spark: SparkSession,
+    tables: str,
+    *,
+    first: date = FIRST_DAY,
+    last: date = LAST_DAY,
+    zone: str = HOME_ZONE,
+    as_of: datetime = AS_OF,
+    prefix: str = DEFAULT_PREFIX,
+    output: str | None = None,
+) -> DataFrame:
+    """Write a document for each stretch of a local day that saw aircraft but no session; one row for each."""
+    days = day_windows(local_days(spark, first, last, [zone]), instant(as_of))
+    receipts = export_gaps(TableFolder(spark, tables), export_settings(spark, output, zone=zone, prefix=prefix), days)
+    return receipts.select("local_day", "file_name", "window_start", "window_end", "messages", "aircraft")
+
+
+GAP_EXPORT_SQL = f"""
+WITH gaps AS MATERIALIZED (SELECT *, window_start AS started_at, {sql.MESSAGES_IN_WINDOW} AS messages FROM {_GAPS})
+SELECT local_day, {sql.file_name("aircraft_gap", "time_zone")} AS file_name, window_start, window_end, messages,
+    count(*) AS aircraft
+FROM {sql.entries("gaps", "window_start")} GROUP BY ALL
+"""
+
+
 def missed_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """The sessions that live mode never exported, and how much a replay would recover."""
     source = TableFolder(spark, tables)

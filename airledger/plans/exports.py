@@ -97,13 +97,19 @@ FROM {sql.entries(_POLL_WINDOWS, "tick_id", "stored_at <= polled_at")}
 
 
 def session_export(
-    spark: SparkSession, tables: str, *, output: str | None = None, **choices: Unpack[ExportChoices]
+    spark: SparkSession,
+    tables: str,
+    *,
+    only_new: bool = False,
+    output: str | None = None,
+    **choices: Unpack[ExportChoices],
 ) -> DataFrame:
     """Write the finished document of every ended session, and return the entries.
 
-    A document without entries gives one row, numbered 0.
+    A document without entries gives one row, numbered 0. With ``only_new``, the sessions already
+    exported to ``output`` are left alone.
     """
-    written = export_sessions(TableFolder(spark, tables), export_settings(spark, output, **choices))
+    written = export_sessions(TableFolder(spark, tables), export_settings(spark, output, **choices), only_new=only_new)
     return written.flattened(keep_empty=True).select(*ENTRY_ROW)
 
 

@@ -1,15 +1,17 @@
 """Queries that learn from the recordings and apply what they learned."""
 
 from datetime import datetime, timedelta
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.exports.screening import export_screened_sessions
 from airledger.models.aircraft_types import suggest_types
 from airledger.models.anomalies import score_visits
 from airledger.models.flight_states import cluster_flight_states
 from airledger.models.message_volume import forecast_messages
 from airledger.models.routes import discover_routes
-from airledger.plans.defaults import PREDICT_FROM, RECORDING_START, output_folder
+from airledger.plans.defaults import PREDICT_FROM, RECORDING_START, ExportChoices, export_settings, output_folder
 from airledger.sources.tables import TableFolder
 
 
@@ -44,6 +46,16 @@ def track_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     return score_visits(TableFolder(spark, tables).snapshots())
 
 
+def screened_session_export(
+    spark: SparkSession, tables: str, *, output: str | None = None, **choices: Unpack[ExportChoices]
+) -> DataFrame:
+    """Write every ended session's document without its anomalous visits, and count the entries held back."""
+    source = TableFolder(spark, tables)
+    suspects = score_visits(source.snapshots()).where("hold_back")
+    receipts = export_screened_sessions(source, export_settings(spark, output, **choices), suspects)
+    return receipts.select("session_id", "path", "messages", "aircraft", "held_back")
+
+
 def route_discovery(spark: SparkSession, tables: str) -> DataFrame:
     """The recurring approaches, departures and level routes, each with its traffic and typical path."""
     return discover_routes(TableFolder(spark, tables).snapshots()).routes

@@ -24,6 +24,26 @@ QUALIFY distance_km > 10 AND speed_kmh > 2000
 """
 
 
+def takeoffs_and_landings(spark: SparkSession, tables: str) -> DataFrame:
+    """When and where each aircraft left the ground or reached it, which one state per session cannot show."""
+    return tracks.takeoffs_and_landings(TableFolder(spark, tables).snapshots())
+
+
+TAKEOFFS_AND_LANDINGS_SQL = f"""
+WITH points AS (
+    SELECT *, row_number() OVER (PARTITION BY hex ORDER BY captured_at) AS place
+    FROM (SELECT * FROM {sql.FIXES} WHERE altitude IS NOT NULL
+        QUALIFY snapshot_id = max(snapshot_id) OVER (PARTITION BY hex, captured_at)))
+SELECT hex, movement, snapshot_id, captured_at, lat, lon
+FROM (SELECT ground.*, if(air.place > ground.place, 'takeoff', 'landing') AS movement,
+        abs({sql.micros("ground.captured_at", "air.captured_at")}) AS pause,
+        {sql.haversine("ground.lat", "ground.lon", "air.lat", "air.lon")} AS km
+    FROM (SELECT *, unnest([place - 1, place + 1]) AS beside FROM points WHERE altitude <= 0) ground
+    JOIN points air ON air.hex = ground.hex AND air.place = beside AND air.altitude BETWEEN 1 AND 3000)
+WHERE pause <= 900000000 AND NOT (km > 10 AND km / (pause / 3.6e9) > 2000)
+"""
+
+
 def session_tracks(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
     """Store each aircraft's whole track through every ended session, and summarize each track."""
     source = TableFolder(spark, tables)

@@ -78,9 +78,9 @@ class DeliveryQueue:
         """Queue the documents just written to ``area``, unless a batch of that name has been queued."""
         self._tables[area].append(receipts, batch)
 
-    def read(self) -> DataFrame:
-        """Everything ever queued; the ledger of deliveries knows what is still outstanding."""
-        return reduce(DataFrame.unionByName, (table.read() for table in self._tables.values()))
+    def read(self, *areas: Area) -> DataFrame:
+        """Everything ever queued, in some ``areas`` or in all; the ledger of deliveries knows what is outstanding."""
+        return reduce(DataFrame.unionByName, (self._tables[area].read() for area in areas or Area))
 
     def last_batches(self) -> set[str]:
         """A cheap mark that changes whenever something is queued."""

@@ -59,6 +59,8 @@ class VersionedTable:
         self.merge = merge
         self.write_options = {**(write_options or {}), _WRITE_SUCCESS_MARKER: "true"}
         self._written_here: list[str] = []
+        self._counted: set[_Version] = set()
+        self._count = 0
 
     def batches(self) -> set[str]:
         """The names of the stored batches."""
@@ -82,6 +84,15 @@ class VersionedTable:
         """The current rows; none before the first batch."""
         return self._read(self._current_versions())
 
+    def count(self) -> int:
+        """The number of current rows. While batches are only added, each call counts just the new ones."""
+        current = self._current_versions()
+        if self.merge or not self._counted.issubset(current):
+            self._counted, self._count = set(), 0
+        self._count += self._read([version for version in current if version not in self._counted]).count()
+        self._counted = set(current)
+        return self._count
+
     def read_last_batch(self) -> DataFrame:
         """The rows of the batch just stored."""
         newest = _newest_finished(self.spark, self.folder)

@@ -14,11 +14,13 @@ from airledger.exports.audit import audit_exports
 from airledger.exports.backfill import backfill
 from airledger.exports.repair import ExportedEntries
 from airledger.exports.requests import run_requests
+from airledger.exports.retention import retention_plan
 from airledger.exports.rolling import export_rolling
 from airledger.exports.sessions import export_sessions
 from airledger.plans import exports as plans
 from airledger.plans import sql
-from airledger.schemas import ENTRY_FIELDS, REPLAY_REQUESTS, SNAPSHOTS
+from airledger.plans.coverage import gap_export
+from airledger.schemas import ARCHIVE, ENTRY_FIELDS, REPLAY_REQUESTS, SESSIONS, SNAPSHOTS
 from airledger.sinks.documents import DeliveryQueue
 from airledger.sinks.files import replacing
 from airledger.sinks.tables import read_published
@@ -71,6 +73,42 @@ def test_sessions_get_documents_even_if_empty_or_named_alike(spark, source_of, e
     assert queued(spark, export) == sorted(written)
 
 
+def test_a_later_run_can_export_only_the_sessions_that_have_ended_since(source_of, export):
+    source = source_of(**RECORDING | {"sessions": scenario.SESSIONS[:1]})
+    export_sessions(source, export, only_new=True)
+    first_run = write_times(export.folder)
+    add_file(source.folder, SESSIONS, scenario.SESSIONS[1:])
+    assert rows_of(export_sessions(source, export, only_new=True).headers, "session_id") == [(2,)]
+    assert export_sessions(source, export, only_new=True).headers.isEmpty()
+    assert list(first_run) == [FIRST_SESSION] and first_run.items() < write_times(export.folder).items()
+
+
+def test_aircraft_seen_between_sessions_get_a_document_of_their_own(spark, source_of, export):
+    days = {"first": MAY_8, "last": MAY_10, "zone": "UTC", "as_of": LATER}
+    gap_export(spark, source_of(**RECORDING).folder, output=export.folder, **days)
+    path = "gaps/2026-05-09/1778288400000000/aircraft_gap_20260509_010000UTC.json"
+    entry = {"hex": "fff999", "type": "adsb_icao", "seen": 32400.0}
+    assert documents_in(export.folder) == {path: {"now": 1778320800.0, "messages": 1, "aircraft": [entry]}}
+    assert queued(spark, export) == [path]
+
+
+def test_retention_keeps_the_newest_copy_the_latest_file_and_what_is_not_a_document(spark):
+    files = [
+        ("a/.aircraft.json.1.tmp", "05-30 00:00", "{", "leftover", None),
+        ("a/.aircraft.json.2.tmp", "05-31 00:00", "{", "keep", None),
+        ("a/aircraft.json", "01-01 00:00", "{}", "keep", None),
+        ("a/aircraft_1.json", "05-24 23:59", "{}", "expired", None),
+        ("a/aircraft_2.json", "05-25 00:00", "{}", "copy", "b/aircraft_replay_2.json"),
+        ("a/aircraft_3.json", "05-25 00:00", None, "keep", None),
+        ("a/aircraft_4.json", "05-26 00:00", "", "keep", None),
+        ("a/notes.txt", "05-31 00:00", "{}", "keep", None),
+        ("b/aircraft_replay_2.json", "05-26 00:00", "{}", "keep", None),
+    ]
+    rows = [{"path": path, "modified_at": at(time), "body": body} for path, time, body, *_ in files]
+    plan = retention_plan(frame(spark, ARCHIVE, rows), LATER, keep_days=7)
+    assert rows_of(plan, "path", "verdict", "same_as") == [(path, *outcome) for path, _, _, *outcome in files]
+
+
 @pytest.mark.parametrize("dataset", ["recorded", "awkward"])
 def test_files_and_payload_rows_hold_every_field_of_every_entry(spark, spark_options, request, export, dataset):
     spark_options({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
@@ -101,15 +139,17 @@ def test_long_payloads_continue_in_further_rows(spark, source_of):
 
 def test_an_audit_tells_missing_broken_and_altered_documents_apart(spark, source_of, tmp_path, export):
     settings = replace(export, folder=str(tmp_path / "a folder"), zone="Asia/Kathmandu")
-    sessions = [session(number, at("05-08 23:00"), at("05-09 01:00")) for number in range(4)]
+    sessions = [session(number, at("05-08 23:00"), at("05-09 01:00")) for number in range(6)]
     export_sessions(source_of(**RECORDING | {"sessions": sessions}), settings)
-    _, lost, cut, edited = sorted(Path(settings.folder).glob("sessions/*/*.json"))
+    _, lost, cut, edited, emptied, garbled = sorted(Path(settings.folder).glob("sessions/*/*.json"))
     # The damage is made up for the test.
     lost.unlink()
     cut.write_text(cut.read_text()[:50])
     edited.write_text(edited.read_text().replace("abc123", "abc124"))
+    emptied.write_text("")
+    garbled.write_text(garbled.read_text().replace('"squawk":', "squawk"))
     findings = [finding for _, finding in rows_of(audit_exports(spark, settings), "path", "finding")]
-    assert findings == ["intact", "missing", "broken", "altered"]
+    assert findings == ["intact", "missing", "broken", "altered", "broken", "broken"]
 
 
 def test_an_interrupted_write_leaves_the_earlier_document(tmp_path):

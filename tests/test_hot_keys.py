@@ -9,12 +9,13 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from airledger.analytics import proximity
 from airledger.exports.sessions import export_sessions
 from airledger.operators import joins
 from airledger.operators.joins import HotKeys
 from airledger.operators.ordering import RANGE
 from airledger.operators.payloads import order_by_recency
-from airledger.plans import aircraft, streams, traffic
+from airledger.plans import aircraft, archive, models, streams, tracks, traffic
 from airledger.sinks import documents
 from airledger.workspace import child_names, shared_folder
 from tests.builders import at, documents_in, rows_of, session, snapshot
@@ -115,11 +116,21 @@ def test_a_hot_key_is_spread_and_joins_as_usual(spark, how):
         (aircraft.callsign_history, aircraft.CALLSIGN_HISTORY_SQL),
         (aircraft.emergency_episodes, aircraft.EMERGENCY_EPISODES_SQL),
         (aircraft.linked_addresses, aircraft.LINKED_ADDRESSES_SQL),
+        (archive.archive_retention, archive.ARCHIVE_RETENTION_SQL),
         (streams.stream_message_match, streams.STREAM_MESSAGE_MATCH_SQL),
+        (tracks.close_approaches, tracks.CLOSE_APPROACHES_SQL),
         (traffic.traffic_hotspots, traffic.TRAFFIC_HOTSPOTS_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_treating_keys_as_hot_changes_no_result(spark, awkward, monkeypatch, query, statement):
     monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 1)
+    monkeypatch.setattr(proximity, "MAX_FIXES_PER_CELL", 1)
     assert_same_rows(query(spark, awkward), run_sql(statement, awkward))
+
+
+def test_visits_keep_all_their_snapshots_when_their_slots_are_hot(spark, awkward, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 1)
+    columns = ["hex", "visit_no", "first_seen", "last_seen", "snapshots"]
+    expected = run_sql(aircraft.AIRCRAFT_VISITS_SQL, awkward).select(columns)
+    assert_same_rows(models.track_anomalies(spark, awkward).select(*columns), expected)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.functions.times import instant
-from airledger.models.aircraft_types import suggest_types
+from airledger.models.aircraft_types import daily_examples, predict_types, suggest_types
 from airledger.models.anomalies import score_visits
 from airledger.models.flight_states import CENTRE_COLUMNS, UNITS
 from airledger.models.message_volume import forecast_messages
@@ -18,11 +18,13 @@ from airledger.models.routes import discover_routes
 from airledger.plans import models, sql
 from airledger.plans.aircraft import AIRCRAFT_VISITS_SQL
 from airledger.plans.defaults import PREDICT_FROM, RECORDING_START
+from airledger.plans.exports import WRITE_SESSION_DOCUMENTS_SQL
 from airledger.schemas import SNAPSHOTS
 from airledger.sinks.tables import read_published
 from airledger.sources.tables import TableFolder
-from tests.builders import at, frame, rows_of, snapshot
+from tests.builders import at, documents_in, frame, rows_of, session, snapshot
 from tests.compare import assert_same_rows, run_sql
+from tests.scenario import hexes
 
 PLAUSIBLE = "altitude BETWEEN 0 AND 60000 AND speed BETWEEN 0 AND 1000 AND vertical_rate BETWEEN -10000 AND 10000"
 LABELS = f"""SELECT hex, utc_day, first(label ORDER BY label IS NULL, uses DESC, label) AS label
@@ -78,6 +80,16 @@ def test_type_prediction_needs_one_label_at_least(spark, source_of, only_label):
     assert rows_of(predicted, "hex", "label", "predicted_type") == [("b", None, only_label)]
 
 
+def test_retraining_adds_a_model_and_the_newest_whole_one_predicts(spark, tmp_path):
+    motion = {"altitude": 1000, "speed": 100.0, "vertical_rate": 0}
+    for label in ("C172", "B738"):
+        rows = [snapshot(1, "A", at("03-10 23:59"), type_code=label) | motion, snapshot(2, "B", PREDICT_FROM) | motion]
+        suggest_types(frame(spark, SNAPSHOTS, rows), PREDICT_FROM.date(), str(tmp_path))
+    (tmp_path / "model=3" / "forest").mkdir(parents=True)
+    predicted = predict_types(daily_examples(frame(spark, SNAPSHOTS, rows)), str(tmp_path))
+    assert rows_of(predicted, "predicted_type") == [("B738",)] * 2
+
+
 @pytest.mark.parametrize("dataset", ["recorded", "awkward"])
 def test_flight_states_are_a_settled_and_tight_clustering(spark, request, tmp_path, dataset):
     tables = request.getfixturevalue(dataset)
@@ -154,6 +166,29 @@ def test_every_visit_gets_a_finite_score(spark, request, dataset):
     assert all(0 <= score < math.inf for score in scores["anomaly_score"].to_pylist())
 
 
+def test_a_screened_export_holds_back_a_suspect_visit_but_not_the_later_one(spark, source_of, export):
+    sound = [row for number in range(12) for row in flight(f"OK{number:02d}", 40, -70, number * 30)]
+    spoofed = [row | {"lat": row["lat"] + step % 2 * 5} for step, row in enumerate(flight("FAKE", 40, -70, 0))]
+    returned = [row | {"captured_at": row["captured_at"] + timedelta(hours=2)} for row in flight("FAKE", 40, -70, 0)]
+    rows = [row | {"snapshot_id": number} for number, row in enumerate(sound + spoofed + returned)]
+    sessions = [session(1, at("03-01 12:00"), at("03-01 13:00")), session(2, at("03-01 14:00"), at("03-01 15:00"))]
+    tables = source_of(snapshots=rows, sessions=sessions).folder
+
+    report = models.screened_session_export(spark, tables, output=export.folder)
+    assert rows_of(report, "session_id", "aircraft", "held_back") == [(1, 12, 1), (2, 1, 0)]
+    assert ["fake" in hexes(document) for _, document in sorted(documents_in(export.folder).items())] == [False, True]
+    held_back = read_published(spark, export.table_folder("held_back"))
+    assert rows_of(held_back, "session_id", "hex", "reason") == [(1, "fake", "position_jumps")]
+
+
+@pytest.mark.parametrize("dataset", ["recorded", "awkward", "empty"])
+def test_every_entry_is_either_exported_or_held_back(spark, request, dataset):
+    tables = request.getfixturevalue(dataset)
+    report = models.screened_session_export(spark, tables)
+    unscreened = report.withColumn("aircraft", report.aircraft + report.held_back).drop("held_back")
+    assert_same_rows(unscreened, run_sql(WRITE_SESSION_DOCUMENTS_SQL, tables))
+
+
 def test_planted_routes_are_recovered_with_their_paths(spark):
     random = Random(6)
     planted = {

@@ -26,6 +26,15 @@ def test_a_batch_counts_once_and_only_if_it_finished(spark, tmp_path):
     assert (table.batches(), table.read().count()) == ({"one"}, 4)
 
 
+def test_a_count_follows_additions_and_replacements(spark, tmp_path):
+    writer, reader = (VersionedTable(spark, str(tmp_path), "id long") for _ in range(2))
+    counts = [reader.count()]
+    for write, size in [(writer.append, 3), (writer.append, 4), (writer.replace, 2), (writer.append, 1)]:
+        write(spark.range(size, numPartitions=1))
+        counts.append(reader.count())
+    assert counts == [0, 3, 7, 2, 3]
+
+
 def test_upserts_replace_whole_groups_also_once_they_are_merged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_UNMERGED_VERSIONS", 2)
     table, expected = VersionedTable(spark, str(tmp_path), SCHEMA, merge=upsert_by("key")), {}
