@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.text import non_blank, non_empty
 from airledger.functions.times import DAY, micros_between, time_slot, utc_day
 from airledger.operators.components import connected_components
-from airledger.operators.joins import HotKeys
+from airledger.operators.joins import HotKeys, broadcast_if_small
 from airledger.operators.observations import addressed, recency, sightings
 from airledger.operators.runs import value_runs
 from airledger.operators.sequences import running_total, with_previous
@@ -138,10 +138,11 @@ def emergency_episodes(snapshots: DataFrame, max_gap: int = VISIT_GAP) -> DataFr
     """
     squawking = sightings(snapshots).where(F.col("squawk") != "").withColumn("slot", time_slot("captured_at", max_gap))
     alerts = squawking.where(F.col("squawk").isin(*EMERGENCY_SQUAWKS))
-    watched = alerts.select("hex", F.explode(F.array("slot", F.col("slot") + 1)).alias("slot")).distinct()
+    watched = materialize(alerts.select("hex", F.explode(F.array("slot", F.col("slot") + 1)).alias("slot")).distinct())
+    near_alerts = squawking.join(broadcast_if_small(watched, watched.count()), ["hex", "slot"], "left_semi")
     follows_closely = micros_between("last_seen", "next.captured_at") <= max_gap
     return (
-        value_runs(squawking.join(watched, ["hex", "slot"], "left_semi"), "squawk", max_gap)
+        value_runs(materialize(near_alerts.select("hex", "captured_at", "snapshot_id", "squawk")), "squawk", max_gap)
         .where(F.col("first.squawk").isin(*EMERGENCY_SQUAWKS))
         .select(
             F.col("first.snapshot_id").alias("first_snapshot_id"),

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from airledger.exports.audit import audit_exports
 from airledger.exports.backfill import backfill
 from airledger.exports.replay import replay_day
 from airledger.exports.requests import run_requests
@@ -27,6 +28,7 @@ from airledger.settings import (
     ExportSettings,
 )
 from airledger.sinks.delivery import Courier, Deliveries
+from airledger.sinks.tables import publish
 from airledger.sinks.transports import HealthCheck, HttpUpload, Sender
 from airledger.sources.database import Database
 from airledger.sources.tables import Recordings, TableFolder, conform
@@ -68,6 +70,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     source.add_argument("--tables", metavar="FOLDER", help="read a folder of Parquet tables")
     source.add_argument("--warehouse", metavar="FOLDER", help="read the day-split stores")
     source.add_argument("--jdbc-url", help=f"read a SQL database; the password is taken from ${PASSWORD_VARIABLE}")
+    source.add_argument("--audit", action="store_true", help="export nothing; check the documents in --output")
     parser.add_argument("--jdbc-user", help="the database user")
     parser.add_argument(
         "--jdbc-table",
@@ -156,6 +159,15 @@ def run_live(job: LiveExport, refresh_seconds: float, max_errors: int, deliver:
             query.stop()
 
 
+def _audit(spark: SparkSession, settings: ExportSettings) -> bool:
+    """Store a finding on every queued document, and tell whether all are intact."""
+    folder = settings.table_folder("audit")
+    findings = dict(publish(audit_exports(spark, settings), folder).groupBy("finding").count().collect())
+    summary = ", ".join(f"{count} {finding}" for finding, count in sorted(findings.items()))
+    logger.info("Audit: %s; the findings are in %s", summary or "no document is queued", folder)
+    return findings.keys() <= {"intact"}
+
+
 def _start_session() -> SparkSession:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("airledger").setLevel(logging.INFO)
@@ -167,13 +179,15 @@ def _start_session() -> SparkSession:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run the mode that the arguments select. The exit status is 1 if a document could not be delivered."""
+    """Run the mode that the arguments select. The exit status is 1 if a document is undelivered or fails the audit."""
     arguments = parse_arguments(argv)
     spark = _start_session()
-    source = _source(spark, arguments)
     settings = ExportSettings(
         arguments.output, arguments.prefix, arguments.zone, arguments.max_age, arguments.latest_name or None
     )
+    if arguments.audit:
+        return 0 if _audit(spark, settings) else 1
+    source = _source(spark, arguments)
     deliver = _courier(spark, settings, arguments)
     now = datetime.now(timezone.utc)
     if arguments.until:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.exports import rolling
-from airledger.exports.audit import audit_exports
 from airledger.exports.repair import ExportedEntries
 from airledger.exports.sessions import export_sessions, publish_payloads, session_payloads
 from airledger.operators import payloads
@@ -137,22 +136,6 @@ FROM ({SESSION_EXPORT_SQL}) GROUP BY ALL
 """
 
 
-def export_audit(
-    spark: SparkSession, tables: str, *, output: str | None = None, **choices: Unpack[ExportChoices]
-) -> DataFrame:
-    """Export every ended session, then read each queued file back and check it against its receipt."""
-    settings = export_settings(spark, output, **choices)
-    write_session_documents(spark, tables, output=settings.folder, **choices)
-    return audit_exports(spark, settings)
-
-
-EXPORT_AUDIT_SQL = f"""
-SELECT concat_ws('/', 'sessions', session_id, file_name) AS path, 'intact' AS finding, now, messages,
-    count(hex) AS aircraft
-FROM ({SESSION_EXPORT_SQL}) GROUP BY ALL
-"""
-
-
 def serialize_payloads(
     spark: SparkSession,
     tables: str,

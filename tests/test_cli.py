@@ -28,6 +28,15 @@ def test_a_date_replays_that_day_and_delivers_it(source_of, export, tmp_path, mo
     assert set(documents_in(export.folder)) == {REPLAY, "replays/2026-05-08/1/sky_replay_20260508_230000UTC.json"}
 
 
+def test_an_audit_fails_once_a_document_is_damaged(source_of, export, caplog):
+    cli.main(["--tables", source_of(**RECORDING).folder, "--output", export.folder, "--date", "2026-05-09"])
+    assert cli.main(["--audit", "--output", export.folder]) == 0
+    # The damage is made up for the test.
+    Path(export.folder, REPLAY).write_text(REPLAY_TEXT[:-3])
+    assert cli.main(["--audit", "--output", export.folder]) == 1
+    assert "Audit: 1 broken" in caplog.text
+
+
 def test_a_table_of_requests_is_replayed(source_of, export):
     request = {"request_id": 4, "requested_at": datetime(2026, 6, 1, tzinfo=timezone.utc), "day_text": "2026-05-09"}
     source = source_of(**RECORDING, requests=[request])
