@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from airledger import workspace
 from airledger.analytics import proximity
 from airledger.exports.sessions import export_sessions
 from airledger.operators import joins
@@ -17,7 +18,6 @@ from airledger.operators.ordering import RANGE
 from airledger.operators.payloads import order_by_recency
 from airledger.plans import aircraft, archive, models, streams, tracks, traffic
 from airledger.sinks import documents
-from airledger.workspace import child_names, shared_folder
 from tests.builders import at, documents_in, rows_of, session, snapshot
 from tests.compare import assert_same_rows, run_sql
 from tests.scenario import hexes
@@ -57,11 +57,13 @@ def assert_crowd_is_exported(spark, settings):
         assert (size, digest) == (len(written[path]["aircraft"]), hashlib.sha256(content).hexdigest())
 
 
-def test_a_large_document_is_sorted_and_rendered_by_many_tasks(spark, crowded_source, export):
+def test_a_large_document_is_sorted_and_rendered_by_many_tasks(spark, crowded_source, export, tmp_path, monkeypatch):
+    shared = tmp_path / "shared folder"
+    monkeypatch.setattr(workspace, "new_folder", lambda spark, purpose: str(shared / purpose))
     payloads = export_sessions(crowded_source, export)
     assert max(size for (size,) in rows_of(payloads.entries.groupBy(RANGE).count(), "count")) < 200
     assert_crowd_is_exported(spark, export)
-    assert not [name for name in child_names(spark, shared_folder(spark)) if name.startswith("document-pieces")]
+    assert list(shared.iterdir()) == []
 
 
 def test_tasks_that_die_halfway_leave_the_same_documents(spark, crowded_source, export, monkeypatch):
