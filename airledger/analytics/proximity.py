@@ -37,7 +37,7 @@ def close_approaches(
     lower = _in_cells_within_reach(positions, reach, max_feet).select(*_CELL, aircraft.alias("lower"))
     distance = haversine_km(F.col("lower.lat"), F.col("lower.lon"), F.col("upper.lat"), F.col("upper.lon"))
     altitude_gap = F.col("upper.altitude") - F.col("lower.altitude")
-    crowded = HotKeys.of(_in_own_cell(in_slots, reach, max_feet), _CELL, MAX_FIXES_PER_CELL)
+    crowded = HotKeys.of(_in_own_cell(in_slots, reach, max_feet), _CELL, MAX_FIXES_PER_CELL, distinct="hex")
     return (
         crowded.join(lower, upper.hint("merge"), _CELL, spread_by="lower.hex")
         .where((F.col("lower") < F.col("upper")) & (altitude_gap < max_feet) & (distance < max_km))

@@ -41,29 +41,33 @@ def audit_exports(spark: SparkSession, settings: ExportSettings) -> DataFrame:
 def _contents(spark: SparkSession, folder: str) -> DataFrame:
     """What each document under ``folder`` holds. Cut before every entry, a large one is read by many tasks."""
     text = F.col("value")
+    opening = F.when(text.startswith("{"), text)
+    closes = text.endswith(_CLOSING)
+    entry_length = F.length(text) - F.when(closes, len(_CLOSING)).when(text.endswith(","), 1)
     cuts = spark.read.text(folder, lineSep=_ENTRY_START, pathGlobFilter="*.json", recursiveFileLookup=True).select(
-        _path_within(folder).alias("path"),
-        F.regexp_extract(text, _OPENING, 1).try_cast("double").alias("now"),
-        F.regexp_extract(text, _OPENING, 2).try_cast("long").alias("messages"),
-        F.concat(F.lit(_ENTRY_START), F.regexp_extract(text, r"(?s)\A(.*)(?:,|\]\}\n)\z", 1)).alias("entry"),
-        text.endswith(_CLOSING).alias("closes"),
+        F.col("_metadata.file_path").alias("uri"),
+        F.regexp_extract(opening, _OPENING, 1).try_cast("double").alias("now"),
+        F.regexp_extract(opening, _OPENING, 2).try_cast("long").alias("messages"),
+        F.concat(F.lit(_ENTRY_START), F.left(text, entry_length)).alias("entry"),
+        closes.alias("closes"),
     )
     is_whole = (F.count("now") == 1) & (F.count("entry") == F.count("*") - 1) & (F.count_if("closes") == 1)
     return (
         with_parsed_json(cuts, "entry", F.col("entry"), "struct<hex: string>")
-        .groupBy("path")
+        .groupBy("uri")
         .agg(
             is_whole.alias("is_whole"),
             F.max("now").alias("now"),
             F.max("messages").alias("messages"),
             F.count("entry").alias("aircraft"),
         )
+        .withColumn("path", _path_within(folder, F.col("uri")))
     )
 
 
-def _path_within(folder: str) -> Column:
+def _path_within(folder: str, uri: Column) -> Column:
     """Spark reports a file as a URI, which escapes spaces but not plus signs, and may spell the scheme its own way."""
     scheme_and_host = "^[^/]*(//[^/]*)?"
-    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    file = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     root = F.regexp_replace(F.lit(folder), scheme_and_host, "")
     return F.substr(F.regexp_replace(file, scheme_and_host, ""), F.length(root) + 2)

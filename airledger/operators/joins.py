@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
@@ -33,12 +33,19 @@ class HotKeys:
     salts: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> "HotKeys":
-        """Estimate, from a thin draw of the keys alone, which of them have more than ``max_rows`` rows."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None, *, distinct: str | None = None
+    ) -> "HotKeys":
+        """Estimate, from a thin draw of the keys alone, which of them have more than ``max_rows`` rows.
+
+        With ``distinct``, rows that are equal in that column count once.
+        """
         max_rows = max_rows or MAX_ROWS_PER_KEY
         draws = min(_DRAWS_PER_SALT, max_rows)
-        drawn = rows.select(*keys).sample(draws / max_rows, seed=0).groupBy(_key_hash(keys)).count()
-        crowded = drawn.where(F.col("count") > draws).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+        size = F.count_distinct(distinct) if distinct else F.count("*")
+        drawn = rows.select(*keys, *filter(None, [distinct])).sample(draws / max_rows, seed=0)
+        sizes = drawn.groupBy(F.xxhash64(*keys)).agg(size.alias("size"))
+        crowded = sizes.where(F.col("size") > draws).orderBy(F.desc("size")).take(_MAX_HOT_KEYS)
         return cls({key: min(math.ceil(count / draws), _MAX_SALTS) for key, count in crowded})
 
     def __bool__(self) -> bool:
@@ -54,12 +61,9 @@ class HotKeys:
         if not self:
             return rows.join(lookup, list(keys), how)
         by_hash = F.create_map(*[F.lit(number).cast("long") for pair in self.salts.items() for number in pair])
-        salts = F.coalesce(F.try_element_at(by_hash, _key_hash(keys)), F.lit(1))
+        # Both sides hash in one type: an int and an equal long would otherwise disagree on being hot.
+        key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+        salts = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
         spread = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
         repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return spread.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    """Hashed as text, so that an int on one side of a join agrees with a long on the other."""
-    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
