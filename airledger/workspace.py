@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+type Save = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -42,6 +46,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Save]:
+    """A function that writes rows to a shared table and reads them back. The tables go when the block ends.
+
+    A table outlives any executor and is planned with its real size. The shuffle files that led to it are
+    freed as soon as it is complete, so a job of many steps needs the disk space of its largest step only.
+    """
+    with scratch_folder(spark, purpose) as folder:
+
+        def save(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            with session_option(rows.sparkSession, _FREE_SHUFFLES, "true"):
+                rows.write.parquet(path)
+            return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+        yield save
+
+
+@contextmanager
+def session_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set a Spark option for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint that outlives any executor."""
     shared_folder(rows.sparkSession)
@@ -77,6 +110,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at ``path``, or of all files under it."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, so that it means the same place in every process."""
     file_system, location = hadoop_path(spark, path)
