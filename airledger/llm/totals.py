@@ -1,0 +1,51 @@
+"""Totals of groups and running totals, handed to every row without bringing a group into one task."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from airledger.operators.joins import broadcast_if_small
+from airledger.workspace import Save
+
+type Total = tuple[Callable[[Column | str], Column], Column | str]
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of ``rows`` starts with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Total) -> DataFrame:
+    """Give each row the named totals of its group, such as ``first=(F.min, "id")``. Rows with a null key go.
+
+    A total is a sum, a minimum or a maximum. Every group is salted by ``spread_by``, in the aggregation and in
+    the join back, so only one row per salt ever meets in a task. ``rows`` is read twice and should be stored.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows))))
+    parts = salted.groupBy(*keys, "salt").agg(*[total(value).alias(name) for name, (total, value) in totals.items()])
+    whole = parts.withColumns({name: total(name).over(Window.partitionBy(*keys)) for name, (total, _) in totals.items()})
+    return salted.join(whole, [*keys, "salt"]).drop("salt")
+
+
+def with_running_total(rows: DataFrame, order: Sequence[str], weight: str, save: Save) -> DataFrame:
+    """Add ``before``, the sum of the long ``weight`` over all rows that come earlier in ``order``.
+
+    A range sort cuts the rows into even ranges. Each task sums its own, and one row per range carries the rest.
+    """
+
+    def sum_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = 0
+        for batch in batches:
+            weights = batch[weight].to_numpy()
+            yield batch.append_column("before", pa.array(carried + np.cumsum(weights) - weights))
+            carried += weights.sum()
+
+    in_order = rows.orderBy(*order).withColumn("range_no", F.spark_partition_id())
+    summed = save(in_order.mapInArrow(sum_up, f"{in_order.schema.toDDL()}, before long"))
+    sizes = summed.groupBy("range_no").agg(F.sum(weight).alias("size"))
+    carries = sizes.select("range_no", (F.sum("size").over(Window.orderBy("range_no")) - F.col("size")).alias("carry"))
+    joined = summed.join(broadcast_if_small(carries, shuffle_width(rows)), "range_no")
+    return joined.withColumn("before", F.col("before") + F.col("carry")).drop("range_no", "carry")
