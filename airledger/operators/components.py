@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import HotKeys
-from airledger.workspace import save_iteration
+from airledger.workspace import materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,11 +16,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = save_iteration(links.where(F.col("node") != F.col("root")).distinct())
-    while not _is_settled(links):
-        hubs = HotKeys.of(_ends(links), ["end"])
-        links = save_iteration(_small_star(_large_star(links, hubs), hubs))
-    return links
+    with scratch_tables(edges.sparkSession, "components") as save:
+        links = save(links.where(F.col("node") != F.col("root")).distinct())
+        while not _is_settled(links):
+            hubs = HotKeys.of(_ends(links), ["end"])
+            links = save(_small_star(_large_star(links, hubs), hubs))
+        return materialize(links)
 
 
 def _ends(links: DataFrame) -> DataFrame:
