@@ -1,6 +1,6 @@
 """Reading corpus tables, telling documents apart, and joining findings back to them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +56,26 @@ def with_findings(
     The results may use ``doc_id``, ``text``, the columns of ``findings``, which are null for a document without
     one, and ``measures``. Those are taken before the join, so that a text that is only measured is not shuffled.
     """
-    slots = [f"input_{place}" for place in range(len(docs.columns))]
-    rows = docs.select("*", "doc_id", "text").toDF(*slots, "doc_id", "text")
-    joined = rows.withColumns({**key_columns(), **(measures or {})}).join(findings, list(KEY), "left")
+    slots, rows = _out_of_the_way(docs)
+    joined = rows.withColumns(measures or {}).join(findings, list(KEY), "left")
     kept = [results.get(name.lower(), F.col(slot)).alias(name) for name, slot in zip(docs.columns, slots)]
     replaced = {name.lower() for name in docs.columns}
     return joined.select(*kept, *[value.alias(name) for name, value in results.items() if name not in replaced])
+
+
+def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each :data:`KEY` that ``keys`` lists."""
+    return on_id_and_text(docs, lambda rows: rows.join(keys, list(KEY), "left_semi").dropDuplicates(KEY))
+
+
+def on_id_and_text(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``step``, which also gets the :data:`KEY`, drop rows or change texts, but no other column, and add none."""
+    slots, rows = _out_of_the_way(docs)
+    return step(rows).select(slots).toDF(*docs.columns)
+
+
+def _out_of_the_way(docs: DataFrame) -> tuple[list[str], DataFrame]:
+    """New names for all columns but ``doc_id`` and ``text``, so that none clashes, and the rows with their key."""
+    names = map(str.lower, docs.columns)
+    slots = [name if name in ("doc_id", "text") else f"input_{place}" for place, name in enumerate(names)]
+    return slots, docs.toDF(*slots).withColumns(key_columns())

@@ -24,12 +24,27 @@ def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str],
     A total is a sum, a minimum or a maximum. Every group is salted by ``spread_by``, in the aggregation and in
     the join back, so only one row per salt ever meets in a task. ``rows`` is read twice and should be stored.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows))))
+    salted = _salted(rows, spread_by)
+    group = Window.partitionBy(*keys)
     parts = salted.groupBy(*keys, "salt").agg(*[total(value).alias(name) for name, (total, value) in totals.items()])
-    whole = parts.withColumns({name: total(name).over(Window.partitionBy(*keys)) for name, (total, _) in totals.items()})
+    whole = parts.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
     return salted.join(whole, [*keys, "salt"]).drop("salt")
 
 
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """A left join with at most one ``lookup`` row per key, salted like :func:`with_totals`.
+
+    A lookup row is repeated only for the salts that its key really has, so rare keys cost nothing extra.
+    """
+    salted = _salted(rows, spread_by)
+    repeated = salted.select(key, "salt").distinct().join(lookup, key)
+    return salted.join(repeated, [key, "salt"], "left").drop("salt")
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows))))
+
+
 def with_running_total(rows: DataFrame, order: Sequence[str], weight: str, save: Save) -> DataFrame:
     """Add ``before``, the sum of the long ``weight`` over all rows that come earlier in ``order``.
 
