@@ -1,6 +1,6 @@
 """Ready-made corpus queries: functions of ``(spark, tables)``, where ``tables`` is a folder of Parquet tables.
 
-Each applies one operator with its production settings to a whole table, and reports digests in place of texts.
+Each applies one operator with its production settings to a whole table.
 """
 
 import os
@@ -10,8 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.corpus import read_documents, read_table
+from airledger.llm.decontamination import WORD, find_contamination
+from airledger.llm.embeddings import embedding_components
 from airledger.llm.language import identify_language, train_language_model
+from airledger.llm.lines import remove_repeated_lines
+from airledger.llm.packing import pack_documents
 from airledger.llm.quality import score_quality, train_quality_model
+from airledger.llm.sharding import plan_shards
+from airledger.llm.simhash import simhash_components
+from airledger.llm.substrings import remove_repeated_substrings
 from airledger.llm.token_counts import count_tokens, load_vocabulary
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -51,3 +58,117 @@ def token_counts(spark: SparkSession, tables: str, tokenizers: str | None = None
     """The words, word pieces and unknown words of every document."""
     vocabulary = load_vocabulary(tokenizer_file(COUNTING_VOCABULARY, tokenizers))
     return count_tokens(read_documents(spark, tables), vocabulary).select("doc_id", "n_words", "n_tokens", "n_unknown")
+
+
+def shard_plan(spark: SparkSession, tables: str, shards: int = 40) -> DataFrame:
+    """The shard and slot of every document. The shards balance bytes, so adding one would move rows between all."""
+    return plan_shards(read_table(spark, tables, "documents"), shards=shards).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def packed_pieces(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in sequences of 1,024 tokens."""
+    docs = read_table(spark, tables, "documents")
+    return with_checksums(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizers))).drop("ids")
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the checksum of their ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document repeats 13 words of a benchmark item, and of which items."""
+    found = find_contamination(read_documents(spark, tables), read_table(spark, tables, "benchmark"))
+    listing = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(listing, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH texts AS (
+  SELECT true AS is_item, item_id AS id, text FROM benchmark UNION SELECT false, doc_id, text FROM documents),
+split AS (
+  SELECT is_item, id, regexp_extract_all(translate(coalesce(text, ''),
+    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '{WORD}') AS words FROM texts),
+words AS (SELECT is_item, id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
+ahead AS (
+  SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next
+  FROM words),
+windows AS (SELECT id AS item_id, next AS gram FROM ahead WHERE is_item AND len(next) = least(n, 13)),
+grams AS (
+  SELECT id, place, next[1:size] AS gram FROM ahead JOIN (SELECT DISTINCT len(gram) AS size FROM windows)
+  ON size <= len(next) WHERE NOT is_item),
+hits AS (SELECT id, item_id, unnest(range(place, place + len(gram))) AS hit FROM grams JOIN windows USING (gram)),
+found AS (
+  SELECT id, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
+    array_to_string(list_sort(list(DISTINCT item_id::VARCHAR)), ',') AS listing FROM hits GROUP BY id)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+  sha256(coalesce(listing, '')) AS items_sha256, coalesce(20 * n_hit >= len(words), false) AS contaminated
+FROM documents JOIN split ON doc_id = split.id AND NOT is_item LEFT JOIN found ON doc_id = found.id
+"""
+
+
+def substring_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document loses to strings of 100 bytes that occurred before."""
+    return remove_repeated_substrings(read_documents(spark, tables)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The classes of vectors that have one label and are linked by cosines of 0.93 or more."""
+    return embedding_components(read_table(spark, tables, "embeddings"))
+
+
+def line_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's text without the runs of three or more lines that occurred before."""
+    cleaned = remove_repeated_lines(read_documents(spark, tables))
+    return cleaned.select("doc_id", "n_lines", "n_removed", F.size("removed").cast("long").alias("n_runs"), "text")
+
+
+LINE_REMOVAL_SQL = """
+WITH split AS (SELECT DISTINCT doc_id, string_split(text, chr(10)) AS lines FROM documents WHERE text <> ''),
+lines AS (SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines))) AS number FROM split),
+filled AS (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS content FROM lines WHERE content <> ''),
+runs AS (
+  SELECT doc_id, number, max(number) OVER three AS last, list(content) OVER three AS contents FROM filled
+  WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
+later AS (
+  SELECT * FROM runs WHERE len(contents) = 3
+  QUALIFY row_number() OVER (PARTITION BY contents ORDER BY doc_id, number) > 1),
+removed AS (SELECT DISTINCT doc_id, unnest(range(number, last + 1)) AS number, true AS gone FROM later),
+marked AS (
+  SELECT *, gone AND lag(gone) OVER (PARTITION BY doc_id ORDER BY number) IS NULL AS opens
+  FROM lines LEFT JOIN removed USING (doc_id, number)),
+summed AS (
+  SELECT doc_id, count(*) AS n_lines, count(gone) AS n_removed, count(*) FILTER (opens) AS n_runs,
+    coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), '') AS kept FROM marked GROUP BY doc_id)
+SELECT doc_id, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed, 0) AS n_removed, coalesce(n_runs, 0) AS n_runs,
+  coalesce(kept, text) AS text
+FROM documents LEFT JOIN summed USING (doc_id)
+"""
+
+
+def simhash_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The fingerprint of every document, and the class that fingerprints within two bits of each other form."""
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return simhash_components(read_documents(spark, tables)).select("doc_id", digits, "component_id")
