@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airledger.functions.polylines import thin_sorted_paths
 from airledger.functions.times import HOUR, time_slot
 from airledger.operators.observations import distinct_fixes, fixes
-from airledger.workspace import materialize, save_iteration
+from airledger.workspace import materialize, scratch_tables
 
 # A stretch runs between two kept fixes of one track and reports the kept fixes later than `after`.
 _STRETCH = ["hex", "hour", "after"]
@@ -30,7 +30,7 @@ def simplify_tracks(snapshots: DataFrame, tolerance: float = 0.005, max_fixes_in
     if fixes(snapshots).groupBy("hex", hour).count().where(F.col("count") > max_fixes_in_task).isEmpty():
         kept = _thin_in_tasks(points, tolerance)
     else:
-        kept = _split_and_thin(save_iteration(points), tolerance, max(max_fixes_in_task, 2))
+        kept = _split_and_thin(points, tolerance, max(max_fixes_in_task, 2))
     captured_at = F.timestamp_micros("micros").alias("captured_at")
     return kept.where(F.col("micros") > F.col("after")).select("snapshot_id", "hex", captured_at, "dropped_before")
 
@@ -38,13 +38,15 @@ def simplify_tracks(snapshots: DataFrame, tolerance: float = 0.005, max_fixes_in
 def _split_and_thin(points: DataFrame, tolerance: float, max_fixes: int) -> DataFrame:
     """Each pass hands the short stretches to tasks, and finishes or halves the long ones."""
     kept = []
-    while not points.isEmpty():
-        too_long = materialize(points.groupBy(*_STRETCH).count().where(F.col("count") > max_fixes))
-        kept.append(_thin_in_tasks(points.join(too_long, _STRETCH, "left_anti"), tolerance))
-        verdicts = materialize(_worst_fixes(points.join(too_long, _STRETCH, "left_semi")))
-        kept.append(_ends_only(verdicts.where(F.col("error") <= tolerance)))
-        points = save_iteration(_split(points, verdicts.where(F.col("error") > tolerance)))
-    return reduce(DataFrame.unionByName, kept)
+    with scratch_tables(points.sparkSession, "simplification") as save:
+        points = save(points)
+        while not points.isEmpty():
+            too_long = save(points.groupBy(*_STRETCH).count().where(F.col("count") > max_fixes))
+            kept.append(_thin_in_tasks(points.join(too_long, _STRETCH, "left_anti"), tolerance))
+            verdicts = save(_worst_fixes(points.join(too_long, _STRETCH, "left_semi")))
+            kept.append(_ends_only(verdicts.where(F.col("error") <= tolerance)))
+            points = save(_split(points, verdicts.where(F.col("error") > tolerance)))
+        return materialize(reduce(DataFrame.unionByName, kept))
 
 
 def _thin_in_tasks(points: DataFrame, tolerance: float) -> DataFrame:

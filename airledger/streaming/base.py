@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.sinks.tables import VersionedTable
+from airledger.workspace import short_lived_checkpoints
 
 
 class StreamJob:
@@ -53,5 +54,6 @@ class StreamJob:
             # Stateful operators save their state only if their output is read.
             rows.write.format("noop").mode("append").save()
         else:
-            self.commit(rows, str(batch_id))
+            with short_lived_checkpoints():
+                self.commit(rows, str(batch_id))
             self.table.discard_own_history()

@@ -1,17 +1,25 @@
 """Shared storage for intermediate results, and lookups on whichever file system a path names."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 type Save = Callable[[DataFrame], DataFrame]
 
+# The file systems and paths of the checkpoints that this process has made: outside any block, and in the current one.
+_lasting_checkpoints: list[tuple[JavaObject, JavaObject]] = []
+_own_checkpoints = ContextVar("own_checkpoints", default=_lasting_checkpoints)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -76,20 +84,39 @@ def session_option(spark: SparkSession, name: str, value: str) -> Iterator[None]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a reliable checkpoint that outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, into a reliable checkpoint that outlives any executor.
 
+    The checkpoint is removed when Spark finds that no plan refers to it any more, and at the latest when
+    the process ends or the enclosing :func:`short_lived_checkpoints` does.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    spark.sparkContext._conf.setIfMissing(_FREE_CHECKPOINTS, "true")
+    stored = rows.checkpoint()
+    _own_checkpoints.get().append(hadoop_path(spark, stored._jdf.logicalPlan().rdd().getCheckpointFile().get()))
+    return stored
 
-def save_iteration(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for the state of a loop: write ``rows`` to a shared table and read it back.
 
-    A checkpoint inherits the planner's size estimate, which every self-join squares, until after a
-    dozen passes planning stalls on the arithmetic alone. A table is planned with its real size.
-    """
-    folder = new_folder(rows.sparkSession, "iteration")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def short_lived_checkpoints() -> Iterator[None]:
+    """Remove, when the block ends, the checkpoints made in it. For steps that leave all their results in tables."""
+    made = []
+    outer = _own_checkpoints.set(made)
+    try:
+        yield
+    finally:
+        _own_checkpoints.reset(outer)
+        _remove_checkpoints(made)
+
+
+def _remove_checkpoints(made: list[tuple[JavaObject, JavaObject]]) -> None:
+    """Failing to free space must not fail a job, nor hide the error that ended it."""
+    with suppress(Py4JError, ConnectionError):
+        for file_system, own_folder in made:
+            file_system.delete(own_folder, True)
+
+
+atexit.register(_remove_checkpoints, _lasting_checkpoints)
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
