@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.json_values import json_type, with_parsed_json
+from airledger.functions.json_values import json_type, with_json_members
 from airledger.functions.text import description
 from airledger.functions.times import SECOND, floor_div, micros_between, time_slot, utc_day
 from airledger.operators.observations import recency, sightings
@@ -38,7 +38,7 @@ def fallback_usage(snapshots: DataFrame) -> DataFrame:
 
 def json_key_profile(snapshots: DataFrame) -> DataFrame:
     """Every top-level key of the JSON column and type of value under it: how often, since and until when."""
-    members = with_parsed_json(snapshots, "members", F.col("snapshot"), "map<string, variant>")
+    members = with_json_members(snapshots, "members", F.col("snapshot"))
     return (
         members.select("stored_at", F.explode_outer("members").alias("json_key", "value"))
         .where(F.col("json_key").isNotNull())

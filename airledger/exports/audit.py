@@ -53,7 +53,7 @@ def _contents(spark: SparkSession, folder: str) -> DataFrame:
     )
     is_whole = (F.count("now") == 1) & (F.count("entry") == F.count("*") - 1) & (F.count_if("closes") == 1)
     return (
-        with_parsed_json(cuts, "entry", F.col("entry"), "struct<hex: string>")
+        with_parsed_json(cuts, "entry", F.col("entry"), "hex: string")
         .groupBy("uri")
         .agg(
             is_whole.alias("is_whole"),

@@ -1,28 +1,56 @@
 """Strict parsing of JSON text and typed access to loosely typed values."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.text import matches
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_LENGTH = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_ANY_LENGTH}
+_REPEATED_KEYS_OPTION = "spark.sql.variant.allowDuplicateKeys"
 _DECIMAL_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 # How Spark prints the JSON values, other than strings, that stand for "nothing here".
 _BLANK_VALUES = ("0", "0.0", "-0.0", "false", "[]", "{}")
 
+# Spark's parsers stop after the first value and ignore what follows. So a text is parsed as the first element of
+# an array, and is whole only if this marker comes back as the second. It is drawn anew, so no text can forge it.
+_END = f"end_{uuid.uuid4().hex}"
+
 
-def with_parsed_json(rows: DataFrame, name: str, text: Column, value_type: str) -> DataFrame:
-    """Add ``text`` parsed as ``value_type``, or null unless the whole text is one such JSON value.
+def with_parsed_json(rows: DataFrame, name: str, text: Column, members: str) -> DataFrame:
+    """Add ``text`` parsed as a struct of ``members``, or null unless the whole text is one such JSON object.
 
-    Spark's parsers stop after the first value and ignore what follows it. Parsing the text as the
-    first of two array elements exposes such leftovers. The result passes through a one-row generator,
-    because the optimizer would otherwise copy the parse into every later filter that depends on it.
+    Of a repeated key the last value counts. The result passes through a one-row generator, because the
+    optimizer would otherwise copy the parse into every later filter that depends on it.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{value_type}>", _STRICT)
-    once = rows.withColumn(name, F.explode_outer(F.array(parsed)))
-    is_whole = (F.size(name) == 2) & F.get(name, 1).isNull()
-    return once.withColumn(name, F.when(is_whole, F.get(name, 0)))
+    parsed = _parse_before(text, f'{{"{_END}":true}}', f"struct<{members}, {_END}: boolean>")
+    is_whole = (F.size(name) == 2) & F.get(name, 1)[_END]
+    return _with_once(rows, name, parsed).withColumn(name, F.when(is_whole, F.get(name, 0)))
+
+
+def with_json_members(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Like :func:`with_parsed_json` for unknown keys: add a map from each of them to its value as a variant."""
+    is_whole = (F.size(name) == 2) & (F.get(name, 1).try_cast("string") == _END)
+    members = F.when(is_whole, F.get(name, 0).try_cast("map<string, variant>"))
+    return _with_once(rows, name, _parse_before(text, f'"{_END}"', "variant")).withColumn(name, members)
+
+
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value of any type."""
+    return F.slice(_parse_before(text, f'"{_END}"', "string"), 2, 2).eqNullSafe(F.array(F.lit(_END)))
+
+
+def _parse_before(text: Column, marker: str, value_type: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), f"array<{value_type}>", _STRICT)
+
+
+def _with_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    # A variant refuses a repeated key unless the session allows it; there is no option for a single parse.
+    rows.sparkSession.conf.set(_REPEATED_KEYS_OPTION, "true")
+    return rows.withColumn(name, F.explode_outer(F.array(parsed)))
 
 
 def loose_text(printed: Column, json_text: Column, key: str) -> Column:
@@ -31,7 +59,7 @@ def loose_text(printed: Column, json_text: Column, key: str) -> Column:
     ``printed`` is that value read as a string, in which ``0`` and ``"0"`` look alike. Only for such
     look-alikes is ``json_text`` read again to find the type.
     """
-    is_string = F.schema_of_variant(F.from_json(json_text, f"`{key}` variant")[key]) == "STRING"
+    is_string = F.schema_of_variant(F.from_json(json_text, f"`{key}` variant", _STRICT)[key]) == "STRING"
     return F.when((printed != "") & (~printed.isin(*_BLANK_VALUES) | is_string), printed)
 
 

@@ -34,7 +34,7 @@ def _rules(parsed: Column) -> dict[str, Column]:
 def with_broken_rules(snapshots: DataFrame) -> DataFrame:
     """Add ``broken_rules``: the names of the rules that each snapshot breaks, judged as it is stored."""
     names = [F.when(is_broken, name) for name, is_broken in _rules(F.col("parsed")).items()]
-    parsed = with_parsed_json(snapshots, "parsed", F.col("snapshot"), "struct<icao: variant>")
+    parsed = with_parsed_json(snapshots, "parsed", F.col("snapshot"), "icao: variant")
     return parsed.withColumn("broken_rules", F.array_compact(F.array(*names))).drop("parsed")
 
 

@@ -37,7 +37,7 @@ def parse_snapshot_json(snapshots: DataFrame, fields: Sequence[str], *, only_wit
     if only_with_gaps:
         text = F.when(reduce(or_, [column_value(field).isNull() for field in fields]), text)
     members = ", ".join(f"{field}: string" for field in fields)
-    return with_parsed_json(snapshots, PARSED, text, f"struct<{members}>")
+    return with_parsed_json(snapshots, PARSED, text, members)
 
 
 def column_value(field: str) -> Column:

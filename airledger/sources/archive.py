@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.json_values import strict_number, strict_text, with_parsed_json
+from airledger.functions.json_values import is_json, strict_number, strict_text, with_parsed_json
 from airledger.functions.text import matches
 from airledger.schemas import ENTRY_SCHEMA
 from airledger.settings import DEFAULT_PREFIX
 from airledger.workspace import qualified
 
 # Values are read as variants, so that one of the wrong type spoils nothing but itself.
-DOCUMENT_SCHEMA = "struct<now: variant, messages: variant, aircraft: array<variant>>"
+DOCUMENT_SCHEMA = "now: variant, messages: variant, aircraft: array<variant>"
 
 
 def read_document_folder(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
@@ -41,11 +41,9 @@ def document_kind(prefix: str = DEFAULT_PREFIX) -> Column:
 
 def parse_documents(files: DataFrame) -> DataFrame:
     """Add ``is_json``, and ``now``, ``messages`` and ``aircraft``, each null unless of its declared type."""
-    parsed = with_parsed_json(files, "document", F.col("body"), DOCUMENT_SCHEMA)
-    not_an_object = F.when(F.col("document").isNull(), F.concat(F.lit("["), "body", F.lit("]")))
-    return with_parsed_json(parsed, "other_values", not_an_object, "array<string>").select(
+    return with_parsed_json(files, "document", F.col("body"), DOCUMENT_SCHEMA).select(
         *files.columns,
-        (F.col("document").isNotNull() | F.array_size("other_values").eqNullSafe(1)).alias("is_json"),
+        (F.col("document").isNotNull() | is_json(F.col("body"))).alias("is_json"),
         strict_number(F.col("document.now")).alias("now"),
         strict_number(F.col("document.messages")).alias("messages"),
         F.col("document.aircraft").alias("aircraft"),
