@@ -8,54 +8,59 @@ from pyspark.sql import functions as F
 from airledger.functions.times import utc_day
 from airledger.operators.observations import newest_rows, sightings
 from airledger.sinks.tables import VersionedTable, upsert_by
-from airledger.workspace import materialize
+from airledger.workspace import materialize, short_lived_checkpoints
 
 # The time and the id come first, so that the greater of two states is the newer one.
 _STATE = ("captured_at", "snapshot_id", "callsign", "altitude", "lat", "lon")
-_SCHEMA = (
-    "hex string, snapshot_id long, captured_at timestamp, callsign string, altitude int, lat double, lon double, "
-    "writes long, snapshots long"
-)
+_ROW = "hex string, snapshot_id long, captured_at timestamp, callsign string, altitude int, lat double, lon double"
 
 
 class AircraftStates:
     """One row per aircraft: its newest snapshot, how many batches wrote it, and its count of snapshots.
 
-    A batch is all snapshots of one finished UTC day of ``stored_at``.
+    A batch is all snapshots stored so far on one UTC day. What each batch offered for an aircraft is kept
+    beside the states, so that a day can be merged while it is unfinished, and again once it has grown.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, folder, _SCHEMA, merge=upsert_by("hex"))
+        states, offers = f"{_ROW}, writes long, snapshots long", f"{_ROW}, snapshots long, arrival_day date"
+        self._table = VersionedTable(spark, f"{folder}/states", states, merge=upsert_by("hex"))
+        self._offers = VersionedTable(spark, f"{folder}/offers", offers, merge=upsert_by("hex", "arrival_day"))
 
     def read(self) -> DataFrame:
         """The states as of the last merged batch."""
         return self._table.read()
 
     def merge_batches(self, snapshots: DataFrame) -> None:
-        """Merge the batches in ``snapshots`` that are not merged yet, oldest first, each as one change.
+        """Merge the batches in ``snapshots`` that are new or have grown, oldest first, each as one change.
 
         One pass works out what every batch changes. Each is then stored as those changed rows alone,
         so the cost of a batch does not include rewriting the aircraft that it did not see.
         """
-        merged_days = [date.fromisoformat(batch) for batch in self._table.batches()]
-        waiting = sightings(snapshots).select("hex", *_STATE, utc_day("stored_at").alias("arrival_day"))
-        waiting = waiting.where(~F.col("arrival_day").isin(merged_days))
-        changes = materialize(self._states_after(newest_rows(waiting, ["hex", "arrival_day"], snapshots=F.count("*"))))
-        for (day,) in sorted(changes.select("arrival_day").distinct().collect()):
-            self._table.append(changes.where(F.col("arrival_day") == day), day.isoformat())
-
-    def _states_after(self, batches: DataFrame) -> DataFrame:
-        """Each aircraft's state after each batch that has it. Its stored row, which has no day, goes first."""
-        in_order = Window.partitionBy("hex").orderBy(F.asc_nulls_first("arrival_day"))
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-        offered = F.struct(*_STATE)
-        wins = (offered == F.col("state")).cast("long")
-        totals = {"writes": F.coalesce("writes", wins), "snapshots": F.col("snapshots")}
-        return (
-            self.read()
-            .unionByName(batches, allowMissingColumns=True)
-            .withColumn("state", F.max(offered).over(so_far))
-            .withColumns({name: F.sum(share).over(so_far) for name, share in totals.items()})
-            .where(F.col("arrival_day").isNotNull())
-            .select("arrival_day", "hex", "state.*", *totals)
-        )
+        rows = sightings(snapshots).select("hex", *_STATE, utc_day("stored_at").alias("arrival_day"))
+        merged, sizes = self._merged_sizes(), sorted(rows.groupBy("arrival_day").count().collect())
+        waiting = {day: size for day, size in sizes if size > merged.get(day, 0)}
+        if not waiting:
+            return
+        is_waiting = F.col("arrival_day").isin(*waiting)
+        self._offers.append(newest_rows(rows.where(is_waiting), ["hex", "arrival_day"], snapshots=F.count("*")))
+        offers = self._offers.read().join(self._offers.read_last_batch(), "hex", "left_semi")
+        with short_lived_checkpoints():
+            changes = materialize(_states_after(offers, max(merged, default=min(waiting))).where(is_waiting))
+            for day, size in waiting.items():
+                self._table.append(changes.where(F.col("arrival_day") == day), f"{day}_{size}")
+
+    def _merged_sizes(self) -> dict[date, int]:
+        """The most snapshots that each day has had when it was merged; the batches are named by both."""
+        names = (batch.split("_") for batch in self._table.batches())
+        return dict(sorted((date.fromisoformat(day), int(size)) for day, size in names))
+
+
+def _states_after(offers: DataFrame, merged_until: date) -> DataFrame:
+    """Each aircraft's state after each batch that has it. The days up to ``merged_until`` always count."""
+    offered = F.struct(*_STATE)
+    wins = offered == F.max(offered).over(Window.partitionBy("hex").orderBy("arrival_day"))
+    so_far = Window.partitionBy("hex").orderBy(F.greatest("arrival_day", F.lit(merged_until)))
+    totals = {"state": F.max(offered), "writes": F.count_if("wins"), "snapshots": F.sum("snapshots")}
+    summed = offers.withColumn("wins", wins).withColumns({name: total.over(so_far) for name, total in totals.items()})
+    return summed.select("arrival_day", "hex", "state.*", "writes", "snapshots")

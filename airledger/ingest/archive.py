@@ -1,5 +1,7 @@
 """Checking exported documents, loading their entries, and merging them into a lifetime register."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from airledger.functions.text import matches
 from airledger.functions.times import epoch_seconds
 from airledger.operators.observations import sightings
 from airledger.settings import DEFAULT_PREFIX
-from airledger.sinks.tables import VersionedTable, publish, upsert_by
+from airledger.sinks.tables import VersionedTable, publish
 from airledger.sources.archive import document_kind, entry_field, file_name, parse_documents, verdict
 
 _LOADED_KEYS = ("flight", "r", "t", "desc", "squawk", "alt_baro", "baro_rate", "gs", "track", "lat", "lon")
+_ENTRY_COLUMNS = ("path", "entry_no", "hex", *_LOADED_KEYS, "observed_epoch")
 
 
 def validate_archive(files: DataFrame, folder: str) -> DataFrame:
@@ -45,41 +48,53 @@ def _with_refusals(files: DataFrame) -> DataFrame:
     return parse_documents(files).withColumn("reason", reason)
 
 
-def archived_entries(files: DataFrame) -> DataFrame:
-    """A typed row for each entry that names an aircraft, from all files that can be loaded."""
-    entry = F.col("entry")
+def _entries_and_refusals(files: DataFrame) -> DataFrame:
+    """A typed row for each entry that names an aircraft, and one with a ``reason`` for each file that is refused."""
+    entry, is_refused = F.col("entry"), F.col("reason").isNotNull()
+    evidence = ("modified_at", "body")
+    entries = F.posexplode_outer(F.when(~is_refused, F.col("aircraft"))).alias("place", "entry")
     return (
         _with_refusals(files)
-        .where(F.col("reason").isNull())
-        .select("path", "now", F.posexplode("aircraft").alias("place", "entry"))
+        .withColumns({name: F.when(is_refused, F.col(name)) for name in evidence})
+        .select("path", "now", "reason", *evidence, entries)
         .select(
             "path",
             (F.col("place") + 1).cast("long").alias("entry_no"),
             F.lower(entry_field(entry, "hex")).alias("hex"),
             *[entry_field(entry, key).alias(key) for key in _LOADED_KEYS],
             (F.col("now") - entry_field(entry, "seen")).alias("observed_epoch"),
+            "reason",
+            *evidence,
         )
-        .where(F.col("hex") != "")
+        .where((F.col("hex") != "") | is_refused)
     )
 
 
+def archived_entries(files: DataFrame) -> DataFrame:
+    """A typed row for each entry that names an aircraft, from all files that can be loaded."""
+    return _entries_and_refusals(files).where(F.col("reason").isNull()).select(*_ENTRY_COLUMNS)
+
+
 def load_archive(files: DataFrame, folder: str) -> DataFrame:
-    """Store the entries in ``entries``, and the files that cannot be loaded in ``quarantine``. No shuffle."""
-    refused = _with_refusals(files).where(F.col("reason").isNotNull())
-    publish(refused.select(*files.columns, "reason"), f"{folder}/quarantine")
-    return publish(archived_entries(files), f"{folder}/entries")
+    """Store the entries under ``outcome=loaded`` and return them. Refused files go under ``outcome=quarantined``.
+
+    Both come from one write, so every body is parsed once. No shuffle.
+    """
+    outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined")
+    stored = publish(_entries_and_refusals(files).withColumn("outcome", outcome), folder, partition_by=["outcome"])
+    return stored.where(F.col("outcome") == "loaded").select(*_ENTRY_COLUMNS)
 
 
 class AircraftRegister:
     """Every aircraft ever seen, in old documents or in the snapshot table.
 
-    The figures of each source are stored apart and replaced by that source's next merge, so merging
-    can be repeated, in any order. An aircraft stays registered after a source has forgotten it.
+    The figures of each source are stored apart. A later merge can only widen an aircraft's time span and raise
+    its counts, so merging can be repeated, in any order, and nothing is lost when a source is pruned.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "hex string, origin string, documents long, snapshots long, first_epoch double, last_epoch double"
-        self._table = VersionedTable(spark, folder, schema, merge=upsert_by("hex", "origin"))
+        self._table = VersionedTable(spark, folder, schema, merge=_widest_figures)
 
     def merge_archive(self, files: DataFrame) -> None:
         """Enter the dated entries of a whole archive."""
@@ -100,16 +115,20 @@ class AircraftRegister:
     def read(self) -> DataFrame:
         """One row per aircraft; ``origin`` is ``archive``, ``database`` or ``both``."""
         origin = F.when(F.count("*") > 1, "both").otherwise(F.min("origin"))
-        return self._table.read().groupBy("hex").agg(origin.alias("origin"), *_lifetime_figures())
+        return self._table.read().groupBy("hex").agg(origin.alias("origin"), *_lifetime_figures(F.sum))
 
     def _merge(self, origin: str, figures: DataFrame) -> None:
-        self._table.append(figures.groupBy("hex").agg(*_lifetime_figures()).withColumn("origin", F.lit(origin)))
+        self._table.append(figures.groupBy("hex").agg(*_lifetime_figures(F.sum)).withColumn("origin", F.lit(origin)))
+
+
+def _widest_figures(merges: DataFrame) -> DataFrame:
+    return merges.groupBy("hex", "origin").agg(*_lifetime_figures(F.max))
 
 
-def _lifetime_figures() -> list[Column]:
+def _lifetime_figures(combine_counts: Callable[[str], Column]) -> list[Column]:
     return [
-        F.sum("documents").alias("documents"),
-        F.sum("snapshots").alias("snapshots"),
+        combine_counts("documents").alias("documents"),
+        combine_counts("snapshots").alias("snapshots"),
         F.min("first_epoch").alias("first_epoch"),
         F.max("last_epoch").alias("last_epoch"),
     ]

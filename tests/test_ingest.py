@@ -98,6 +98,22 @@ def test_aircraft_states_resume_at_the_first_unmerged_batch(spark, awkward, tmp_
     assert_same_rows(AircraftStates(spark, str(tmp_path)).read(), run_sql(AIRCRAFT_STATE_UPSERT_SQL, awkward))
 
 
+def test_days_that_grow_after_their_merge_end_up_as_if_merged_once(spark, tmp_path):
+    morning = [snapshot(1, "ABC123", at("03-01 10:00")), snapshot(2, "ABC123", at("03-02 10:00"))]
+    dated_ahead = snapshot(3, "ABC123", at("03-02 12:00"), stored_at=at("03-01 20:00"))
+    whole = [*morning, dated_ahead, snapshot(4, "DEF456", at("03-02 20:00"))]
+
+    def merged(rows):
+        states = AircraftStates(spark, str(tmp_path))
+        states.merge_batches(frame(spark, schemas.SNAPSHOTS, rows))
+        return rows_of(states.read(), "hex", "snapshot_id", "writes", "snapshots")
+
+    assert merged(morning) == [("abc123", 2, 2, 2)]
+    assert merged(whole) == [("abc123", 3, 1, 3), ("def456", 4, 1, 1)]
+    files = set(tmp_path.rglob("*"))
+    assert merged(whole) == merged(morning) and set(tmp_path.rglob("*")) == files
+
+
 def test_every_snapshot_is_accepted_or_quarantined_unchanged(spark, awkward, tmp_path):
     snapshots = TableFolder(spark, awkward).snapshots()
     accepted, quarantine = validate_snapshots(snapshots, str(tmp_path))
@@ -136,7 +152,7 @@ def test_files_that_cannot_be_loaded_are_quarantined_with_the_reason(spark, tmp_
     }
     files = [{"path": path, "modified_at": at("02-01 00:00"), "body": body} for path, body in bodies.items()]
     assert load_archive(frame(spark, schemas.ARCHIVE, files), str(tmp_path)).isEmpty()
-    assert rows_of(read_published(spark, str(tmp_path / "quarantine")), "path", "reason") == [
+    assert rows_of(read_published(spark, str(tmp_path)).where("outcome = 'quarantined'"), "path", "reason") == [
         ("a/aircraft_2.json", "unreadable"),
         ("a/aircraft_3.json", "bad_shape"),
         ("a/aircraft_4.json.tmp", "not_a_document"),
@@ -149,3 +165,12 @@ def test_the_register_takes_its_sources_in_any_order_and_repeatedly(spark, awkwa
         register.merge_snapshots(source.snapshots())
         register.merge_archive(source.read(schemas.ARCHIVE))
     assert_same_rows(register.read(), run_sql(ARCHIVE_MERGE_SQL, awkward))
+
+
+def test_the_register_remembers_what_a_pruned_source_has_forgotten(spark, tmp_path):
+    rows = [snapshot(hour, "ABC123", at(f"03-01 {hour}:00")) for hour in (10, 20, 22)]
+    register = AircraftRegister(spark, str(tmp_path))
+    for remaining in (rows[:2], rows[2:]):
+        register.merge_snapshots(frame(spark, schemas.SNAPSHOTS, remaining))
+    span = (at("03-01 10:00").timestamp(), at("03-01 22:00").timestamp())
+    assert rows_of(register.read(), "first_epoch", "last_epoch") == [span]
