@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.text import non_empty
-from airledger.functions.times import SECOND, micros_between, time_slot
+from airledger.functions.times import DAY, SECOND, micros_between, time_slot
 from airledger.operators.calendar import gaps_by_period
 from airledger.operators.observations import sightings
 from airledger.operators.payloads import attach_message_counts, total_messages
@@ -62,7 +62,7 @@ def session_overlaps(sessions: DataFrame, snapshots: DataFrame, messages: DataFr
         )
     )
     bounds = pairs.select(F.explode(F.array("window_start", "window_end")).alias("window_end")).distinct()
-    between = with_previous(bounds, keys=[], order=["window_end"])
+    between = with_previous(bounds, keys=[], order=["window_end"], slice_width=DAY)
     stretches = TimeWindows(
         materialize(between.select(F.col("previous.window_end").alias("window_start"), "window_end")), ["window_start"]
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.analytics.tracks import aircraft_bursts
 from airledger.functions.times import micros_between, utc_day
 from airledger.operators.observations import sightings
 from airledger.operators.sequences import with_previous
@@ -65,7 +66,7 @@ def update_intervals(snapshots: DataFrame, max_gap: int = VISIT_GAP) -> DataFram
     percentiles = F.percentile_approx("interval", [percent / 100 for percent in percents], _PERCENTILE_ACCURACY)
     estimates = [F.col("percentiles")[place].alias(f"p{percent}_micros") for place, percent in enumerate(percents)]
     return (
-        with_previous(instants, keys=["hex"], order=["captured_at"])
+        with_previous(instants, keys=["hex"], order=["captured_at"], bursts=aircraft_bursts(snapshots))
         .withColumn("interval", micros_between("previous.captured_at", "captured_at"))
         .where(F.col("interval") <= max_gap)
         .groupBy(utc_day("captured_at").alias("utc_day"))

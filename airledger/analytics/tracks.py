@@ -1,14 +1,14 @@
 """The paths that aircraft flew, where they left and reached the ground, and the moves that cannot be real."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.geo import haversine_km
-from airledger.functions.times import HOUR, micros_between
-from airledger.operators.observations import distinct_fixes
-from airledger.operators.sequences import with_previous
+from airledger.functions.times import HOUR, MINUTE, SECOND, floor_div, micros_between
+from airledger.operators.observations import distinct_fixes, sightings
+from airledger.operators.sequences import Bursts, with_previous
 from airledger.operators.sessions import ended_session_windows
 from airledger.operators.spells import VISIT_GAP
 from airledger.sinks.tables import publish
@@ -19,11 +19,16 @@ JUMP_KMH = 2000.0
 _TRACK = ["session_id", "hex"]
 
 
-def with_legs(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def aircraft_bursts(snapshots: DataFrame) -> Bursts:
+    """The slices in which one aircraft sends too many snapshots for one task."""
+    return Bursts.of(sightings(snapshots), ["hex"], "captured_at")
+
+
+def with_legs(points: DataFrame, keys: Sequence[str], bursts: Bursts) -> DataFrame:
     """Add the ``distance_km`` from each point's predecessor and the ``speed_kmh`` that it implies."""
     distance = haversine_km(F.col("previous.lat"), F.col("previous.lon"), F.col("lat"), F.col("lon"))
     hours = micros_between("previous.captured_at", "captured_at") / float(HOUR)
-    legs = with_previous(points, keys=keys, order=["captured_at"]).withColumn("distance_km", distance)
+    legs = with_previous(points, keys=keys, order=["captured_at"], bursts=bursts).withColumn("distance_km", distance)
     return legs.withColumn("speed_kmh", F.try_divide("distance_km", hours))
 
 
@@ -35,13 +40,47 @@ def is_jump() -> Column:
 def position_jumps(snapshots: DataFrame) -> DataFrame:
     """The fixes that lie further from the aircraft's preceding one than it can have flown."""
     return (
-        with_legs(distinct_fixes(snapshots), ["hex"])
+        with_legs(distinct_fixes(snapshots), ["hex"], aircraft_bursts(snapshots))
         .where(is_jump())
         .withColumn("previous_snapshot_id", F.col("previous.snapshot_id"))
         .select("snapshot_id", "hex", "previous_snapshot_id", "distance_km", "speed_kmh")
     )
 
 
+def resample_tracks(snapshots: DataFrame, step: int = 10 * SECOND, max_gap: int = MINUTE) -> DataFrame:
+    """Each aircraft's position at the multiples of ``step`` microseconds, for playback on a common clock.
+
+    A fix at such an instant is taken as it is. Between two fixes at most ``max_gap`` apart, the position
+    and the altitude are ``interpolated``, the short way round the globe. Nothing is extrapolated.
+    """
+    points = distinct_fixes(snapshots, ["altitude"]).drop("snapshot_id")
+    legs = with_previous(points, keys=["hex"], order=["captured_at"], bursts=aircraft_bursts(snapshots))
+    start, end = F.unix_micros("previous.captured_at"), F.unix_micros("captured_at")
+    first = floor_div(F.when(end - start <= max_gap, start).otherwise(end - 1), step) + 1
+    last = floor_div(end, step)
+    ticks = legs.where(first <= last).withColumn("tick", F.explode(F.sequence(first, last)))
+    sampled = F.col("tick") * step
+    is_between = sampled < end
+
+    def value(name: str, wrap: Callable[[Column], Column] = lambda number: number) -> Column:
+        before, after = F.col(f"previous.{name}").cast("double"), F.col(name).cast("double")
+        between = wrap(before + wrap(after - before) * ((sampled - start) / (end - start)))
+        return F.when(is_between, between).otherwise(after).alias(name)
+
+    return ticks.select(
+        "hex",
+        F.timestamp_micros(sampled).alias("sampled_at"),
+        is_between.alias("interpolated"),
+        value("lat"),
+        value("lon", _within_half_turn),
+        value("altitude"),
+    )
+
+
+def _within_half_turn(degrees: Column) -> Column:
+    return degrees - F.when(degrees > 180, 360).when(degrees < -180, -360).otherwise(0)
+
+
 def takeoffs_and_landings(snapshots: DataFrame, max_altitude: int = 3_000, max_gap: int = VISIT_GAP) -> DataFrame:
     """One row for each change between ground and air, with the time and place of its fix on the ground.
 
@@ -56,7 +95,7 @@ def takeoffs_and_landings(snapshots: DataFrame, max_altitude: int = 3_000, max_g
         for name in ("snapshot_id", "captured_at", "lat", "lon")
     ]
     return (
-        with_legs(points, ["hex"])
+        with_legs(points, ["hex"], aircraft_bursts(snapshots))
         .where((F.least(before, after) <= 0) & F.greatest(before, after).between(1, max_altitude))
         .where((micros_between("previous.captured_at", "captured_at") <= max_gap) & ~is_jump())
         .select("hex", F.when(is_landing, "landing").otherwise("takeoff").alias("movement"), *on_ground)
@@ -70,7 +109,7 @@ def export_session_tracks(snapshots: DataFrame, sessions: DataFrame, folder: str
     """
     point = ["captured_at", "lat", "lon", "altitude", "snapshot_id"]
     inside = ended_session_windows(sessions).assign(distinct_fixes(snapshots, ["altitude"]), "captured_at")
-    numbered = with_legs(inside.select(*_TRACK, *point), _TRACK).select(
+    numbered = with_legs(inside.select(*_TRACK, *point), _TRACK, aircraft_bursts(snapshots)).select(
         *_TRACK, F.col("place").alias("point_no"), *point, "distance_km"
     )
     filed = numbered.hint("rebalance", "session_id").sortWithinPartitions(*_TRACK, "point_no")

@@ -1,9 +1,9 @@
 """Scoring visits by how unlike normal traffic they are, to hold back spoofed or garbled aircraft."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.analytics.tracks import is_jump, with_legs
+from airledger.analytics.tracks import aircraft_bursts, is_jump, with_legs
 from airledger.functions.geo import on_globe
 from airledger.functions.times import MINUTE, SECOND, micros_between
 from airledger.models.motion import MAX_ALTITUDE, MAX_SPEED, MAX_VERTICAL_RATE, plausible_motion
@@ -24,7 +24,11 @@ LEAST_SPREAD = {
     "unusual_speed": 40.0,
 }
 
-# Imagined sound reports added to every visit, so that one glitch does not condemn a short one.
+# The measures that are zero in sound traffic, and so need no other visits as a yardstick.
+_FAULTS = ("impossible_values", "position_jumps")
+_MIN_VISITS_PER_BAND = 10
+
+# Imagined sound reports added to a visit that has a real one, so that one glitch does not condemn a short visit.
 _BENEFIT_OF_DOUBT = 5
 _SPREAD_PER_QUARTILE_RANGE = 1 / 1.349
 
@@ -39,7 +43,7 @@ def visit_measures(snapshots: DataFrame) -> DataFrame:
     is_measurable = minutes.between(SECOND / MINUTE, 2) & ~is_jump()
     climb = (F.col("altitude").cast("double") - F.col("previous.altitude")) / minutes
     legs = (
-        with_legs(distinct_fixes(snapshots, ["altitude", "speed", "vertical_rate"]), ["hex"])
+        with_legs(distinct_fixes(snapshots, ["altitude", "speed", "vertical_rate"]), ["hex"], aircraft_bursts(snapshots))
         .where(minutes <= VISIT_GAP / MINUTE)
         .select(
             "hex",
@@ -60,7 +64,7 @@ def visit_measures(snapshots: DataFrame) -> DataFrame:
     )
 
     def share(flag: str) -> Column:
-        return F.count_if(flag) / (F.count(flag) + _BENEFIT_OF_DOUBT)
+        return F.when(F.bool_and(flag), 1.0).otherwise(F.count_if(flag) / (F.count(flag) + _BENEFIT_OF_DOUBT))
 
     def median(name: str) -> Column:
         return F.percentile_approx(name, 0.5, 100)
@@ -85,14 +89,17 @@ def score_visits(snapshots: DataFrame, threshold: float = 6.0) -> DataFrame:
 
     Normal is the median of each measure among visits at a similar altitude. A visit's score is its
     distance from that, in units of the robust spread, so the anomalies do not distort the yardstick.
+    Where an altitude has few visits, all visits are the yardstick. Impossible values and jumps are measured
+    against zero, and a visit that has nothing but either of them is always held back.
     """
     band = F.coalesce(F.floor(F.col("altitude") / ALTITUDE_BAND), F.lit(-1))
     visits = materialize(visit_measures(snapshots).withColumn("band", band))
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in LEAST_SPREAD]
     # There is one row for each altitude band up to MAX_ALTITUDE, and one for visits without an altitude.
-    normal = F.broadcast(visits.groupBy("band").agg(*quartiles))
+    normal = F.broadcast(_yardsticks(visits))
 
     def deviation(name: str) -> Column:
+        if name in _FAULTS:
+            return F.col(name) / LEAST_SPREAD[name]
         low, middle, high = (F.col(f"{name}_quartiles")[place] for place in range(3))
         spread = F.greatest((high - low) * _SPREAD_PER_QUARTILE_RANGE, F.lit(LEAST_SPREAD[name]))
         return F.coalesce(F.abs(F.col(name) - middle) / spread, F.lit(0.0))
@@ -115,6 +122,20 @@ def score_visits(snapshots: DataFrame, threshold: float = 6.0) -> DataFrame:
     )
 
 
+def _yardsticks(visits: DataFrame) -> DataFrame:
+    """The quartiles of each measure in each band, or in all bands for a thin one."""
+    names = {name: f"{name}_quartiles" for name in LEAST_SPREAD if name not in _FAULTS}
+    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(column) for name, column in names.items()]
+    bands = visits.rollup("band").agg(F.count("*").alias("visits"), *quartiles)
+    is_thin = F.col("visits") < _MIN_VISITS_PER_BAND
+
+    def chosen(column: str) -> Column:
+        overall = F.max(F.when(F.col("band").isNull(), F.col(column))).over(Window.partitionBy())
+        return F.when(is_thin, overall).otherwise(F.col(column)).alias(column)
+
+    return bands.select("band", *map(chosen, names.values()))
+
+
 def _speed() -> Column:
     return F.when(F.col("speed").between(0, MAX_SPEED), F.col("speed"))
 

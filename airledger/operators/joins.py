@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
@@ -51,6 +51,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.salts)
 
+    def contains(self, *keys: Column | str) -> Column:
+        """Whether these values, in the types that were drawn, are a hot key."""
+        return F.xxhash64(*keys).isin(list(self.salts))
+
     def join(
         self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
     ) -> DataFrame:

@@ -4,13 +4,13 @@ A busy transmitter would give a number of pairs that is quadratic in its traffic
 are put on one timeline instead, cut into slices, and each row reads what it needs off running values.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.times import micros_between, time_slot
 from airledger.operators.joins import HotKeys
 from airledger.operators.observations import sightings
-from airledger.operators.sequences import SLICE, configured_slice_width, slices_within_reach
+from airledger.operators.sequences import SLICE, Bursts, configured_slice_width, running_in_slices, slices_within_reach
 
 
 def states_at_messages(messages: DataFrame, snapshots: DataFrame, max_age: int) -> DataFrame:
@@ -26,20 +26,16 @@ def states_at_messages(messages: DataFrame, snapshots: DataFrame, max_age: int)
     received = sightings(messages, "received_at").select(
         "hex", F.col("received_at").alias("at"), time_slot("received_at", width).alias(SLICE)
     )
-    timeline = (
-        reports.unionByName(received, allowMissingColumns=True)
-        .groupBy("hex", SLICE, "at")
-        .agg(
-            F.count_if(F.col("snapshot_id").isNull()).alias("messages"),
-            F.max("snapshot_id").alias("snapshot_id"),
-            F.max_by("altitude", "snapshot_id").alias("altitude"),
-        )
+    events = reports.unionByName(received, allowMissingColumns=True)
+    timeline = events.groupBy("hex", SLICE, "at").agg(
+        F.count_if(F.col("snapshot_id").isNull()).alias("messages"),
+        F.max("snapshot_id").alias("snapshot_id"),
+        F.max_by("altitude", "snapshot_id").alias("altitude"),
     )
-    so_far = Window.partitionBy("hex", SLICE).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     state = F.when(F.col("snapshot_id").isNotNull(), F.struct("at", "snapshot_id", "altitude"))
     age = micros_between("state.at", "at")
     return (
-        timeline.withColumn("state", F.last(state, ignorenulls=True).over(so_far))
+        running_in_slices(timeline.withColumn("state", state), ["hex"], "at", _bursts_in(events), state=F.max)
         .where(F.col("messages") > 0)
         .withColumn("state", F.when(age <= max_age, F.col("state")))
         .select(
@@ -53,29 +49,40 @@ def states_at_messages(messages: DataFrame, snapshots: DataFrame, max_age: int)
     )
 
 
-def backing_messages(reports: DataFrame, bursts: DataFrame, reach: int) -> DataFrame:
+def backing_messages(reports: DataFrame, received: DataFrame, reach: int) -> DataFrame:
     """Count, for each report, its aircraft's messages from ``reach`` microseconds before it up to it.
 
     Args:
         reports: Rows of ``snapshot_id``, ``hex`` and ``at``.
-        bursts: Rows of ``hex``, ``at`` and a number of ``messages``.
+        received: Rows of ``hex``, ``at`` and a number of ``messages``.
     """
     width = configured_slice_width(reports)
     reports = reports.select("snapshot_id", "hex", "at", time_slot("at", width).alias(SLICE))
-    timeline = (
-        bursts.select("hex", "at", "messages", slices_within_reach("at", reach, width).alias(SLICE))
-        .unionByName(reports, allowMissingColumns=True)
-        .groupBy("hex", SLICE, "at")
-        .agg(F.sum("messages").alias("messages"), F.count("snapshot_id").alias("reports"))
+    heard = received.select("hex", "at", "messages", slices_within_reach("at", reach, width).alias(SLICE))
+    events = heard.unionByName(reports, allowMissingColumns=True)
+    timeline = events.groupBy("hex", SLICE, "at").agg(
+        F.zeroifnull(F.sum("messages")).alias("messages"), F.count("snapshot_id").alias("reports")
+    )
+    # A message is counted in when it comes and out when it expires, so a running sum holds those within reach.
+    expiry = F.timestamp_micros(F.unix_micros("at") + reach + 1)
+    expires_here = (F.col("messages") > 0) & (time_slot(expiry, width) == F.col(SLICE))
+    sign = F.col("sign")
+    signed = timeline.withColumn("sign", F.explode(F.when(expires_here, F.lit([1, -1])).otherwise(F.lit([1]))))
+    changes = signed.withColumns(
+        {
+            "at": F.when(sign > 0, F.col("at")).otherwise(expiry),
+            "messages": sign * F.col("messages"),
+            "last_heard": F.when(F.col("messages") > 0, F.col("at")),
+        }
     )
-    in_order = Window.partitionBy("hex", SLICE).orderBy(F.unix_micros("at"))
-    up_to_now = in_order.rangeBetween(Window.unboundedPreceding, 0)
-    out_of_reach = in_order.rangeBetween(Window.unboundedPreceding, -reach - 1)
-    in_reach = F.zeroifnull(F.sum("messages").over(up_to_now)) - F.zeroifnull(F.sum("messages").over(out_of_reach))
-    last_heard = F.max(F.when(F.col("messages") > 0, F.col("at"))).over(up_to_now)
-    backing = timeline.withColumns({"messages": in_reach, "last_heard": last_heard}).where(F.col("reports") > 0)
+    summed = running_in_slices(changes, ["hex"], "at", _bursts_in(events), messages=F.sum, last_heard=F.max)
+    backing = summed.where((sign > 0) & (F.col("reports") > 0))
     instant = ["hex", "at"]
     backed = HotKeys.of(reports, instant).join(reports, backing, instant, spread_by="snapshot_id")
     return backed.select(
         "snapshot_id", "hex", "messages", F.when(F.col("messages") > 0, F.col("last_heard")).alias("last_received_at")
     )
+
+
+def _bursts_in(events: DataFrame) -> Bursts:
+    return Bursts.of(events, ["hex"], "at")

@@ -2,25 +2,71 @@
 
 One transmitter or one session can hold a large share of all rows, so no window here is partitioned
 by a key alone. Each group is cut into consecutive slices that are sorted in parallel, and only one
-summary row per slice passes through a window over the whole group.
+summary row per slice passes through a window over the whole group. A slice that a burst has crowded
+is cut again, so finely that it cannot hold more instants than one task should sort.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.times import SECOND, floor_div, time_slot
+from airledger.functions.times import SECOND, floor_div, slot_start, time_slot
+from airledger.operators.joins import HotKeys
 
 SLICE = "slice_no"
 SLICE_SECONDS_OPTION = "spark.airledger.sliceSeconds"
 
+# Times are whole microseconds, so this is also the most distinct instants that a fine slice can hold.
+FINE_SLICE_WIDTH = SECOND // 20
+
 
 def configured_slice_width(rows: DataFrame) -> int:
     """The microseconds of one aircraft's history that a task sorts: five minutes, unless the session says otherwise."""
     return int(rows.sparkSession.conf.get(SLICE_SECONDS_OPTION, "300")) * SECOND
 
 
+@dataclass(frozen=True)
+class Bursts:
+    """The slices in which one value of ``keys`` has too many rows. They decide only how work is spread."""
+
+    keys: Sequence[str]
+    width: int
+    crowded: HotKeys
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "Bursts":
+        """Find them by a thin draw. That is cheapest on rows straight from a scan, before any shuffle."""
+        width = configured_slice_width(rows)
+        return cls(keys, width, HotKeys.of(rows.withColumn(SLICE, time_slot(time, width)), [*keys, SLICE]))
+
+    def slice_start(self, time: str) -> Column:
+        """Where the slice of a row begins: a fine one during a burst, and otherwise an ordinary one."""
+        is_crowded = self.crowded.contains(*self.keys, time_slot(time, self.width))
+        return F.when(is_crowded, slot_start(time, FINE_SLICE_WIDTH)).otherwise(slot_start(time, self.width))
+
+
+def running_in_slices(
+    rows: DataFrame, keys: Sequence[str], time: str, bursts: Bursts, **totals: Callable[[str], Column]
+) -> DataFrame:
+    """Replace the named columns by their sum or maximum up to the row's ``time``, within its ``keys`` and slice.
+
+    If there are bursts, the totals run in fine slices, each of which is lent those of the ones before it.
+    """
+    group = [*keys, SLICE]
+    if bursts.crowded:
+        rows = rows.withColumn("fine_no", time_slot(time, FINE_SLICE_WIDTH))
+        in_slice = Window.partitionBy(*group).orderBy("fine_no")
+        own = rows.groupBy(*group, "fine_no").agg(*[total(name).alias(name) for name, total in totals.items()])
+        so_far = {name: total(name).over(in_slice) for name, total in totals.items()}
+        lent = own.withColumns(so_far | {"fine_no": F.lead("fine_no").over(in_slice)})
+        rows, group = rows.unionByName(lent, allowMissingColumns=True), [*group, "fine_no"]
+    up_to_now = Window.partitionBy(*group).orderBy(F.asc_nulls_first(time))
+    summed = rows.withColumns({name: total(name).over(up_to_now) for name, total in totals.items()})
+    return summed.where(F.col(time).isNotNull()).drop("fine_no")
+
+
 def running_total(
     rows: DataFrame, name: str, weight: Column, *, keys: Sequence[str], order: Sequence[Column | str], slice_no: Column
 ) -> DataFrame:
@@ -41,15 +87,24 @@ def running_total(
 
 
 def with_previous(
-    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], slice_width: int | None = None
+    rows: DataFrame,
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slice_width: int | None = None,
+    bursts: Bursts | None = None,
 ) -> DataFrame:
     """Add ``previous``, a struct of the row before in the same group or null, and ``place``, from 1.
 
     ``order`` starts with a time column and must be unique within a group. The last row of each slice
     is lent to the group's next slice, however much later, where it stands for all rows so far.
+    Unless a ``slice_width`` is fixed, slices are finer during ``bursts``, which by default are sought in ``rows``.
     """
     values = [name for name in rows.columns if name not in keys]
-    sliced = rows.withColumn(SLICE, time_slot(order[0], slice_width or configured_slice_width(rows)))
+    if slice_width:
+        sliced = rows.withColumn(SLICE, time_slot(order[0], slice_width))
+    else:
+        sliced = rows.withColumn(SLICE, (bursts or Bursts.of(rows, keys, order[0])).slice_start(order[0]))
     in_group = Window.partitionBy(*keys).orderBy(SLICE)
     lent = (
         sliced.groupBy(*keys, SLICE)

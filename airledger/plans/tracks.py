@@ -24,6 +24,31 @@ QUALIFY distance_km > 10 AND speed_kmh > 2000
 """
 
 
+def track_resampling(spark: SparkSession, tables: str) -> DataFrame:
+    """Every aircraft's position on a common 10-second clock, for smooth playback and for comparing aircraft."""
+    return tracks.resample_tracks(TableFolder(spark, tables).snapshots())
+
+
+TRACK_RESAMPLING_SQL = f"""
+WITH points AS (SELECT hex, epoch_us(captured_at) AS micros, lat, lon, altitude::DOUBLE AS altitude
+    FROM {sql.DISTINCT_FIXES}),
+legs AS (
+    SELECT *, lead(points) OVER (PARTITION BY hex ORDER BY micros) AS goal FROM points
+    QUALIFY goal.micros - micros <= 60000000),
+ticks AS (SELECT *, unnest(range(micros // 10000000, goal.micros // 10000000 + 1)) * 10000000 AS tick FROM legs),
+inside AS (
+    SELECT *, (tick - micros) / (goal.micros - micros) AS share,
+        lon + share * (goal.lon - lon - if(abs(goal.lon - lon) > 180, 360 * sign(goal.lon - lon), 0)) AS east
+    FROM ticks WHERE tick > micros AND tick < goal.micros)
+SELECT hex, make_timestamptz(micros) AS sampled_at, false AS interpolated, lat, lon, altitude
+FROM points WHERE micros % 10000000 = 0
+UNION ALL
+SELECT hex, make_timestamptz(tick), true, lat + share * (goal.lat - lat),
+    east - if(abs(east) > 180, 360 * sign(east), 0), altitude + share * (goal.altitude - altitude)
+FROM inside
+"""
+
+
 def takeoffs_and_landings(spark: SparkSession, tables: str) -> DataFrame:
     """When and where each aircraft left the ground or reached it, which one state per session cannot show."""
     return tracks.takeoffs_and_landings(TableFolder(spark, tables).snapshots())

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.times import DAY, SECOND, floor_div, time_slot
+from airledger.functions.times import HOUR, SECOND, floor_div, time_slot
+from airledger.operators.joins import HotKeys
 from airledger.operators.matching import backing_messages
-from airledger.operators.observations import sightings
+from airledger.operators.observations import filter_window, sightings
 from airledger.operators.sequences import SLICE, configured_slice_width, slices_within_reach
-from airledger.sinks.tables import VersionedTable, keep_all, upsert_by
+from airledger.sinks.tables import VersionedTable, upsert_by
 from airledger.streaming.base import StreamJob
+from airledger.workspace import materialize
 
 
 def radio_events(snapshots: DataFrame, messages: DataFrame) -> DataFrame:
@@ -22,8 +24,8 @@ class MessageMatch(StreamJob):
     """How many fresh messages back each snapshot, from a stream of :func:`radio_events`.
 
     Either side may be late by any amount, which a stream-stream join could only allow by keeping
-    every row in its state. Events are filed by day instead, and a batch recounts just the slices of
-    each aircraft's timeline that it touches.
+    every row in its state. Events are filed by hour instead, in time order, and a batch opens only the
+    hours that it touches, to recount just those slices of each aircraft's timeline.
     """
 
     def __init__(self, spark: SparkSession, folder: str, reach_seconds: int = 5):
@@ -33,30 +35,37 @@ class MessageMatch(StreamJob):
         self._events = VersionedTable(
             spark,
             f"{folder}/events",
-            "hex string, at timestamp, snapshot_id long, day_no long",
-            partition_by=["day_no"],
-            merge=keep_all,
+            "hex string, at timestamp, snapshot_id long, hour_no long",
+            partition_by=["hour_no"],
+            merge=_by_hour,
         )
 
     def commit(self, rows: DataFrame, batch: str) -> None:
-        self._events.append(rows.withColumn("day_no", time_slot("at", DAY)), batch)
+        self._events.append(_by_hour(rows.withColumn("hour_no", time_slot("at", HOUR))), batch)
         self._events.discard_own_history()
         arrived = self._events.read_last_batch()
-        reports, bursts = _split(arrived) if self.table.is_new() else self._around(arrived)
-        self.table.append(backing_messages(reports, bursts, self.reach), batch)
+        reports, received = _split(arrived) if self.table.is_new() else self._around(arrived)
+        self.table.append(backing_messages(reports, received, self.reach), batch)
 
     def _around(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored snapshots in the slices that new events affect, and the messages that reach those."""
-        at = F.unix_micros("at")
         width = configured_slice_width(arrived)
-        margin = self.reach + width
-        days = arrived.select(F.explode(F.sequence(floor_div(at - margin, DAY), floor_div(at + margin, DAY))))
-        nearby = self._events.read().where(F.col("day_no").isin([day for (day,) in days.distinct().collect()]))
         touched = arrived.select("hex", slices_within_reach("at", self.reach, width).alias(SLICE)).distinct()
-        earliest_source = floor_div(F.col(SLICE) * width - self.reach, width)
-        sources = touched.select("hex", F.explode(F.sequence(earliest_source, SLICE)).alias(SLICE)).distinct()
-        reports, bursts = _split(nearby.withColumn(SLICE, time_slot("at", width)))
-        return reports.join(touched, ["hex", SLICE], "left_semi"), bursts.join(sources, ["hex", SLICE], "left_semi")
+        start, end = F.col(SLICE) * width - self.reach, (F.col(SLICE) + 1) * width
+        hours = touched.withColumn("hour_no", F.explode(F.sequence(floor_div(start, HOUR), floor_div(end - 1, HOUR))))
+        opened, first, last = hours.agg(F.collect_set("hour_no"), F.min(start), F.max(end)).first()
+        nearby = filter_window(self._events.read().where(F.col("hour_no").isin(opened)), "at", first, last)
+        sliced, keys = nearby.withColumn(SLICE, time_slot("at", width)), ["hex", SLICE]
+        sources = touched.select("hex", F.explode(F.sequence(floor_div(start, width), SLICE)).alias(SLICE)).distinct()
+        hot, (reports, received) = HotKeys.of(sliced, keys), _split(sliced)
+        per_instant = received.groupBy(*keys, "at").agg(F.sum("messages").alias("messages"))
+        affected = hot.join(reports, touched, keys, spread_by="snapshot_id")
+        return materialize(affected), materialize(hot.join(per_instant, sources, keys, spread_by="at"))
+
+
+def _by_hour(events: DataFrame) -> DataFrame:
+    """Bring each hour's events together in time order. Unlike a repartition, this splits a crowded hour."""
+    return events.hint("rebalance", "hour_no").sortWithinPartitions("hour_no", "at")
 
 
 def _split(events: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from airledger.operators import joins
 from airledger.operators.joins import HotKeys
 from airledger.operators.ordering import RANGE
 from airledger.operators.payloads import order_by_recency
+from airledger.operators.sequences import with_previous
 from airledger.plans import aircraft, archive, models, streams, tracks, traffic
 from airledger.sinks import documents
 from tests.builders import at, documents_in, rows_of, session, snapshot
@@ -98,6 +100,15 @@ def test_numbers_continue_from_range_to_range(spark, keys):
     assert_same_rows(order_by_recency(rows, keys).select(*expected.columns), expected)
 
 
+def test_a_burst_within_one_slice_is_sorted_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 100)
+    rows = spark.range(6000).withColumns({"hex": F.lit("f0beac"), "at": F.timestamp_millis(F.col("id") * 5)})
+    chained = with_previous(rows, keys=["hex"], order=["at"]).withColumn("task", F.spark_partition_id())
+    found = rows_of(chained.withColumn("before", F.col("previous.id")), "id", "before", "place", "task")
+    assert [row[:3] for row in found] == [(own, own - 1 if own else None, own + 1) for own in range(6000)]
+    assert max(Counter(row[3] for row in found).values()) < 1500
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_spread_and_joins_as_usual(spark, how):
     number = F.col("id")
@@ -118,9 +129,12 @@ def test_a_hot_key_is_spread_and_joins_as_usual(spark, how):
         (aircraft.callsign_history, aircraft.CALLSIGN_HISTORY_SQL),
         (aircraft.emergency_episodes, aircraft.EMERGENCY_EPISODES_SQL),
         (aircraft.linked_addresses, aircraft.LINKED_ADDRESSES_SQL),
+        (aircraft.message_state_lookup, aircraft.MESSAGE_STATE_LOOKUP_SQL),
         (archive.archive_retention, archive.ARCHIVE_RETENTION_SQL),
         (streams.stream_message_match, streams.STREAM_MESSAGE_MATCH_SQL),
         (tracks.close_approaches, tracks.CLOSE_APPROACHES_SQL),
+        (tracks.position_jumps, tracks.POSITION_JUMPS_SQL),
+        (tracks.session_tracks, tracks.SESSION_TRACKS_SQL),
         (traffic.traffic_hotspots, traffic.TRAFFIC_HOTSPOTS_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),

@@ -157,6 +157,17 @@ def test_planted_anomalies_are_held_back_and_normal_visits_are_not(spark):
     assert rows_of(scores.where("hold_back"), "hex", "reason") == expected
 
 
+def test_short_visits_with_nothing_sound_are_held_back(spark):
+    # The garbled reports are made up for the test.
+    hopping = [row | {"lat": 10.0 + 30 * step} for step, row in enumerate(flight("hopping", 40, 0, 90)[:3])]
+    absurd = [flight("absurd", 40, 0, 90)[0] | {"lat": 400.0, "altitude": 999_999, "speed": 9999.0}]
+    glitch = flight("glitch", 40, 0, 90)[:4]
+    glitch[1] |= {"speed": 4088.0}
+    scores = score_visits(numbered(spark, [hopping, absurd, glitch, flight("brief", 40, 0, 90)[:1]]))
+    expected = [("absurd", "impossible_values"), ("hopping", "position_jumps")]
+    assert rows_of(scores.where("hold_back"), "hex", "reason") == expected
+
+
 @pytest.mark.parametrize("dataset", ["recorded", "awkward", "empty"])
 def test_every_visit_gets_a_finite_score(spark, request, dataset):
     tables = request.getfixturevalue(dataset)

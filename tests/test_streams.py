@@ -96,6 +96,19 @@ def test_late_rows_on_either_side_match_across_midnight(spark, source_of, tmp_pa
     assert matches() == [(2, 3), (3, 2), (9, 0)]
 
 
+def test_a_later_batch_opens_only_the_hours_that_it_touches(spark, source_of, tmp_path):
+    source = source_of(messages=[{"icao": "ABC123", "received_at": at(f"03-01 {hour}:30")} for hour in (10, 11, 12)])
+    job = MessageMatch(spark, str(tmp_path))
+    events = radio_events(source.stream(schemas.SNAPSHOTS), source.stream(schemas.MESSAGES))
+    job.catch_up(events)
+    # The file of the hour in between is ruined on purpose: opening it would fail the batch.
+    _, between, _ = sorted(tmp_path.glob("events/*/*/*.parquet"))
+    between.write_bytes(b"not parquet")
+    late = [snapshot(hour, "ABC123", at(f"03-01 {hour}:30:05")) for hour in (10, 12)]
+    add_file(source.folder, schemas.SNAPSHOTS, late)
+    assert rows_of(job.catch_up(events), "snapshot_id", "messages") == [(10, 1), (12, 1)]
+
+
 def test_aircraft_age_out_of_the_live_view_without_new_rows(spark, source_of, export):
     rows = [snapshot(1, "AAA000", at("03-01 00:00")), snapshot(2, "BBB111", at("03-01 00:00:50"))]
     source = source_of(snapshots=rows)
