@@ -3,34 +3,55 @@
 import logging
 import math
 import time
+from collections import Counter
 from collections.abc import Callable
 from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from airledger.operators.joins import broadcast_if_small
 from airledger.settings import ExportSettings
 from airledger.sinks.documents import DeliveryQueue
 from airledger.sinks.tables import VersionedTable, upsert_by
-from airledger.sinks.transports import Sender
+from airledger.sinks.transports import REPORT, Sender
 from airledger.sources.archive import document_kind, file_name, parse_documents, verdict
-from airledger.workspace import qualified
+from airledger.workspace import child_names, qualified, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-_LEDGER_SCHEMA = "path string, sha256 string, file_name string, outcome string, status int, detail string, attempts int"
+DEFAULT_CONNECTIONS = 4
+
+_LEDGER_SCHEMA = from_arrow_schema(REPORT)
+
+# Is told whether something succeeded, and a line about it.
+Monitor = Callable[[bool, str], None]
+
+
+def notify(listener: Callable[..., None] | None, *report: object) -> None:
+    """Pass a report on, if anyone listens. Reporting never stops the work that it is about."""
+    try:
+        if listener:
+            listener(*report)
+    except Exception:
+        logger.warning("A report could not be passed on", exc_info=True)
 
 
 class Deliveries:
-    """Sends what has not been accepted yet, and records it as ``accepted``, ``rate_limited`` or ``failed``.
+    """Sends what has not been accepted yet, and records the outcome that the :class:`Sender` gives it.
 
     A document is known by its path and the digest of its content: a rewritten one goes out again,
-    an unchanged one does not. The executors do the sending. A lost executor can make a document go
-    out twice, so transports pass the digest on for the service to recognize it.
+    an unchanged one does not. The executors do the sending, in steps that are each recorded at once, so a
+    run that fails repeats one step at most. That, or a lost executor, can make a document go out twice,
+    so transports pass the digest on for the service to recognize it.
 
     Args:
         connections: How many documents are under way at once, which the service's limits decide.
         health_check: Is told after every run that sent something whether all of it was accepted.
+        on_outcome: Is told about every document: its file name, its aircraft, and why it was not accepted.
+        step_size: The most documents that one connection sends in a step.
     """
 
     def __init__(
@@ -38,66 +59,114 @@ class Deliveries:
         spark: SparkSession,
         folder: str,
         sender: Sender,
-        connections: int = 4,
-        health_check: Callable[[bool, str], None] | None = None,
+        connections: int = DEFAULT_CONNECTIONS,
+        health_check: Monitor | None = None,
+        on_outcome: Monitor | None = None,
+        step_size: int = 250,
     ):
         self.spark = spark
         self.sender = sender
         self.connections = connections
         self.health_check = health_check
+        self.on_outcome = on_outcome
+        self.step_size = step_size
         self._ledger = VersionedTable(spark, folder, _LEDGER_SCHEMA, merge=upsert_by("path", "sha256"))
 
     def read(self) -> DataFrame:
         """The latest outcome of every document."""
         return self._ledger.read()
 
-    def deliver_queue(self, settings: ExportSettings) -> bool:
-        """Send the documents that the exports have queued, and tell whether all are now accepted."""
-        queued = DeliveryQueue(self.spark, settings).read().select("path", "sha256", "file_name")
-        return self._send(self._not_yet_accepted(queued), qualified(self.spark, settings.folder))
+    def deliver_queue(self, settings: ExportSettings, *, retry: bool = True) -> bool:
+        """Send the documents that the exports have queued, and tell whether all that were due are now accepted.
+
+        Without ``retry``, a document that has any outcome on record is left alone.
+        """
+        queued = self._due(DeliveryQueue(self.spark, settings).read(), retry)
+        return self._send(queued.repartition(self.connections), qualified(self.spark, settings.folder))
 
     def deliver_archive(self, files: DataFrame) -> bool:
         """Likewise for an archive's session and replay documents. Broken ones are recorded as failed, unsent."""
         documents = files.where(document_kind().isin("session", "replay")).select(
             "path", F.sha2(F.coalesce("body", F.lit("")), 256).alias("sha256"), file_name().alias("file_name"), "body"
         )
-        checked = parse_documents(self._not_yet_accepted(documents)).select(
-            "path", "sha256", "file_name", F.col("body").cast("binary"), F.nullif(verdict(), F.lit("ok")).alias("flaw")
+        checked = parse_documents(self._due(documents, retry=True)).select(
+            "path",
+            "sha256",
+            "file_name",
+            F.col("body").cast("binary"),
+            F.nullif(verdict(), F.lit("ok")).alias("flaw"),
+            F.array_size("aircraft").alias("aircraft"),
         )
         return self._send(checked, None)
 
-    def _not_yet_accepted(self, documents: DataFrame) -> DataFrame:
-        return documents.join(self.read().where(F.col("outcome") == "accepted"), ["path", "sha256"], "left_anti")
+    def _due(self, documents: DataFrame, retry: bool) -> DataFrame:
+        settled = self.read().where(F.col("outcome") == "accepted") if retry else self.read()
+        keys = settled.select("path", "sha256")
+        return documents.join(broadcast_if_small(keys, keys.count()), keys.columns, "left_anti")
 
     def _send(self, documents: DataFrame, folder: str | None) -> bool:
-        spread = documents.repartition(self.connections, "path")
-        self._ledger.append(spread.mapInArrow(partial(self.sender.send_all, folder), _LEDGER_SCHEMA))
-        outcomes = dict(self._ledger.read_last_batch().groupBy("outcome").count().collect())
-        all_accepted = outcomes.keys() <= {"accepted"}
+        """Spool the documents into small files, which takes no shuffle, and send a file per connection and step."""
+        outcomes, is_finished = Counter(), True
+        not_before = self._ledger.read_last_batch().agg(F.max("not_before")).first()[0] or 0.0
+        with scratch_folder(self.spark, "deliveries") as spool:
+            documents.write.options(maxRecordsPerFile=self.step_size).parquet(spool, mode="append")
+            files = [f"{spool}/{name}" for name in child_names(self.spark, spool) if name.endswith(".parquet")]
+            reader = self.spark.read.schema(documents.schema)
+            for step in [] if reader.parquet(spool).isEmpty() else batched(files, self.connections):
+                if (pause := not_before - time.time()) > self.sender.max_pause_seconds:
+                    logger.warning("Deliveries are put off: the service asks for another %d seconds", pause)
+                    is_finished = False
+                    break
+                time.sleep(max(pause, 0))
+                for report in self._send_step(reader.parquet(*step), folder):
+                    outcomes[report.outcome] += 1
+                    not_before = max(not_before, report.not_before or 0.0)
+                    self._report(report)
+        all_accepted = is_finished and outcomes.keys() <= {"accepted"}
         if outcomes:
             summary = ", ".join(f"{count} {outcome}" for outcome, count in sorted(outcomes.items()))
             logger.log(logging.INFO if all_accepted else logging.WARNING, "Deliveries: %s", summary)
-            if self.health_check:
-                self.health_check(all_accepted, summary)
+            notify(self.health_check, all_accepted, summary)
         return all_accepted
 
+    def _send_step(self, documents: DataFrame, folder: str | None) -> list[Row]:
+        spread = documents.coalesce(self.connections)
+        self._ledger.append(spread.mapInArrow(partial(self.sender.send_all, folder), _LEDGER_SCHEMA))
+        self._ledger.discard_own_history()
+        return self._ledger.read_last_batch().collect()
+
+    def _report(self, report: Row) -> None:
+        is_accepted = report.outcome == "accepted"
+        line = f"{report.file_name} with {report.aircraft or 0} aircraft: {report.outcome}"
+        if not is_accepted:
+            line += f" ({report.status or 'no reply'}: {report.detail})"
+            logger.warning("%s", line)
+        notify(self.on_outcome, is_accepted, line)
+
 
 class Courier:
-    """Watches the delivery queue: sends new documents at once, and tries refused ones again after a while."""
+    """Watches the delivery queue: sends new documents at once, and tries refused ones again after a while.
+
+    Those refused before it started are tried at its first call. With ``retry_seconds`` of ``None``, no document
+    that has an outcome on record is ever sent again.
+    """
 
-    def __init__(self, deliveries: Deliveries, settings: ExportSettings, retry_seconds: float = 600.0):
+    def __init__(self, deliveries: Deliveries, settings: ExportSettings, retry_seconds: float | None = 600.0):
         self.deliveries = deliveries
         self.settings = settings
         self.retry_seconds = retry_seconds
         self._queue = DeliveryQueue(deliveries.spark, settings)
         self._seen_batches: set[str] = set()
-        self._retry_at = math.inf
+        self._refused_at: float | None = None
 
     def deliver_if_due(self) -> bool:
-        """Cheap to call at every poll. Tells whether all queued documents have been accepted."""
-        newest = self._queue.last_batches()
-        if newest != self._seen_batches or time.monotonic() >= self._retry_at:
-            all_accepted = self.deliveries.deliver_queue(self.settings)
+        """Cheap to call at every poll. Tells whether all documents that it has taken on have been accepted."""
+        newest, is_clear = self._queue.last_batches(), self._refused_at is None
+        waited = math.inf if is_clear else time.monotonic() - self._refused_at
+        retry = self.retry_seconds is not None and waited >= self.retry_seconds
+        if newest != self._seen_batches or (retry and not is_clear):
+            all_accepted = self.deliveries.deliver_queue(self.settings, retry=retry)
             self._seen_batches = newest
-            self._retry_at = math.inf if all_accepted else time.monotonic() + self.retry_seconds
-        return self._retry_at == math.inf
+            if retry or is_clear:
+                self._refused_at = None if all_accepted else time.monotonic()
+        return self._refused_at is None

@@ -7,8 +7,10 @@ import hashlib
 import io
 import subprocess
 import sys
+import time
 from contextlib import nullcontext
 from email.parser import BytesParser
+from email.utils import formatdate
 from types import SimpleNamespace
 from urllib import request
 
@@ -19,7 +21,7 @@ from airledger import schemas
 from airledger.exports.sessions import export_sessions
 from airledger.plans.archive import ARCHIVE_VALIDATION_SQL, document_delivery
 from airledger.sinks.delivery import Courier, Deliveries
-from airledger.sinks.transports import DropFolder, HealthCheck, HttpUpload, Sender
+from airledger.sinks.transports import DropFolder, HealthCheck, HttpUpload, Reply, Sender
 from tests.builders import add_file, at, documents_in, frame, snapshot, write_times
 from tests.compare import assert_same_rows, run_sql
 from tests.scenario import RECORDING, hexes
@@ -66,13 +68,64 @@ def test_outcomes_are_recorded_and_only_unaccepted_documents_go_again(spark, tmp
         "aircraft_429.json": ("rate_limited", 429, 3),
         "aircraft_400.json": ("failed", 400, 1),
         "aircraft_503.json": ("failed", 503, 3),
-        "aircraft_down.json": ("failed", None, 3),
+        "aircraft_down.json": ("error", None, 3),
         "aircraft_cut.json": ("failed", None, 0),
         "aircraft_null.json": ("failed", None, 0),
     }
     sent_again = {f"aircraft_{name}.json": ("accepted", 202, 1) for name in (429, 400, 503, "down")}
     assert deliver(lambda *document: (202, "")) == first | sent_again
-    assert reports == [(False, "2 accepted, 5 failed, 1 rate_limited"), (False, "4 accepted, 2 failed")]
+    assert reports == [(False, "2 accepted, 1 error, 4 failed, 1 rate_limited"), (False, "4 accepted, 2 failed")]
+
+
+def whole_documents(spark, count):
+    return frame(spark, schemas.ARCHIVE, [{"path": f"a/aircraft_{n}.json", "body": WHOLE} for n in range(count)])
+
+
+def test_a_run_that_fails_halfway_resumes_after_its_last_whole_step(spark, tmp_path):
+    def crashing(file_name, content, sha256):
+        if file_name == "aircraft_5.json":
+            raise RuntimeError("crash")
+        return 200, ""
+
+    def deliveries(transport):
+        return Deliveries(spark, str(tmp_path), Sender(transport), connections=1, step_size=2)
+
+    files = whole_documents(spark, 7).coalesce(1)
+    with pytest.raises(Exception, match="crash"):
+        deliveries(crashing).deliver_archive(files)
+    resumed = deliveries(lambda *document: (201, ""))
+    assert resumed.deliver_archive(files)
+    assert [row.status for row in sorted(resumed.read().collect())] == [200] * 4 + [201] * 3
+
+
+def test_a_short_pause_that_the_service_asks_for_is_waited_out(spark, tmp_path):
+    asked = []
+
+    def limiting(*document):
+        asked.append(time.time())
+        return (200, "") if asked[-1] - asked[0] >= 0.5 else Reply(429, "", retry_after=0.5)
+
+    deliveries = Deliveries(spark, str(tmp_path), Sender(limiting, first_pause_seconds=0))
+    assert deliveries.deliver_archive(whole_documents(spark, 1))
+    assert deliveries.read().first().attempts == 2
+
+
+def test_a_long_pause_holds_back_all_further_documents_and_runs(spark, tmp_path):
+    files = whole_documents(spark, 3).coalesce(1)
+    for reply in (Reply(429, "", retry_after=3600), Reply(200, "")):
+        sender = Sender(lambda *document, reply=reply: reply)
+        deliveries = Deliveries(spark, str(tmp_path), sender, connections=1, step_size=2)
+        assert not deliveries.deliver_archive(files)
+        tried = [(row.outcome, row.attempts) for row in sorted(deliveries.read().collect())]
+        assert tried == [("rate_limited", 1), ("rate_limited", 0)]
+
+
+def test_a_pause_is_read_as_seconds_or_as_a_date(monkeypatch):
+    for header, seconds in {"120": 120, formatdate(time.time() + 300, usegmt=True): 300, "soon": 0}.items():
+        reply = SimpleNamespace(status=429, read=lambda limit: b"", headers={"Retry-After": header})
+        monkeypatch.setattr(request.OpenerDirector, "open", lambda *_, timeout, reply=reply: nullcontext(reply))
+        answer = HttpUpload("https://service.invalid", "made-up-key")("a.json", io.BytesIO(), "digest")
+        assert answer.retry_after == pytest.approx(seconds, abs=5)
 
 
 def test_queued_documents_go_out_once_per_content(spark, source_of, tmp_path, export):
