@@ -56,6 +56,8 @@ def spark_options(spark):
 @pytest.fixture(scope="session")
 def recorded():
     """The folder of the sample recordings."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
