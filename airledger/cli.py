@@ -4,13 +4,11 @@ import argparse
 import logging
 import os
 import re
-import time
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date, datetime, timezone
 from functools import partial
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from airledger.exports.audit import audit_exports
@@ -27,24 +25,22 @@ from airledger.settings import (
     DEFAULT_REFRESH_SECONDS,
     ExportSettings,
 )
-from airledger.sinks.delivery import Courier, Deliveries
+from airledger.sinks.delivery import DEFAULT_CONNECTIONS, Courier, Deliveries
 from airledger.sinks.tables import publish
 from airledger.sinks.transports import HealthCheck, HttpUpload, Sender
 from airledger.sources.database import Database
 from airledger.sources.tables import Recordings, TableFolder, conform
 from airledger.streaming.live import LiveExport
 from airledger.streaming.polls import clock_polls
+from airledger.streaming.supervision import DEFAULT_MAX_ERRORS, run_live
 
 logger = logging.getLogger(__name__)
 
 PASSWORD_VARIABLE = "AIRLEDGER_DB_PASSWORD"
 API_KEY_VARIABLE = "AIRLEDGER_API_KEY"
 
-# Live mode runs the same plans at every poll: keep their compiled code, and free their checkpoints.
-SESSION_OPTIONS = {
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-}
+# Live mode runs the same plans at every poll: keep their compiled code.
+SESSION_OPTIONS = {"spark.sql.codegen.cache.maxEntries": "1000"}
 
 
 def _day(text: str) -> date:
@@ -62,6 +58,12 @@ def _zone(text: str) -> str:
     return text
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive number")
+    return int(text)
+
+
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     """Read the command line. Secrets come from the environment, so that process lists do not show them."""
     epilog = "An argument @FILE stands for the options in that file, one --option=value on each line."
@@ -93,11 +95,12 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     live.add_argument("--refresh", type=float, default=DEFAULT_REFRESH_SECONDS, help="seconds between polls")
     live.add_argument("--max-age", type=int, default=DEFAULT_MAX_AGE_SECONDS, help="seconds an aircraft stays in view")
     live.add_argument("--latest-name", default=DEFAULT_LATEST_NAME, help="the latest file's name; empty for none")
-    live.add_argument("--max-errors", type=int, default=10, help="give up after this many failed polls in a row")
+    live.add_argument("--max-errors", type=_positive, default=DEFAULT_MAX_ERRORS, help="stop at this many in a row")
     live.add_argument("--once", action="store_true", help="poll once and exit, for use under a scheduler")
 
     delivery = parser.add_argument_group("delivery")
     delivery.add_argument("--upload-url", help=f"post finished documents here, with the key from ${API_KEY_VARIABLE}")
+    delivery.add_argument("--connections", type=_positive, default=DEFAULT_CONNECTIONS, help="uploads at a time")
     delivery.add_argument("--health-url", help="report deliveries here or, without uploads, each finalization")
 
     arguments = parser.parse_args(argv)
@@ -124,11 +127,14 @@ def _courier(spark: SparkSession, settings: ExportSettings, arguments: argparse.
     """A function that delivers any outstanding documents, and tells whether none is left."""
     if not arguments.upload_url:
         return lambda: True
+    monitor = HealthCheck(arguments.health_url) if arguments.health_url else None
     deliveries = Deliveries(
         spark,
         settings.table_folder("deliveries"),
-        Sender(HttpUpload(arguments.upload_url, os.environ[API_KEY_VARIABLE])),
-        health_check=HealthCheck(arguments.health_url) if arguments.health_url else None,
+        Sender(HttpUpload(arguments.upload_url, os.environ[API_KEY_VARIABLE]), expects_json=True),
+        arguments.connections,
+        health_check=monitor,
+        on_outcome=monitor,
     )
     return Courier(deliveries, settings).deliver_if_due
 
@@ -139,26 +145,6 @@ def _live_job(source: Recordings, settings: ExportSettings, arguments: argparse.
     return LiveExport(source, settings, partial(HealthCheck(arguments.health_url), True) if reports_itself else None)
 
 
-def run_live(job: LiveExport, refresh_seconds: float, max_errors: int, deliver: Callable[[], object]) -> None:
-    """Poll until interrupted. A failed poll is repeated from the checkpoint, up to ``max_errors`` times in a row."""
-    failures = 0
-    while True:
-        query = job.start(clock_polls(job.source.spark), refresh_seconds)
-        try:
-            while query.isActive:
-                time.sleep(refresh_seconds)
-                deliver()
-            query.awaitTermination()
-            return
-        except StreamingQueryException:
-            failures = 1 if query.lastProgress else failures + 1
-            logger.exception("Poll failed (%d of at most %d in a row)", failures, max_errors)
-            if failures >= max_errors:
-                raise
-        finally:
-            query.stop()
-
-
 def _audit(spark: SparkSession, settings: ExportSettings) -> bool:
     """Store a finding on every queued document, and tell whether all are intact."""
     folder = settings.table_folder("audit")

@@ -14,6 +14,7 @@ from airledger.operators.observations import recency
 from airledger.settings import ExportSettings
 from airledger.sinks.tables import VersionedTable, upsert_by
 from airledger.sources.tables import Recordings
+from airledger.workspace import short_lived_checkpoints
 
 logger = logging.getLogger(__name__)
 
@@ -38,10 +39,11 @@ def backfill(
     run, pending = _run_and_pending_days(manifest, first, last)
     for step in batched(pending, days_per_step):
         days = local_days(source.spark, step[0], step[-1], [settings.zone]).where(F.col("local_day").isin(*step))
-        documents = _manifest_rows(replay_days(source, settings, days, as_of))
-        listed = documents.unionByName(days.select("local_day"), allowMissingColumns=True)
-        # The last step is stored under the run's name, which marks the run as complete.
-        manifest.append(listed.withColumn("run", F.lit(run)), run if pending[-1] in step else None)
+        with short_lived_checkpoints():
+            documents = _manifest_rows(replay_days(source, settings, step, as_of))
+            listed = documents.unionByName(days.select("local_day"), allowMissingColumns=True)
+            # The last step is stored under the run's name, which marks the run as complete.
+            manifest.append(listed.withColumn("run", F.lit(run)), run if pending[-1] in step else None)
         logger.info("The backfill has finished the days up to %s", step[-1])
     return manifest.read().where(F.col("local_day").between(first, last) & F.col("session_id").isNotNull())
 

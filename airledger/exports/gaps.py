@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.exports.sessions import window_payloads
 from airledger.operators.calendar import gaps_by_period
 from airledger.operators.naming import Area, document_name
-from airledger.operators.payloads import Payloads
 from airledger.operators.windows import TimeWindows
 from airledger.settings import ExportSettings
 from airledger.sinks.documents import write_session_documents
@@ -27,5 +27,4 @@ def export_gaps(source: Recordings, settings: ExportSettings, days: DataFrame) -
         document_name("window_start", f"{settings.prefix}_gap", settings.zone).alias("file_name"),
     )
     windows = TimeWindows(materialize(gaps), ["local_day", "start_micros"])
-    payloads = Payloads.of_windows(source.snapshots(), source.messages(), windows).materialized()
-    return write_session_documents(payloads.without_empty(), settings, Area.GAPS)
+    return write_session_documents(window_payloads(source, windows), settings, Area.GAPS)

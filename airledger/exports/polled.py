@@ -1,11 +1,13 @@
 """The payloads that polls call for: finished ones for sessions that they end, and rolling ones."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import SECOND
 from airledger.operators.observations import latest_per_aircraft
-from airledger.operators.payloads import Payloads, messages_per_window, visible_snapshots, window_entries
+from airledger.operators.payloads import Payloads, last_states, messages_per_window, visible_snapshots
 from airledger.operators.windows import TimeWindows
 from airledger.sources.tables import Recordings
 from airledger.workspace import materialize
@@ -39,10 +41,15 @@ class DueDocuments:
             F.count_if(is_final), F.count_if(~is_final), F.count("earlier_end"), F.unix_micros(F.max(poll))
         ).first()
 
-    def payloads(self, source: Recordings) -> Payloads:
+    def payloads(self, source: Recordings, message_total: Callable[[], int]) -> Payloads:
         """The content of every document."""
-        snapshots = self._contenders(source.snapshots()) if self._repeats else source.snapshots()
-        return Payloads(self._headers(source), window_entries(snapshots, self._windows), self._windows.keys)
+        windows = self._windows
+        snapshots = source.observations(*windows.span)
+        states = last_states(self._contenders(snapshots) if self._repeats else snapshots, windows)
+        counted = windows.with_counts(messages_per_window(source.message_times(*windows.span), windows))
+        total = F.lit(message_total() if self.rolling else 0)
+        headers = counted.withColumn("messages", F.when(F.col("kind") == "final", F.col("messages")).otherwise(total))
+        return Payloads(headers, states, windows.keys, are_raw=True)
 
     def _contenders(self, snapshots: DataFrame) -> DataFrame:
         """The snapshots that can be an aircraft's newest in some window.
@@ -53,10 +60,3 @@ class DueDocuments:
         was_seen = (F.col("captured_at") < F.col("earlier_end")) & (F.col("stored_at") <= F.col("earlier_end"))
         news = visible_snapshots(snapshots, self._windows).where(F.col("earlier_end").isNull() | ~was_seen)
         return latest_per_aircraft(news, self._windows.keys).select(*snapshots.columns)
-
-    def _headers(self, source: Recordings) -> DataFrame:
-        total = F.lit(source.message_total() if self.rolling else 0).cast("long")
-        if not self.finals:
-            return self._windows.rows.withColumn("messages", total)
-        counted = self._windows.with_counts(messages_per_window(source.messages(), self._windows))
-        return counted.withColumn("messages", F.when(F.col("kind") == "final", F.col("messages")).otherwise(total))

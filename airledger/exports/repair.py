@@ -56,13 +56,14 @@ class ExportedEntries:
         current = materialize(latest_per_aircraft(recorded.unionByName(_newest_records(late)), _KEY))
         changes = _entry_changes(drop_unidentified(recorded), drop_unidentified(current))
         report = materialize(suspects.join(changes, _KEY))
-        if changed := report.count():
-            stale = TimeWindows(windows.rows.join(report, _KEY, "left_semi"), _KEY)
-            records = current.join(broadcast_if_small(report, changed), _KEY, "left_semi")
-            payloads = Payloads(attach_message_counts(stale, source.messages()), drop_unidentified(records), _KEY)
-            write_session_documents(payloads, self.settings)
-            self._replace_sessions(report, records)
-        return report
+        if not (changed := report.count()):
+            return report.withColumn("messages", F.lit(0).cast("long"))
+        stale = TimeWindows(windows.rows.join(report, _KEY, "left_semi"), _KEY)
+        records = current.join(broadcast_if_small(report, changed), _KEY, "left_semi")
+        headers = attach_message_counts(stale, source.message_times(*stale.span))
+        receipts = write_session_documents(Payloads(headers, drop_unidentified(records), _KEY), self.settings)
+        self._replace_sessions(report, records)
+        return report.join(receipts.select(*_KEY, "messages"), _KEY)
 
     def _windows(self, source: Recordings, how: str) -> TimeWindows:
         """The ended sessions that are on record (``left_semi``) or are not (``left_anti``)."""

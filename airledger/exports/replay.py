@@ -1,14 +1,15 @@
 """Historical mode: a document for each session and local day on which it saw aircraft."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.times import instant
-from airledger.operators.calendar import clip_sessions, day_windows, local_days, overlapping_sessions
+from airledger.exports.sessions import window_payloads
+from airledger.operators.calendar import clip_sessions, sessions_on_days
 from airledger.operators.naming import Area, document_name
 from airledger.operators.payloads import Payloads
 from airledger.operators.windows import TimeWindows
@@ -29,10 +30,10 @@ class Replay:
     receipts: DataFrame
 
 
-def replay_windows(sessions: DataFrame, days: DataFrame, day_key: str, prefix: str) -> TimeWindows:
-    """The sessions cut to ``days``, whose rows ``day_key`` identifies, and named by their uncut start."""
+def replay_windows(session_days: DataFrame, day_key: str, prefix: str) -> TimeWindows:
+    """Each session cut to the day it is paired with, which ``day_key`` identifies, and named by its uncut start."""
     file_name = document_name("started_at", prefix, F.col("time_zone"), replay=True)
-    windows = clip_sessions(overlapping_sessions(sessions, days)).select(
+    windows = clip_sessions(session_days).select(
         day_key,
         "session_id",
         "window_start",
@@ -43,10 +44,9 @@ def replay_windows(sessions: DataFrame, days: DataFrame, day_key: str, prefix: s
     return TimeWindows(materialize(windows), [day_key, "session_id"])
 
 
-def replay_payloads(source: Recordings, days: DataFrame, prefix: str) -> Payloads:
+def replay_payloads(source: Recordings, session_days: DataFrame, prefix: str) -> Payloads:
     """A payload for each session and ``local_day``, from one scan of the snapshots and one of the messages."""
-    windows = replay_windows(source.sessions(), days, "local_day", prefix)
-    return Payloads.of_windows(source.snapshots(), source.messages(), windows)
+    return window_payloads(source, replay_windows(session_days, "local_day", prefix))
 
 
 def export_summary(payloads: Payloads, day_key: str) -> DataFrame:
@@ -65,15 +65,16 @@ def export_summary(payloads: Payloads, day_key: str) -> DataFrame:
     )
 
 
-def replay_days(source: Recordings, settings: ExportSettings, days: DataFrame, as_of: datetime) -> Replay:
+def replay_days(source: Recordings, settings: ExportSettings, days: Sequence[date], as_of: datetime) -> Replay:
     """Write and queue the documents of some local days, as far as those have run by ``as_of``."""
-    payloads = replay_payloads(source, day_windows(days, instant(as_of)), settings.prefix).materialized()
-    return Replay(payloads, write_session_documents(payloads.without_empty(), settings, Area.REPLAYS))
+    session_days = sessions_on_days(source.sessions(), days, settings.zone, as_of)
+    payloads = replay_payloads(source, session_days, settings.prefix).materialized()
+    return Replay(payloads, write_session_documents(payloads, settings, Area.REPLAYS))
 
 
 def replay_day(source: Recordings, settings: ExportSettings, day: date, as_of: datetime) -> Replay:
     """Replay one day in the settings' zone, and store a report with a row for every session found."""
-    replay = replay_days(source, settings, local_days(source.spark, day, day, [settings.zone]), as_of)
+    replay = replay_days(source, settings, [day], as_of)
     sizes = replay.receipts.select("session_id", "aircraft", "path")
     report = replay.payloads.headers.join(sizes, "session_id", "left").fillna(0, ["aircraft"]).drop("as_of")
     report = publish(report, settings.table_folder(f"replay_reports/{day}"))

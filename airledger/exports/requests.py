@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.exports.replay import export_summary, replay_windows
+from airledger.exports.sessions import window_payloads
 from airledger.functions.text import matches
 from airledger.functions.zones import is_zone_name
-from airledger.operators.calendar import day_windows
+from airledger.operators.calendar import day_windows, overlapping_sessions
 from airledger.operators.naming import Area
-from airledger.operators.payloads import Payloads
 from airledger.operators.windows import TimeWindows
 from airledger.settings import ExportSettings
 from airledger.sinks.documents import write_session_documents
 from airledger.sinks.tables import publish
 from airledger.sources.tables import Recordings
-from airledger.workspace import materialize
+from airledger.workspace import materialize, short_lived_checkpoints
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -35,6 +35,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return bounded.select("request_id", "status", "time_zone", "day_start", "day_end")
 
 
+@short_lived_checkpoints()
 def run_requests(source: Recordings, requests: DataFrame, settings: ExportSettings) -> DataFrame:
     """Replay all valid requests together, each into a folder of its own, and store a report on every request.
 
@@ -42,12 +43,13 @@ def run_requests(source: Recordings, requests: DataFrame, settings: ExportSettin
     """
     checked = materialize(check_requests(requests))
     is_valid = F.col("status") == "done"
-    windows = replay_windows(source.sessions(), checked.where(is_valid), "request_id", settings.prefix)
+    found = overlapping_sessions(source.sessions(), checked.where(is_valid))
+    windows = replay_windows(found, "request_id", settings.prefix)
     bounds = ["window_start", "window_end"]
     distinct = TimeWindows(windows.rows.select(*bounds, "as_of").distinct(), bounds)
-    shared = Payloads.of_windows(source.snapshots(), source.messages(), distinct).materialized()
+    shared = window_payloads(source, distinct).materialized()
     payloads = replace(shared, headers=windows.rows.join(shared.headers.drop("as_of"), bounds))
-    write_session_documents(payloads.without_empty(), settings, Area.REQUESTS, folders=windows.keys)
+    write_session_documents(payloads, settings, Area.REQUESTS, folders=windows.keys)
     summary = export_summary(payloads, "request_id")
     figures = [F.when(is_valid, F.coalesce(name, F.lit(0))).alias(name) for name in summary.columns[1:]]
     requested = ["request_id", "status", "day_start", "day_end"]

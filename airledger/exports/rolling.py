@@ -3,15 +3,16 @@
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.times import SECOND, floor_div, instant, time_slot
+from airledger.functions.times import SECOND, epoch_micros, floor_div, instant, time_slot
 from airledger.operators.joins import broadcast_if_small
 from airledger.operators.naming import document_name, session_document_path
 from airledger.operators.observations import filter_recent, filter_window, latest_per_aircraft
 from airledger.operators.payloads import order_by_recency, rolling_payload
 from airledger.operators.records import aircraft_records, drop_unidentified, observation_ages, with_hex
+from airledger.operators.sequences import SLICE, configured_slice_width
 from airledger.operators.sessions import current_session
 from airledger.settings import ExportSettings
 from airledger.sinks.documents import write_documents
@@ -24,47 +25,73 @@ def rolling_entries(snapshots: DataFrame, as_of: datetime, max_age_seconds: int)
     return drop_unidentified(aircraft_records(newest, instant(as_of)))
 
 
+def recent_observations(source: Recordings, as_of: datetime, max_age_seconds: int) -> DataFrame:
+    """The snapshots that a poll at ``as_of`` draws on. Older ones are not read."""
+    return source.observations(epoch_micros(as_of) - max_age_seconds * SECOND)
+
+
 def export_rolling(source: Recordings, settings: ExportSettings, as_of: datetime) -> DataFrame:
     """Poll once: replace the current session's document and the latest one, and return the entries.
 
     The documents report the all-time message count. Without an active session nothing is written,
-    but the entries are returned all the same.
+    but the entries are returned all the same, with a null ``session_id``.
     """
-    entries = rolling_entries(source.snapshots(), as_of, settings.max_age_seconds)
-    payload = rolling_payload(entries, as_of, source.message_total()).materialized()
     session = current_session(source.sessions(), as_of).select(
         F.col("id").alias("session_id"), document_name("started_at", settings.prefix, settings.zone).alias("file_name")
     )
-    if current := session.select(session_document_path().alias("path")).first():
-        write_documents(payload, settings.folder, F.lit(current.path), F.lit(settings.latest_name))
-    return payload.flattened()
+    session_id, path = session.select("session_id", session_document_path()).first() or (None, None)
+    states = latest_per_aircraft(recent_observations(source, as_of, settings.max_age_seconds))
+    payload = rolling_payload(states, as_of, source.message_total(), session_id=F.lit(session_id).cast("long"))
+    stored = payload.materialized()
+    if path:
+        write_documents(stored, settings.folder, F.lit(path), F.lit(settings.latest_name))
+    return stored.flattened()
 
 
 def rolling_history(snapshots: DataFrame, polls: DataFrame, max_age_seconds: int) -> DataFrame:
     """The numbered aircraft list that each past poll showed, from what had been stored by then."""
-    identified = with_hex(snapshots).select("snapshot_id", "icao", "hex", "captured_at", "stored_at")
-    in_view = _polls_that_see(identified, polls, max_age_seconds * SECOND).drop("stored_at")
-    entries = drop_unidentified(latest_per_aircraft(in_view, ["tick_id"])).drop("icao")
-    return observation_ages(order_by_recency(entries, ["tick_id"]), "polled_at")
+    shown = polls_that_show(snapshots, polls, max_age_seconds * SECOND)
+    return observation_ages(order_by_recency(shown, ["tick_id"]), "polled_at")
 
 
-def _polls_that_see(snapshots: DataFrame, polls: DataFrame, max_age: int) -> DataFrame:
-    """Join each snapshot to the polls from its storing until it grows too old.
+def polls_that_show(snapshots: DataFrame, polls: DataFrame, max_age: int) -> DataFrame:
+    """Join each snapshot to exactly the polls that list it, so that the work follows the size of the result.
 
-    Both sides meet in time slots as wide as the mean distance between polls. A snapshot is listed
-    only under slots between the first and the last poll, however far ahead it is dated.
+    Both sides meet in time slots as wide as the mean distance between polls.
     """
     polled = F.unix_micros("polled_at")
     count, first, last = polls.agg(F.count("*"), F.min(polled), F.max(polled)).first()
     first, last = first or 0, last or 0
     width = max(SECOND, max_age, math.ceil((last - first) / max(count, 1)))
-    from_micros = F.greatest(F.unix_micros("stored_at"), F.lit(first))
-    until_micros = F.least(F.unix_micros("captured_at") + max_age, F.lit(last))
+    from_micros = F.greatest("since", F.lit(first))
+    until_micros = F.least(F.col("until") - 1, F.unix_micros("captured_at") + max_age, F.lit(last))
     return (
-        filter_window(snapshots, "captured_at", first - max_age, None)
+        drop_unidentified(_times_as_newest(filter_window(snapshots, "captured_at", first - max_age, None)))
         .where(from_micros <= until_micros)
         .withColumn("slot", F.explode(F.sequence(floor_div(from_micros, width), floor_div(until_micros, width))))
         .join(broadcast_if_small(polls.withColumn("slot", time_slot("polled_at", width)), count), "slot")
-        .where(F.unix_micros("polled_at").between(from_micros, until_micros))
-        .drop("slot")
+        .where(polled.between(from_micros, until_micros))
+        .drop("slot", "since", "until")
+    )
+
+
+def _times_as_newest(snapshots: DataFrame) -> DataFrame:
+    """Disjoint stretches ``[since, until)`` of epoch microseconds, each with its raw address's newest stored snapshot.
+
+    An address's history is sorted in slices of storage time. The newest snapshot so far is lent to the
+    next slice that has rows, and stands there for all the time in between.
+    """
+    width = configured_slice_width(snapshots)
+    slice_end = (F.col(SLICE) + 1) * width
+    arrivals = (
+        with_hex(snapshots)
+        .groupBy("icao", F.unix_micros("stored_at").alias("since"))
+        .agg(F.max(F.struct("captured_at", "snapshot_id", "hex")).alias("state"))
+        .withColumn(SLICE, floor_div(F.col("since"), width))
     )
+    in_address = Window.partitionBy("icao").orderBy(SLICE)
+    onward = {"since": slice_end, "state": F.max("state").over(in_address), SLICE: F.lead(SLICE).over(in_address)}
+    lent = arrivals.groupBy("icao", SLICE).agg(F.max("state").alias("state")).withColumns(onward)
+    in_slice = Window.partitionBy("icao", SLICE).orderBy("since")
+    ends = {"state": F.max("state").over(in_slice), "until": F.coalesce(F.lead("since").over(in_slice), slice_end)}
+    return arrivals.unionByName(lent).withColumns(ends).select("since", "until", "state.*")

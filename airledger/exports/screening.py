@@ -1,12 +1,11 @@
 """Session documents that leave out the aircraft suspected of being spoofed or garbled."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.exports.sessions import session_payloads
 from airledger.functions.times import DAY, time_slot
+from airledger.operators.payloads import Payloads
 from airledger.settings import ExportSettings
 from airledger.sinks.documents import write_session_documents
 from airledger.sinks.tables import publish
@@ -38,10 +37,11 @@ def export_screened_sessions(source: Recordings, settings: ExportSettings, suspe
         & (time_slot("captured_at", DAY) == F.col("day_no"))
         & F.col("captured_at").between(F.col("first_seen"), F.col("last_seen"))
     )
-    screened = materialize(payloads.entries.join(by_day, is_from_visit, "left"))
+    entries = payloads.entries
+    screened = materialize(entries.join(by_day, is_from_visit, "left"))
     is_sound = F.col("suspect").isNull()
-    held_back = screened.where(~is_sound).select(*payloads.entries.columns, "reason")
+    held_back = screened.where(~is_sound).select(*entries.columns, "reason")
     stored = publish(held_back, settings.table_folder("held_back"))
-    receipts = write_session_documents(replace(payloads, entries=screened.where(is_sound)), settings)
+    receipts = write_session_documents(Payloads(payloads.headers, screened.where(is_sound), payloads.keys), settings)
     counts = stored.groupBy(*payloads.keys).agg(F.count("*").alias("held_back"))
     return receipts.join(counts, payloads.keys, "left").fillna(0, ["held_back"])

@@ -11,7 +11,7 @@ from airledger.settings import ExportSettings
 from airledger.sinks.documents import DeliveryQueue, write_session_documents
 from airledger.sinks.tables import publish
 from airledger.sources.tables import Recordings
-from airledger.workspace import materialize
+from airledger.workspace import materialize, short_lived_checkpoints
 
 # A reader loads thousands of rows at once, up to a whole row group, so long rows need small groups.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
@@ -24,9 +24,14 @@ def finished_windows(sessions: DataFrame, settings: ExportSettings) -> TimeWindo
     return TimeWindows(windows.rows.withColumns({"as_of": F.col("window_end"), "file_name": file_name}), windows.keys)
 
 
+def window_payloads(source: Recordings, windows: TimeWindows) -> Payloads:
+    """A payload for each window, from one read of the snapshots and one of the messages of their time span."""
+    return Payloads.of_windows(source.observations(*windows.span), source.message_times(*windows.span), windows)
+
+
 def session_payloads(source: Recordings, settings: ExportSettings) -> Payloads:
     """A payload for every ended session, also for one that saw nothing."""
-    return Payloads.of_windows(source.snapshots(), source.messages(), finished_windows(source.sessions(), settings))
+    return window_payloads(source, finished_windows(source.sessions(), settings))
 
 
 def export_sessions(source: Recordings, settings: ExportSettings, *, only_new: bool = False) -> Payloads:
@@ -40,11 +45,12 @@ def export_sessions(source: Recordings, settings: ExportSettings, *, only_new: b
         queued = DeliveryQueue(source.spark, settings).read(Area.SESSIONS).select("path")
         new = windows.rows.withColumn("path", session_document_path()).join(queued, "path", "left_anti")
         windows = TimeWindows(materialize(new.drop("path")), windows.keys)
-    payloads = Payloads.of_windows(source.snapshots(), source.messages(), windows).materialized()
+    payloads = window_payloads(source, windows).materialized()
     write_session_documents(payloads, settings)
     return payloads
 
 
+@short_lived_checkpoints()
 def publish_payloads(source: Recordings, settings: ExportSettings, entries_per_part: int) -> DataFrame:
     """Store the ended sessions' payloads as a table, nested and as JSON, in rows of bounded size."""
     parts = session_payloads(source, settings).in_parts(entries_per_part)

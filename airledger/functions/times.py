@@ -22,6 +22,13 @@ def epoch_micros(moment: datetime) -> int:
     return (aware - _EPOCH) // timedelta(microseconds=1)
 
 
+def utc_datetime(moment: datetime | int) -> datetime:
+    """An instant, or epoch microseconds, as a UTC datetime without a zone; the nearest one if it is out of range."""
+    micros = epoch_micros(moment) if isinstance(moment, datetime) else moment
+    within = min(max(micros, epoch_micros(datetime.min)), epoch_micros(datetime.max))
+    return _EPOCH.replace(tzinfo=None) + timedelta(microseconds=within)
+
+
 def instant(moment: datetime | int) -> Column:
     """A timestamp literal, from a datetime or from epoch microseconds."""
     micros = epoch_micros(moment) if isinstance(moment, datetime) else moment

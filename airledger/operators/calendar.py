@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.times import HOUR, day_start, epoch_micros
+from airledger.functions.times import HOUR, day_start, epoch_micros, instant, utc_day
 from airledger.functions.zones import jvm_zone
 from airledger.operators.sessions import recording_gaps
 from airledger.operators.windows import TimeWindows
@@ -62,6 +62,18 @@ def overlapping_sessions(sessions: DataFrame, days: DataFrame) -> DataFrame:
     return already_running.unionByName(starting).drop("window_start", "window_end")
 
 
+def sessions_on_days(sessions: DataFrame, days: Sequence[date], zone: str, as_of: datetime) -> DataFrame:
+    """Like :func:`overlapping_sessions` for known days of one zone. Each session lists its own, with no join."""
+    # A local date is at most one day away from the UTC date.
+    first = F.greatest(F.date_sub(utc_day("started_at"), 1), F.lit(min(days)))
+    last = F.least(F.date_add(utc_day("ended_at"), 1), F.lit(max(days)))
+    listed = sessions.where(first <= last).withColumn("local_day", F.explode(F.sequence(first, last)))
+    asked = listed.where(F.col("local_day").isin(*days)).withColumn("time_zone", F.lit(zone))
+    bounded = day_windows(asked, instant(as_of))
+    is_running = F.col("ended_at").isNull() | (F.col("ended_at") > F.col("day_start"))
+    return bounded.where((F.col("started_at") < F.col("day_end")) & is_running).withColumnRenamed("id", "session_id")
+
+
 def _as_windows(rows: DataFrame, start: str, end: str) -> DataFrame:
     return rows.withColumns({"window_start": F.col(start), "window_end": F.col(end)})
 

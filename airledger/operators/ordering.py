@@ -4,7 +4,7 @@ Spark's range sort cuts the rows into consecutive ranges of similar size, throug
 if need be. A row's number is then its place in its range, plus the rows of its group in earlier ranges.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,13 +15,19 @@ RANGE = "range_no"
 POSITION = "position"
 
 
-def sort_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sort_in_ranges(
+    rows: DataFrame, order: Sequence[Column | str], finish: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Sort ``rows``, and add their ``range_no`` and a ``position`` that rises by one within a range.
 
     ``order`` must leave no ties, so that a repeated task hands out the same positions. The ranges
     themselves are chosen anew by every action; materialize the result if it has more than one use.
+
+    A range sort reads its input twice, first to choose the ranges. Costly work on single rows, which may
+    also drop some, therefore belongs in ``finish``; that runs once, between sorting and numbering.
     """
-    return rows.orderBy(*order).withColumns({RANGE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
+    in_order = finish(rows.orderBy(*order)) if finish else rows.orderBy(*order)
+    return in_order.withColumns({RANGE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
 
 
 def range_offsets(in_order: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ a consumer asks for another form.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,7 @@ from airledger.workspace import materialize
 _OMIT_NULLS = {"ignoreNullFields": "true"}
 
 RecordMaker = Callable[[DataFrame, str], DataFrame]
+Cleaner = Callable[[DataFrame], DataFrame]
 
 
 def visible_snapshots(snapshots: DataFrame, windows: TimeWindows) -> DataFrame:
@@ -30,14 +31,21 @@ def visible_snapshots(snapshots: DataFrame, windows: TimeWindows) -> DataFrame:
     return inside.where(F.col("stored_at") <= F.col("stored_by")) if "stored_by" in inside.columns else inside
 
 
-def window_entries(snapshots: DataFrame, windows: TimeWindows, to_records: RecordMaker = aircraft_records) -> DataFrame:
-    """The entries of each window's document: every aircraft's newest snapshot, aged to the window's ``as_of``.
-
-    Only the rows that survive the reduction are parsed and cleaned.
-    """
+def last_states(snapshots: DataFrame, windows: TimeWindows) -> DataFrame:
+    """Every aircraft's newest snapshot in each window, still raw, beside the window's keys and ``as_of``."""
     inside = visible_snapshots(snapshots, windows)
     needed = inside.select(*windows.keys, "as_of", "snapshot_id", "captured_at", *SNAPSHOT_FIELDS, "snapshot")
-    return drop_unidentified(to_records(latest_per_aircraft(needed, windows.keys), "as_of")).drop("as_of")
+    return latest_per_aircraft(needed, windows.keys)
+
+
+def to_entries(states: DataFrame, to_records: RecordMaker = aircraft_records) -> DataFrame:
+    """Parse and clean raw states, age them to their ``as_of``, and drop those that name no aircraft."""
+    return drop_unidentified(to_records(states, "as_of"))
+
+
+def window_entries(snapshots: DataFrame, windows: TimeWindows, to_records: RecordMaker = aircraft_records) -> DataFrame:
+    """The entries of each window's document. Only the rows that survive the reduction are parsed and cleaned."""
+    return to_entries(last_states(snapshots, windows), to_records).drop("as_of")
 
 
 def total_messages(messages: DataFrame) -> DataFrame:
@@ -60,14 +68,16 @@ def nonempty_windows(windows: DataFrame, entries: DataFrame, keys: Sequence[str]
     return windows.join(entries.select(*keys).distinct(), list(keys), "left_semi")
 
 
-def _in_document_order(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A range sort reads its input twice, first to choose the ranges, so the cleaned entries are stored."""
-    return sort_in_ranges(materialize(entries), [*keys, F.desc("captured_at"), F.desc("snapshot_id")])
+def _in_document_order(rows: DataFrame, keys: Sequence[str], clean: Cleaner | None = None) -> DataFrame:
+    return sort_in_ranges(rows, [*keys, F.desc("captured_at"), F.desc("snapshot_id")], clean)
 
 
 def order_by_recency(entries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``entry_no``: the place in the document, from 1, by exact capture time, newest first."""
-    in_order = materialize(_in_document_order(entries, keys))
+    return _numbered(materialize(_in_document_order(entries, keys)), keys)
+
+
+def _numbered(in_order: DataFrame, keys: Sequence[str]) -> DataFrame:
     return number_rows(in_order, materialize(range_offsets(in_order, keys)), "entry_no", keys)
 
 
@@ -90,22 +100,35 @@ class Payloads:
     Attributes:
         headers: One row per payload, with ``as_of``, ``messages`` and whatever else describes it.
             Headers with equal keys list the same aircraft.
-        entries: One row per aircraft and value of the keys, with ``captured_at``, ``snapshot_id`` and its fields.
+        rows: One row per aircraft and value of the keys, with ``captured_at``, ``snapshot_id`` and its fields.
+        are_raw: Whether the rows are still snapshots with an ``as_of``. Those are cleaned only after sorting.
     """
 
     headers: DataFrame
-    entries: DataFrame
+    rows: DataFrame
     keys: list[str]
+    are_raw: bool = False
     is_materialized: bool = False
 
     @classmethod
     def of_windows(cls, snapshots: DataFrame, messages: DataFrame, windows: TimeWindows) -> "Payloads":
         """Each window's last state of every aircraft, aged to its ``as_of``, and its message count."""
-        return cls(attach_message_counts(windows, messages), window_entries(snapshots, windows), windows.keys)
+        headers = attach_message_counts(windows, messages)
+        return cls(headers, last_states(snapshots, windows), windows.keys, are_raw=True)
+
+    @property
+    def entries(self) -> DataFrame:
+        """The cleaned entries of all payloads."""
+        return self._cleaned(self.rows)
+
+    def _cleaned(self, rows: DataFrame) -> DataFrame:
+        if not self.are_raw:
+            return rows
+        return to_entries(rows) if "as_of" in self.keys else to_entries(rows).drop("as_of")
 
     def sorted_entries(self) -> DataFrame:
-        """Compute the entries, and give them in the order of their documents, each with its ``position``."""
-        return self.entries if self.is_materialized else _in_document_order(self.entries, self.keys)
+        """The entries in the order of their documents, each with its ``position``."""
+        return self.rows if self.is_materialized else _in_document_order(self.rows, self.keys, self._cleaned)
 
     def materialized(self) -> "Payloads":
         """The same payloads, computed and sorted once, so that writing and numbering them share that work."""
@@ -113,10 +136,6 @@ class Payloads:
             return self
         return Payloads(materialize(self.headers), materialize(self.sorted_entries()), self.keys, is_materialized=True)
 
-    def without_empty(self) -> "Payloads":
-        """Only the payloads that list an aircraft."""
-        return replace(self, headers=nonempty_windows(self.headers, self.entries, self.keys))
-
     def flattened(self, *, keep_empty: bool = False) -> DataFrame:
         """One row per entry, numbered and beside its header. An empty payload can keep a row numbered 0."""
         stored = self.materialized()
@@ -128,9 +147,10 @@ class Payloads:
         return numbered.withColumn("now", epoch_seconds("as_of"))
 
     def in_parts(self, entries_per_part: int) -> "Payloads":
-        """Cut long payloads into consecutive parts, numbered from 1 in ``part_no``, that repeat the header."""
+        """Cut long payloads into consecutive parts, ``part_no`` 1 to ``parts``, that repeat the header."""
         part_no = floor_div(F.col("entry_no") - 1, entries_per_part) + 1
-        entries = order_by_recency(self.entries, self.keys).withColumn("part_no", part_no).drop("entry_no")
+        numbered = _numbered(materialize(self.sorted_entries()), self.keys)
+        entries = numbered.withColumn("part_no", part_no).drop("entry_no")
         headers = (
             self.headers.join(entries.groupBy(*self.keys).agg(F.max("part_no").alias("parts")), self.keys, "left")
             .fillna(1, ["parts"])
@@ -139,13 +159,18 @@ class Payloads:
         return Payloads(headers, entries, [*self.keys, "part_no"])
 
 
-def rolling_payload(entries: DataFrame, as_of: datetime, messages: int) -> Payloads:
-    """The single payload of a poll at ``as_of``, which is also its key."""
+def rolling_payload(states: DataFrame, as_of: datetime, messages: int, **details: Column) -> Payloads:
+    """The single payload of a poll at ``as_of``, which is also its key, from each aircraft's newest snapshot.
+
+    ``details`` are further constant columns for its header.
+    """
     micros = epoch_micros(as_of)
-    header = entries.sparkSession.range(micros, micros + 1, numPartitions=1).select(
-        F.timestamp_micros("id").alias("as_of"), F.lit(messages).cast("long").alias("messages")
+    header = states.sparkSession.range(micros, micros + 1, numPartitions=1).select(
+        F.timestamp_micros("id").alias("as_of"),
+        F.lit(messages).cast("long").alias("messages"),
+        *[value.alias(name) for name, value in details.items()],
     )
-    return Payloads(header, entries.withColumn("as_of", instant(as_of)), ["as_of"])
+    return Payloads(header, states.withColumn("as_of", instant(as_of)), ["as_of"], are_raw=True)
 
 
 def assemble_payloads(payloads: Payloads, fields: Sequence[str] = ENTRY_FIELDS) -> DataFrame:
@@ -161,6 +186,12 @@ def assemble_payloads(payloads: Payloads, fields: Sequence[str] = ENTRY_FIELDS)
     )
 
 
-def serialize_payloads(assembled: DataFrame) -> DataFrame:
-    """Add ``document``: an assembled payload as the compact JSON that its file would hold."""
-    return assembled.withColumn("document", F.concat(header_json(), F.to_json("aircraft", _OMIT_NULLS), F.lit("}")))
+def serialize_payloads(parts: DataFrame) -> DataFrame:
+    """Add ``document`` to the assembled parts of payloads: each part's stretch of the payload's compact JSON.
+
+    Joined in the order of ``part_no``, the texts are the payload's file without its final line break.
+    """
+    opening = F.when(F.col("part_no") == 1, F.concat(header_json(), F.lit("["))).otherwise(",")
+    entries = F.btrim(F.to_json("aircraft", _OMIT_NULLS), F.lit("[]"))
+    closing = F.when(F.col("part_no") == F.col("parts"), "]}").otherwise("")
+    return parts.withColumn("document", F.concat(opening, entries, closing))

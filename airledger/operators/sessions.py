@@ -68,6 +68,12 @@ def session_transitions(polls_with_sessions: DataFrame) -> DataFrame:
     ``transition`` is ``idle`` (no session at either), ``open``, ``continue``, ``rotate`` (another
     session took over) or ``close``.
     """
+    chained = with_previous(polls_with_sessions, keys=[], order=["polled_at", "tick_id"], slice_width=DAY)
+    return label_transitions(chained)
+
+
+def label_transitions(polls: DataFrame) -> DataFrame:
+    """The :func:`session_transitions` of polls that come with the session of the ``previous`` one."""
     before, now = F.col("previous.session_id"), F.col("session_id")
     transition = (
         F.when(before.isNull(), F.when(now.isNull(), "idle").otherwise("open"))
@@ -75,7 +81,7 @@ def session_transitions(polls_with_sessions: DataFrame) -> DataFrame:
         .when(now == before, "continue")
         .otherwise("rotate")
     )
-    return with_previous(polls_with_sessions, keys=[], order=["polled_at", "tick_id"], slice_width=DAY).select(
+    return polls.select(
         "tick_id",
         "polled_at",
         "session_id",

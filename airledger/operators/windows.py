@@ -54,9 +54,14 @@ class TimeWindows:
         start, end = F.col("window_start"), F.col("window_end")
         return self.rows.where(start.isNotNull() & (end.isNull() | (end > start)))
 
+    @property
+    def span(self) -> tuple[int, int | None]:
+        """The first start and the last end in epoch microseconds; the end is ``None`` while a window is open."""
+        return self._grid.first_start, self._grid.last_end
+
     def narrow(self, rows: DataFrame, time: str) -> DataFrame:
         """Drop, already at the scan, the rows before the first window and after the last."""
-        return filter_window(rows, time, self._grid.first_start, self._grid.last_end)
+        return filter_window(rows, time, *self.span)
 
     def assign(self, rows: DataFrame, time: str, how: str = "inner") -> DataFrame:
         """Join each row to every window that contains its ``time``. ``rows`` may be a stream.

@@ -11,6 +11,7 @@ from airledger.exports.repair import ExportedEntries
 from airledger.exports.sessions import export_sessions, publish_payloads, session_payloads
 from airledger.operators import payloads
 from airledger.operators.calendar import hour_windows
+from airledger.operators.observations import latest_per_aircraft
 from airledger.operators.records import position_records
 from airledger.operators.windows import TimeWindows
 from airledger.plans import sql
@@ -66,8 +67,8 @@ def write_latest_document(
     """Write the rolling document under its fixed name, whatever the sessions, and return the receipt."""
     source = TableFolder(spark, tables)
     settings = export_settings(spark, output, **choices)
-    entries = rolling.rolling_entries(source.snapshots(), as_of, settings.max_age_seconds)
-    receipt = documents.write_latest_document(entries, settings, as_of, source.message_total())
+    states = latest_per_aircraft(rolling.recent_observations(source, as_of, settings.max_age_seconds))
+    receipt = documents.write_latest_document(states, settings, as_of, source.message_total())
     return receipt.select("path", "as_of", "messages", "aircraft")
 
 
@@ -146,8 +147,8 @@ def serialize_payloads(
 ) -> DataFrame:
     """Store every ended session's payload as a nested row and as compact JSON, for readers of tables.
 
-    A session with more than ``entries_per_part`` aircraft continues in further rows, each a valid
-    document of its own; ``part_no`` and ``parts`` say which of how many.
+    A row holds at most ``entries_per_part`` aircraft; ``part_no`` and ``parts`` say which of how many it is.
+    In that order, a session's lists join to its aircraft, and its texts to exactly its document.
     """
     return publish_payloads(TableFolder(spark, tables), export_settings(spark, output, **choices), entries_per_part)
 
@@ -200,7 +201,7 @@ WITH changes AS (
 SELECT session_id,
     (SELECT count(*) FROM adsb_snapshots WHERE {sql.in_window("captured_at")} AND stored_at > window_end)
         AS late_snapshots,
-    aircraft_before, aircraft_after, entries_added, entries_removed
+    aircraft_before, aircraft_after, entries_added, entries_removed, {sql.MESSAGES_IN_WINDOW} AS messages
 FROM changes JOIN {sql.ENDED_WINDOWS} USING (session_id)
 WHERE entries_added + entries_removed > 0
 """

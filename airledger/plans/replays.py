@@ -4,19 +4,22 @@ from datetime import date, datetime
 from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airledger.exports import replay
 from airledger.exports.backfill import backfill
 from airledger.exports.requests import run_requests
+from airledger.exports.rolling import export_rolling
 from airledger.functions.times import instant
 from airledger.operators import payloads
-from airledger.operators.calendar import day_windows, local_days
+from airledger.operators.calendar import day_windows, local_days, overlapping_sessions
 from airledger.plans import sql
 from airledger.plans.defaults import AS_OF, FIRST_DAY, HOME_ZONE, LAST_DAY, REPLAY_DAY, export_settings
 from airledger.plans.exports import ENTRY_ROW
 from airledger.schemas import REPLAY_REQUESTS
-from airledger.settings import DEFAULT_PREFIX
-from airledger.sources.tables import TableFolder
+from airledger.settings import DEFAULT_MAX_AGE_SECONDS, DEFAULT_PREFIX
+from airledger.sources.database import Database
+from airledger.sources.tables import RecorderView, TableFolder
 
 
 def historical_replay(
@@ -43,6 +46,46 @@ FROM {sql.entries(_REPLAY_WINDOWS, "session_id")}
 """
 
 
+def recorder_export(
+    spark: SparkSession,
+    tables: str,
+    *,
+    day: date = REPLAY_DAY,
+    zone: str = HOME_ZONE,
+    as_of: datetime = AS_OF,
+    max_age_seconds: int = DEFAULT_MAX_AGE_SECONDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Replay a day and poll once from a recorder's own tables, which have no row ids or storage times.
+
+    ``tables`` may also be a JDBC URL. Returns the entries of all documents, of the ``kind`` replay or rolling.
+    """
+    source = RecorderView(Database(spark, tables) if str(tables).startswith("jdbc:") else TableFolder(spark, tables))
+    settings = export_settings(spark, output, zone=zone, max_age_seconds=max_age_seconds)
+    columns = ("session_id", "entry_no", "hex", "captured_at", "now", "messages")
+    replayed = replay.replay_day(source, settings, day, as_of).payloads.flattened()
+    rolling = export_rolling(source, settings, as_of).where(F.col("session_id").isNotNull())
+    return replayed.select(F.lit("replay").alias("kind"), *columns).union(rolling.select(F.lit("rolling"), *columns))
+
+
+RECORDER_EXPORT_SQL = f"""
+WITH windows AS MATERIALIZED (
+    SELECT 'replay' AS kind, session_id, window_start, window_end, {sql.epoch("window_end")} AS now,
+        {sql.MESSAGES_IN_WINDOW} AS messages
+    FROM {_REPLAY_WINDOWS}
+    UNION ALL (
+        SELECT 'rolling', id, {sql.NOW} - INTERVAL 60 SECOND, 'infinity'::TIMESTAMPTZ, {sql.epoch(sql.NOW)},
+            (SELECT count(*) FROM adsb_messages)
+        FROM adsb_sessions WHERE {sql.covers(sql.NOW)} ORDER BY started_at DESC, id DESC LIMIT 1))
+SELECT kind, session_id,
+    row_number() OVER (PARTITION BY kind, session_id ORDER BY captured_at DESC, hex DESC) AS entry_no,
+    hex, captured_at, now, messages
+FROM (SELECT * FROM windows JOIN {sql.RECORDS} ON {sql.in_window("captured_at")}
+    QUALIFY row_number() OVER (PARTITION BY kind, session_id, raw_icao ORDER BY captured_at DESC, hex DESC) = 1)
+WHERE hex <> ''
+"""
+
+
 def replay_backfill(
     spark: SparkSession,
     tables: str,
@@ -112,8 +155,8 @@ def _period_payloads(
     zone: str = HOME_ZONE,
     as_of: datetime = AS_OF,
 ) -> payloads.Payloads:
-    days = day_windows(local_days(spark, first, last, [zone]), instant(as_of))
-    return replay.replay_payloads(TableFolder(spark, tables), days, DEFAULT_PREFIX)
+    source, days = TableFolder(spark, tables), day_windows(local_days(spark, first, last, [zone]), instant(as_of))
+    return replay.replay_payloads(source, overlapping_sessions(source.sessions(), days), DEFAULT_PREFIX)
 
 
 def attach_message_counts(spark: SparkSession, tables: str, **period: Unpack[Period]) -> DataFrame:

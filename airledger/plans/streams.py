@@ -14,7 +14,7 @@ from airledger.schemas import MESSAGES, POLLS, SNAPSHOTS
 from airledger.sources.tables import TableFolder
 from airledger.streaming.live import LiveExport, SessionFinalizer
 from airledger.streaming.matching import MessageMatch, radio_events
-from airledger.streaming.messages import MessageRate, MessageTotal
+from airledger.streaming.messages import MessageRate, MessageTally, MessageTotal
 from airledger.streaming.polls import SessionRotation
 from airledger.streaming.snapshots import AircraftPresence, FirstSightings, LiveView, SessionStates
 
@@ -95,13 +95,16 @@ def stream_live_snapshot(
 ) -> DataFrame:
     """Publish the latest document from the snapshot stream, with the clock at ``as_of``; returns its entries."""
     source = TableFolder(spark, tables)
-    view = LiveView(spark, export_settings(spark, output, **choices), lambda: as_of, source.message_total)
+    settings = export_settings(spark, output, **choices)
+    view = LiveView(spark, settings, lambda: as_of, MessageTally(source, settings.table_folder("message_files")).total)
     entries = view.catch_up(source.stream(SNAPSHOTS))
-    return entries.select("entry_no", "snapshot_id", "hex", "captured_at", "seen", "lat", "lon")
+    return entries.select("entry_no", "snapshot_id", "hex", "captured_at", "seen", "lat", "lon", "messages")
 
 
 STREAM_LIVE_SNAPSHOT_SQL = f"""
-SELECT entry_no, snapshot_id, hex, captured_at, {sql.seen(sql.NOW)} AS seen, lat, lon FROM {sql.ROLLING_ENTRIES}
+SELECT entry_no, snapshot_id, hex, captured_at, {sql.seen(sql.NOW)} AS seen, lat, lon,
+    (SELECT count(*) FROM adsb_messages) AS messages
+FROM {sql.ROLLING_ENTRIES}
 """
 
 

@@ -1,6 +1,7 @@
 """The declared shape of the input tables and of an exported aircraft entry."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -23,6 +24,10 @@ class Table:
     schema: StructType
     optional: bool = False
 
+    def without(self, columns: Collection[str]) -> "Table":
+        """The same table, for readers that neither need nor get these columns."""
+        return replace(self, schema=StructType([field for field in self.schema if field.name not in columns]))
+
 
 def _columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
@@ -73,6 +78,10 @@ ARCHIVE = Table(
     _columns(path=StringType(), modified_at=TimestampType(), body=StringType()),
 )
 
+# The columns that a recorder's own tables lack. Exports do without them.
+BOOKKEEPING_COLUMNS = frozenset({"snapshot_id", "stored_at"})
+MESSAGE_DETAILS = frozenset({"icao", "msg_type"})
+
 # Snapshot columns that may also appear, under the same name, as keys of the JSON column.
 TEXT_FIELDS = ("icao", "callsign", "registration", "type_code", "type_desc", "squawk")
 NUMBER_FIELDS = ("altitude", "vertical_rate", "speed", "heading", "lat", "lon")

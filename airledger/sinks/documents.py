@@ -18,12 +18,13 @@ from airledger.sinks.tables import VersionedTable, upsert_by
 from airledger.workspace import materialize, qualified, scratch_folder
 
 
-def write_documents(payloads: Payloads, folder: str, *paths: Column) -> DataFrame:
+def write_documents(payloads: Payloads, folder: str, *paths: Column, skip_empty: bool = False) -> DataFrame:
     """Write each payload under ``folder``, at those of ``paths`` that are not null for its header.
 
     The entries are sorted and rendered in ranges of equal size, however few documents they belong to,
     and each task spools its text to shared storage. What is left for the one task that makes a file is
     to copy those bytes. A file is replaced whole or not at all, and a retry writes the same bytes again.
+    With ``skip_empty``, a payload that lists no aircraft gets no file.
 
     Returns:
         A receipt for each file: its header's columns, ``path``, ``aircraft`` and ``sha256``.
@@ -37,8 +38,9 @@ def write_documents(payloads: Payloads, folder: str, *paths: Column) -> DataFram
     )
     receipt = StructType([files.schema["header"]]).add("path", "string").add("aircraft", "long").add("sha256", "string")
     with scratch_folder(spark, "document-pieces") as spool_folder:
+        pieces = _spooled_pieces(payloads, spool_folder).hint("merge")
         written = materialize(
-            files.join(_spooled_pieces(payloads, spool_folder).hint("merge"), payloads.keys, "left")
+            files.join(pieces, payloads.keys, "inner" if skip_empty else "left")
             .select("path", POSITION, "header", "opening", "piece")
             # These rows are tiny beside the work that they stand for, so Spark must not merge their partitions.
             .repartition(spark.sparkContext.defaultParallelism, "path")
@@ -55,9 +57,9 @@ def _spooled_pieces(payloads: Payloads, spool_folder: str) -> DataFrame:
     return texts.mapInArrow(partial(spool_entries, spool_folder, payloads.keys), schema)
 
 
-def write_latest_document(entries: DataFrame, settings: ExportSettings, as_of: datetime, messages: int) -> DataFrame:
-    """Write ``entries`` as one document under the fixed latest name, if the settings have one."""
-    payload = rolling_payload(entries, as_of, messages)
+def write_latest_document(states: DataFrame, settings: ExportSettings, as_of: datetime, messages: int) -> DataFrame:
+    """Write each aircraft's newest snapshot as one document under the fixed latest name, if the settings have one."""
+    payload = rolling_payload(states, as_of, messages)
     return write_documents(payload, settings.folder, F.lit(settings.latest_name).cast("string"))
 
 
@@ -93,7 +95,9 @@ def write_session_documents(
     """Write finished payloads under their headers' ``file_name``, and queue them.
 
     ``folders`` are the header columns that name a document's folders within ``area``; by default, the keys.
+    A whole session gets its document even without aircraft; in the other areas an empty payload is skipped.
     """
-    receipts = write_documents(payloads, settings.folder, document_path(area, *(folders or payloads.keys)))
+    path = document_path(area, *(folders or payloads.keys))
+    receipts = write_documents(payloads, settings.folder, path, skip_empty=area != Area.SESSIONS)
     DeliveryQueue(receipts.sparkSession, settings).add(area, receipts)
     return receipts

@@ -1,15 +1,22 @@
 """Input tables in a folder of Parquet, read in batch or as streams."""
 
 from abc import ABC, abstractmethod
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, TimestampNTZType
 
 from airledger import schemas
+from airledger.functions.times import instant
+from airledger.operators.observations import filter_window
+from airledger.operators.records import with_hex
 from airledger.schemas import Table
 from airledger.workspace import exists, is_file
 
+# One end of a stretch of time: a datetime, epoch microseconds, or None for open.
+type Bound = datetime | int | None
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, in a form that the optimizer knows to be empty."""
@@ -49,6 +56,32 @@ class Recordings(ABC):
     def read(self, table: Table) -> DataFrame:
         """All rows of ``table`` under its declared schema."""
 
+    def columns(self, table: Table) -> set[str]:
+        """The names, in lower case, of the columns that the source has in ``table``."""
+        return set(table.schema.names)
+
+    def read_between(self, table: Table, start: Bound, end: Bound) -> DataFrame:
+        """The rows of ``table`` that are timed in ``[start, end)``."""
+        return filter_window(self.read(table), table.time_column, start, end)
+
+    def observations(self, start: Bound = None, end: Bound = None) -> DataFrame:
+        """The snapshots captured in ``[start, end)`` as exports need them, also from a recorder's own table.
+
+        Without ``stored_at``, every row counts as always having been there. Without ``snapshot_id``, a
+        stand-in decides ties alike in every run: the greater exported address wins, then a hash of the row.
+        """
+        lacking = schemas.BOOKKEEPING_COLUMNS - self.columns(schemas.SNAPSHOTS)
+        rows = self.read_between(schemas.SNAPSHOTS.without(lacking), start, end)
+        if "snapshot_id" in lacking:
+            # A hash skips nulls, so rows that hold one value in different columns would look alike.
+            content = F.xxhash64(*rows.columns, *[F.isnull(name) for name in rows.columns])
+            rows = with_hex(rows).withColumn("snapshot_id", F.struct("hex", content.alias("content"))).drop("hex")
+        return rows.withColumn("stored_at", instant(datetime.min)) if "stored_at" in lacking else rows
+
+    def message_times(self, start: Bound = None, end: Bound = None) -> DataFrame:
+        """The messages received in ``[start, end)`` as exports need them, which is only to count them."""
+        return self.read_between(schemas.MESSAGES.without(schemas.MESSAGE_DETAILS), start, end)
+
     def snapshots(self) -> DataFrame:
         """The reported aircraft states."""
         return self.read(schemas.SNAPSHOTS)
@@ -59,13 +92,33 @@ class Recordings(ABC):
 
     def message_total(self) -> int:
         """The size of the whole message log, which rolling documents report."""
-        return self.messages().count()
+        return self.message_times().count()
 
     def sessions(self) -> DataFrame:
         """The recording intervals."""
         return self.read(schemas.SESSIONS)
 
 
+class RecorderView(Recordings):
+    """A source as its recorder wrote it: row ids and storage times are ignored even where they exist."""
+
+    def __init__(self, source: Recordings):
+        self.spark = source.spark
+        self._source = source
+
+    def columns(self, table: Table) -> set[str]:
+        return self._source.columns(table) - schemas.BOOKKEEPING_COLUMNS
+
+    def read(self, table: Table) -> DataFrame:
+        return self._source.read(table)
+
+    def read_between(self, table: Table, start: Bound, end: Bound) -> DataFrame:
+        return self._source.read_between(table, start, end)
+
+    def message_total(self) -> int:
+        return self._source.message_total()
+
+
 class TableFolder(Recordings):
     """A folder with one ``<table>.parquet``, a file or a folder of files, for each table."""
 
@@ -82,11 +135,17 @@ class TableFolder(Recordings):
         path = self.path(table)
         if table.optional and not exists(self.spark, path):
             return empty_table(self.spark, table.schema)
+        return conform(self._as_stored(path), table)
+
+    def columns(self, table: Table) -> set[str]:
+        return {name.lower() for name in self._as_stored(self.path(table)).columns}
+
+    def _as_stored(self, path: str) -> DataFrame:
         if path not in self._stored_schemas:
             # Asked for an instant, the reader takes a value without a zone as UTC, and filters still reach it.
             stored = self.spark.read.parquet(path).schema.toDDL()
             self._stored_schemas[path] = stored.replace(" TIMESTAMP_NTZ", " TIMESTAMP")
-        return conform(self.spark.read.schema(self._stored_schemas[path]).parquet(path), table)
+        return self.spark.read.schema(self._stored_schemas[path]).parquet(path)
 
     def read_for_parsing(self, table: Table) -> DataFrame:
         """Like :meth:`read`, for jobs that spend far longer on each row than the scan does.

@@ -3,17 +3,23 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from airledger.exports.polled import DueDocuments
+from airledger.exports.rolling import recent_observations
+from airledger.functions.times import SECOND, instant, utc_datetime
 from airledger.operators.naming import Area, document_path, session_document_path
+from airledger.operators.observations import latest_per_aircraft
+from airledger.operators.payloads import rolling_payload
 from airledger.operators.sessions import finalizations, last_poll, poll_order
 from airledger.settings import ExportSettings
+from airledger.sinks.delivery import notify
 from airledger.sinks.documents import DeliveryQueue, write_documents
 from airledger.sinks.tables import VersionedTable, upsert_by
 from airledger.sources.tables import Recordings
-from airledger.streaming.polls import PollFollower
+from airledger.streaming.messages import MessageTally
+from airledger.streaming.polls import PollFollower, poll_literals, poll_values
 
 logger = logging.getLogger(__name__)
 
@@ -30,43 +36,69 @@ class SessionFinalizer(PollFollower):
     at a copy under ``outbox`` that never changes. The job's table has the last write of every file.
 
     Args:
-        on_finalized: Is given a short report after each batch that finished a session.
+        on_finalized: Is told the file name and the aircraft count of each finalization. Its errors are ignored.
     """
 
     name = "session_finalizer"
+    writes_rolling = False
 
     def __init__(self, source: Recordings, settings: ExportSettings, on_finalized: Callable[[str], None] | None = None):
         folder = settings.table_folder(self.name)
         files = VersionedTable(source.spark, f"{folder}/files", _FILES, merge=upsert_by("path"))
         super().__init__(source, settings, folder, files)
         self.on_finalized = on_finalized
-
-    def due(self, transitions: DataFrame) -> DataFrame:
-        """The documents that a batch calls for: a poll, a session, and ``kind``."""
-        return finalizations(transitions).withColumn("kind", F.lit("final"))
+        self._messages = MessageTally(source, f"{folder}/message_files")
 
     def act(self, transitions: DataFrame, batch: str) -> None:
         """Write the documents, queue the finished ones, and record the files. Each step can be repeated."""
+        finalizes = F.col("transition").isin("rotate", "close")
+        calling = transitions.where(finalizes | (F.col("session_id").isNotNull() & F.lit(self.writes_rolling)))
+        weightiest = calling.orderBy(finalizes.desc(), poll_order().desc()).limit(1)
+        poll = weightiest.select(finalizes.alias("finalizes"), self.file_name().alias("name"), *poll_values()).first()
+        if poll is None:
+            logger.info("Batch %s: no document is due", batch)
+        elif poll.finalizes:
+            self._finalize(transitions, batch)
+        else:
+            self._refresh(poll, batch)
+
+    def _refresh(self, poll: Row, batch: str) -> None:
+        """Write one rolling document. Its bounds are known, so they go straight to the source."""
+        as_of, header = utc_datetime(poll.polled_at), poll_literals(poll.asDict())
+        recent = recent_observations(self.source, as_of, self.settings.max_age_seconds)
+        states = latest_per_aircraft(recent.where(F.col("stored_at") <= header["polled_at"]))
+        oldest = instant(poll.polled_at - self.settings.max_age_seconds * SECOND)
+        header |= {"kind": F.lit("rolling"), "file_name": F.lit(poll.name), "window_start": oldest}
+        payload = rolling_payload(states, as_of, self._messages.total(), **header)
+        paths = (session_document_path(), F.lit(self.settings.latest_name))
+        self.table.append(write_documents(payload, self.settings.folder, *paths), batch)
+        logger.info("Batch %s: wrote the rolling document", batch)
+
+    def _finalize(self, transitions: DataFrame, batch: str) -> None:
+        """Write the finished documents, and any rolling one, from a single scan."""
+        wanted = finalizations(transitions).withColumn("kind", F.lit("final"))
+        if self.writes_rolling:
+            rolling = last_poll(transitions.where(F.col("session_id").isNotNull()))
+            wanted = wanted.unionByName(rolling.withColumn("kind", F.lit("rolling")))
         is_last_of_session = poll_order() == F.max(poll_order()).over(Window.partitionBy("session_id"))
-        described = self.due(transitions).withColumns({"file_name": self.file_name(), "is_last": is_last_of_session})
+        described = wanted.withColumns({"file_name": self.file_name(), "is_last": is_last_of_session})
         due = DueDocuments(described, self.settings.max_age_seconds)
-        if not (due.finals or due.rolling):
-            logger.info("Batch %s: no session is active", batch)
-            return
         receipts = write_documents(
-            due.payloads(self.source),
+            due.payloads(self.source, self._messages.total),
             self.settings.folder,
             F.when(F.col("is_last"), session_document_path()),
             F.when(F.col("kind") == "final", document_path(Area.OUTBOX, "tick_id")),
             F.when(F.col("kind") == "rolling", F.lit(self.settings.latest_name)),
         )
-        if due.finals:
-            queue = DeliveryQueue(self.source.spark, self.settings)
-            queue.add(Area.OUTBOX, receipts.where(_is_outbox_copy()), f"{self.name}-{batch}-{due.last_poll_micros}")
+        finished = receipts.where(_is_outbox_copy())
+        queue = DeliveryQueue(self.source.spark, self.settings)
+        queue.add(Area.OUTBOX, finished, f"{self.name}-{batch}-{due.last_poll_micros}")
+        reports = finished.select(F.unix_micros("polled_at"), "file_name", "aircraft")
+        for _, file_name, aircraft in sorted(reports.collect()):
+            report = f"Finalized {file_name} with {aircraft} aircraft"
+            logger.info("Batch %s: %s", batch, report)
+            notify(self.on_finalized, report)
         self.table.append(receipts, batch)
-        logger.info("Batch %s: wrote %d finished and %d rolling document(s)", batch, due.finals, due.rolling)
-        if due.finals and self.on_finalized:
-            self.on_finalized(f"{due.finals} session(s) finalized")
 
     def read(self) -> DataFrame:
         """One row per finalization."""
@@ -78,15 +110,12 @@ class SessionFinalizer(PollFollower):
 class LiveExport(SessionFinalizer):
     """All of live mode: finalizes sessions, and keeps the current one's file and the latest file fresh.
 
-    While no session is active, nothing is written and the latest file stays as it was.
+    While no session is active, nothing is written and the latest file stays as it was. Of a batch's
+    rolling documents only the last is written; the others would be replaced at once.
     """
 
     name = "live_export"
-
-    def due(self, transitions: DataFrame) -> DataFrame:
-        """Of a batch's rolling documents only the last is written; the others would be replaced at once."""
-        rolling = last_poll(transitions.where(F.col("session_id").isNotNull()))
-        return super().due(transitions).unionByName(rolling.withColumn("kind", F.lit("rolling")))
+    writes_rolling = True
 
     def read(self) -> DataFrame:
         """One row per document as it was last written; ``kind`` is ``final``, ``rolling`` or ``latest``."""

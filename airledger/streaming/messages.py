@@ -1,11 +1,54 @@
 """Running figures on the message stream."""
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.text import non_empty
-from airledger.sinks.tables import VersionedTable, upsert_by
+from airledger.schemas import MESSAGES
+from airledger.sinks.tables import VersionedTable, keep_all, upsert_by
+from airledger.sources.tables import Recordings, TableFolder
 from airledger.streaming.base import StreamJob
+from airledger.workspace import is_file
+
+
+class MessageTally:
+    """The all-time message count for a job that asks at every poll.
+
+    In a folder of files, which never change once they are there, each file is counted once. The counts are
+    stored under ``folder`` and outlive a restart. Any other source is asked for its own total.
+    """
+
+    def __init__(self, source: Recordings, folder: str):
+        self.source = source
+        self._table = VersionedTable(source.spark, folder, "file string, messages long", merge=keep_all)
+        self._counts: dict[str, int] | None = None
+
+    def total(self) -> int:
+        """The rows of the files that the log has now."""
+        if not isinstance(self.source, TableFolder) or is_file(self.source.spark, self.source.path(MESSAGES)):
+            return self.source.message_total()
+        if self._counts is None:
+            self._counts = dict(self._table.read().collect())
+        files = [_name_in_log(uri) for uri in self.source.message_times().inputFiles()]
+        if new := [name for name in files if name not in self._counts]:
+            self._counts |= self._count_and_store(new)
+        return sum(self._counts[name] for name in files)
+
+    def _count_and_store(self, names: list[str]) -> dict[str, int]:
+        spark, log = self.source.spark, self.source.path(MESSAGES)
+        rows = spark.read.schema(MESSAGES.schema).parquet(*[f"{log}/{name}" for name in names])
+        counted = rows.select(F.input_file_name().alias("uri")).groupBy("uri").count().collect()
+        counts = dict.fromkeys(names, 0) | {_name_in_log(uri): count for uri, count in counted}
+        self._table.append(spark.createDataFrame(pa.table({"file": names, "messages": [*counts.values()]})).coalesce(1))
+        self._table.discard_own_history()
+        return counts
+
+
+def _name_in_log(uri: str) -> str:
+    return unquote(uri.rpartition(f"/{MESSAGES.name}.parquet/")[2])
 
 
 class MessageTotal(StreamJob):

@@ -1,20 +1,30 @@
 """Following a stream of polls, to learn when the current session changes."""
 
+import logging
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.times import DAY, time_slot
+from airledger.functions.times import DAY, instant, time_slot, utc_datetime
 from airledger.operators.naming import document_name
 from airledger.operators.sequences import running_total
-from airledger.operators.sessions import last_poll, poll_order, poll_sessions, session_transitions
+from airledger.operators.sessions import (
+    current_session,
+    label_transitions,
+    poll_order,
+    poll_sessions,
+    session_transitions,
+)
 from airledger.settings import ExportSettings
 from airledger.sinks.tables import VersionedTable
 from airledger.sources.tables import Recordings
 from airledger.streaming.base import StreamJob
 from airledger.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 _TRANSITIONS = (
     "tick_id long, polled_at timestamp, session_id long, started_at timestamp, "
     "previous_session_id long, previous_started_at timestamp, transition string"
@@ -27,8 +37,20 @@ def clock_polls(spark: SparkSession) -> DataFrame:
     return beats.select(F.col("value").alias("tick_id"), F.current_timestamp().alias("polled_at"))
 
 
+def poll_values() -> list[Column]:
+    """A poll and its session as plain numbers, with the times in epoch microseconds."""
+    times = [F.unix_micros(name).alias(name) for name in ("polled_at", "started_at")]
+    return [F.col("tick_id"), F.col("session_id"), *times]
+
+
+def poll_literals(values: Mapping[str, int | None]) -> dict[str, Column]:
+    """The inverse of :func:`poll_values`; what is missing is null."""
+    numbers = {name: F.lit(values.get(name)).cast("long") for name in ("tick_id", "session_id")}
+    return numbers | {name: instant(values.get(name)) for name in ("polled_at", "started_at")}
+
+
 class PollFollower(StreamJob, ABC):
-    """A job that acts on session transitions. It skips a poll that a later one has overtaken.
+    """A job that acts on session transitions. It skips, with a warning, a poll that a later one has overtaken.
 
     Each batch is labelled against a fresh read of the session table and the last poll before it.
     The labels are stored before anything acts on them, so a repeated batch does exactly the same,
@@ -47,15 +69,53 @@ class PollFollower(StreamJob, ABC):
 
     def commit(self, rows: DataFrame, batch: str) -> None:
         if not self._transitions.has(batch):
-            before = last_poll(self._transitions.read())
-            is_later = F.coalesce(poll_order() > before.select(poll_order()).scalar(), F.lit(True))
-            polls = materialize(poll_sessions(rows.where(is_later), self.source.sessions()))
-            if polls.isEmpty():
+            if (transitions := self._label(rows)) is None:
                 return
-            self._transitions.replace(session_transitions(before.unionByName(polls)).where(is_later), batch)
+            self._transitions.replace(transitions, batch)
             self._transitions.discard_own_history()
         self.act(self._transitions.read(), batch)
 
+    def _label(self, rows: DataFrame) -> DataFrame | None:
+        """The transitions of a batch, if it has a poll that counts. The clock gives one at a time, a backlog many."""
+        known = self._transitions.read().unionByName(rows, allowMissingColumns=True)
+        is_new = F.col("transition").isNull()
+        latest = known.orderBy(is_new.desc(), poll_order().desc()).select(is_new.alias("is_new"), *poll_values())
+        polls = latest.take(2)
+        new, before = [poll for poll in polls if poll.is_new], next((poll for poll in polls if not poll.is_new), None)
+        if len(new) > 1:
+            return self._label_backlog(rows, self._last_poll())
+        return self._label_one(new[0], before) if new else None
+
+    def _last_poll(self) -> Row | None:
+        return self._transitions.read().orderBy(poll_order().desc()).select(*poll_values()).first()
+
+    def _label_one(self, poll: Row, before: Row | None) -> DataFrame | None:
+        if before and (poll.polled_at, poll.tick_id) <= (before.polled_at, before.tick_id):
+            logger.warning("Skipped 1 poll(s) that came out of order")
+            return None
+        current = current_session(self.source.sessions(), utc_datetime(poll.polled_at))
+        session_id, started_at = current.select("id", F.unix_micros("started_at")).first() or (None, None)
+        now = poll_literals(poll.asDict() | {"session_id": session_id, "started_at": started_at})
+        earlier = poll_literals(before.asDict() if before else {})
+        previous = F.struct(*[value.alias(name) for name, value in earlier.items()])
+        return label_transitions(self._one_row(now | {"previous": previous}))
+
+    def _label_backlog(self, rows: DataFrame, before: Row | None) -> DataFrame | None:
+        if before is None:
+            return session_transitions(materialize(poll_sessions(rows, self.source.sessions())))
+        earlier = poll_literals(before.asDict())
+        is_later = poll_order() > F.struct(*[earlier[name].alias(name) for name in ("polled_at", "tick_id")])
+        later, skipped = rows.agg(F.count_if(is_later), F.count_if(~is_later)).first()
+        if skipped:
+            logger.warning("Skipped %d poll(s) that came out of order", skipped)
+        if not later:
+            return None
+        polls = materialize(poll_sessions(rows.where(is_later), self.source.sessions()))
+        return session_transitions(polls.unionByName(self._one_row(earlier))).where(is_later)
+
+    def _one_row(self, columns: dict[str, Column]) -> DataFrame:
+        return self.source.spark.range(1, numPartitions=1).withColumns(columns).drop("id")
+
     def file_name(self) -> Column:
         """The name of the document of the session that began at ``started_at``."""
         return document_name("started_at", self.settings.prefix, self.settings.zone)

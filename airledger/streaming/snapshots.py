@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.times import SECOND, instant, local_day
 from airledger.operators.observations import filter_recent, latest_per_aircraft, newest_rows, sightings
-from airledger.operators.payloads import order_by_recency
-from airledger.operators.records import aircraft_records, drop_unidentified
+from airledger.operators.payloads import order_by_recency, to_entries
 from airledger.operators.sessions import session_windows
 from airledger.operators.spells import join_spells, number_spells, spell_pieces
 from airledger.schemas import SNAPSHOTS
@@ -42,7 +41,7 @@ class LiveView(StreamJob):
         message_total: Callable[[], int] = lambda: 0,
     ):
         folder = settings.table_folder("live_view")
-        schema = f"{SNAPSHOTS.schema.toDDL()}, as_of timestamp"
+        schema = f"{SNAPSHOTS.schema.toDDL()}, as_of timestamp, messages long"
         super().__init__(folder, VersionedTable(spark, f"{folder}/state", schema))
         self.spark = spark
         self.settings = settings
@@ -65,20 +64,16 @@ class LiveView(StreamJob):
         return self.read()
 
     def commit(self, rows: DataFrame, batch: str | None) -> None:
-        as_of = self.clock()
-        known = self.table.read().drop("as_of").unionByName(rows)
+        as_of, messages = self.clock(), self.message_total()
+        known = self.table.read().drop("as_of", "messages").unionByName(rows)
         recent = filter_recent(known, as_of, self.settings.max_age_seconds)
         state = materialize(latest_per_aircraft(recent).withColumn("as_of", instant(as_of)))
-        write_latest_document(_entries(state), self.settings, as_of, self.message_total())
-        self.table.replace(state, batch)
+        write_latest_document(state, self.settings, as_of, messages)
+        self.table.replace(state.withColumn("messages", F.lit(messages).cast("long")), batch)
 
     def read(self) -> DataFrame:
-        """The entries last published, numbered from the newest."""
-        return order_by_recency(_entries(self.table.read()))
-
-
-def _entries(state: DataFrame) -> DataFrame:
-    return drop_unidentified(aircraft_records(state, "as_of"))
+        """The entries last published, numbered from the newest, beside the document's message count."""
+        return order_by_recency(to_entries(self.table.read()))
 
 
 class SessionStates(StreamJob):

@@ -78,7 +78,8 @@ def test_options_can_come_from_a_file_and_finalizations_are_reported(source_of,
 
     add_file(source.folder, SESSIONS, [session(2, now, None)])
     cli.main([f"@{options}", "--once"])
-    assert reports == [(True, "1 session(s) finalized")]
+    name = f"aircraft_{now - timedelta(hours=1):%Y%m%d_%H%M%S}UTC.json"
+    assert reports == [(True, f"Finalized {name} with 0 aircraft")]
 
 
 def test_live_mode_gives_up_after_too_many_failures_and_recovers_later(source_of, export, caplog):
@@ -116,6 +117,7 @@ def test_any_query_runs_by_name_with_its_arguments_as_options(spark, source_of,
         ["--date", ""],
         ["--zone", "America/New York"],
         ["--until", "2026-05-09"],
+        ["--connections", "0"],
         ["--date", "2026-05-09", "--requests", "requests.parquet"],
         ["--upload-url", "https://service.invalid"],
     ],

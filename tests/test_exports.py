@@ -3,7 +3,7 @@
 import hashlib
 import json
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
 
@@ -15,16 +15,17 @@ from airledger.exports.backfill import backfill
 from airledger.exports.repair import ExportedEntries
 from airledger.exports.requests import run_requests
 from airledger.exports.retention import retention_plan
-from airledger.exports.rolling import export_rolling
+from airledger.exports.rolling import export_rolling, polls_that_show
 from airledger.exports.sessions import export_sessions
 from airledger.plans import exports as plans
 from airledger.plans import sql
 from airledger.plans.coverage import gap_export
-from airledger.schemas import ARCHIVE, ENTRY_FIELDS, REPLAY_REQUESTS, SESSIONS, SNAPSHOTS
+from airledger.schemas import ARCHIVE, ENTRY_FIELDS, POLLS, REPLAY_REQUESTS, SESSIONS, SNAPSHOTS
 from airledger.sinks.documents import DeliveryQueue
 from airledger.sinks.files import replacing
 from airledger.sinks.tables import read_published
 from airledger.sources.tables import TableFolder
+from airledger.workspace import shared_folder
 from tests import scenario
 from tests.builders import add_file, at, documents_in, frame, rows_of, session, snapshot, write_times
 from tests.compare import run_sql
@@ -130,11 +131,25 @@ def test_files_and_payload_rows_hold_every_field_of_every_entry(spark, spark_opt
     assert all([entry.hex for entry in row.aircraft] == hexes(written[row.session_id]) for row in rows)
 
 
-def test_long_payloads_continue_in_further_rows(spark, source_of):
-    parts = plans.serialize_payloads(spark, source_of(**RECORDING).folder, entries_per_part=2)
-    rows = rows_of(parts, "session_id", "part_no", "parts", "document")
-    listed = [(*key, hexes(json.loads(text))) for *key, text in rows]
-    assert listed == [(1, 1, 2, ["abc123", "def456"]), (1, 2, 2, ["aaa000"]), (2, 1, 1, [])]
+def test_the_parts_of_a_payload_join_to_exactly_its_document(spark, source_of, export):
+    start, middle, end = at("05-09 10:00"), at("05-09 10:30"), at("05-09 11:00")
+    rows = [snapshot(number, f"{number:06X}", start if number else middle) for number in range(5001)]
+    sessions = [session(1, end, end), session(2, start, middle), session(3, start, end)]
+    source = source_of(snapshots=rows, sessions=sessions)
+    export_sessions(source, export)
+    parts = rows_of(plans.serialize_payloads(spark, source.folder), "session_id", "part_no", "document", "aircraft")
+    assert [(*row[:2], len(row[3])) for row in parts] == [(1, 1, 0), (2, 1, 5000), (3, 1, 5000), (3, 2, 1)]
+    for path in Path(export.folder).glob("sessions/*/*.json"):
+        assert "".join(row[2] for row in parts if row[0] == int(path.parent.name)) + "\n" == path.read_text()
+
+
+def test_rows_dated_far_ahead_are_reduced_before_they_meet_the_polls(spark):
+    minute = timedelta(minutes=1)
+    stored = [LATER + number * minute / 30 for number in range(3000)]
+    rows = [snapshot(number, "F0BEAC", time + 40_000 * minute, stored_at=time) for number, time in enumerate(stored)]
+    polls = [{"tick_id": number, "polled_at": LATER + number * minute} for number in range(200)]
+    joined = polls_that_show(frame(spark, SNAPSHOTS, rows), frame(spark, POLLS, polls), 60_000_000)
+    assert rows_of(joined, "tick_id", "snapshot_id") == [(tick, min(30 * tick, 2999)) for tick in range(200)]
 
 
 def test_an_audit_tells_missing_broken_and_altered_documents_apart(spark, source_of, tmp_path, export):
@@ -206,6 +221,13 @@ def test_a_stopped_backfill_resumes_and_a_rerun_replaces_only_its_range(source_o
     assert both_days.items().isdisjoint(write_times(export.folder).items())
 
 
+def test_a_backfill_leaves_no_intermediate_data(spark, source_of, export):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*"))
+    assert backfill(source_of(**RECORDING), export, MAY_8, MAY_9, LATER).count() == 2
+    assert set(shared.rglob("*")) <= before
+
+
 def test_each_valid_request_gets_documents_and_each_bad_one_a_reason(spark, source_of, export):
     asked = [("2026-05-09", None), ("2026-05-09", "UTC"), ("2026-05-32", None), ("20260509", "UTC"), ("never", "PST")]
     requests = [
@@ -231,7 +253,7 @@ def test_a_repair_rewrites_only_stale_sessions_and_only_once(spark, source_of, e
     superseded = snapshot(6, "ABC123", at("05-09 00:20"), stored_at=LATER)
     add_file(source.folder, SNAPSHOTS, [superseded, snapshot(7, "BBB111", at("05-09 10:30"), stored_at=LATER)])
 
-    assert [tuple(row) for row in record.repair(source).collect()] == [(2, 1, 0, 1, 1, 0)]
+    assert [tuple(row) for row in record.repair(source).collect()] == [(2, 1, 0, 1, 1, 0, 0)]
     assert rows_of(record.read(), "session_id", "snapshot_id") == [(1, 1), (1, 3), (1, 4), (2, 7)]
     assert hexes(documents_in(export.folder)[SECOND_SESSION]) == ["bbb111"]
     assert queued(spark, export) == [SECOND_SESSION]

@@ -1,14 +1,18 @@
 """Live mode, poll by poll, across stops and failures."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from airledger.schemas import POLLS, SESSIONS
+from airledger.schemas import MESSAGES, POLLS, SESSIONS
 from airledger.sinks.documents import DeliveryQueue
 from airledger.sinks.tables import VersionedTable
+from airledger.sinks.transports import Sender
 from airledger.streaming.live import LiveExport
+from airledger.streaming.messages import MessageTally
+from airledger.streaming.supervision import catch_up_and_deliver, run_live
 from tests import scenario
 from tests.builders import add_file, at, documents_in, rows_of, session, snapshot, write_times
 from tests.scenario import FIRST_SESSION, RECORDING, SECOND_SESSION, hexes
@@ -80,3 +84,66 @@ def test_no_failure_loses_or_repeats_a_finalization(source_of, export, monkeypat
     assert hexes(written[FIRST_SESSION]) == ["fff999", "abc123", "def456", "aaa000"]
     assert queued_documents(source, export) == [written[FIRST_SESSION]]
     assert source.spark.read.parquet(export.table_folder("delivery_queue/outbox")).count() == 1
+
+
+def test_a_poll_that_continues_a_session_takes_few_jobs(spark, source_of, export):
+    source, scheduler = source_of(**RECORDING), spark._jsc.sc().dagScheduler()
+    poll(source, export, "05-09 00:30")
+    before = scheduler.numTotalJobs()
+    assert hexes(poll(source, export, "05-09 00:59:45")["aircraft.json"]) == ["abc123"]
+    assert scheduler.numTotalJobs() - before <= 15
+
+
+def test_each_message_file_is_counted_once_also_across_restarts(source_of, tmp_path):
+    source = source_of(**RECORDING)
+    assert MessageTally(source, str(tmp_path)).total() == 5
+    # The counted file is ruined on purpose: opening it again would fail.
+    (counted,) = Path(source.path(MESSAGES)).iterdir()
+    counted.write_bytes(b"not parquet")
+    add_file(source.folder, MESSAGES, [{}, {}])
+    add_file(source.folder, MESSAGES, [])
+    assert MessageTally(source, str(tmp_path)).total() == 7
+    counted.unlink()
+    assert MessageTally(source, str(tmp_path)).total() == 2
+
+
+def test_only_delivery_errors_in_a_row_end_live_mode(source_of, export):
+    source, errors = source_of(**RECORDING), iter([OSError, OSError, None, OSError, OSError, TimeoutError])
+
+    def deliver():
+        if error := next(errors):
+            raise error
+
+    with pytest.raises(TimeoutError):
+        run_live(LiveExport(source, export), 0.1, 3, deliver, source.stream(POLLS))
+
+
+def test_finalizations_are_delivered_once_and_reported_despite_errors(source_of, export, monkeypatch):
+    times = ["05-09 00:30", "05-09 01:00", "05-09 10:30", "05-09 11:00"]
+    source = source_of(**RECORDING, polls=[{"tick_id": tick, "polled_at": at(time)} for tick, time in enumerate(times)])
+    append, failures, reports = VersionedTable.append, iter([True]), []
+
+    def shaky_append(table, *arguments):
+        if table.folder.endswith("deliveries") and next(failures, False):
+            raise OSError
+        append(table, *arguments)
+
+    def broken_monitor(*report):
+        reports.append(report)
+        raise ConnectionError
+
+    def run(transport):
+        sender = Sender(transport, expects_json=True)
+        outcomes = catch_up_and_deliver(source, export, source.stream(POLLS), sender, monitor=broken_monitor)
+        return rows_of(outcomes, *outcomes.columns)
+
+    monkeypatch.setattr(VersionedTable, "append", shaky_append)
+    expected = [(1, 1, "accepted", 200, 3), (3, 2, "error", 200, 0)]
+    assert run(lambda name, *_: (200, "{}" if "0508" in name else "<html>")) == expected
+    assert run(lambda *_: (400, "")) == expected
+    assert sorted(reports) == [
+        (False, "aircraft_20260509_100000UTC.json with 0 aircraft: error (200: <html>)"),
+        (True, "Finalized aircraft_20260508_230000UTC.json with 3 aircraft"),
+        (True, "Finalized aircraft_20260509_100000UTC.json with 0 aircraft"),
+        (True, "aircraft_20260508_230000UTC.json with 3 aircraft: accepted"),
+    ]
