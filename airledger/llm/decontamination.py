@@ -21,6 +21,7 @@ from airledger.workspace import Save, materialize, scratch_tables
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_FILTER_CELL_BITS = 22
 
 
 def words_of(text: Column) -> Column:
@@ -123,13 +124,10 @@ def _occurrences(texts: DataFrame, windows: DataFrame, save: Save) -> DataFrame:
     """Every occurrence of a ``window``, as the word numbers ``start`` and ``end`` in its document."""
     own_shingles = F.posexplode(_shingles(F.col("words"), F.col("width"))).alias("offset", "shingle")
     tokens = windows.select("window", F.size("words").alias("length"), "width", "missing", own_shingles)
-    token_count, widths = tokens.agg(F.count("*"), F.collect_set("width")).first()
+    sizes = windows.agg(F.count("*"), F.zeroifnull(F.sum(F.col("missing") + 1)), F.collect_set("width"))
+    window_count, prefix_count, widths = sizes.first()
 
-    def lookup(rows: DataFrame) -> DataFrame:
-        return broadcast_if_small(rows, token_count)
-
-    known = lookup(tokens.select("shingle").distinct())
-    sightings = save(_document_shingles(texts, sorted(widths)).join(known, "shingle", "left_semi"))
+    sightings = save(_possibly_among(_document_shingles(texts, sorted(widths)), tokens))
     frequencies = sightings.groupBy("shingle").agg(F.count("*").alias("frequency"))
     rarity = F.row_number().over(Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "offset"))
     ranked = tokens.join(frequencies, "shingle", "left").withColumn("rarity", rarity)
@@ -138,9 +136,24 @@ def _occurrences(texts: DataFrame, windows: DataFrame, save: Save) -> DataFrame:
     start = F.col("place") - F.col("offset")
     is_long_enough = F.col("n_words") >= F.col("length")
     has_room = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
-    candidates = sightings.join(lookup(prefixes), "shingle").where(is_long_enough & has_room)
-    described = candidates.select(*KEY, "n_words", "window", start.alias("start")).join(lookup(windows), "window")
-    return save(_verify(texts, described))
+    joined = sightings.join(broadcast_if_small(prefixes, prefix_count), "shingle")
+    candidates = joined.where(is_long_enough & has_room).select(*KEY, "n_words", "window", start.alias("start"))
+    return save(_verify(texts, candidates.join(broadcast_if_small(windows, window_count), "window")))
+
+
+def _possibly_among(shingles: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Keep all rows whose ``shingle`` the benchmark has, and few others, without a shuffle.
+
+    This is a Bloom filter with two bits for a shingle in one 64-bit cell. However large the benchmark is, the
+    broadcast has at most one row per cell; a larger one only lets more rows through to the join.
+    """
+    shingle, one = F.col("shingle"), F.lit(1).cast("long")
+    cell = F.shiftrightunsigned(shingle, 64 - _FILTER_CELL_BITS)
+    first, second = (F.call_function("shiftleft", one, F.pmod(shingle, F.lit(by)).cast("int")) for by in (64, 63))
+    bits = first.bitwiseOR(second)
+    cells = tokens.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    is_set = (cell == F.col("cell")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    return shingles.join(F.broadcast(cells), is_set, "left_semi")
 
 
 def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:

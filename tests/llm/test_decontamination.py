@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from airledger.llm import queries
+from airledger.llm import decontamination, queries
 from airledger.llm.decontamination import ContaminationRules, drop_contaminated, find_contamination
 from airledger.operators import joins
 from tests.compare import assert_same_rows, run_sql
@@ -36,6 +36,7 @@ def hits_and_items(text, items, rules):
 @pytest.mark.parametrize(("min_containment", "max_broadcast"), [(1.0, 0), (0.5, joins.MAX_BROADCAST_ROWS)])
 def test_no_occurrence_is_missed_or_invented(spark, monkeypatch, min_containment, max_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast)
+    monkeypatch.setattr(decontamination, "_FILTER_CELL_BITS", 1)
     rng = random.Random(4)
     rules = ContaminationRules(window_words=7, shingle_words=4, min_containment=min_containment)
     items = [(number, " ".join(rng.choices("abc", k=size))) for number, size in enumerate([0, 3, 5, 6, 7, 12, 20, 20])]
@@ -59,7 +60,8 @@ def test_odd_rows_get_their_stated_results(spark):
         (7, "filler " * 300_000 + ITEM),
         (None, "ÉMILE ZOLA"),
     ]
-    result = find_contamination(with_clashes(documents(spark, rows), "n_words"), with_clashes(table(spark, items, ITEMS)))
+    benchmark = with_clashes(table(spark, items, ITEMS))
+    result = find_contamination(with_clashes(documents(spark, rows), "n_words"), benchmark)
     assert result.columns == ["doc_id", "text", *CLASHING, "n_words", "hits", "n_hit", "items", "contaminated"]
     assert tuples(result, "doc_id", "n_words", "hits", "items", "contaminated") == [
         (1, 0, [], [], False),
