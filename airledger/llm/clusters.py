@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.totals import with_totals
+from airledger.llm.salting import with_totals
 from airledger.operators.components import connected_components
 from airledger.workspace import Save
 

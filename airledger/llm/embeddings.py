@@ -5,6 +5,7 @@ that it shares. A crowded filter is cut into tiles of bounded size, which report
 in place of their pairs.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from airledger.llm.batches import offsets_of, whole_groups
 from airledger.llm.clusters import label_components, spanning_stars
 from airledger.llm.product_codes import CapFilters, design_filters, unit_rows
-from airledger.llm.totals import with_lookup, with_totals
+from airledger.llm.salting import with_lookup, with_totals
 from airledger.workspace import materialize, scratch_tables
 
 _VECTORS_AT_ONCE = 512
@@ -69,16 +70,12 @@ def embedding_components(
 
 
 def _described(vectors: DataFrame) -> DataFrame:
-    """Each row's ``vector``, the ``scope`` within which it is compared, and a ``digest`` of both if it can link."""
-
-    @F.arrow_udf("binary")
-    def raw_bytes(own: pa.Array) -> pa.Array:
-        values = (np.zeros(0) if row is None else row for row in own.to_numpy(zero_copy_only=False))
-        return pa.array([row.tobytes() if row.any() and np.isfinite(row).all() else None for row in values], "binary")
-
+    """Each row's ``vector``, the ``scope`` within which it is compared, and a 128-bit ``digest`` if it can link."""
+    is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
+    can_link = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda component: component != 0)
     scope = F.xxhash64("label", F.size("embedding"))
-    content = F.concat(F.concat(scope.cast("string"), F.lit(":")).cast("binary"), raw_bytes("embedding"))
-    digest = F.when(F.col("label").isNotNull(), F.unhex(F.md5(content)))
+    halves = [F.xxhash64(F.lit(half), scope, "embedding").alias(half) for half in ("high", "low")]
+    digest = F.when(can_link, F.struct(*halves))
     return vectors.select("vec_id", F.col("embedding").alias("vector"), scope.alias("scope"), digest.alias("digest"))
 
 

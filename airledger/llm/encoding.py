@@ -17,7 +17,7 @@ _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3
 
 
 class Tokens(NamedTuple):
-    """The ``ids`` of texts end to end, and the ``bounds`` of their bytes: where each starts, then the last one's end."""
+    """The ``ids`` of texts end to end, and their ``bounds`` in bytes: where each starts, then where the last ends."""
 
     ids: np.ndarray
     bounds: np.ndarray

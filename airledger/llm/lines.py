@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.arrays import covered, gaps, indices, let, merge_spans, no_spans
 from airledger.llm.corpus import KEY, keyed_texts, whole_text, with_findings
-from airledger.llm.totals import with_totals
+from airledger.llm.salting import with_totals
 from airledger.workspace import materialize, scratch_tables
 
 _MARGINS = " \t\r"
@@ -85,7 +85,7 @@ def _winnow(lines: Column, min_lines: int, seed_lines: int) -> Column:
             least = minima[first]
             windows = F.size(F.filter(F.slice(minima, first + 1, window), lambda other: other == least))
             context = F.slice(lines, first + 1, windows + min_lines - 1)
-            return F.struct(least.fingerprint.alias("fingerprint"), least.place.alias("place"), context.alias("context"))
+            return least.withField("context", context)
 
         changes = F.filter(indices(F.size(minima)), lambda at: ~minima[at].eqNullSafe(F.get(minima, at - 1)))
         return F.transform(changes, selection)

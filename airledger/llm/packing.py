@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from airledger.llm.batches import binary_array, flat_bytes, ranges, whole_groups
 from airledger.llm.corpus import KEY, key_columns, whole_text
 from airledger.llm.encoding import WordEncoder, require_byte_level
-from airledger.llm.totals import with_running_total
+from airledger.llm.running_totals import with_running_total
 from airledger.workspace import scratch_tables
 
 MAX_SEGMENTS = 500_000

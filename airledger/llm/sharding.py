@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
 from airledger.llm.corpus import KEY, key_columns, whole_text, with_findings
-from airledger.llm.totals import with_running_total, with_totals
+from airledger.llm.running_totals import with_running_total
+from airledger.llm.salting import with_totals
 from airledger.operators.joins import broadcast_if_small
 from airledger.workspace import Save, materialize, scratch_tables
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from airledger.llm.clusters import LINKS, LINKS_AT_ONCE, contract, label_components
 from airledger.llm.corpus import KEY, keep_documents, key_columns
 from airledger.llm.gray_index import close_pairs, segment_bits
-from airledger.llm.totals import with_lookup, with_running_total
+from airledger.llm.running_totals import with_running_total
+from airledger.llm.salting import with_lookup
 from airledger.workspace import Save, materialize, scratch_tables
 
 _SEED = 42

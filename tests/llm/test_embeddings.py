@@ -59,7 +59,8 @@ def test_odd_rows_get_their_stated_results(spark):
         return [length * math.cos(math.radians(degrees)), length * math.sin(math.radians(degrees))]
 
     chain = [(1, turned(0, 1e300), 1), (2, turned(15, 1e-300), 1), (3, turned(30), 1), (3, turned(30), 1)]
-    apart = [(4, turned(52), 1), (5, turned(0), 2), (6, [*turned(0), 0.0], 1), (7, turned(0), None), (8, turned(0), None)]
+    apart = [(4, turned(52), 1), (5, turned(0), 2), (6, [*turned(0), 0.0], 1)]
+    apart += [(7, turned(0), None), (8, turned(0), None)]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*chain, *apart, *[(10 + row, vector, 1) for row, vector in enumerate(unusable)]]
     rows += [(None, turned(180), 1), (None, turned(0), 2)]

@@ -26,7 +26,8 @@ def spoiled(rng, words):
 def model(spark):
     rng = random.Random(1)
     rows = [(number, (prose if number % 2 else spoiled)(rng, rng.randint(100, 700))) for number in range(120)]
-    labels = [(number, number % 2) for number in range(120)] + [(0, 1), (1, None), (3, 7), (None, 0), (999, 1), (120, 1)]
+    labels = [(number, number % 2) for number in range(120)]
+    labels += [(0, 1), (1, None), (3, 7), (None, 0), (999, 1), (120, 1)]
     return train_quality_model(documents(spark, [*rows, (120, None)]), table(spark, labels, LABELS), steps=200)
 
 

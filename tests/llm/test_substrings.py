@@ -74,5 +74,6 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_sample_documents_lose_exactly_their_repeats(spark, recorded):
     rows = tuples(read_table(spark, recorded, "documents"), "doc_id", "text")
-    expected = [(doc_id, len(spans), hashlib.sha256(kept).hexdigest()) for doc_id, kept, spans in without_repeats(rows, 100)]
+    cleaned = without_repeats(rows, 100)
+    expected = [(doc_id, len(spans), hashlib.sha256(kept).hexdigest()) for doc_id, kept, spans in cleaned]
     assert tuples(queries.substring_removal(spark, recorded), "doc_id", "n_spans", "kept_sha256") == expected
