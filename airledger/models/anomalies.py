@@ -42,8 +42,9 @@ def visit_measures(snapshots: DataFrame) -> DataFrame:
     minutes = micros_between("previous.captured_at", "captured_at") / MINUTE
     is_measurable = minutes.between(SECOND / MINUTE, 2) & ~is_jump()
     climb = (F.col("altitude").cast("double") - F.col("previous.altitude")) / minutes
+    points = distinct_fixes(snapshots, ["altitude", "speed", "vertical_rate"])
     legs = (
-        with_legs(distinct_fixes(snapshots, ["altitude", "speed", "vertical_rate"]), ["hex"], aircraft_bursts(snapshots))
+        with_legs(points, ["hex"], aircraft_bursts(snapshots))
         .where(minutes <= VISIT_GAP / MINUTE)
         .select(
             "hex",

@@ -22,6 +22,9 @@ settings.load_profile("spark")
 def spark():
     """A session that retries a failed task once, in a zone with clock changes, which no result may depend on."""
     options = {
+        # Tests run thousands of plans once each, so the optimizing compiler would never earn back its cost.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+        "spark.driver.memory": "3g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
