@@ -32,10 +32,10 @@ def track_resampling(spark: SparkSession, tables: str) -> DataFrame:
 TRACK_RESAMPLING_SQL = f"""
 WITH points AS (SELECT hex, epoch_us(captured_at) AS micros, lat, lon, altitude::DOUBLE AS altitude
     FROM {sql.DISTINCT_FIXES}),
-legs AS (
-    SELECT *, lead(points) OVER (PARTITION BY hex ORDER BY micros) AS goal FROM points
-    QUALIFY goal.micros - micros <= 60000000),
-ticks AS (SELECT *, unnest(range(micros // 10000000, goal.micros // 10000000 + 1)) * 10000000 AS tick FROM legs),
+legs AS (SELECT *, lead(points) OVER (PARTITION BY hex ORDER BY micros) AS goal FROM points),
+ticks AS (
+    SELECT *, unnest(range(micros // 10000000, goal.micros // 10000000 + 1)) * 10000000 AS tick
+    FROM legs WHERE goal.micros - micros <= 60000000),
 inside AS (
     SELECT *, (tick - micros) / (goal.micros - micros) AS share,
         lon + share * (goal.lon - lon - if(abs(goal.lon - lon) > 180, 360 * sign(goal.lon - lon), 0)) AS east
