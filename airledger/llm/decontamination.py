@@ -137,7 +137,8 @@ def _occurrences(texts: DataFrame, windows: DataFrame, save: Save) -> DataFrame:
     is_long_enough = F.col("n_words") >= F.col("length")
     has_room = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
     joined = sightings.join(broadcast_if_small(prefixes, prefix_count), "shingle")
-    candidates = joined.where(is_long_enough & has_room).select(*KEY, "n_words", "window", start.alias("start"))
+    bounded = joined.where(is_long_enough & has_room)
+    candidates = bounded.groupBy(*KEY, "n_words", "window").agg(F.collect_set(start).alias("starts"))
     return save(_verify(texts, candidates.join(broadcast_if_small(windows, window_count), "window")))
 
 
@@ -172,18 +173,21 @@ def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
 def _verify(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """Keep the candidates whose document has enough of the window's shingles in place, compared as words."""
 
-    def confirmed(words: Column) -> Column:
-        def is_contained(candidate: Column) -> Column:
+    def confirmed(words: Column, candidate: Column) -> Column:
+        offsets = indices(F.size(candidate.words) - candidate.width + 1)
+
+        def is_contained(start: Column) -> Column:
             def differs(offset: Column) -> Column:
-                found = F.slice(words, candidate.start + offset + 1, candidate.width)
+                found = F.slice(words, start + offset + 1, candidate.width)
                 return found != F.slice(candidate.words, offset + 1, candidate.width)
 
-            offsets = indices(F.size(candidate.words) - candidate.width + 1)
             return F.size(F.filter(offsets, differs)) <= candidate.missing
 
-        return F.filter("candidates", is_contained)
+        return candidate.withField("starts", F.filter(candidate.starts, is_contained))
 
-    candidate = F.struct("n_words", "window", "start", "words", "width", "missing")
-    per_document = candidates.groupBy(*KEY).agg(F.collect_set(candidate).alias("candidates"))
-    verified = texts.join(per_document, list(KEY)).select(*KEY, F.inline(let(words_of(F.col("text")), confirmed)))
-    return verified.select(*KEY, "n_words", "window", "start", (F.col("start") + F.size("words")).alias("end"))
+    described = F.struct("n_words", "window", "starts", "words", "width", "missing")
+    per_document = candidates.groupBy(*KEY).agg(F.collect_list(described).alias("candidates"))
+    checked = let(words_of(F.col("text")), lambda words: F.transform("candidates", lambda own: confirmed(words, own)))
+    verified = texts.join(per_document, list(KEY)).select(*KEY, F.inline(checked))
+    found = verified.select(*KEY, "n_words", "window", "words", F.explode_outer("starts").alias("start"))
+    return found.where(F.col("start").isNotNull()).withColumn("end", F.col("start") + F.size("words")).drop("words")
