@@ -33,7 +33,7 @@ _PLACES = np.uint64(2 * _HASHED_BYTES_AT_ONCE - 1)
 # Odd multipliers with well-mixed bits, from the golden ratio and from SplitMix64.
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 
-_STRETCH = pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("suffixes", pa.int32())])
+_STRETCH = pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("suffixes", pa.int32()), ("load", pa.int32())])
 _VERDICTS = "doc_key long, text_key long, start int, end int, bytes binary"
 
 
@@ -74,7 +74,7 @@ def repeated_spans(docs: DataFrame, *, min_bytes: int, bucket_size: int) -> Data
         marks = _shared_stretches(texts, min_bytes, bucket_size, save)
         verdicts = save(_sort_buckets(_cut_stretches(texts, marks, min_bytes), min_bytes))
         undecided = verdicts.where(F.col("bytes").isNotNull())
-        again = undecided.withColumns({"bucket": F.xxhash64("bytes"), "is_part": F.lit(False)})
+        again = undecided.withColumns({"bucket": F.xxhash64("bytes"), "is_part": F.lit(False), "load": F.lit(1)})
         spans = verdicts.where(F.col("bytes").isNull()).unionByName(_sort_buckets(again, min_bytes))
         runs = merge_spans(F.collect_set(F.struct("start", "end")))
         return materialize(save(spans.groupBy(*KEY).agg(runs.alias("runs"))))
@@ -83,38 +83,45 @@ def repeated_spans(docs: DataFrame, *, min_bytes: int, bucket_size: int) -> Data
 def _shared_stretches(texts: DataFrame, min_bytes: int, bucket_size: int, save: Save) -> DataFrame:
     """Per document, ``marks`` of its stretches whose anchor occurs again, with the ``parts`` of that bucket."""
 
-    @F.arrow_udf("array<struct<anchor: long, start: int, suffixes: int>>")
+    @F.arrow_udf("array<struct<anchor: long, start: int, suffixes: int, load: int>>")
     def stretches_of(own: pa.Array) -> pa.Array:
         return anchored_stretches(own, min_bytes)
 
     with scratch_tables(texts.sparkSession, "anchors") as save_briefly:
         stretches = save_briefly(texts.select(*KEY, F.inline(stretches_of("text"))))
-        counts = stretches.groupBy("anchor").count().where(F.col("count") > 1)
-        shared = save_briefly(counts.select("anchor", F.ceil(F.col("count") / bucket_size).alias("parts")))
+        loads = stretches.groupBy("anchor").agg(F.sum("load").alias("load")).where(F.col("load") > 1)
+        shared = save_briefly(loads.select("anchor", F.ceil(F.col("load") / bucket_size).alias("parts")))
         hot = HotKeys.of(stretches, ["anchor"], bucket_size)
         marked = hot.join(stretches, shared, ["anchor"], spread_by="doc_key")
-        mark = F.struct("anchor", "start", "suffixes", F.least("parts", F.lit(_MAX_PARTS)).alias("parts"))
+        mark = F.struct("anchor", "start", "suffixes", "load", F.least("parts", F.lit(_MAX_PARTS)).alias("parts"))
         return save(marked.repartition(*KEY).groupBy(*KEY).agg(F.collect_set(mark).alias("marks")))
 
 
 def anchored_stretches(texts: pa.Array, min_bytes: int) -> pa.Array:
-    """For each text, its suffixes of at least ``min_bytes``, in runs that have their ``anchor`` at the same place."""
+    """For each text, its suffixes of at least ``min_bytes``, in runs that have the same ``anchor``.
+
+    A run's ``load`` is 1, unless the anchor recurs within it, as in a row of dashes. Then it counts for as many
+    ordinary runs as its length would fill, and for two at least, since it may repeat itself.
+    """
     data, offsets = flat_bytes(texts)
     # Stretches also end where a text does, and where its suffixes get too short.
     limits = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
     breaks = np.column_stack([offsets[:-1], limits]).ravel()
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
     for first in range(0, len(data) - min_bytes + 1, _HASHED_BYTES_AT_ONCE):
         hashes, least = _least_hashes(data[first : first + _HASHED_BYTES_AT_ONCE + min_bytes - 1], min_bytes)
-        opens = opens_run(least)
-        opens[breaks[slice(*np.searchsorted(breaks, [first, first + len(least)]))] - first] = True
-        starts = np.flatnonzero(opens)
-        found.append((first + starts, hashes[least[starts] & _PLACES].view(np.int64)))
-    starts, anchors = map(np.concatenate, zip(*found))
+        is_break = np.zeros(len(least), bool)
+        is_break[breaks[slice(*np.searchsorted(breaks, [first, first + len(least)]))] - first] = True
+        moves = np.flatnonzero(opens_run(least) | is_break)
+        anchors = hashes[least[moves] & _PLACES].view(np.int64)
+        changes = np.flatnonzero(opens_run(anchors) | is_break[moves])
+        found.append((first + moves[changes], anchors[changes], np.diff(changes, append=len(moves)) > 1))
+    starts, anchors, recurs = map(np.concatenate, zip(*found))
     sizes = np.diff(starts, append=len(data) - min_bytes + 1)
     owners = np.searchsorted(offsets, starts, side="right") - 1
     real = starts < limits[owners]
-    fields = [anchors[real], (starts - offsets[owners])[real].astype(np.int32), sizes[real].astype(np.int32)]
+    numbers = (starts - offsets[owners], sizes, np.where(recurs, 2 + sizes // min_bytes, 1))
+    fields = [anchors[real], *[column[real].astype(np.int32) for column in numbers]]
     counts = np.bincount(owners[real], minlength=len(texts))
     return pa.ListArray.from_arrays(offsets_of(counts), pa.StructArray.from_arrays(fields, fields=list(_STRETCH)))
 
@@ -156,7 +163,7 @@ def _sort_buckets(stretches: DataFrame, min_bytes: int) -> DataFrame:
             for first, last in portions(flat_bytes(rows["bytes"])[1][buckets], _SORTED_BYTES_AT_ONCE):
                 yield from _verdicts(rows.slice(buckets[first], buckets[last] - buckets[first]), min_bytes)
 
-    dealt = stretches.select("bucket", "is_part", *KEY, "start", "bytes").repartition("bucket")
+    dealt = stretches.select("bucket", "is_part", "load", *KEY, "start", "bytes").repartition("bucket")
     return dealt.sortWithinPartitions("bucket").mapInArrow(judge, _VERDICTS)
 
 
@@ -189,23 +196,25 @@ def _repeated_suffixes(stretches: pa.RecordBatch, sizes: np.ndarray, min_bytes:
     """For the ``sizes`` suffixes of each stretch in turn: whether an earlier one starts with the same bytes."""
     position = [stretches[name].to_numpy() for name in (*KEY, "start")]
     order = np.lexsort(position[::-1])
-    age = np.empty(len(order), np.int32)
-    age[order] = np.cumsum(opens_run(*[column[order] for column in position]))
+    # Ages number the suffixes in the order of the corpus; a stretch has that of its first.
+    age = np.empty(len(order), np.int64)
+    age[order] = np.cumsum(opens_run(*[column[order] for column in position])) * sizes.max()
 
-    # Copies of a stretch are sorted once, and a stretch that has its bucket to itself is already in order.
+    # Copies of a stretch are sorted once. One that has its anchor once, and its bucket to itself, has no rival.
     encoded = stretches["bytes"].dictionary_encode()
     forms, form_sizes = encoded.indices.to_numpy(), np.diff(flat_bytes(encoded.dictionary)[1]) - min_bytes + 1
     meetings = np.flatnonzero(opens_run(forms) & ~opens_run(stretches["bucket"].to_numpy()))
-    rivals = np.union1d(forms[meetings], forms[meetings - 1])
-    form_age = np.full(len(form_sizes), len(order), np.int32)
+    recurring = np.flatnonzero(stretches["load"].to_numpy() > 1)
+    rivals = np.unique(forms[np.concatenate([meetings, meetings - 1, recurring])])
+    form_age = np.full(len(form_sizes), age.max())
     np.minimum.at(form_age, forms, age)
 
-    earliest, firsts = np.repeat(form_age, form_sizes), offsets_of(form_sizes)
+    earliest, firsts = ranges(form_age, form_sizes), offsets_of(form_sizes)
     if len(rivals):
         numbers, differs = equal_prefixes(*flat_bytes(encoded.dictionary.take(rivals)), min_bytes)
         in_order = ranges(firsts[rivals], form_sizes[rivals])[numbers]
         earliest[in_order] = np.minimum.reduceat(earliest[in_order], np.flatnonzero(differs))[np.cumsum(differs) - 1]
-    return np.repeat(age, sizes) > earliest[ranges(firsts[forms], sizes)]
+    return ranges(age, sizes) > earliest[ranges(firsts[forms], sizes)]
 
 
 def _without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:

@@ -52,7 +52,7 @@ def test_exactly_the_later_strings_go_however_buckets_are_split(spark, min_bytes
 def test_odd_rows_get_their_stated_results(spark):
     hundred, long = prose(random.Random(1), 50)[:100], prose(random.Random(2), 60_000)
     rows = [(1, None), (2, ""), (3, hundred), (3, hundred), (4, hundred[:99]), (5, hundred[99:])]
-    rows += [(6, f"{long}|{long}"), (7, "z" * 20_000), (None, f"<{hundred}>")]
+    rows += [(6, f"{long}|{long}"), (7, "z" * 2_000_000), (None, f"<{hundred}>")]
     result = remove_repeated_substrings(with_clashes(documents(spark, rows), "n_bytes"))
     assert result.columns == ["doc_id", "text", *CLASHING, "n_bytes", "removed", "n_removed", "kept"]
     assert tuples(result, "doc_id", "n_bytes", "n_removed", "kept") == [
@@ -63,7 +63,7 @@ def test_odd_rows_get_their_stated_results(spark):
         (4, 99, 0, hundred[:99].encode()),
         (5, 1, 0, hundred[99:].encode()),
         (6, 2 * len(long) + 1, len(long), f"{long}|".encode()),
-        (7, 20_000, 19_999, b"z"),
+        (7, 2_000_000, 1_999_999, b"z"),
         (None, 102, 100, b"<>"),
     ]
 
