@@ -22,6 +22,7 @@ from airledger.workspace import Save, materialize, scratch_tables
 ROW_BYTES = 16
 
 _PARTS_PER_SHARD = 50
+_USUAL_DIMENSIONS = ("lang", "source")
 
 
 def plan_shards(
@@ -29,32 +30,36 @@ def plan_shards(
     *,
     shards: int | None = None,
     target_bytes: int = 1 << 30,
-    dimensions: Sequence[str] = ("lang", "source", "n_chars"),
+    dimensions: Sequence[str] | None = None,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``size``, ``text_crc32``, its ``shard``, its ``slot`` there from 0, and ``text_key``.
 
-    There are as many shards as ``target_bytes`` calls for, unless ``shards`` gives their number. Numbers and times
-    among the ``dimensions`` are split by value; other columns keep equal values together. Null and non-finite
-    values sort first. Ties are split by a hash of the text, so a source with most of the rows is no obstacle.
+    There are as many shards as ``target_bytes`` calls for, unless ``shards`` gives their number. The tree spans the
+    columns ``dimensions``, by default ``lang`` and ``source`` where they exist, and the size. Numbers and times are
+    split by value; other columns keep equal values together. Null and non-finite values sort first. Ties are split
+    by a hash of the text, so a source with most of the rows is no obstacle.
 
     Equal texts stay together, unless they outweigh a fiftieth of a shard; then parts of about that size do. A shard
     misses the mean size by no more than the largest such part or row, so with few rows some shards stay empty.
     A null text counts as empty. Rows equal in id and text share a shard and take consecutive slots. Slots follow
     the ids, with nulls last. Further columns are ignored, and an empty table gives an empty plan.
     """
-    if (target_bytes if shards is None else shards) < 1 or not dimensions:
-        raise ValueError("Sharding needs at least one shard, a positive target and a dimension.")
+    if (target_bytes if shards is None else shards) < 1:
+        raise ValueError("Sharding needs at least one shard, or a positive target.")
+    if dimensions is None:
+        dimensions = [name for name in _USUAL_DIMENSIONS if name in docs.columns]
     text = whole_text().cast("binary")
+    size = F.length(text).cast("long") + ROW_BYTES
     described = docs.select(
         "doc_id",
         *[value.alias(name) for name, value in key_columns().items()],
-        (F.length(text).cast("long") + ROW_BYTES).alias("size"),
+        size.alias("size"),
         F.crc32(text).alias("text_crc32"),
-        F.array(*[_coordinate(docs, name) for name in dimensions]).alias("place"),
+        F.array(*[_coordinate(docs, name) for name in dimensions], size.cast("double")).alias("place"),
     )
     with scratch_tables(docs.sparkSession, "sharding") as save:
         rows = save(described)
-        total, *extents = rows.agg(F.sum("size"), *_extents(len(dimensions))).first()
+        total, *extents = rows.agg(F.sum("size"), *_extents(len(dimensions) + 1)).first()
         total = total or 1
         shards = shards or math.ceil(total / target_bytes)
 
@@ -62,7 +67,7 @@ def plan_shards(
         parts = F.ceil(F.col("copies") * (_PARTS_PER_SHARD * shards / total))
         rows = save(weighed.withColumn("unit", F.xxhash64("text_key", F.pmod(F.xxhash64("doc_key"), parts))))
         units = rows.groupBy("unit").agg(F.sum("size").alias("size"), F.min("point").alias("place"))
-        units = units.withColumns({"shard": F.lit(0), "shards": F.lit(shards)})
+        units = save(units.withColumns({"shard": F.lit(0), "shards": F.lit(shards)}))
         for _ in range((shards - 1).bit_length()):
             units = _split_nodes(units, extents, total / shards, shards, save)
 
