@@ -36,7 +36,8 @@ class Routes:
 def visit_paths(snapshots: DataFrame) -> DataFrame:
     """Each visit that went somewhere, as a few waypoints, a ``course`` and a ``kind``.
 
-    A waypoint is the median position over an equal share of the visit, which ignores stray fixes.
+    A waypoint is the median position over an equal share of the visit, which ignores stray fixes. That of
+    a share without a fix lies between its neighbours, or at the nearest one.
     The kind is ``departure``, ``approach`` or ``level``, by the mean rate of climb.
     """
     duration = micros_between("first_seen", "last_seen")
@@ -57,12 +58,21 @@ def visit_paths(snapshots: DataFrame) -> DataFrame:
                 for number, name in product(range(WAYPOINTS), measures)
             ]
         )
-        .dropna(subset=[f"x{number}" for number in range(WAYPOINTS)])
+        .withColumns({f"{name}{no}": _bridged(name, no) for no, name in product(range(WAYPOINTS), measures)})
         .where(_length() >= MIN_TRACK_KM)
         .select(*_VISIT, kind.otherwise("level").alias("kind"), _course().alias("course"), *_PATH)
     )
 
 
+def _bridged(measure: str, stage: int) -> Column:
+    """A waypoint's own value, else the straight line between the nearest known ones, else the nearest."""
+    known = [F.col(f"{measure}{number}") for number in range(WAYPOINTS)]
+    around = product(reversed(range(stage)), range(stage + 1, WAYPOINTS))
+    between = [known[low] + (known[high] - known[low]) * (stage - low) / (high - low) for low, high in around]
+    nearest = [known[number] for number in sorted(range(WAYPOINTS), key=lambda number: abs(number - stage))]
+    return F.coalesce(known[stage], *between, *nearest)
+
+
 def discover_routes(snapshots: DataFrame, radius_km: float = 15.0, min_visits: int = 3) -> Routes:
     """Group the visits whose paths run alike: the same kind and course, and within ``radius_km``.
 

@@ -12,6 +12,7 @@ from airledger.models.flight_states import cluster_flight_states
 from airledger.models.message_volume import forecast_messages
 from airledger.models.routes import discover_routes
 from airledger.plans.defaults import PREDICT_FROM, RECORDING_START, ExportChoices, export_settings, output_folder
+from airledger.sinks.tables import publish
 from airledger.sources.tables import TableFolder
 
 
@@ -56,6 +57,11 @@ def screened_session_export(
     return receipts.select("session_id", "path", "messages", "aircraft", "held_back")
 
 
-def route_discovery(spark: SparkSession, tables: str) -> DataFrame:
-    """The recurring approaches, departures and level routes, each with its traffic and typical path."""
-    return discover_routes(TableFolder(spark, tables).snapshots()).routes
+def route_discovery(spark: SparkSession, tables: str, *, output: str | None = None) -> DataFrame:
+    """The recurring approaches, departures and level routes, each with its traffic and typical path.
+
+    Which visits flew each route is stored in the table ``route_members``.
+    """
+    found = discover_routes(TableFolder(spark, tables).snapshots())
+    publish(found.members, f"{output_folder(spark, output)}/route_members")
+    return found.routes

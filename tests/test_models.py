@@ -213,6 +213,7 @@ def test_planted_routes_are_recovered_with_their_paths(spark):
         for number in range(12)
     ]
     flights[0][3] |= {"lat": 0.0, "lon": 0.0}
+    del flights[1][10:20]
     strays = [flight("stray-1", 10.4, 180, 180), flight("stray-2", 50, 8, 45), flight("parked", 10, 179.7, 0, knots=0)]
     found = discover_routes(numbered(spark, [*flights, *strays]))
 
