@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import binary_array, flat_bytes, ranges, whole_groups
+from airledger.llm.batches import binary_array, flat_bytes, opens_run, whole_groups
 from airledger.llm.corpus import KEY, key_columns, whole_text
 from airledger.llm.encoding import WordEncoder, require_byte_level
 from airledger.llm.running_totals import with_running_total
@@ -40,27 +40,32 @@ class PackingRules:
     sentence_penalty: int = 64
 
 
-def choose_cuts(positions: list[int], penalties: list[int], size: int) -> list[int]:
-    """Those rising ``positions``, from the first to the last and at most ``size`` apart, that cost the least.
+def choose_cuts(boundaries: Iterable[tuple[int, int]], size: int, elsewhere: int) -> list[int]:
+    """The cheapest cuts, at most ``size`` apart, from 0 to the last of the rising ``(position, penalty)`` boundaries.
 
-    A window costs its padding plus the penalty of the position that ends it. The tokens are the same for every
-    choice, so the padding is ``size`` for each window, less a constant. The best start of a window is therefore the
-    cheapest position within reach, which a monotone queue supplies in constant time.
+    A window costs its padding plus the penalty of its end, which is ``elsewhere``, and no less, between boundaries.
+    The tokens are the same for every choice, so the padding is ``size`` for each window, less a constant. The best
+    start of a window is therefore the cheapest cut within reach, which a monotone queue supplies in constant time.
+    A cut between boundaries pays only after a full window, so it is offered just when its start goes out of reach.
     """
-    origins = [0] * len(positions)
-    reachable = deque([(0, 0)])
-    for index in range(1, len(positions)):
-        while positions[index] - positions[reachable[0][1]] > size:
-            reachable.popleft()
-        cost, origins[index] = reachable[0]
-        cost += size + penalties[index]
-        while reachable[-1][0] >= cost:
+    # Each cut is its cost, its position and the cut before it. Both numbers rise along the queue.
+    reachable = deque([(0, 0, None)])
+
+    def offer(start: tuple, position: int, penalty: int) -> None:
+        cost = start[0] + size + penalty
+        while reachable and reachable[-1][0] >= cost:
             reachable.pop()
-        reachable.append((cost, index))
-    chosen = [len(positions) - 1]
-    while chosen[-1]:
-        chosen.append(origins[chosen[-1]])
-    return [positions[index] for index in reversed(chosen)]
+        reachable.append((cost, position, start))
+
+    for position, penalty in boundaries:
+        while (full := reachable[0][1] + size) < position:
+            offer(reachable.popleft(), full, elsewhere)
+        offer(reachable[0], position, penalty)
+    cuts, cut = [], reachable[-1]
+    while cut:
+        _, position, cut = cut
+        cuts.append(position)
+    return cuts[::-1]
 
 
 def pack_documents(
@@ -71,7 +76,7 @@ def pack_documents(
     A document is its ids and then the end id: ``doc_tokens`` in all. A piece holds ``length`` of them from ``start``
     on, as little-endian 32-bit ``ids``, and lies at ``offset`` in sequence ``sequence_id``.
     Sequence ids rise with the documents, with a gap after each segment. A sentence ends at a line break, or at
-    ``.``, ``!`` or ``?`` before a space. One longer than the sentence penalty may be cut at any token.
+    ``.``, ``!`` or ``?`` before a space.
 
     Every id is in exactly one piece, however long its text. A null or empty text is the end id alone. Repeated
     rows are each packed, one after the other, and null ids come last. Further columns are ignored.
@@ -153,10 +158,13 @@ def _pack_in_order(docs: pa.RecordBatch, encoder: WordEncoder, rules: PackingRul
     ids = np.insert(tokens.ids, text_bounds[1:], rules.end_id).astype("<u4", copy=False)
     doc_bounds = text_bounds + np.arange(len(offsets))
 
-    sentence_ends = np.setdiff1d(np.searchsorted(tokens.bounds, _sentence_ends(data)), text_bounds)
-    sentence_ends += np.searchsorted(text_bounds, sentence_ends) - 1
-    positions, penalties = _possible_cuts(doc_bounds, sentence_ends, rules)
-    cuts = np.array(choose_cuts(positions.tolist(), penalties.tolist(), rules.sequence_tokens))
+    sentence_ends = np.searchsorted(tokens.bounds, _sentence_ends(data))
+    following = np.searchsorted(text_bounds, sentence_ends)
+    inner_ends = (sentence_ends + following - 1)[sentence_ends < text_bounds[following]]
+    positions = np.sort(np.concatenate([doc_bounds[1:], inner_ends[opens_run(inner_ends)]]))
+    penalties = np.where(np.isin(positions, doc_bounds), 0, rules.document_penalty)
+    elsewhere = rules.document_penalty + rules.sentence_penalty
+    cuts = np.array(choose_cuts(zip(positions.tolist(), penalties.tolist()), rules.sequence_tokens, elsewhere))
 
     bounds = np.union1d(cuts, doc_bounds)
     starts = bounds[:-1]
@@ -178,15 +186,3 @@ def _sentence_ends(data: np.ndarray) -> np.ndarray:
     """The offsets just after each line break, and after each sentence mark that a space follows."""
     spaces = np.flatnonzero(data[1:] == ord(" "))
     return np.sort(np.concatenate([spaces[_SENTENCE_MARKS[data[spaces]]], np.flatnonzero(data == ord("\n"))])) + 1
-
-
-def _possible_cuts(doc_bounds: np.ndarray, sentence_ends: np.ndarray, rules: PackingRules) -> tuple[np.ndarray, ...]:
-    """The token positions at which a sequence may end, in order, and the penalty of each."""
-    bounds = np.sort(np.concatenate([doc_bounds, sentence_ends]))
-    lengths = np.diff(bounds)
-    is_long = lengths > min(rules.sentence_penalty, rules.sequence_tokens)
-    kinds = [doc_bounds, sentence_ends, ranges(bounds[:-1][is_long] + 1, lengths[is_long] - 1)]
-    costs = [0, rules.document_penalty, rules.document_penalty + rules.sentence_penalty]
-    positions = np.concatenate(kinds)
-    order = np.argsort(positions, kind="stable")
-    return positions[order], np.repeat(costs, list(map(len, kinds)))[order]

@@ -39,21 +39,20 @@ def encoder(tokenizer_path):
         yield encoding.WordEncoder(tokenizer_path.read_text(encoding="utf-8"))
 
 
-@settings(max_examples=200)
-@given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 25)), min_size=1, max_size=9))
-def test_no_other_cuts_cost_less(steps):
-    positions = [0, *itertools.accumulate(length for length, _ in steps)]
-    penalties = dict(zip(positions, [0, *(penalty for _, penalty in steps)]))
-
-    def cost(cuts):
-        windows = list(itertools.pairwise(cuts))
-        fits = all(end - start <= 10 for start, end in windows)
-        return sum(10 - (end - start) + penalties[end] for start, end in windows) if fits else np.inf
-
-    inner = (own for count in range(len(steps)) for own in itertools.combinations(positions[1:-1], count))
-    chosen = choose_cuts(positions, list(penalties.values()), 10)
-    assert (chosen[0], chosen[-1]) == (0, positions[-1])
-    assert cost(chosen) == min(cost([0, *own, positions[-1]]) for own in inner)
+@settings(max_examples=300)
+@given(st.lists(st.tuples(st.integers(1, 25), st.integers(0, 6)), min_size=1, max_size=15), st.integers(6, 20))
+def test_no_other_cuts_cost_less(steps, elsewhere):
+    penalties = dict(zip(itertools.accumulate(length for length, _ in steps), (penalty for _, penalty in steps)))
+
+    def cost(start, end):
+        return 10 - (end - start) + penalties.get(end, elsewhere) if 0 < end - start <= 10 else np.inf
+
+    least = [0]
+    for end in range(1, max(penalties) + 1):
+        least.append(min(least[start] + cost(start, end) for start in range(end)))
+    chosen = choose_cuts(penalties.items(), 10, elsewhere)
+    assert (chosen[0], chosen[-1]) == (0, max(penalties))
+    assert sum(itertools.starmap(cost, itertools.pairwise(chosen))) == least[-1]
 
 
 @settings(max_examples=400)
