@@ -15,20 +15,17 @@ from pyspark.sql import functions as F
 from airledger.llm.arrays import covered, indices, let, merge_spans, no_spans
 from airledger.llm.corpus import KEY, keyed_texts, on_id_and_text, whole_text, with_findings
 from airledger.operators.joins import broadcast_if_small
-from airledger.workspace import Save, materialize, scratch_tables
+from airledger.workspace import materialize, scratch_tables
 
-# Anything but ASCII controls, spaces, punctuation and capitals; texts are lower-cased first.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# What lies between words: every ASCII character that is neither a letter nor a digit.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _FILTER_CELL_BITS = 22
 
 
 def words_of(text: Column) -> Column:
     """The words of a text, with A to Z, and no other letters, in lower case."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.when(is_ascii, F.lower(text)).otherwise(translated), F.lit(WORD), 0)
+    spaced = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 @dataclass(frozen=True)
@@ -61,37 +58,34 @@ def find_contamination(
     Null and empty texts have no words, on either side. An item without an id hits words but is not listed, and
     one that is repeated is listed once. Repeated documents get the same result. Texts of any length are read whole.
     """
-    hits = F.coalesce(F.col("runs"), no_spans())
-    results = {
-        "n_words": F.col("word_count"),
-        "hits": hits,
-        "n_hit": covered(hits),
-        "items": F.coalesce(F.col("item_ids"), F.array()),
-        "contaminated": F.coalesce(F.col("is_over_limit"), F.lit(False)),
-    }
-    word_count = F.regexp_count(whole_text(), F.lit(_WORD_IN_ANY_CASE)).cast("long")
-    return with_findings(docs, _findings(docs, benchmark, rules), results, {"word_count": word_count})
+    findings = _findings(docs, benchmark, rules)
+    return with_findings(docs, findings, {name: F.col(name) for name in findings.columns if name not in KEY})
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules = ContaminationRules()
 ) -> DataFrame:
     """The rows, unchanged, that :func:`find_contamination` does not call contaminated."""
-    contaminated = _findings(docs, benchmark, rules).where("is_over_limit")
+    contaminated = _findings(docs, benchmark, rules).where("contaminated")
     return on_id_and_text(docs, lambda rows: rows.join(contaminated, list(KEY), "left_anti"))
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, rules: ContaminationRules) -> DataFrame:
-    """For each document with an occurrence: the ``runs`` of hit words, the ``item_ids``, and ``is_over_limit``."""
+    """The result columns of :func:`find_contamination` for each distinct document."""
+    texts = keyed_texts(docs)
     with scratch_tables(docs.sparkSession, "decontamination") as save:
         item_windows = save(_item_windows(benchmark, rules.window_words))
+        windows = save(_windows(item_windows, rules))
+        sizes = windows.agg(F.count("*"), F.zeroifnull(F.sum(F.col("missing") + 1)), F.collect_set("width"))
+        window_count, prefix_count, widths = sizes.first()
+
+        tokens = _window_shingles(windows, rules.shingle_words)
+        sightings = save(_possibly_among(_document_shingles(texts, sorted(widths) or [1]), tokens))
+        candidates = _candidates(sightings, broadcast_if_small(_prefixes(tokens, sightings), prefix_count))
+        occurrences = save(_verify(texts, candidates.join(broadcast_if_small(windows, window_count), "window")))
         owners = broadcast_if_small(item_windows.select("window", "item_id"), item_windows.count())
-        found = _occurrences(keyed_texts(docs), save(_windows(item_windows, rules)), save).join(owners, "window")
-        runs = merge_spans(F.collect_set(F.struct("start", "end")))
-        item_ids = F.sort_array(F.collect_set("item_id"))
-        summed = found.groupBy(*KEY, "n_words").agg(runs.alias("runs"), item_ids.alias("item_ids"))
-        is_over_limit = 100 * covered(F.col("runs")) >= rules.min_hit_percent * F.col("n_words").cast("long")
-        return materialize(summed.withColumn("is_over_limit", is_over_limit).drop("n_words"))
+        word_counts = sightings.where(F.col("place") == 0).select(*KEY, "n_words").distinct()
+        return materialize(_sum_up(word_counts, occurrences.join(owners, "window"), rules.min_hit_percent))
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -113,37 +107,30 @@ def _windows(item_windows: DataFrame, rules: ContaminationRules) -> DataFrame:
     return item_windows.select("window", "words", width.alias("width"), missing.alias("missing")).distinct()
 
 
-def _shingles(words: Column, width: Column) -> Column:
-    """The hash of every ``width`` consecutive words."""
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    starts = indices(F.size(words) - width + 1)
-    return let(hashes, lambda own: F.transform(starts, lambda at: F.xxhash64(F.slice(own, at + 1, width))))
+def _onward(words: Column, width: int) -> Column:
+    """For each word, a struct of it and the next ones, ``width`` in all. Nulls, which hashes skip, fill the last."""
+    return let(words, lambda own: F.arrays_zip(*[F.slice(own, step + 1, F.size(own)) for step in range(width)]))
 
 
-def _occurrences(texts: DataFrame, windows: DataFrame, save: Save) -> DataFrame:
-    """Every occurrence of a ``window``, as the word numbers ``start`` and ``end`` in its document."""
-    own_shingles = F.posexplode(_shingles(F.col("words"), F.col("width"))).alias("offset", "shingle")
-    tokens = windows.select("window", F.size("words").alias("length"), "width", "missing", own_shingles)
-    sizes = windows.agg(F.count("*"), F.zeroifnull(F.sum(F.col("missing") + 1)), F.collect_set("width"))
-    window_count, prefix_count, widths = sizes.first()
+def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
+    """The hash of every ``shingle`` of each window, at its ``offset`` there."""
+    listed = F.posexplode(_onward(F.col("words"), shingle_words)).alias("offset", "onward")
+    shingles = windows.select("window", F.size("words").alias("length"), "width", "missing", listed)
+    is_whole = F.col("offset") + F.col("width") <= F.col("length")
+    return shingles.where(is_whole).withColumn("shingle", F.xxhash64("onward"))
 
-    sightings = save(_possibly_among(_document_shingles(texts, sorted(widths)), tokens))
-    frequencies = sightings.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    rarity = F.row_number().over(Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "offset"))
-    ranked = tokens.join(frequencies, "shingle", "left").withColumn("rarity", rarity)
-    prefixes = ranked.where(F.col("rarity") <= F.col("missing") + 1).select("shingle", "window", "length", "offset")
 
-    start = F.col("place") - F.col("offset")
-    is_long_enough = F.col("n_words") >= F.col("length")
-    has_room = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
-    joined = sightings.join(broadcast_if_small(prefixes, prefix_count), "shingle")
-    bounded = joined.where(is_long_enough & has_room)
-    candidates = bounded.groupBy(*KEY, "n_words", "window").agg(F.collect_set(start).alias("starts"))
-    return save(_verify(texts, candidates.join(broadcast_if_small(windows, window_count), "window")))
+def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """Every ``shingle`` of these widths, at its ``place`` among ``n_words``. Even an empty text has place 0."""
+    listed = texts.select(*KEY, F.explode(F.array(_onward(words_of(F.col("text")), widths[-1]))).alias("listed"))
+    placed = listed.select(*KEY, F.size("listed").alias("n_words"), F.posexplode_outer("listed").alias("at", "onward"))
+    hashes = [F.xxhash64(*[F.col(f"onward.{step}") for step in range(width)]) for width in widths]
+    shingle = F.explode(F.array(hashes)).alias("shingle")
+    return placed.select(*KEY, "n_words", F.zeroifnull("at").alias("place"), shingle)
 
 
 def _possibly_among(shingles: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Keep all rows whose ``shingle`` the benchmark has, and few others, without a shuffle.
+    """Keep, without a shuffle, each document's first shingle, all those that the benchmark has, and few others.
 
     This is a Bloom filter with two bits for a shingle in one 64-bit cell. However large the benchmark is, the
     broadcast has at most one row per cell; a larger one only lets more rows through to the join.
@@ -153,25 +140,29 @@ def _possibly_among(shingles: DataFrame, tokens: DataFrame) -> DataFrame:
     first, second = (F.call_function("shiftleft", one, F.pmod(shingle, F.lit(by)).cast("int")) for by in (64, 63))
     bits = first.bitwiseOR(second)
     cells = tokens.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    is_set = (cell == F.col("cell")) & (bits.bitwiseAND(F.col("bits")) == bits)
-    return shingles.join(F.broadcast(cells), is_set, "left_semi")
-
+    looked_up = shingles.join(F.broadcast(cells), cell == F.col("cell"), "left")
+    return looked_up.where((bits.bitwiseAND(F.col("bits")) == bits) | (F.col("place") == 0)).drop("cell", "bits")
 
-def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """Every ``shingle`` of these widths, at its ``place`` among the document's ``n_words``."""
 
-    def by_width(words: Column) -> Column:
-        def of_width(width: Column) -> Column:
-            return F.struct(F.size(words).alias("n_words"), _shingles(words, width).alias("shingles"))
+def _prefixes(tokens: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Of each window, the shingles that are rarest in the corpus: one more than an occurrence may lack."""
+    frequencies = sightings.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    rarity = F.row_number().over(Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "offset"))
+    ranked = tokens.join(frequencies, "shingle", "left").withColumn("rarity", rarity)
+    return ranked.where(F.col("rarity") <= F.col("missing") + 1).select("shingle", "window", "length", "offset")
 
-        return F.transform(F.array(*map(F.lit, widths)).cast("array<int>"), of_width)
 
-    listed = texts.select(*KEY, F.inline(let(words_of(F.col("text")), by_width)))
-    return listed.select(*KEY, "n_words", F.posexplode("shingles").alias("place", "shingle"))
+def _candidates(sightings: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Per document and ``window``, the ``starts`` that a prefix shingle suggests and that leave the window room."""
+    start = F.col("place") - F.col("offset")
+    is_long_enough = F.col("n_words") >= F.col("length")
+    has_room = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
+    bounded = sightings.join(prefixes, "shingle").where(is_long_enough & has_room)
+    return bounded.groupBy(*KEY, "window").agg(F.collect_set(start).alias("starts"))
 
 
 def _verify(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Keep the candidates whose document has enough of the window's shingles in place, compared as words."""
+    """The ``start`` and ``end`` of each candidate that has enough of its window's shingles in place, word for word."""
 
     def confirmed(words: Column, candidate: Column) -> Column:
         offsets = indices(F.size(candidate.words) - candidate.width + 1)
@@ -185,9 +176,24 @@ def _verify(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 
         return candidate.withField("starts", F.filter(candidate.starts, is_contained))
 
-    described = F.struct("n_words", "window", "starts", "words", "width", "missing")
+    described = F.struct("window", "starts", "words", "width", "missing")
     per_document = candidates.groupBy(*KEY).agg(F.collect_list(described).alias("candidates"))
     checked = let(words_of(F.col("text")), lambda words: F.transform("candidates", lambda own: confirmed(words, own)))
     verified = texts.join(per_document, list(KEY)).select(*KEY, F.inline(checked))
-    found = verified.select(*KEY, "n_words", "window", "words", F.explode_outer("starts").alias("start"))
+    found = verified.select(*KEY, "window", "words", F.explode_outer("starts").alias("start"))
     return found.where(F.col("start").isNotNull()).withColumn("end", F.col("start") + F.size("words")).drop("words")
+
+
+def _sum_up(word_counts: DataFrame, occurrences: DataFrame, min_hit_percent: int) -> DataFrame:
+    runs = merge_spans(F.collect_set(F.struct("start", "end")))
+    found = occurrences.groupBy(*KEY).agg(runs.alias("runs"), F.sort_array(F.collect_set("item_id")).alias("items"))
+    hits = F.coalesce("runs", no_spans())
+    n_words, n_hit = F.col("n_words").cast("long"), covered(hits)
+    return word_counts.join(found, list(KEY), "left").select(
+        *KEY,
+        n_words.alias("n_words"),
+        hits.alias("hits"),
+        n_hit.alias("n_hit"),
+        F.coalesce("items", F.array()).alias("items"),
+        ((n_hit > 0) & (100 * n_hit >= min_hit_percent * n_words)).alias("contaminated"),
+    )

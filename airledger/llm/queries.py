@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.corpus import read_documents, read_table
-from airledger.llm.decontamination import WORD, find_contamination
+from airledger.llm.decontamination import find_contamination
 from airledger.llm.embeddings import embedding_components
 from airledger.llm.language import identify_language, train_language_model
 from airledger.llm.lines import remove_repeated_lines
@@ -99,12 +99,13 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-BENCHMARK_CONTAMINATION_SQL = f"""
+BENCHMARK_CONTAMINATION_SQL = r"""
 WITH texts AS (
   SELECT true AS is_item, item_id AS id, text FROM benchmark UNION SELECT false, doc_id, text FROM documents),
 split AS (
   SELECT is_item, id, regexp_extract_all(translate(coalesce(text, ''),
-    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '{WORD}') AS words FROM texts),
+    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+  FROM texts),
 words AS (SELECT is_item, id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
 ahead AS (
   SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next

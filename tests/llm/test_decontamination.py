@@ -48,7 +48,7 @@ def test_no_occurrence_is_missed_or_invented(spark, monkeypatch, min_containment
 
 def test_odd_rows_get_their_stated_results(spark):
     items = [(10, ITEM), (10, ITEM), (9, ITEM), (None, "Émile Zola"), (11, None), (12, "?!")]
-    shouted, thirteen = ITEM.upper().replace(" ", ",_"), ITEM.removesuffix(" today")
+    shouted, thirteen = ITEM.upper().replace(" ", ",\x00_\x7f"), ITEM.removesuffix(" today")
     rows = [
         (1, None),
         (2, ""),
@@ -56,7 +56,7 @@ def test_odd_rows_get_their_stated_results(spark):
         (3, shouted),
         (4, "filler " * 247 + thirteen),
         (5, "filler " * 248 + thirteen),
-        (6, thirteen.removesuffix(" sea") + " émile zola"),
+        (6, thirteen.removesuffix(" sea") + " émile\u00a0😀 zola émile zola"),
         (7, "filler " * 300_000 + ITEM),
         (None, "ÉMILE ZOLA"),
     ]
@@ -70,7 +70,7 @@ def test_odd_rows_get_their_stated_results(spark):
         (3, 14, [(0, 14)], [9, 10], True),
         (4, 260, [(247, 260)], [9, 10], True),
         (5, 261, [(248, 261)], [9, 10], False),
-        (6, 14, [], [], False),
+        (6, 16, [], [], False),
         (7, 300_014, [(300_000, 300_014)], [9, 10], False),
         (None, 2, [(0, 2)], [], True),
     ]
