@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.batches import PADDING, passages
+from airledger.llm.batches import PADDING, flat_bytes, opens_run, passages
 from airledger.llm.corpus import with_fields
 from airledger.llm.gru import initial_weights, label_positions, loss_gradients
 from airledger.llm.training import Weights, draw_per_class, minimize
@@ -54,6 +54,19 @@ class LanguageModel:
             scores[lettered] = pooled.max(axis=1)
         return pa.StructArray.from_arrays([pa.array(labels, pa.string()), scores], ["lang_pred", "score"])
 
+    def spans(self, texts: pa.Array) -> pa.Array:
+        """For each text, the runs of bytes that have the same likeliest language."""
+        offsets, labels = flat_bytes(texts)[1], [np.zeros(0, np.int16)]
+        for _, symbols in passages(texts, _CONTEXT_BYTES, _PASSAGES_AT_ONCE) if self.languages else ():
+            labels.append(label_positions(self.weights, symbols).argmax(axis=1).T[symbols != PADDING].astype(np.int16))
+        labels = np.concatenate(labels)
+        starts = np.union1d(np.flatnonzero(opens_run(labels)), offsets[offsets < len(labels)])
+        own_starts = starts - offsets[np.searchsorted(offsets, starts, side="right") - 1]
+        names = pa.array(self.languages, pa.string()).take(labels[starts])
+        fields = [own_starts, own_starts + np.diff(starts, append=len(labels)), names]
+        runs = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
+        return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), runs)
+
 
 def train_language_model(
     docs: DataFrame, *, max_documents: int = 12_000, hidden: int = 12, steps: int = 250, seed: int = 0
@@ -99,3 +112,17 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return model.predict(texts)
 
     return with_fields(docs, predict("text"))
+
+
+def label_language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``lang_spans``: the labels of the single bytes before pooling, as runs ``[start, end)`` with a ``lang``.
+
+    They show where a text changes its language. A null or empty text has none, nor has any if the model knows
+    no language.
+    """
+
+    @F.arrow_udf("array<struct<start: long, end: long, lang: string>>")
+    def spans(texts: pa.Array) -> pa.Array:
+        return model.spans(texts)
+
+    return docs.withColumn("lang_spans", spans("text"))

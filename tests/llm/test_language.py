@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airledger.llm import gru, queries
 from airledger.llm.batches import PADDING, passages
 from airledger.llm.corpus import read_table
-from airledger.llm.language import identify_language, train_language_model
+from airledger.llm.language import identify_language, label_language_spans, train_language_model
 from airledger.llm.training import draw_per_class
 from tests.llm.corpora import CLASHING, SYLLABLES, documents, prose, tuples, with_clashes
 from tests.llm.gradients import assert_gradients_match
@@ -61,11 +61,23 @@ def test_odd_rows_get_their_stated_results(spark, model):
     assert all(0.8 < row[2] <= 1 for row in found[3:])
 
 
+def test_the_labels_of_single_bytes_show_where_the_language_changes(spark, model):
+    rng = random.Random(3)
+    parts = {"en": prose(rng, 200), "ru": prose(rng, 200, "ru")}
+    docs = documents(spark, [(1, None), (2, "th"), (3, "".join(parts.values())), (4, "")]).coalesce(1)
+    nothing, short, mixed, empty = (row[1] for row in tuples(label_language_spans(docs, model), "doc_id", "lang_spans"))
+    assert nothing == empty == [] and (short[0].start, short[-1].end) == (0, 2)
+    found = [span.lang for span in mixed for _ in range(span.start, span.end)]
+    truth = [lang for lang, part in parts.items() for _ in part.encode()]
+    assert np.mean([one == other for one, other in zip(found, truth, strict=True)]) > 0.95
+
+
 def test_an_empty_table_teaches_no_language(spark, model):
     nothing = documents(spark, [], "lang string")
     assert identify_language(nothing, model).count() == 0
-    result = identify_language(documents(spark, [(1, "words")]), train_language_model(nothing))
-    assert tuples(result, "lang_pred", "score") == [("und", 0.0)]
+    untaught = train_language_model(nothing)
+    result = label_language_spans(identify_language(documents(spark, [(1, "words")]), untaught), untaught)
+    assert tuples(result, "lang_pred", "score", "lang_spans") == [("und", 0.0, [])]
 
 
 def test_the_training_draw_is_bounded_balanced_and_repeatable(spark):
