@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import SECOND
 from airledger.operators.observations import latest_per_aircraft
-from airledger.operators.payloads import Payloads, last_states, messages_per_window, visible_snapshots
+from airledger.operators.payloads import Payloads, attach_message_counts, last_states, visible_snapshots
 from airledger.operators.windows import TimeWindows
 from airledger.sources.tables import Recordings
 from airledger.workspace import materialize
@@ -37,17 +37,16 @@ class DueDocuments:
         same_start = Window.partitionBy("kind", "window_start").orderBy("polled_at", "tick_id")
         windows = materialize(due.withColumns(bounds).withColumn("earlier_end", F.lag("window_end").over(same_start)))
         self._windows = TimeWindows(windows, ["tick_id", "kind"])
-        self.finals, self.rolling, self._repeats, self.last_poll_micros = windows.agg(
-            F.count_if(is_final), F.count_if(~is_final), F.count("earlier_end"), F.unix_micros(F.max(poll))
-        ).first()
+        figures = (F.count_if(~is_final), F.count("earlier_end"), F.unix_micros(F.max(poll)))
+        self._rolling, self._repeats, self.last_poll_micros = windows.coalesce(1).agg(*figures).first()
 
     def payloads(self, source: Recordings, message_total: Callable[[], int]) -> Payloads:
         """The content of every document."""
         windows = self._windows
         snapshots = source.observations(*windows.span)
         states = last_states(self._contenders(snapshots) if self._repeats else snapshots, windows)
-        counted = windows.with_counts(messages_per_window(source.message_times(*windows.span), windows))
-        total = F.lit(message_total() if self.rolling else 0)
+        counted = attach_message_counts(windows, source.message_times(*windows.span))
+        total = F.lit(message_total() if self._rolling else 0)
         headers = counted.withColumn("messages", F.when(F.col("kind") == "final", F.col("messages")).otherwise(total))
         return Payloads(headers, states, windows.keys, are_raw=True)
 

@@ -1,7 +1,5 @@
 """Checking a table of replay requests, and running the valid ones together."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from airledger.functions.text import matches
 from airledger.functions.zones import is_zone_name
 from airledger.operators.calendar import day_windows, overlapping_sessions
 from airledger.operators.naming import Area
+from airledger.operators.payloads import Payloads
 from airledger.operators.windows import TimeWindows
 from airledger.settings import ExportSettings
 from airledger.sinks.documents import write_session_documents
@@ -48,7 +47,8 @@ def run_requests(source: Recordings, requests: DataFrame, settings: ExportSettin
     bounds = ["window_start", "window_end"]
     distinct = TimeWindows(windows.rows.select(*bounds, "as_of").distinct(), bounds)
     shared = window_payloads(source, distinct).materialized()
-    payloads = replace(shared, headers=windows.rows.join(shared.headers.drop("as_of"), bounds))
+    headers = windows.rows.join(shared.headers.drop("as_of"), bounds)
+    payloads = Payloads(headers, shared.entries, bounds, is_materialized=True)
     write_session_documents(payloads, settings, Area.REQUESTS, folders=windows.keys)
     summary = export_summary(payloads, "request_id")
     figures = [F.when(is_valid, F.coalesce(name, F.lit(0))).alias(name) for name in summary.columns[1:]]

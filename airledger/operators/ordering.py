@@ -40,7 +40,7 @@ def range_offsets(in_order: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stretches.select(*keys, RANGE, (before + 1 - F.col("first")).alias("offset"))
 
 
-def number_rows(in_order: DataFrame, offsets: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
-    """Number each group from 1, given its materialized :func:`range_offsets`. Their other columns are joined too."""
-    joined = in_order.join(broadcast_if_small(offsets, offsets.count()), [*keys, RANGE])
+def number_rows(in_order: DataFrame, offsets: DataFrame, max_offsets: int, name: str, keys: Sequence[str]) -> DataFrame:
+    """Number each group from 1, given its :func:`range_offsets`. Their other columns are joined too."""
+    joined = in_order.join(broadcast_if_small(offsets, max_offsets), [*keys, RANGE])
     return joined.withColumn(name, F.col(POSITION) + F.col("offset")).drop(RANGE, POSITION, "offset")

@@ -4,20 +4,22 @@ A payload can list millions of aircraft, so it stays two flat tables, a header a
 a consumer asks for another form.
 """
 
+import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.times import SECOND, epoch_micros, epoch_seconds, floor_div, instant
+from airledger.operators.joins import broadcast_if_small
 from airledger.operators.observations import latest_per_aircraft
 from airledger.operators.ordering import RANGE, number_rows, range_offsets, sort_in_ranges
 from airledger.operators.records import aircraft_records, drop_unidentified
 from airledger.operators.windows import TimeWindows
 from airledger.schemas import ENTRY_FIELDS, SNAPSHOT_FIELDS
-from airledger.workspace import materialize
+from airledger.workspace import materialize, materialize_both
 
 _OMIT_NULLS = {"ignoreNullFields": "true"}
 
@@ -60,7 +62,7 @@ def messages_per_window(messages: DataFrame, windows: TimeWindows) -> DataFrame:
 
 def attach_message_counts(windows: TimeWindows, messages: DataFrame) -> DataFrame:
     """Every window with its number of ``messages``, possibly 0."""
-    return windows.with_counts(messages_per_window(messages, windows))
+    return windows.with_counts(broadcast_if_small(messages_per_window(messages, windows), windows.max_filled))
 
 
 def nonempty_windows(windows: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,7 +80,8 @@ def order_by_recency(entries: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def _numbered(in_order: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return number_rows(in_order, materialize(range_offsets(in_order, keys)), "entry_no", keys)
+    offsets = materialize(range_offsets(in_order, keys))
+    return number_rows(in_order, offsets, offsets.count(), "entry_no", keys)
 
 
 def entry_json() -> Column:
@@ -102,19 +105,21 @@ class Payloads:
             Headers with equal keys list the same aircraft.
         rows: One row per aircraft and value of the keys, with ``captured_at``, ``snapshot_id`` and its fields.
         are_raw: Whether the rows are still snapshots with an ``as_of``. Those are cleaned only after sorting.
+        max_filled: A bound on the number of headers that have entries, where one is known.
     """
 
     headers: DataFrame
     rows: DataFrame
     keys: list[str]
     are_raw: bool = False
+    max_filled: int = sys.maxsize
     is_materialized: bool = False
 
     @classmethod
     def of_windows(cls, snapshots: DataFrame, messages: DataFrame, windows: TimeWindows) -> "Payloads":
         """Each window's last state of every aircraft, aged to its ``as_of``, and its message count."""
         headers = attach_message_counts(windows, messages)
-        return cls(headers, last_states(snapshots, windows), windows.keys, are_raw=True)
+        return cls(headers, last_states(snapshots, windows), windows.keys, are_raw=True, max_filled=windows.max_filled)
 
     @property
     def entries(self) -> DataFrame:
@@ -134,13 +139,20 @@ class Payloads:
         """The same payloads, computed and sorted once, so that writing and numbering them share that work."""
         if self.is_materialized:
             return self
-        return Payloads(materialize(self.headers), materialize(self.sorted_entries()), self.keys, is_materialized=True)
+        headers, entries = materialize_both(self.headers, self.sorted_entries())
+        return replace(self, headers=headers, rows=entries, are_raw=False, is_materialized=True)
+
+    def without_empty(self) -> "Payloads":
+        """Only the payloads that list an aircraft."""
+        return replace(self, headers=nonempty_windows(self.headers, self.entries, self.keys))
 
     def flattened(self, *, keep_empty: bool = False) -> DataFrame:
         """One row per entry, numbered and beside its header. An empty payload can keep a row numbered 0."""
         stored = self.materialized()
-        offsets = materialize(stored.headers.join(range_offsets(stored.entries, self.keys), self.keys, "left"))
-        numbered = number_rows(stored.entries, offsets, "entry_no", self.keys)
+        offsets = stored.headers.join(range_offsets(stored.entries, self.keys).hint("merge"), self.keys, "left")
+        # Each boundary between two ranges cuts at most one payload.
+        ranges = int(offsets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        numbered = number_rows(stored.entries, offsets, self.max_filled + ranges, "entry_no", self.keys)
         if keep_empty:
             empty = offsets.where(F.col(RANGE).isNull()).select(*self.headers.columns, F.lit(0).alias("entry_no"))
             numbered = numbered.unionByName(empty, allowMissingColumns=True)
@@ -170,7 +182,7 @@ def rolling_payload(states: DataFrame, as_of: datetime, messages: int, **details
         F.lit(messages).cast("long").alias("messages"),
         *[value.alias(name) for name, value in details.items()],
     )
-    return Payloads(header, states.withColumn("as_of", instant(as_of)), ["as_of"], are_raw=True)
+    return Payloads(header, states.withColumn("as_of", instant(as_of)), ["as_of"], are_raw=True, max_filled=1)
 
 
 def assemble_payloads(payloads: Payloads, fields: Sequence[str] = ENTRY_FIELDS) -> DataFrame:

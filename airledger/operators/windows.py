@@ -59,6 +59,11 @@ class TimeWindows:
         """The first start and the last end in epoch microseconds; the end is ``None`` while a window is open."""
         return self._grid.first_start, self._grid.last_end
 
+    @property
+    def max_filled(self) -> int:
+        """A bound on the number of windows that can contain something."""
+        return self._grid.max_listings
+
     def narrow(self, rows: DataFrame, time: str) -> DataFrame:
         """Drop, already at the scan, the rows before the first window and after the last."""
         return filter_window(rows, time, *self.span)

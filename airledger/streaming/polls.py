@@ -21,7 +21,6 @@ from airledger.settings import ExportSettings
 from airledger.sinks.tables import VersionedTable
 from airledger.sources.tables import Recordings
 from airledger.streaming.base import StreamJob
-from airledger.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -102,7 +101,7 @@ class PollFollower(StreamJob, ABC):
 
     def _label_backlog(self, rows: DataFrame, before: Row | None) -> DataFrame | None:
         if before is None:
-            return session_transitions(materialize(poll_sessions(rows, self.source.sessions())))
+            return session_transitions(poll_sessions(rows, self.source.sessions()))
         earlier = poll_literals(before.asDict())
         is_later = poll_order() > F.struct(*[earlier[name].alias(name) for name in ("polled_at", "tick_id")])
         later, skipped = rows.agg(F.count_if(is_later), F.count_if(~is_later)).first()
@@ -110,7 +109,7 @@ class PollFollower(StreamJob, ABC):
             logger.warning("Skipped %d poll(s) that came out of order", skipped)
         if not later:
             return None
-        polls = materialize(poll_sessions(rows.where(is_later), self.source.sessions()))
+        polls = poll_sessions(rows.where(is_later), self.source.sessions())
         return session_transitions(polls.unionByName(self._one_row(earlier))).where(is_later)
 
     def _one_row(self, columns: dict[str, Column]) -> DataFrame:

@@ -4,11 +4,13 @@ import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -97,6 +99,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_both(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`materialize` two independent results at once, so that one's tasks fill the gaps between the other's."""
+    shared_folder(first.sparkSession)
+    with ThreadPoolExecutor(1) as beside:
+        pending = beside.submit(copy_context().run, inheritable_thread_target(first.sparkSession)(materialize), first)
+        stored = materialize(second)
+        return pending.result(), stored
+
+
 @contextmanager
 def short_lived_checkpoints() -> Iterator[None]:
     """Remove, when the block ends, the checkpoints made in it. For steps that leave all their results in tables."""
