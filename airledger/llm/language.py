@@ -22,7 +22,6 @@ LETTER = r"\p{L}"
 
 _CONTEXT_BYTES = 128
 _PASSAGES_AT_ONCE = 1024
-_EXCERPT_CHARACTERS = 256
 _TRAINING_BYTES = 48
 _TRAINING_BATCH = 96
 
@@ -69,16 +68,22 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, *, max_documents: int = 12_000, hidden: int = 12, steps: int = 250, seed: int = 0
+    docs: DataFrame,
+    *,
+    max_documents: int = 12_000,
+    excerpt_length: int = 256,
+    hidden: int = 12,
+    steps: int = 250,
+    seed: int = 0,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``; ``doc_id`` only decides which rows are drawn.
 
-    At most ``max_documents`` are used, about equally many of each language, and of each an excerpt of 256
+    At most ``max_documents`` are used, about equally many of each language, and of each ``excerpt_length``
     characters from a random place. Rows without a language or a letter teach nothing. If none is left, the
     model knows no language. ``hidden`` is the size of each direction's state; raise it for many languages.
     """
-    room = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1
-    excerpt = F.substring("text", F.pmod(F.xxhash64("text", F.lit(seed)), room).cast("int") + 1, _EXCERPT_CHARACTERS)
+    room = F.greatest(F.length("text") - excerpt_length, F.lit(0)) + 1
+    excerpt = F.substring("text", F.pmod(F.xxhash64("text", F.lit(seed)), room).cast("int") + 1, excerpt_length)
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     examples = labelled.select("doc_id", F.col("lang").alias("label"), excerpt.alias("excerpt"))
     drawn = draw_per_class(examples, max_documents, seed)[0].toArrow()
