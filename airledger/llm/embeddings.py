@@ -1,8 +1,8 @@
 """Near-duplicate vectors by spherical-cap filters: decode, join on the filters, verify.
 
 Exact copies are searched once. Only numbers are joined on the filters, and a vector is fetched only for filters
-that it shares. A crowded filter is cut into tiles of bounded size, which report counts and a few connecting links
-in place of their pairs.
+that it shares. In a crowded filter, the near-copies around its centre link without being compared. The other
+pairs are cut into tiles of bounded size, which report counts and a few connecting links in place of their pairs.
 """
 
 import math
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from airledger.llm.batches import offsets_of, whole_groups
 from airledger.llm.clusters import label_components, spanning_stars
+from airledger.llm.floods import find_balls
 from airledger.llm.product_codes import CapFilters, design_filters, unit_rows
 from airledger.llm.salting import with_lookup, with_totals
-from airledger.workspace import materialize, scratch_tables
+from airledger.workspace import Save, materialize, scratch_tables
 
 _VECTORS_AT_ONCE = 512
 _TILE = ["scope", "filter", "low", "high"]
@@ -51,7 +52,7 @@ def embedding_components(
         filters = design_filters(dimensions or 1, largest or 1, min_cosine, recall, seed)
 
         decoded = save(_with_filters(nodes.select("node", "scope", "vector", "copies"), filters))
-        found = save(_verify(_tiles(decoded, tile_size), min_cosine))
+        found = _join_and_verify(decoded, min_cosine, tile_size, save)
         links = found.where(F.col("node") != F.col("root")).select("node", "root")
         neighbours = found.groupBy("node").agg(F.sum("linked").alias("linked"))
         results = nodes.join(label_components(nodes, links, "vec_id", save), "node").join(neighbours, "node", "left")
@@ -101,18 +102,42 @@ def _with_filters(nodes: DataFrame, filters: CapFilters) -> DataFrame:
     return nodes.withColumn("filters", decode("vector"))
 
 
-def _tiles(decoded: DataFrame, tile_size: int) -> DataFrame:
-    """The members of each shared filter, in parts; the tile ``(low, high)`` holds those of these two parts."""
-    entries = decoded.select("node", "scope", F.explode("filters").alias("filter"))
-    counted = with_totals(entries, ["scope", "filter"], ["node"], members=(F.sum, F.lit(1)))
-    parts = F.ceil(F.col("members") / tile_size)
-    part = F.pmod(F.xxhash64("node", "filter"), parts)
-    partner = F.explode(F.sequence(F.lit(0), parts - 1))
-    placed = counted.where(F.col("members") > 1).select("*", part.alias("part"), partner.alias("partner"))
-    tiled = placed.withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-    filled = tiled.join(decoded.drop("scope"), "node")
+def _join_and_verify(decoded: DataFrame, min_cosine: float, tile_size: int, save: Save) -> DataFrame:
+    """Rows of a ``node``, a number of rows ``linked`` to it, and a ``root`` that those links lead to."""
+    passed = decoded.withColumn("filter", F.explode("filters"))
+    entries = passed.select("node", F.struct("scope", "filter").alias("cell"))
+    shared = save(with_totals(entries, ["cell"], ["node"], members=(F.sum, F.lit(1))).where(F.col("members") > 1))
+    fullest = F.max_by("cell", F.struct("members", "cell")).alias("crowd")
+    crowds = shared.where(F.col("members") > tile_size).groupBy("node").agg(fullest)
+    balls = find_balls(decoded.join(crowds, "node"), min_cosine, save)
+    placed = save(shared.join(balls, "node", "left").select("cell", "node", F.coalesce("ball", "node").alias("ball")))
+
+    filled = _tiles(placed, tile_size).join(decoded.drop("scope"), "node")
     earlier = F.slice("filters", 1, F.array_position("filters", F.col("filter")).cast("int") - 1)
-    return filled.select(*_TILE, "part", "node", "copies", "vector", earlier.alias("earlier"))
+    verified = save(_verify(filled.withColumn("earlier", earlier).drop("filters"), min_cosine))
+    return verified.unionByName(balls.withColumnRenamed("ball", "root"))
+
+
+def _tiles(entries: DataFrame, tile_size: int) -> DataFrame:
+    """The members of each filter in parts; the tile ``(low, high)`` holds those of these two parts.
+
+    The members of the filter's largest ball get the last parts, which meet only those of the outsiders.
+    """
+    sizes = entries.groupBy("cell", "ball").count().groupBy("cell")
+    insiders = F.when(F.max("count") > 1, F.max("count")).otherwise(0)
+    layouts = sizes.agg(
+        F.when(insiders > 0, F.max_by("ball", F.struct("count", "ball"))).alias("largest"),
+        F.ceil(insiders / tile_size).alias("inner_parts"),
+        F.ceil((F.sum("count") - insiders) / tile_size).alias("outer_parts"),
+    )
+    inner, outer, is_inner = F.col("inner_parts"), F.col("outer_parts"), F.col("ball") == F.col("largest")
+    draw = F.xxhash64("node", "cell")
+    part = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partner = F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1))
+    contested = with_lookup(entries, layouts, "cell", ["node"]).where(outer > 0)
+    placed = contested.select("cell.*", "node", "ball", part.alias("part"), partner.alias("partner"))
+    ends = {"low": F.least("part", "partner"), "high": F.greatest("part", "partner")}
+    return placed.withColumns(ends).drop("partner")
 
 
 def _verify(tiles: DataFrame, min_cosine: float) -> DataFrame:
@@ -140,15 +165,14 @@ def _linked_rows(rows: pa.RecordBatch, bounds: np.ndarray, min_cosine: float) ->
     matrix = _unit_matrix(rows["vector"], rows["vector"].value_lengths().to_numpy().max())
     earlier, earlier_counts = rows["earlier"].flatten().to_numpy(), rows["earlier"].value_lengths().to_numpy()
     earlier_starts = offsets_of(earlier_counts)
-    low, high, part = (rows[name].to_numpy() for name in ("low", "high", "part"))
+    low, high, part, ball = (rows[name].to_numpy() for name in ("low", "high", "part", "ball"))
     for first, last in pairwise(bounds.tolist()):
         is_diagonal = low[first] == high[first]
         middle = first + np.count_nonzero(part[first:last] == low[first])
         right = first if is_diagonal else middle
         is_close = matrix[first:middle] @ matrix[right:last].T >= min_cosine
-        if is_diagonal:
-            places = np.arange(last - first)
-            is_close &= places[:, None] < places
+        # Pairs within a ball are counted already. A node outside all balls is one of its own.
+        is_close &= (np.less if is_diagonal else np.not_equal)(ball[first:middle, None], ball[right:last])
         if not is_close.any():
             continue
         numbers = np.unique(earlier[earlier_starts[first] : earlier_starts[last]], return_inverse=True)[1]

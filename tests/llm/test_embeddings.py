@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from airledger.llm import queries
+from airledger.llm import embeddings, queries
 from airledger.llm.corpus import read_table
 from airledger.llm.embeddings import embedding_components
 from airledger.llm.product_codes import design_filters, list_decode, unit_rows
@@ -48,10 +48,26 @@ def test_crowded_clusters_count_every_link_once(spark):
     rng = np.random.default_rng(2)
     centers = unit_rows(rng.standard_normal((30, 64)))
     homes = np.concatenate([np.zeros(100, int), rng.integers(30, size=120)])
-    points = (centers[homes] + 0.015 * rng.standard_normal((220, 64))) * rng.uniform(0.1, 9, (220, 1))
+    noise = rng.choice([0.015, 0.015, 0.04], (220, 1)) * rng.standard_normal((220, 64))
+    points = (centers[homes] + noise) * rng.uniform(0.1, 9, (220, 1))
     points[:20] = points[0]
     rows = list(zip(rng.permutation(220).tolist(), points.tolist(), rng.integers(2, size=220).tolist()))
-    assert tuples(embedding_components(table(spark, rows, VECTORS), tile_size=8), *RESULT) == all_pairs(rows)
+    result = embedding_components(table(spark, rows, VECTORS), recall=1 - 1e-6, tile_size=8)
+    assert tuples(result, *RESULT) == all_pairs(rows)
+
+
+def test_a_flood_of_near_copies_links_without_being_compared(spark, monkeypatch):
+    compared, verify = [], embeddings._verify
+
+    def counting_verify(tiles, min_cosine):
+        compared.append(tiles.count())
+        return verify(tiles, min_cosine)
+
+    monkeypatch.setattr(embeddings, "_verify", counting_verify)
+    flood = 1 + 0.05 * np.random.default_rng(3).standard_normal((3000, 64))
+    result = embedding_components(table(spark, [(*row, 1) for row in enumerate(flood.tolist())], VECTORS))
+    assert set(tuples(result, "n_links", "component_id")) == {(2999, 0)}
+    assert compared == [0]
 
 
 def test_odd_rows_get_their_stated_results(spark):
