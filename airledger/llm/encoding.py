@@ -1,19 +1,28 @@
 """Token ids of many texts from a byte-level BPE tokenizer, which is asked about each distinct word only once."""
 
 import json
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from airledger.llm.batches import binary_array, flat_bytes, offsets_of, ranges
 
 _REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 200
+_WORDS_PER_TEXT = 100
+_TEXTS_PER_CALL = 50
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
+# The pairs of bytes that no token spans, whatever lies around them: an ASCII letter before any other ASCII
+# character, and visible ASCII before white space.
+_ALWAYS_APART = np.outer(_IS_LETTER, ~_IS_LETTER & (np.arange(256) < 0x80))
+_ALWAYS_APART[0x21:0x7F, list(b" \t\r\n")] = True
 
 
 class Tokens(NamedTuple):
@@ -50,33 +59,48 @@ class WordEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> Tokens:
         """The tokens of the UTF-8 texts that lie between ``offsets`` in ``data``."""
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[_word_starts(data, offsets)] = is_cut[offsets] = True
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, binary_array(data, np.flatnonzero(is_cut))]).dictionary_encode()
-        new_ids, new_counts = self._encode_words(*flat_bytes(numbered.dictionary.slice(known)))
-        word_ids, counts = np.concatenate([self._ids, new_ids]), np.concatenate([self._counts, new_counts])
-
-        self._words, self._counts = numbered.dictionary.slice(0, _REMEMBERED_WORDS), counts[:_REMEMBERED_WORDS]
-        self._ids = word_ids[: self._counts.sum()]
-        words = numbered.indices.slice(known).to_numpy()
-        ids = word_ids[ranges(offsets_of(counts)[words], counts[words])]
+        is_cut = _safe_cuts(data, offsets)
+        is_cut[offsets] = True
+        numbered = binary_array(data, np.flatnonzero(is_cut)).dictionary_encode()
+        word_ids, starts, counts = self._look_up(numbered.dictionary)
+        words = numbered.indices.to_numpy()
+        ids = word_ids[ranges(starts[words], counts[words])]
         return Tokens(ids, offsets_of(self._token_bytes[ids]))
 
+    def _look_up(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and where each word's start in it and how many they are. The first words seen are kept."""
+        matches = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        new_ids, new_counts = self._encode_words(*flat_bytes(new))
+        pool, counts = np.concatenate([self._ids, new_ids]), np.concatenate([self._counts, new_counts])
+        self._words = pa.concat_arrays([self._words, new.slice(0, _REMEMBERED_WORDS - len(self._words))])
+        self._counts = counts[: len(self._words)]
+        self._ids = pool[: self._counts.sum()]
+        return pool, offsets_of(counts)[places], counts[places]
+
     def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of these words end to end, and how many each has. Words with their own space share a call."""
-        opens_call = ~np.isin(offsets, _word_starts(data, offsets), kind="table")
-        opens_call[::_WORDS_PER_CALL] = True
-        ids = []
-        for text in binary_array(data, offsets[opens_call]).cast(pa.large_string()).to_pylist():
-            ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        """The ids of these words end to end, and how many each has. Words that cannot merge are passed as one text."""
+        is_apart = ~_safe_cuts(data, offsets)[offsets]
+        is_apart[::_WORDS_PER_TEXT] = True
+        texts, ids = binary_array(data, offsets[is_apart]).cast(pa.large_string()).to_numpy(zero_copy_only=False), []
+        for some in batched(texts, _TEXTS_PER_CALL):
+            ids += self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
         ids = np.array(ids, np.uint32)
         return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The spaces that have anything but white space after them in their text. A new token starts at each."""
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each offset up to the end: whether the tokens on its two sides are the same with and without a cut there.
+
+    Besides the pairs that are always apart, that holds before a space that has no white space after it in its text.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
     is_space = data[:-1] == ord(" ")
     is_space[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
     spaces = np.flatnonzero(is_space)
-    return spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]
+    is_cut[1:-1] = _ALWAYS_APART.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
+    return is_cut

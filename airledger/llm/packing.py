@@ -87,13 +87,17 @@ def pack_documents(
     require_byte_level(definition)
     rows = docs.select("doc_id", whole_text().alias("text")).withColumns(key_columns())
     firsts = _segment_starts(rows, segment_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     @F.arrow_udf("int")
     def segment_of(doc_keys: pa.Array, text_keys: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(firsts[1:], _sortable(doc_keys, text_keys), side="right"), pa.int32())
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, next_sequence = WordEncoder(definition), 0
+        # A worker keeps its copy of a broadcast from task to task, and with it the words that it has looked up.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordEncoder(shared.value["definition"])
+        encoder, next_sequence = shared.value["encoder"], 0
         for held, programs in whole_groups(_number_programs(batches), ["segment", "program"]):
             for first, last in pairwise(programs):
                 next_sequence = max(next_sequence, held["segment"][first].as_py() << _SEQUENCE_BITS)

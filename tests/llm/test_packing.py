@@ -17,7 +17,8 @@ from airledger.llm.corpus import read_table
 from airledger.llm.packing import PackingRules, assemble_sequences, choose_cuts, pack_documents
 from tests.llm.corpora import documents, in_order, prose, tuples, with_clashes
 
-FRAGMENTS = [*" \n\t  　\x85\x1c", "  ", "a", "the", "'s", "'", "7", ".", "é", "…", "😀", "<|endoftext|>"]
+SPACES = [*" \n\r\t\u00a0\u2003\u3000\x85\x1c", "  "]
+FRAGMENTS = [*SPACES, "a", "l", "the", "'s", "'", "7", ".", "!", "é", "…", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,7 @@ def test_no_other_cuts_cost_less(steps, elsewhere):
     assert sum(itertools.starmap(cost, itertools.pairwise(chosen))) == least[-1]
 
 
-@settings(max_examples=400)
+@settings(max_examples=1000)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=15).map("".join), min_size=1, max_size=5))
 def test_word_by_word_encoding_gives_the_ids_of_whole_texts(encoder, ids_of, texts):
     tokens = encoder.encode(*flat_bytes(pa.array(texts)))
