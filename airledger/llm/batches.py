@@ -1,7 +1,6 @@
 """NumPy views of the Arrow batches that tasks receive, in portions of bounded size."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -53,11 +52,6 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
-def portions(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-    """Cut items with these offsets into ranges ``[first, last)`` that span ``size`` plus one item at most."""
-    return pairwise([*np.flatnonzero(opens_run(offsets[:-1] // size)).tolist(), len(offsets) - 1])
-
-
 def passages(texts: pa.Array, width: int, at_once: int) -> Iterator[Passages]:
     """Cut every text into the fewest passages of near-equal length up to ``width``, ``at_once`` at a time."""
     data, offsets = flat_bytes(texts)

@@ -1,49 +1,55 @@
-"""Removing long strings that already occurred earlier in the corpus, by a partitioned suffix array.
+"""Removing long strings that already occurred earlier in the corpus, by a distributed suffix array.
 
-Suffixes that share their first ``min_bytes`` must meet, and no others need to. So each suffix goes to the bucket of
-its *anchor*, the least hash among the short strings within those bytes. Consecutive suffixes mostly have the same
-anchor and travel as one *stretch* of text; those whose anchor occurs nowhere else do not travel at all. Every task
-sorts its buckets' suffixes with the difference-cover algorithm and compares the prefixes of neighbours. Hashes
-only route the work: what is removed is decided on the bytes themselves, and the result is exact.
-
-A crowded bucket is split at random. The suffixes that come first in their part are then dealt out again, by their
-whole prefix, and sorted once more.
+:mod:`airledger.llm.stretches` leaves out the text that cannot repeat anything, and all copies but one of the rest.
+What remains is laid end to end in the order of the corpus and cut into blocks. :mod:`airledger.llm.suffix_array`
+sorts their suffixes and compares the prefixes of neighbours. Only suffixes with the same anchor can match, so a large
+corpus is divided by anchor into *volumes* that are sorted side by side; that keeps every rank within 32 bits.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import astuple, dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import covered, merge_spans, no_spans
-from airledger.llm.batches import binary_array, flat_bytes, offsets_of, opens_run, portions, ranges, whole_groups
+from airledger.llm.batches import binary_array, flat_bytes, offsets_of, opens_run, ranges
 from airledger.llm.corpus import KEY, keyed_texts, whole_text, with_findings
-from airledger.llm.suffix_array import equal_prefixes
-from airledger.operators.joins import HotKeys
-from airledger.workspace import Save, materialize, scratch_tables
+from airledger.llm.sample_sort import BLOCK, SampleSort, open_parcels, pack
+from airledger.llm.stretches import sift_stretches, stretch_bytes
+from airledger.llm.suffix_array import repeated_suffixes
+from airledger.workspace import materialize, scratch_tables
+
+_ANCHORS_PER_VOLUME = 8
+
 
-_HASHED_BYTES_AT_ONCE = 1 << 15
-_SORTED_BYTES_AT_ONCE = 1 << 18
-_MAX_PARTS = 1 << 16
-_PLACES = np.uint64(2 * _HASHED_BYTES_AT_ONCE - 1)
+@dataclass(frozen=True)
+class WorkSizes:
+    """How the work is divided; no result depends on it.
+
+    A task sifts about ``bucket_stretches`` of one anchor, holds ``block_bytes`` of text, and sorts about
+    ``range_suffixes`` at a time. One suffix array covers about ``volume_bytes``.
+    """
 
-# Odd multipliers with well-mixed bits, from the golden ratio and from SplitMix64.
-_MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
+    bucket_stretches: int = 4_000
+    block_bytes: int = 2 << 20
+    range_suffixes: int = 1 << 19
+    volume_bytes: int = 512 << 20
 
-_STRETCH = pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("suffixes", pa.int32()), ("load", pa.int32())])
-_VERDICTS = "doc_key long, text_key long, start int, end int, bytes binary"
+    def __post_init__(self):
+        if min(astuple(self)) < 1 or self.volume_bytes > 1 << 30:
+            raise ValueError("All sizes must be positive, and a volume may have 1 GiB at most.")
 
 
-def remove_repeated_substrings(docs: DataFrame, *, min_bytes: int = 100, bucket_size: int = 4_000) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, *, min_bytes: int = 100, sizes: WorkSizes = WorkSizes()) -> DataFrame:
     """Cut out of each text's UTF-8 every byte that lies in a string of ``min_bytes`` which also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one. Strings may overlap, never cross
     documents, and are judged on the input. Adds ``n_bytes``, ``removed`` (maximal runs, as ``[start, end)`` from 0),
     ``n_removed`` and ``kept``, the remaining bytes; that is binary, as a cut can fall inside a character.
-    ``bucket_size``, the stretches beyond which a bucket is split, changes only the work.
 
     A null text is empty, and a null id comes last. Rows equal in id and text are one document, so neither is cut
     for the other's sake. Texts of any length are read whole, in portions.
@@ -61,160 +67,87 @@ def remove_repeated_substrings(docs: DataFrame, *, min_bytes: int = 100, bucket_
         "n_removed": covered(removed),
         "kept": F.when(runs.isNull(), whole).otherwise(cut(F.when(runs.isNotNull(), whole), removed)),
     }
-    spans = repeated_spans(docs, min_bytes=min_bytes, bucket_size=bucket_size)
+    spans = repeated_spans(docs, min_bytes=min_bytes, sizes=sizes)
     return with_findings(docs, spans, results, {"byte_count": F.octet_length(whole_text()).cast("long")})
 
 
-def repeated_spans(docs: DataFrame, *, min_bytes: int, bucket_size: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, *, min_bytes: int, sizes: WorkSizes) -> DataFrame:
     """The ``runs`` of bytes to remove, for each document that has any."""
-    if not 1 <= min_bytes <= _HASHED_BYTES_AT_ONCE:
-        raise ValueError(f"min_bytes must be between 1 and {_HASHED_BYTES_AT_ONCE}.")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    anchor_bytes = sizes.volume_bytes // _ANCHORS_PER_VOLUME
     with scratch_tables(docs.sparkSession, "substrings") as save:
-        marks = _shared_stretches(texts, min_bytes, bucket_size, save)
-        verdicts = save(_sort_buckets(_cut_stretches(texts, marks, min_bytes), min_bytes))
-        undecided = verdicts.where(F.col("bytes").isNotNull())
-        again = undecided.withColumns({"bucket": F.xxhash64("bytes"), "is_part": F.lit(False), "load": F.lit(1)})
-        spans = verdicts.where(F.col("bytes").isNull()).unionByName(_sort_buckets(again, min_bytes))
-        runs = merge_spans(F.collect_set(F.struct("start", "end")))
-        return materialize(save(spans.groupBy(*KEY).agg(runs.alias("runs"))))
-
-
-def _shared_stretches(texts: DataFrame, min_bytes: int, bucket_size: int, save: Save) -> DataFrame:
-    """Per document, ``marks`` of its stretches whose anchor occurs again, with the ``parts`` of that bucket."""
-
-    @F.arrow_udf("array<struct<anchor: long, start: int, suffixes: int, load: int>>")
-    def stretches_of(own: pa.Array) -> pa.Array:
-        return anchored_stretches(own, min_bytes)
-
-    with scratch_tables(texts.sparkSession, "anchors") as save_briefly:
-        stretches = save_briefly(texts.select(*KEY, F.inline(stretches_of("text"))))
-        loads = stretches.groupBy("anchor").agg(F.sum("load").alias("load")).where(F.col("load") > 1)
-        shared = save_briefly(loads.select("anchor", F.ceil(F.col("load") / bucket_size).alias("parts")))
-        hot = HotKeys.of(stretches, ["anchor"], bucket_size)
-        marked = hot.join(stretches, shared, ["anchor"], spread_by="doc_key")
-        mark = F.struct("anchor", "start", "suffixes", "load", F.least("parts", F.lit(_MAX_PARTS)).alias("parts"))
-        return save(marked.repartition(*KEY).groupBy(*KEY).agg(F.collect_set(mark).alias("marks")))
-
-
-def anchored_stretches(texts: pa.Array, min_bytes: int) -> pa.Array:
-    """For each text, its suffixes of at least ``min_bytes``, in runs that have the same ``anchor``.
-
-    A run's ``load`` is 1, unless the anchor recurs within it, as in a row of dashes. Then it counts for as many
-    ordinary runs as its length would fill, and for two at least, since it may repeat itself.
-    """
-    data, offsets = flat_bytes(texts)
-    # Stretches also end where a text does, and where its suffixes get too short.
-    limits = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
-    breaks = np.column_stack([offsets[:-1], limits]).ravel()
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
-    for first in range(0, len(data) - min_bytes + 1, _HASHED_BYTES_AT_ONCE):
-        hashes, least = _least_hashes(data[first : first + _HASHED_BYTES_AT_ONCE + min_bytes - 1], min_bytes)
-        is_break = np.zeros(len(least), bool)
-        is_break[breaks[slice(*np.searchsorted(breaks, [first, first + len(least)]))] - first] = True
-        moves = np.flatnonzero(opens_run(least) | is_break)
-        anchors = hashes[least[moves] & _PLACES].view(np.int64)
-        changes = np.flatnonzero(opens_run(anchors) | is_break[moves])
-        found.append((first + moves[changes], anchors[changes], np.diff(changes, append=len(moves)) > 1))
-    starts, anchors, recurs = map(np.concatenate, zip(*found))
-    sizes = np.diff(starts, append=len(data) - min_bytes + 1)
-    owners = np.searchsorted(offsets, starts, side="right") - 1
-    real = starts < limits[owners]
-    numbers = (starts - offsets[owners], sizes, np.where(recurs, 2 + sizes // min_bytes, 1))
-    fields = [anchors[real], *[column[real].astype(np.int32) for column in numbers]]
-    counts = np.bincount(owners[real], minlength=len(texts))
-    return pa.ListArray.from_arrays(offsets_of(counts), pa.StructArray.from_arrays(fields, fields=list(_STRETCH)))
-
-
-def _least_hashes(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all strings of about a third of ``min_bytes``, and the least of them in every ``min_bytes``.
-
-    The least hashes have their place in the low bits, which also settles ties in favour of the leftmost.
-    """
-    width = 8 if min_bytes >= 24 else 1
-    hashes = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1) * _MIXERS[0]
-    while 2 * width <= min_bytes // 3:
-        hashes ^= hashes >> np.uint64(32)
-        hashes, width = hashes[:-width] * _MIXERS[0] + hashes[width:] * _MIXERS[1], 2 * width
-    least = hashes & ~_PLACES | np.arange(len(hashes), dtype=np.uint64)
-    reach, choices = 1, min_bytes - width + 1
-    while reach < choices:
-        step = min(reach, choices - reach)
-        least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    return hashes, least
-
-
-def _cut_stretches(texts: DataFrame, marks: DataFrame, min_bytes: int) -> DataFrame:
-    """The ``bytes`` of each marked stretch, its ``bucket``, and whether that is only a part of the anchor's."""
+        with scratch_tables(docs.sparkSession, "stretches") as save_briefly:
+            stretches = sift_stretches(texts, min_bytes, sizes.bucket_stretches, anchor_bytes, save_briefly)
+            copied = save(_runs(stretches.where(F.col("anchor").isNull())))
+            rivals = stretches.where(F.col("anchor").isNotNull())
+            if not (total := rivals.agg(F.sum(stretch_bytes())).first()[0]):
+                return materialize(copied)
+            blocks = save(_blocks(rivals, -(-total // sizes.volume_bytes), min_bytes, sizes.block_bytes))
+        sort = SampleSort(total, sizes.range_suffixes)
+        repeats = repeated_suffixes(blocks.select(*BLOCK, "text"), min_bytes, sort, save)
+        spans = _spans(repeats.join(blocks.drop("text"), BLOCK), min_bytes)
+        return materialize(save(_runs(spans.unionByName(copied.select(*KEY, F.inline("runs"))))))
 
-    def with_bytes(mark: Column) -> Column:
-        return mark.withField("bytes", F.substring("text", mark.start + 1, mark.suffixes + min_bytes - 1))
 
-    stretches = texts.join(marks, list(KEY)).select(*KEY, F.inline(F.transform("marks", with_bytes)))
-    part = F.pmod(F.xxhash64(*KEY, "start"), F.col("parts"))
-    return stretches.withColumns({"bucket": F.xxhash64("anchor", part), "is_part": F.col("parts") > 1})
+def _runs(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*KEY).agg(merge_spans(F.collect_set(F.struct("start", "end"))).alias("runs"))
 
 
-def _sort_buckets(stretches: DataFrame, min_bytes: int) -> DataFrame:
-    """The spans that repeat an earlier suffix of their bucket; and, with their ``bytes``, the others of a part."""
+def _blocks(stretches: DataFrame, volumes: int, min_bytes: int, block_bytes: int) -> DataFrame:
+    """Each volume's text as blocks, numbered in the order of the corpus, with the ``origins`` of their stretches."""
 
-    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, buckets in whole_groups(batches, ["bucket"]):
-            for first, last in portions(flat_bytes(rows["bytes"])[1][buckets], _SORTED_BYTES_AT_ONCE):
-                yield from _verdicts(rows.slice(buckets[first], buckets[last] - buckets[first]), min_bytes)
+    def lay_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            opens = opens_run(batch["volume"].to_numpy(), flat_bytes(batch["bytes"])[1][:-1] // block_bytes)
+            for first, last in pairwise([*np.flatnonzero(opens), len(batch)]):
+                yield _block(batch.slice(first, last - first), min_bytes)
 
-    dealt = stretches.select("bucket", "is_part", "load", *KEY, "start", "bytes").repartition("bucket")
-    return dealt.sortWithinPartitions("bucket").mapInArrow(judge, _VERDICTS)
+    dealt = stretches.select(F.pmod(F.xxhash64("anchor"), F.lit(volumes)).alias("volume"), *KEY, "start", "bytes")
+    origins = "array<struct<doc_key: long, text_key: long, start: int, place: long>>"
+    blocks = dealt.orderBy("volume", *KEY, "start").mapInArrow(lay_out, f"volume long, text binary, origins {origins}")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _verdicts(stretches: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The rows of :func:`_sort_buckets` for some whole buckets."""
+def _block(stretches: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """One block of these consecutive stretches. The bytes in which neighbours overlap are stored once."""
     data, offsets = flat_bytes(stretches["bytes"])
-    sizes = np.diff(offsets) - min_bytes + 1
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    is_repeat = _repeated_suffixes(stretches, sizes, min_bytes)
-    firsts, starts = offsets_of(sizes), stretches["start"].to_numpy()
-
-    def spans(suffixes: np.ndarray, counts: np.ndarray | int, prefixes: pa.Array) -> pa.RecordBatch:
-        rows = owners[suffixes]
-        start = starts[rows] + suffixes - firsts[rows]
-        bounds = {"start": start.astype(np.int32), "end": (start + counts + min_bytes - 1).astype(np.int32)}
-        return pa.record_batch({key: stretches[key].take(rows) for key in KEY} | bounds | {"bytes": prefixes})
-
-    runs = np.flatnonzero(opens_run(owners, is_repeat))
-    lengths, repeats = np.diff(runs, append=len(owners)), is_repeat[runs]
-    yield spans(runs[repeats], lengths[repeats], pa.nulls(np.count_nonzero(repeats), pa.binary()))
-
-    undecided = np.flatnonzero(np.repeat(stretches["is_part"].to_numpy(zero_copy_only=False), sizes) & ~is_repeat)
-    if len(undecided):
-        prefixes = sliding_window_view(data, min_bytes)[undecided + owners[undecided] * (min_bytes - 1)]
-        bounds = np.arange(len(undecided) + 1) * min_bytes
-        yield spans(undecided, 1, binary_array(prefixes.ravel(), bounds).cast(pa.binary()))
-
-
-def _repeated_suffixes(stretches: pa.RecordBatch, sizes: np.ndarray, min_bytes: int) -> np.ndarray:
-    """For the ``sizes`` suffixes of each stretch in turn: whether an earlier one starts with the same bytes."""
-    position = [stretches[name].to_numpy() for name in (*KEY, "start")]
-    order = np.lexsort(position[::-1])
-    # Ages number the suffixes in the order of the corpus; a stretch has that of its first.
-    age = np.empty(len(order), np.int64)
-    age[order] = np.cumsum(opens_run(*[column[order] for column in position])) * sizes.max()
-
-    # Copies of a stretch are sorted once. One that has its anchor once, and its bucket to itself, has no rival.
-    encoded = stretches["bytes"].dictionary_encode()
-    forms, form_sizes = encoded.indices.to_numpy(), np.diff(flat_bytes(encoded.dictionary)[1]) - min_bytes + 1
-    meetings = np.flatnonzero(opens_run(forms) & ~opens_run(stretches["bucket"].to_numpy()))
-    recurring = np.flatnonzero(stretches["load"].to_numpy() > 1)
-    rivals = np.unique(forms[np.concatenate([meetings, meetings - 1, recurring])])
-    form_age = np.full(len(form_sizes), age.max())
-    np.minimum.at(form_age, forms, age)
-
-    earliest, firsts = ranges(form_age, form_sizes), offsets_of(form_sizes)
-    if len(rivals):
-        numbers, differs = equal_prefixes(*flat_bytes(encoded.dictionary.take(rivals)), min_bytes)
-        in_order = ranges(firsts[rivals], form_sizes[rivals])[numbers]
-        earliest[in_order] = np.minimum.reduceat(earliest[in_order], np.flatnonzero(differs))[np.cumsum(differs) - 1]
-    return ranges(age, sizes) > earliest[ranges(firsts[forms], sizes)]
+    starts, lengths = stretches["start"].to_numpy(), np.diff(offsets)
+    overlaps = np.maximum(np.roll(starts + lengths, 1) - starts, 0)
+    overlaps[opens_run(*[stretches[key].to_numpy() for key in KEY])] = 0
+    symbols = data[ranges(offsets[:-1] + overlaps, lengths - overlaps)]
+    places = offsets_of(lengths - overlaps)[:-1] - overlaps
+    is_wanted = np.zeros_like(symbols)
+    is_wanted[ranges(places, lengths - min_bytes + 1)] = 1
+    origins = stretches.select([*KEY, "start"]).append_column("place", pa.array(places)).to_struct_array()
+    return pa.record_batch(
+        {
+            "volume": stretches["volume"][:1],
+            "text": [pack(np.array([symbols, is_wanted]))],
+            "origins": pa.ListArray.from_arrays([0, len(origins)], origins),
+        }
+    )
+
+
+def _spans(blocks: DataFrame, min_bytes: int) -> DataFrame:
+    """The ``start`` and ``end`` in its document of each run of a block's ``repeats``."""
+
+    def trace(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for repeats, origins in zip(batch["repeats"], batch["origins"]):
+                places = np.sort(open_parcels(repeats.as_py())[0][0])
+                yield _traced(places, pa.RecordBatch.from_struct_array(origins.values), min_bytes)
+
+    return blocks.mapInArrow(trace, "doc_key long, text_key long, start int, end int")
+
+
+def _traced(places: np.ndarray, origins: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    owners = np.searchsorted(origins["place"].to_numpy(), places, side="right") - 1
+    firsts = np.flatnonzero(opens_run(owners, places - np.arange(len(places))))
+    sources = origins.take(owners[firsts])
+    starts = sources["start"].to_numpy() + places[firsts] - sources["place"].to_numpy()
+    ends = starts + np.diff(firsts, append=len(places)) + min_bytes - 1
+    bounds = {"start": starts.astype(np.int32), "end": ends.astype(np.int32)}
+    return pa.record_batch({key: sources[key] for key in KEY} | bounds)
 
 
 def _without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:

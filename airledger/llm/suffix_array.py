@@ -1,82 +1,244 @@
-"""Suffix sorting by the difference-cover algorithm DC3 (Kärkkäinen, Sanders and Burkhardt, 2006), in NumPy."""
+"""Suffix sorting across the cluster, by the difference-cover algorithm DC3 (Kärkkäinen, Sanders and Burkhardt, 2006).
 
-import numpy as np
-
-from airledger.llm.batches import opens_run, ranges
-
-_MAX_PACKED_SYMBOL = 1 << 21
+Of any two suffixes, both reach the sample of places 1 and 2 modulo 3 within two steps. So the sampled triples are
+sorted and named, the text of their names is ranked by recursion, and the remaining suffixes are merged in. Every one
+of these sorts spans all blocks of a volume, as in Kulla and Sanders (2007); no task sees more than a block or a range.
 
+The ``text`` of a block is two packed rows: its symbols, and whether the suffix at each is *wanted*. Suffixes are
+ordered only to a given depth, which each level divides by three. A wanted suffix has that many symbols left in its
+block, so blocks need nothing from their neighbours.
+"""
 
-def suffix_ranks(symbols: np.ndarray) -> np.ndarray:
-    """The place, from 0, of each suffix of these positive integers among all their suffixes.
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import permutations
 
-    Of any two suffixes, both reach the sample of positions 1 and 2 modulo 3 within two steps. So the sampled
-    triples are sorted and named, the names are ranked by recursion, and the remaining suffixes are merged in.
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from airledger.llm.batches import opens_run
+from airledger.llm.sample_sort import (
+    BLOCK,
+    Pick,
+    SampleSort,
+    address,
+    map_blocks,
+    open_parcels,
+    pack,
+    split_entries,
+    unpack,
+)
+from airledger.workspace import Save, scratch_tables
+
+# Up to this depth, sorting the suffixes outright takes less than another level would.
+_DIRECT_DEPTH = 4
+_PADDING = 6
+
+# The increment and the two multipliers of SplitMix64.
+MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
+
+def repeated_suffixes(blocks: DataFrame, length: int, sort: SampleSort, save: Save) -> DataFrame:
+    """The wanted suffixes whose first ``length`` bytes an earlier one of their volume has too.
+
+    Earlier means in a lesser ``block``, or further left. Gives each block's ``repeats``, as parcels of places.
+    Neighbours in the order are compared by 64-bit digests of those bytes.
+    """
+    with scratch_tables(blocks.sparkSession, "suffixes") as save_briefly:
+        sampled = suffix_ranks(map_blocks(blocks, _byte_triples, "text binary"), -(-length // 3), sort, save_briefly)
+        entries_of = partial(_suffixes_with_digests, length=length)
+        ranges = sort.ranges(blocks.join(sampled, BLOCK), entries_of, SuffixOrder(), save_briefly)
+        columns = "volume long, block long, places binary, edge long, digest long"
+        compared = save(ranges.applyInArrow(_compare_neighbours, columns))
+    alike = Window.partitionBy("volume", "digest").orderBy("block", "edge")
+    edges = compared.where(F.col("edge").isNotNull()).withColumn("turn", F.row_number().over(alike))
+    repeats = compared.where(F.col("edge").isNull()).unionByName(edges.where(F.col("turn") > 1).drop("turn"))
+    return repeats.repartition(*BLOCK).groupBy(*BLOCK).agg(F.collect_list("places").alias("repeats"))
+
+
+def suffix_ranks(blocks: DataFrame, depth: int, sort: SampleSort, save: Save) -> DataFrame:
+    """Rank the wanted suffixes of each volume by their first ``depth`` symbols. Those equal in them come in any order.
+
+    Gives each block's ranks by place, packed as ``ranked``. A level's tables are removed as soon as it is done.
     """
-    size = len(symbols)
-    text = np.pad(symbols.astype(np.int64), (0, 5))
-    # The positions 1 modulo 3 run up to the end itself, so that their last name stops every comparison.
-    zeros, ones, twos = (size + 2) // 3, (size + 2) // 3, size // 3
-
-    def every_third(values: np.ndarray, first: int, count: int) -> np.ndarray:
-        return values[first : first + 3 * count : 3]
-
-    triples = [np.concatenate([every_third(text, 1 + at, ones), every_third(text, 2 + at, twos)]) for at in range(3)]
-    names = _names(_packed(*triples, base=int(text.max()) + 1))
-    sampled = names if names.max(initial=0) == len(names) else suffix_ranks(names) + 1
-    rank = np.zeros_like(text)
-    every_third(rank, 1, ones)[:], every_third(rank, 2, twos)[:] = sampled[:ones], sampled[ones:]
-    rank[size:] = 0
-
-    # A suffix at 0 modulo 3 compares with one at 1 by a symbol and a rank, and with one at 2 by two and a rank.
-    by_rank = np.empty(len(sampled), np.int64)
-    by_rank[sampled - 1] = np.concatenate([np.arange(ones) * 3 + 1, np.arange(twos) * 3 + 2])
-    by_rank = by_rank[by_rank < size]
-    is_one = by_rank % 3 == 1
-    base = max(int(text.max()), len(sampled)) + 1
-    short_keys, long_keys = text[:-1] * base + rank[1:], _packed(text[:-2], text[1:-1], rank[2:], base)
-    rest = np.argsort(every_third(short_keys, 0, zeros)) * 3
-    ahead = np.searchsorted(short_keys[by_rank[is_one]], short_keys[rest])
-    ahead += np.searchsorted(long_keys[by_rank[~is_one]], long_keys[rest])
-
-    ranks, is_sampled = np.empty(size, np.int64), np.ones(size, bool)
-    ranks[rest] = places = ahead + np.arange(zeros)
-    is_sampled[places] = False
-    ranks[by_rank] = np.flatnonzero(is_sampled)
-    return ranks
-
-
-def _packed(first: np.ndarray, second: np.ndarray, third: np.ndarray, base: int) -> np.ndarray:
-    """One number for each triple of numbers below ``base``, in the order of the triples."""
-    pairs = first * base + second
-    return (pairs if base <= _MAX_PACKED_SYMBOL else _names(pairs)) * base + third
+    with scratch_tables(blocks.sparkSession, "suffix-level") as save_briefly:
+        if depth <= _DIRECT_DEPTH:
+            return save(sort.ranks(blocks, partial(_prefixes, depth=depth), TupleOrder(depth), save_briefly))
+        names = save_briefly(sort.ranks(blocks, _sampled_triples, TupleOrder(3), save_briefly))
+        sampled = suffix_ranks(names.withColumnRenamed("ranked", "text"), -(-depth // 3), sort, save_briefly)
+        return save(sort.ranks(blocks.join(sampled, BLOCK), _suffixes, SuffixOrder(), save_briefly))
+
+
+@dataclass(frozen=True)
+class TupleOrder:
+    """Tuples of ``width`` symbols in lexical order. Equal tuples get equal ranks, which serve as their names."""
+
+    width: int
+
+    def rank(self, entries: np.ndarray) -> np.ndarray:
+        symbols = entries[1 : 1 + self.width]
+        names = _names(reduce(_paired, symbols[:2]))
+        for following in symbols[2:]:
+            names = _names(_paired(names, following))
+        return names
+
+    def locate(self, splitters: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _search(splitters[1 : 1 + self.width], entries[1 : 1 + self.width])
+
+
+@dataclass(frozen=True)
+class SuffixOrder:
+    """Suffixes as their first two symbols and the ranks of the two sampled suffixes among their first three."""
+
+    width: int = 4
+
+    def rank(self, entries: np.ndarray) -> np.ndarray:
+        """Sort the suffixes of each remainder modulo 3, and merge the three lists."""
+        members, lists = [], []
+        for remainder, (numbers, own) in enumerate(_by_remainder(entries)):
+            in_order = np.argsort(reduce(_paired, _key(own, remainder, remainder)))
+            members.append(numbers[in_order])
+            lists.append(own.take(in_order, axis=1))
+        before = [np.arange(len(numbers)) for numbers in members]
+        for one, other in permutations(range(3), 2):
+            before[one] += _search(_key(lists[other], other, one), _key(lists[one], one, other))[0]
+        ranks = np.empty(entries.shape[1], np.int64)
+        ranks[np.concatenate(members)] = np.concatenate(before)
+        return ranks
+
+    def locate(self, splitters: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        before, is_frequent = np.empty(entries.shape[1], np.int64), np.empty(entries.shape[1], bool)
+        lists = [own for _, own in _by_remainder(splitters)]
+        for one, (numbers, own) in enumerate(_by_remainder(entries)):
+            counts, ties = zip(*[_search(_key(lists[other], other, one), _key(own, one, other)) for other in range(3)])
+            before[numbers], is_frequent[numbers] = sum(counts), np.any(ties, axis=0)
+        return before, is_frequent
+
+
+def _by_remainder(suffixes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers and the entries of the suffixes at 0, 1 and 2 modulo 3."""
+    remainders = suffixes[0] % 3
+    for remainder in range(3):
+        numbers = np.flatnonzero(remainders == remainder)
+        yield numbers, suffixes[:5].take(numbers, axis=1)
+
+
+def _key(suffixes: np.ndarray, remainder: int, against: int) -> list[np.ndarray]:
+    """How suffixes at one remainder compare with those at another: by symbols until both are sampled, then by rank."""
+    _, first, second, near, far = suffixes
+    if remainder and against:
+        return [near]
+    if 2 in (remainder, against):
+        return [first, second, far]
+    return [first, far if remainder else near]
+
+
+def _search(known: Sequence[np.ndarray], sought: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each ``sought`` tuple: how many of the sorted ``known`` ones are less, and whether several are equal."""
+    if not len(known[0]):
+        return np.zeros(len(sought[0]), np.int64), np.zeros(len(sought[0]), bool)
+    ours, theirs = reduce(_paired, known[:2]), reduce(_paired, sought[:2])
+    for our_next, their_next in zip(known[2:], sought[2:]):
+        # To make room for one more symbol, the known values become odd numbers, and the gaps between them even ones.
+        before = np.searchsorted(ours, theirs)
+        theirs = _paired(2 * before + (ours.take(before, mode="clip") == theirs), their_next)
+        ours = _paired(2 * np.maximum.accumulate(np.arange(len(ours)) * opens_run(ours)) + 1, our_next)
+    before = np.searchsorted(ours, theirs)
+    return before, (before + 1 < len(ours)) & (ours.take(before + 1, mode="clip") == theirs)
+
+
+def _paired(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return high.astype(np.uint64) << np.uint64(32) | low
 
 
 def _names(keys: np.ndarray) -> np.ndarray:
-    """Number the distinct keys from 1 in their order."""
+    """Number the distinct keys from 0 in their order."""
     order = np.argsort(keys)
-    names = np.empty(len(keys), np.int64)
-    names[order] = np.cumsum(opens_run(keys[order]))
+    names = np.empty(len(keys), np.uint32)
+    names[order] = np.cumsum(opens_run(keys[order])) - 1
     return names
 
 
-def equal_prefixes(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes that have ``length`` bytes left in their string, and compare each with the one before.
+def _padded_text(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's symbols, its wanted suffixes, and the sampled places: those at 1 modulo 3, then those at 2."""
+    symbols, is_wanted = np.pad(unpack(block["text"]), ((0, 0), (0, _PADDING)))
+    return symbols, is_wanted > 0, np.concatenate([np.arange(first, len(symbols) - 2, 3) for first in (1, 2)])
+
+
+def _prefixes(block: dict, pick: Pick, depth: int) -> np.ndarray:
+    """The first ``depth`` symbols of each wanted suffix."""
+    symbols, is_wanted = unpack(block["text"])
+    places = pick(np.flatnonzero(is_wanted))
+    return np.array([places, *[symbols[step:][places] for step in range(depth)]], np.uint32)
+
+
+def _sampled_triples(block: dict, pick: Pick) -> np.ndarray:
+    """Each triple at its place in the sample, and whether merging the wanted suffixes will need its suffix's rank."""
+    symbols, is_wanted, sample = _padded_text(block)
+    is_needed = is_wanted | np.roll(is_wanted, 1) | np.roll(is_wanted, 2)
+    numbers = pick(np.arange(len(sample)))
+    places = sample[numbers]
+    return np.array([numbers, *[symbols[step:][places] for step in range(3)], is_needed[places]], np.uint32)
 
-    The strings lie end to end in ``data``, none shorter than ``length``, and their suffixes are numbered in that
-    order. Returns the numbers in suffix order, and whether each differs from its predecessor within ``length`` bytes.
-    """
-    starts = ranges(offsets[:-1], np.diff(offsets) - length + 1)
-    numbers = np.full(len(data), -1)
-    numbers[suffix_ranks(data.astype(np.int64) + 1)[starts]] = np.arange(len(starts))
-    numbers = numbers[numbers >= 0]
-    in_order = starts[numbers]
 
+def _byte_triples(block: dict) -> Iterator[dict]:
+    """The text of the second level. Three bytes fit into one symbol, so each triple is its own name."""
+    _, first, second, third, is_needed = _sampled_triples(block, lambda numbers: numbers)
+    yield address(block) | {"text": pack(np.array([first << 16 | second << 8 | third, is_needed]))}
+
+
+def _suffixes(block: dict, pick: Pick) -> np.ndarray:
+    """The entries of :class:`SuffixOrder` for the wanted suffixes of a block whose sample is ``ranked``."""
+    symbols, is_wanted, sample = _padded_text(block)
+    (sampled,), ranks = unpack(block["ranked"]), np.zeros(len(symbols), np.uint32)
+    ranks[sample[: len(sampled)]] = sampled
+    places = pick(np.flatnonzero(is_wanted))
+    remainders = places % 3
+    near, far = ranks[places + (remainders == 0)], ranks[places + 2 - (remainders == 1)]
+    return np.array([places, symbols[places], symbols[1:][places], near, far], np.uint32)
+
+
+def _suffixes_with_digests(block: dict, pick: Pick, length: int) -> np.ndarray:
+    """:func:`_suffixes`, followed by the two halves of a digest of their first ``length`` bytes."""
+    suffixes, data = _suffixes(block, pick), unpack(block["text"])[0].astype(np.uint8)
     width = 8 if length >= 8 else 1
-    words = np.ndarray(max(len(data) - width + 1, 0), f"u{width}", data, strides=1)
-    alike = np.arange(1, len(in_order))
-    for step in [*range(0, length - width, width), length - width]:
-        alike = alike[words[in_order[alike] + step] == words[in_order[alike - 1] + step]]
-    differs = np.ones(len(in_order), bool)
-    differs[alike] = False
-    return numbers, differs
+    digests = _mixed(np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1) + MIXERS[0])
+    while width < length:
+        step = min(width, length - width)
+        digests, width = _mixed(digests[:-step] * MIXERS[0] + digests[step:]), width + step
+    return np.vstack([suffixes, digests[suffixes[0]].view(np.uint32).reshape(-1, 2).T])
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for multiplier in MIXERS[1:]:
+        values *= multiplier
+        values ^= values >> np.uint64(32)
+    return values
+
+
+def _compare_neighbours(parcels: pa.Table) -> pa.Table:
+    """Merge the suffixes of a range, and give the ``places`` of all but the earliest of each run of equal prefixes.
+
+    The first and the last run may go on in other ranges, so their earliest suffixes are reported as an ``edge``.
+    """
+    parcels = parcels.sort_by("block")
+    suffixes, sizes = open_parcels(parcels["entries"].to_pylist())
+    places, digests = suffixes[0], _paired(*suffixes[-2:]).view(np.int64)
+    in_order = np.argsort(SuffixOrder().rank(suffixes))
+    earliest = np.minimum.reduceat(in_order, np.flatnonzero(opens_run(digests[in_order])))
+    senders, repeats = np.repeat(np.arange(len(sizes)), sizes), np.delete(np.arange(len(places)), earliest)
+    owners, counts = np.unique(senders[repeats], return_counts=True)
+    edges = np.union1d(earliest[:1], earliest[-1:])
+    found = [*split_entries(places[repeats], counts)[: len(owners)], *places[edges, None]]
+    addresses, blanks = parcels.select(BLOCK).take(np.concatenate([owners, senders[edges]])), [None] * len(owners)
+    return pa.table(
+        {name: addresses[name] for name in BLOCK}
+        | {
+            "places": pa.array([pack(own[None]) for own in found], pa.binary()),
+            "edge": pa.array(blanks + places[edges].tolist(), pa.int64()),
+            "digest": pa.array(blanks + digests[edges].tolist(), pa.int64()),
+        }
+    )

@@ -2,16 +2,23 @@
 
 import hashlib
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
-from airledger.llm import queries, suffix_array
-from airledger.llm.corpus import read_table
-from airledger.llm.substrings import remove_repeated_substrings
-from tests.llm.corpora import CLASHING, documents, prose, tuples, with_clashes
+from airledger.llm import queries
+from airledger.llm.corpus import keyed_texts, read_table
+from airledger.llm.sample_sort import SampleSort, open_parcels, pack, unpack
+from airledger.llm.stretches import sift_stretches
+from airledger.llm.substrings import WorkSizes, remove_repeated_substrings
+from airledger.llm.suffix_array import TupleOrder, suffix_ranks
+from airledger.workspace import scratch_tables
+from tests.llm.corpora import CLASHING, documents, prose, table, tuples, with_clashes
 
 
 def without_repeats(rows, min_bytes):
@@ -27,16 +34,59 @@ def without_repeats(rows, min_bytes):
         yield doc_id, np.frombuffer(data, np.uint8)[~gone].tobytes(), list(map(tuple, spans))
 
 
-@settings(max_examples=400)
-@given(st.lists(st.integers(1, 3), max_size=70), st.sampled_from([1, 10**7]))
-def test_suffixes_are_ranked_like_a_plain_sort(symbols, scale):
-    ranks = suffix_array.suffix_ranks(np.array(symbols, np.int64) * scale)
-    assert np.argsort(ranks).tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
-    assert sorted(ranks) == list(range(len(symbols)))
-
-
-@pytest.mark.parametrize(("min_bytes", "bucket_size"), [(100, 4000), (30, 3), (7, 20)])
-def test_exactly_the_later_strings_go_however_buckets_are_split(spark, min_bytes, bucket_size):
+@pytest.mark.parametrize("range_entries", [16, 10_000])
+def test_suffixes_are_ranked_like_a_plain_sort(spark, range_entries):
+    rng, depth = random.Random(range_entries), 71
+    texts = {}
+    for block in range(400):
+        alphabet = [symbol * rng.choice([1, 10**9]) for symbol in range(1, rng.randint(2, 4))]
+        texts[block % 50, block] = rng.choices(alphabet, k=rng.randint(1, depth - 1))
+    rows = [(*name, pack(np.pad([text, [1] * len(text)], ((0, 0), (0, depth))))) for name, text in texts.items()]
+    with scratch_tables(spark, "test") as save:
+        blocks = table(spark, rows, "volume long, block long, text binary")
+        ranked = suffix_ranks(blocks, depth, SampleSort(400 * depth, range_entries), save).collect()
+    suffixes = sorted(
+        ((volume, texts[volume, block][place:]), (volume, rank))
+        for volume, block, ranks in ranked
+        for place, rank in enumerate(unpack(ranks)[0].tolist())
+    )
+    assert len(suffixes) == sum(map(len, texts.values()))
+    assert all(one == other or rank < next_rank for (one, rank), (other, next_rank) in pairwise(suffixes))
+
+
+@settings(max_examples=100)
+@given(arrays(np.uint32, st.tuples(st.integers(1, 4), st.integers(0, 30))))
+def test_packed_numbers_come_back(numbers):
+    assert np.array_equal(unpack(pack(numbers)), numbers)
+
+
+def test_a_key_with_most_of_the_entries_fills_no_range(spark):
+    keys = np.random.default_rng(0).integers(10**6, size=(20, 1_000))
+    keys[:, :700] = 500_000
+    rows = [(0, block, pack(np.array([np.arange(len(own)), own]))) for block, own in enumerate(keys)]
+
+    def entries_of(block, pick):
+        entries = unpack(block["text"])
+        return entries[:, pick(entries[0])]
+
+    with scratch_tables(spark, "test") as save:
+        blocks = table(spark, rows, "volume long, block long, text binary")
+        groups = SampleSort(keys.size, 500).ranges(blocks, entries_of, TupleOrder(1), save)
+        sizes = [open_parcels(row[-1])[1].sum() for row in groups.agg(F.collect_list("entries")).collect()]
+    assert sum(sizes) == keys.size and max(sizes) < 1_000
+
+
+@pytest.mark.parametrize(
+    ("min_bytes", "sizes"),
+    [
+        (100, WorkSizes()),
+        (100, WorkSizes(bucket_stretches=3, block_bytes=5_000, range_suffixes=200)),
+        (30, WorkSizes(bucket_stretches=3, block_bytes=3_000, range_suffixes=100, volume_bytes=20_000)),
+        (7, WorkSizes(bucket_stretches=20, block_bytes=10_000, range_suffixes=300)),
+        (1, WorkSizes(bucket_stretches=20, block_bytes=1_000, range_suffixes=100)),
+    ],
+)
+def test_exactly_the_later_strings_go_however_the_work_is_divided(spark, min_bytes, sizes):
     rng = random.Random(min_bytes)
     shared = [prose(rng, 60), prose(rng, 40, "ru"), "ab" * 150, "x" * 250]
 
@@ -45,10 +95,18 @@ def test_exactly_the_later_strings_go_however_buckets_are_split(spark, min_bytes
         return "".join(passage[at : at + rng.randint(1, 250)] + prose(rng, rng.randint(0, 3)) for passage, at in cuts)
 
     rows = [(number, patchwork()) for number in rng.sample(range(-500, 500), 200)]
-    result = remove_repeated_substrings(documents(spark, rows), min_bytes=min_bytes, bucket_size=bucket_size)
+    result = remove_repeated_substrings(documents(spark, rows), min_bytes=min_bytes, sizes=sizes)
     assert tuples(result, "doc_id", "kept", "removed") == list(without_repeats(rows, min_bytes))
 
 
+def test_an_anchor_too_heavy_for_a_volume_is_cut_into_single_suffixes(spark):
+    texts = keyed_texts(documents(spark, [(1, "ab" * 2_000)])).withColumn("text", F.col("text").cast("binary"))
+    with scratch_tables(spark, "test") as save:
+        stretches = tuples(sift_stretches(texts, 100, 4_000, 2_000, save), "start", "end", "bytes")
+    assert [row[:2] for row in stretches] == [(start, start + 100) for start in range(3_901)]
+    assert stretches[0][2] == b"ab" * 50 and sum(len(row[2] or b"") for row in stretches) < 2_000
+
+
 def test_odd_rows_get_their_stated_results(spark):
     hundred, long = prose(random.Random(1), 50)[:100], prose(random.Random(2), 60_000)
     rows = [(1, None), (2, ""), (3, hundred), (3, hundred), (4, hundred[:99]), (5, hundred[99:])]
