@@ -13,18 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.arrays import indices
-from airledger.llm.batches import flat_bytes, offsets_of, opens_run, whole_groups
+from airledger.llm.batches import binary_array, flat_bytes, offsets_of, opens_run, whole_groups
 from airledger.llm.corpus import KEY
 from airledger.llm.salting import shuffle_width
+from airledger.llm.sample_sort import pack, unpack
 from airledger.llm.suffix_array import MIXERS
-from airledger.operators.joins import HotKeys, broadcast_if_small
+from airledger.operators.joins import broadcast_if_small
 from airledger.workspace import Save, scratch_tables
 
 _HASHED_BYTES_AT_ONCE = 1 << 15
-_MAX_PARTS = 1 << 16
+_ANCHORS_PER_BIN = 1 << 17
 _PLACES = np.uint64(2 * _HASHED_BYTES_AT_ONCE - 1)
 
-_STRETCH = pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("suffixes", pa.int32()), ("load", pa.int32())])
+_CHUNKS = "keys array<struct<doc_key: long, text_key: long>>, size long, stretches binary"
+_MARK_FIELDS = ["anchor", "start", "suffixes", "load", "parts"]
+_MARKS = (
+    "doc_key long, text_key long, marks array<struct<anchor: long, start: int, suffixes: int, load: int, parts: int>>"
+)
 _SIFTED = "doc_key long, text_key long, start int, end int, anchor long, bytes binary"
 
 
@@ -53,24 +58,89 @@ def stretch_bytes() -> Column:
 
 
 def _shared_stretches(texts: DataFrame, min_bytes: int, bucket_size: int, save: Save) -> DataFrame:
-    """Per document, ``marks`` of its stretches whose anchor occurs again, with the ``parts`` of that bucket."""
+    """Per document, ``marks`` of its stretches whose anchor occurs again, with the ``parts`` of that bucket.
 
-    @F.arrow_udf("array<struct<anchor: long, start: int, suffixes: int, load: int>>")
-    def stretches_of(own: pa.Array) -> pa.Array:
-        return anchored_stretches(own, min_bytes)
+    Each *chunk* of documents sends its distinct anchors to *bins* of hash values, one row to a bin, and is answered
+    in the same order. However frequent an anchor is, its bin hears of it once for each chunk.
+    """
 
-    with scratch_tables(texts.sparkSession, "anchors") as save_briefly:
-        stretches = save_briefly(texts.select(*KEY, F.inline(stretches_of("text"))))
-        loads = stretches.groupBy("anchor").agg(F.sum("load").alias("load")).where(F.col("load") > 1)
-        shared = save_briefly(loads.select("anchor", F.ceil(F.col("load") / bucket_size).alias("parts")))
-        hot = HotKeys.of(stretches, ["anchor"], bucket_size)
-        marked = hot.join(stretches, shared, ["anchor"], spread_by="doc_key")
-        mark = F.struct("anchor", "start", "suffixes", "load", F.least("parts", F.lit(_MAX_PARTS)).alias("parts"))
-        return save(marked.repartition(*KEY).groupBy(*KEY).agg(F.collect_set(mark).alias("marks")))
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_chunk(batch, min_bytes) for batch in batches)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, stretches in zip(batch["chunk"], batch["stretches"]):
+                yield _anchor_loads(chunk.as_py(), unpack(stretches.as_py()), bins)
 
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_bucket_parts(rows, bucket_size) for rows, _ in whole_groups(batches, ["bin"]))
 
-def anchored_stretches(texts: pa.Array, min_bytes: int) -> pa.Array:
-    """For each text, its suffixes of at least ``min_bytes``, in runs that have the same ``anchor``.
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, stretches, parts in zip(batch["keys"], batch["stretches"], batch["parts"]):
+                yield _marks(keys.values, unpack(stretches.as_py()), flat_bytes(parts.values)[0].view(np.uint16))
+
+    with scratch_tables(texts.sparkSession, "anchors") as save_briefly:
+        chunks = save_briefly(texts.mapInArrow(describe, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id()))
+        bins = (chunks.agg(F.sum("size")).first()[0] or 0) // _ANCHORS_PER_BIN + 1
+        asked = chunks.select("chunk", "stretches").mapInArrow(ask, "chunk long, bin long, loads binary")
+        dealt = asked.repartition("bin").sortWithinPartitions("bin")
+        answered = dealt.mapInArrow(answer, "chunk long, bin long, parts binary").repartition("chunk")
+        answers = answered.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bin", "parts"))).alias("bins"))
+        marks = chunks.join(answers.select("chunk", "bins.parts"), "chunk").mapInArrow(mark, _MARKS)
+        return save(marks).dropDuplicates(KEY)
+
+
+def _chunk(texts: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """One row with the ``keys`` of these documents and their ``stretches``, packed in the order of the anchors."""
+    owners, anchors, *numbers = _anchored_stretches(texts["text"], min_bytes)
+    halves = anchors.view(np.uint32).reshape(-1, 2).T
+    stretches = np.array([*halves, owners, *numbers], np.uint32).take(np.argsort(anchors), axis=1)
+    keys = pa.ListArray.from_arrays([0, len(texts)], texts.select(list(KEY)).to_struct_array())
+    return pa.record_batch({"keys": keys, "size": [len(owners)], "stretches": [pack(stretches)]})
+
+
+def _anchors(stretches: np.ndarray) -> np.ndarray:
+    return stretches[1].astype(np.uint64) << np.uint64(32) | stretches[0]
+
+
+def _anchor_loads(chunk: int, stretches: np.ndarray, bins: int) -> pa.RecordBatch:
+    """For each bin, the chunk's distinct anchors there and their ``loads``, as pairs of 64-bit numbers."""
+    anchors = _anchors(stretches)
+    firsts = np.flatnonzero(opens_run(anchors))
+    pairs = np.column_stack([anchors[firsts], np.add.reduceat(stretches[-1], firsts, dtype=np.uint64)])
+    targets = stretches[1, firsts].astype(np.int64) * bins >> 32
+    opening = np.flatnonzero(opens_run(targets))
+    loads = binary_array(pairs.ravel().view(np.uint8), 16 * np.append(opening, len(pairs))).cast(pa.binary())
+    return pa.record_batch({"chunk": np.full(len(opening), chunk), "bin": targets[opening], "loads": loads})
+
+
+def _bucket_parts(asked: pa.RecordBatch, bucket_size: int) -> pa.RecordBatch:
+    """For each anchor of some whole bins, a 16-bit number: the ``parts`` of its bucket, or 0 if it occurs once."""
+    data, offsets = flat_bytes(asked["loads"])
+    anchors, loads = data.view(np.int64).reshape(-1, 2).T
+    numbers = np.unique(anchors, return_inverse=True)[1]
+    totals = np.bincount(numbers, loads)[numbers]
+    parts = (np.minimum(np.ceil(totals / bucket_size), np.iinfo(np.uint16).max) * (totals > 1)).astype(np.uint16)
+    answers = binary_array(parts.view(np.uint8), offsets // 16 * parts.itemsize).cast(pa.binary())
+    return asked.select(["chunk", "bin"]).append_column("parts", answers)
+
+
+def _marks(keys: pa.Array, stretches: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
+    """The documents of a chunk that have stretches with any ``parts``, which are given for each distinct anchor."""
+    anchors, owners = _anchors(stretches), stretches[2]
+    parts = parts[np.cumsum(opens_run(anchors)) - 1]
+    shared = np.flatnonzero(parts)
+    shared = shared[np.lexsort((stretches[3, shared], owners[shared]))]
+    numbers = [column[shared].astype(np.int32) for column in (*stretches[3:], parts)]
+    marks = pa.StructArray.from_arrays([anchors[shared].view(np.int64), *numbers], _MARK_FIELDS)
+    firsts = np.flatnonzero(opens_run(owners[shared]))
+    documents = pa.RecordBatch.from_struct_array(keys.take(owners[shared[firsts]]))
+    return documents.append_column("marks", pa.ListArray.from_arrays(np.append(firsts, len(shared)), marks))
+
+
+def _anchored_stretches(texts: pa.Array, min_bytes: int) -> list[np.ndarray]:
+    """The suffixes of at least ``min_bytes``, in runs with one anchor: each run's text, anchor, start, size and load.
 
     A run's ``load`` is 1, unless the anchor recurs within it, as in a row of dashes. Then it counts for as many
     ordinary runs as its length would fill, and for two at least, since it may repeat itself.
@@ -79,13 +149,13 @@ def anchored_stretches(texts: pa.Array, min_bytes: int) -> pa.Array:
     # Stretches also end where a text does, and where its suffixes get too short.
     limits = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
     breaks = np.column_stack([offsets[:-1], limits]).ravel()
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool))]
     for first in range(0, len(data) - min_bytes + 1, _HASHED_BYTES_AT_ONCE):
         hashes, least = _least_hashes(data[first : first + _HASHED_BYTES_AT_ONCE + min_bytes - 1], min_bytes)
         is_break = np.zeros(len(least), bool)
         is_break[breaks[slice(*np.searchsorted(breaks, [first, first + len(least)]))] - first] = True
         moves = np.flatnonzero(opens_run(least) | is_break)
-        anchors = hashes[least[moves] & _PLACES].view(np.int64)
+        anchors = hashes[least[moves] & _PLACES]
         changes = np.flatnonzero(opens_run(anchors) | is_break[moves])
         found.append((first + moves[changes], anchors[changes], np.diff(changes, append=len(moves)) > 1))
     starts, anchors, recurs = map(np.concatenate, zip(*found))
@@ -93,9 +163,7 @@ def anchored_stretches(texts: pa.Array, min_bytes: int) -> pa.Array:
     owners = np.searchsorted(offsets, starts, side="right") - 1
     real = starts < limits[owners]
     numbers = (starts - offsets[owners], sizes, np.where(recurs, 2 + sizes // min_bytes, 1))
-    fields = [anchors[real], *[column[real].astype(np.int32) for column in numbers]]
-    counts = np.bincount(owners[real], minlength=len(texts))
-    return pa.ListArray.from_arrays(offsets_of(counts), pa.StructArray.from_arrays(fields, fields=list(_STRETCH)))
+    return [column[real] for column in (owners, anchors, *numbers)]
 
 
 def _least_hashes(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
