@@ -36,6 +36,7 @@ from airledger.workspace import Save, scratch_tables
 # Up to this depth, sorting the suffixes outright takes less than another level would.
 _DIRECT_DEPTH = 4
 _PADDING = 6
+_DIGESTS_AT_ONCE = 1 << 13
 
 # The increment and the two multipliers of SplitMix64.
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -48,7 +49,9 @@ def repeated_suffixes(blocks: DataFrame, length: int, sort: SampleSort, save: Sa
     Neighbours in the order are compared by 64-bit digests of those bytes.
     """
     with scratch_tables(blocks.sparkSession, "suffixes") as save_briefly:
-        sampled = suffix_ranks(map_blocks(blocks, _byte_triples, "text binary"), -(-length // 3), sort, save_briefly)
+        with scratch_tables(blocks.sparkSession, "byte-triples") as save_triples:
+            triples = save_triples(map_blocks(blocks, _byte_triples, "text binary"))
+            sampled = suffix_ranks(triples, -(-length // 3), sort, save_briefly)
         entries_of = partial(_suffixes_with_digests, length=length)
         ranges = sort.ranges(blocks.join(sampled, BLOCK), entries_of, SuffixOrder(), save_briefly)
         columns = "volume long, block long, places binary, edge long, digest long"
@@ -80,10 +83,7 @@ class TupleOrder:
 
     def rank(self, entries: np.ndarray) -> np.ndarray:
         symbols = entries[1 : 1 + self.width]
-        names = _names(reduce(_paired, symbols[:2]))
-        for following in symbols[2:]:
-            names = _names(_paired(names, following))
-        return names
+        return reduce(_names, symbols[2:], _names(*symbols[:2]))
 
     def locate(self, splitters: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return _search(splitters[1 : 1 + self.width], entries[1 : 1 + self.width])
@@ -99,7 +99,7 @@ class SuffixOrder:
         """Sort the suffixes of each remainder modulo 3, and merge the three lists."""
         members, lists = [], []
         for remainder, (numbers, own) in enumerate(_by_remainder(entries)):
-            in_order = np.argsort(reduce(_paired, _key(own, remainder, remainder)))
+            in_order = _sorted_order(*_key(own, remainder, remainder))
             members.append(numbers[in_order])
             lists.append(own.take(in_order, axis=1))
         before = [np.arange(len(numbers)) for numbers in members]
@@ -110,11 +110,12 @@ class SuffixOrder:
         return ranks
 
     def locate(self, splitters: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        before, is_frequent = np.empty(entries.shape[1], np.int64), np.empty(entries.shape[1], bool)
-        lists = [own for _, own in _by_remainder(splitters)]
-        for one, (numbers, own) in enumerate(_by_remainder(entries)):
+        """Most suffixes differ from every splitter in their two symbols; only the others need their ranks."""
+        before, tied = _place(_paired(*splitters[1:3]), _paired(*entries[1:3]))
+        lists, is_frequent = [own for _, own in _by_remainder(splitters)], np.zeros(len(before), bool)
+        for one, (numbers, own) in enumerate(_by_remainder(entries[:5].take(tied, axis=1))):
             counts, ties = zip(*[_search(_key(lists[other], other, one), _key(own, one, other)) for other in range(3)])
-            before[numbers], is_frequent[numbers] = sum(counts), np.any(ties, axis=0)
+            before[tied[numbers]], is_frequent[tied[numbers]] = sum(counts), np.any(ties, axis=0)
         return before, is_frequent
 
 
@@ -138,27 +139,52 @@ def _key(suffixes: np.ndarray, remainder: int, against: int) -> list[np.ndarray]
 
 def _search(known: Sequence[np.ndarray], sought: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """For each ``sought`` tuple: how many of the sorted ``known`` ones are less, and whether several are equal."""
-    if not len(known[0]):
-        return np.zeros(len(sought[0]), np.int64), np.zeros(len(sought[0]), bool)
-    ours, theirs = reduce(_paired, known[:2]), reduce(_paired, sought[:2])
+    ours = reduce(_paired, known[:2])
+    before, tied = _place(ours, reduce(_paired, sought[:2]))
     for our_next, their_next in zip(known[2:], sought[2:]):
-        # To make room for one more symbol, the known values become odd numbers, and the gaps between them even ones.
-        before = np.searchsorted(ours, theirs)
-        theirs = _paired(2 * before + (ours.take(before, mode="clip") == theirs), their_next)
-        ours = _paired(2 * np.maximum.accumulate(np.arange(len(ours)) * opens_run(ours)) + 1, our_next)
-    before = np.searchsorted(ours, theirs)
-    return before, (before + 1 < len(ours)) & (ours.take(before + 1, mode="clip") == theirs)
+        # To make room for one more symbol, each value so far is replaced by its first place among the known.
+        ours = _paired(np.maximum.accumulate(np.arange(len(ours)) * opens_run(ours)), our_next)
+        before[tied], still = _place(ours, _paired(before[tied], their_next[tied]))
+        tied = tied[still]
+    is_frequent = np.zeros(len(before), bool)
+    is_frequent[tied] = np.append(ours[1:] == ours[:-1], False)[before[tied]]
+    return before, is_frequent
+
+
+def _place(known: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the sorted ``known`` values are less than each one ``sought``, and which of those are known."""
+    before = np.searchsorted(known, sought)
+    return before, np.flatnonzero(known.take(before, mode="clip") == sought if len(known) else [])
 
 
 def _paired(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return high.astype(np.uint64) << np.uint64(32) | low
 
 
-def _names(keys: np.ndarray) -> np.ndarray:
-    """Number the distinct keys from 0 in their order."""
-    order = np.argsort(keys)
-    names = np.empty(len(keys), np.uint32)
-    names[order] = np.cumsum(opens_run(keys[order])) - 1
+def _sorted_order(*columns: np.ndarray) -> np.ndarray:
+    """The numbers of these single symbols or pairs in their order.
+
+    Where 64 bits hold a key and its number together, sorting those values is several times as fast as an argsort.
+    """
+    count = len(columns[0])
+    if not count:
+        return np.arange(0)
+    widths = [int(np.ptp(column)).bit_length() for column in columns]
+    if sum(widths) + count.bit_length() > 64:
+        return np.argsort(reduce(_paired, columns))
+    keys, shift = np.arange(count, dtype=np.uint64), count.bit_length()
+    for column, width in zip(columns[::-1], widths[::-1]):
+        keys |= (column - column.min()).astype(np.uint64) << np.uint64(shift)
+        shift += width
+    keys.sort()
+    return keys.view(np.int64) & (1 << count.bit_length()) - 1
+
+
+def _names(*columns: np.ndarray) -> np.ndarray:
+    """Number the distinct symbols or pairs from 0 in their order."""
+    order = _sorted_order(*columns)
+    names = np.empty(len(order), np.uint32)
+    names[order] = np.cumsum(opens_run(*[column[order] for column in columns]), dtype=np.uint32) - 1
     return names
 
 
@@ -204,19 +230,19 @@ def _suffixes(block: dict, pick: Pick) -> np.ndarray:
 def _suffixes_with_digests(block: dict, pick: Pick, length: int) -> np.ndarray:
     """:func:`_suffixes`, followed by the two halves of a digest of their first ``length`` bytes."""
     suffixes, data = _suffixes(block, pick), unpack(block["text"])[0].astype(np.uint8)
+    places, digests = suffixes[0], np.empty(suffixes.shape[1], np.uint64)
     width = 8 if length >= 8 else 1
-    digests = _mixed(np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1) + MIXERS[0])
-    while width < length:
-        step = min(width, length - width)
-        digests, width = _mixed(digests[:-step] * MIXERS[0] + digests[step:]), width + step
-    return np.vstack([suffixes, digests[suffixes[0]].view(np.uint32).reshape(-1, 2).T])
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    for multiplier in MIXERS[1:]:
-        values *= multiplier
-        values ^= values >> np.uint64(32)
-    return values
+    words = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1).astype(np.uint64)
+    for first in range(0, len(places), _DIGESTS_AT_ONCE):
+        some = places[first : first + _DIGESTS_AT_ONCE].astype(np.int64)
+        digest = np.full(len(some), MIXERS[0])
+        for step in [*range(0, length - width, width), length - width]:
+            digest += words[step:].take(some)
+            for multiplier in MIXERS[1:]:
+                digest ^= digest >> np.uint64(32)
+                digest *= multiplier
+        digests[first : first + len(some)] = digest
+    return np.vstack([suffixes, digests.view(np.uint32).reshape(-1, 2).T])
 
 
 def _compare_neighbours(parcels: pa.Table) -> pa.Table:
@@ -227,7 +253,7 @@ def _compare_neighbours(parcels: pa.Table) -> pa.Table:
     parcels = parcels.sort_by("block")
     suffixes, sizes = open_parcels(parcels["entries"].to_pylist())
     places, digests = suffixes[0], _paired(*suffixes[-2:]).view(np.int64)
-    in_order = np.argsort(SuffixOrder().rank(suffixes))
+    in_order = _sorted_order(SuffixOrder().rank(suffixes))
     earliest = np.minimum.reduceat(in_order, np.flatnonzero(opens_run(digests[in_order])))
     senders, repeats = np.repeat(np.arange(len(sizes)), sizes), np.delete(np.arange(len(places)), earliest)
     owners, counts = np.unique(senders[repeats], return_counts=True)
