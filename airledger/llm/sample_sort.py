@@ -21,9 +21,9 @@ from airledger.workspace import Save
 BLOCK = ["volume", "block"]
 
 # A block's entries, one to a column: the place in the block, the key, and any further numbers. The second argument
-# picks, from all places that have an entry, those that are asked for.
-type Pick = Callable[[np.ndarray], np.ndarray]
-type EntriesOf = Callable[[dict, Pick], np.ndarray]
+# picks, from all places that have an entry, those that are asked for. Plain aliases can travel to tasks by value.
+Pick = Callable[[np.ndarray], np.ndarray]
+EntriesOf = Callable[[dict, Pick], np.ndarray]
 
 _DRAWS_PER_RANGE = 64
 

@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import subprocess
+import sys
 from itertools import pairwise
 
 import numpy as np
@@ -9,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from airledger.llm import queries
@@ -16,7 +19,7 @@ from airledger.llm.corpus import keyed_texts, read_table
 from airledger.llm.sample_sort import SampleSort, open_parcels, pack, unpack
 from airledger.llm.stretches import sift_stretches
 from airledger.llm.substrings import WorkSizes, remove_repeated_substrings
-from airledger.llm.suffix_array import TupleOrder, suffix_ranks
+from airledger.llm.suffix_array import SuffixOrder, TupleOrder, _suffixes_with_digests, suffix_ranks
 from airledger.workspace import scratch_tables
 from tests.llm.corpora import CLASHING, documents, prose, table, tuples, with_clashes
 
@@ -60,6 +63,12 @@ def test_packed_numbers_come_back(numbers):
     assert np.array_equal(unpack(pack(numbers)), numbers)
 
 
+def test_task_code_loads_where_this_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['airledger'] = None; pickle.load(sys.stdin.buffer)"
+    sent = cloudpickle.dumps((_suffixes_with_digests, SuffixOrder()))
+    subprocess.run([sys.executable, "-c", load], input=sent, check=True)
+
+
 def test_a_key_with_most_of_the_entries_fills_no_range(spark):
     keys = np.random.default_rng(0).integers(10**6, size=(20, 1_000))
     keys[:, :700] = 500_000
