@@ -4,6 +4,9 @@ Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every few consecutive li
 window as a fingerprint. Two equal runs as long as a window are certain to share one. Positions with a shared
 fingerprint are seeds; each is extended to the left and to the right, and compared with the earliest position
 that extends alike. No pairs are formed, so a run that a third of the corpus shares costs no more than any other.
+
+Winnowing cannot see a run that is shorter than its window, so each of those is a fingerprint of its own. Its length
+and the number of its occurrences then tell a copy from a chance repeat.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,15 +20,21 @@ from airledger.workspace import materialize, scratch_tables
 _MARGINS = " \t\r"
 
 
-def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, seed_lines: int = 2) -> DataFrame:
-    """Delete from ``text`` every run of ``min_lines`` or more lines that also starts earlier.
+def remove_repeated_lines(
+    docs: DataFrame, *, min_lines: int = 3, seed_lines: int = 2, min_chars: int = 40, min_count: int = 5
+) -> DataFrame:
+    """Delete from ``text`` every line or run of lines that also starts earlier, unless that may be chance.
+
+    A run of ``min_lines`` lines or of ``min_chars`` characters is never chance. A shorter one goes if it occurs
+    ``min_count`` times or is all of its text, and is also more common than chance allows: at one bit a character,
+    ``n`` characters come up once in ``2 ** n`` lines. So the odd "Yes." stays however large the corpus grows.
 
     Earlier means in a document with a smaller id, or higher up in the same one; runs are judged on the input.
     Lines are compared by 64-bit hashes, without the spaces, tabs and carriage returns around them. Blank lines
     neither count nor break a run, and go only from inside one. Adds ``n_lines``, ``n_removed`` and ``removed``, the
     deleted line numbers as ``[start, end)`` from 0. ``seed_lines``, the lines under one hash, changes only the work.
 
-    A null text stays null and has no lines, like an empty one. A text that is repeated whole becomes empty. Rows
+    A null text stays null and has no lines, like an empty one. A text that is deleted whole becomes empty. Rows
     equal in id and text are one document, and a null id comes last. Texts of any length are read whole.
     """
     lines = F.when(whole_text() == "", F.array()).otherwise(F.split("text", "\n"))
@@ -41,32 +50,70 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, seed_lines: in
         "n_removed": covered(removed),
         "removed": removed,
     }
-    runs = repeated_runs(docs, min_lines=min_lines, seed_lines=seed_lines)
+    runs = repeated_runs(docs, min_lines=min_lines, seed_lines=seed_lines, min_chars=min_chars, min_count=min_count)
     return with_findings(docs, runs, results, {"line_count": F.size(lines).cast("long")})
 
 
-def repeated_runs(docs: DataFrame, *, min_lines: int, seed_lines: int) -> DataFrame:
+def repeated_runs(docs: DataFrame, *, min_lines: int, seed_lines: int, min_chars: int, min_count: int) -> DataFrame:
     """The ``runs`` of line numbers to delete, for each document that has any."""
     if not 1 <= seed_lines <= min_lines:
         raise ValueError("seed_lines must be between 1 and min_lines.")
-    position = F.struct(*KEY, "place")
+    position, lines = F.struct(*KEY, "place"), F.col("lines")
     with scratch_tables(docs.sparkSession, "lines") as save:
-        selected = let(_hashed_lines(F.col("text")), lambda lines: _winnow(lines, min_lines, seed_lines))
-        fingerprints = save(keyed_texts(docs).select(*KEY, F.inline(selected)))
-        counted = with_totals(fingerprints, ["fingerprint"], [*KEY, "place"], positions=(F.sum, F.lit(1)))
-        extended = save(_extend(counted.where(F.col("positions") > 1), min_lines))
-        matched = with_totals(extended, ["fingerprint", "extension"], [*KEY, "place"], earliest=(F.min, position))
-        later = matched.where(position > F.col("earliest"))
+        hashed = save(keyed_texts(docs).select(*KEY, _hashed_lines(F.col("text")).alias("lines")).dropDuplicates(KEY))
+        corpus_lines = hashed.agg(F.sum(F.size(lines))).first()[0] or 0
+        fingerprints = save(hashed.select(*KEY, F.inline(_winnow(lines, min_lines, seed_lines))))
+        extended = save(_extend(_repeated(fingerprints), min_lines).withColumn("is_copy", F.lit(True)))
+        short = save(hashed.select(*KEY, F.inline(_short_runs(lines, min_lines))))
+        found = extended.unionByName(save(_judge(_repeated(short), corpus_lines, min_chars, min_count)))
+        matched = with_totals(found, ["fingerprint", "extension"], [*KEY, "place"], earliest=(F.min, position))
+        later = matched.where(F.col("is_copy") & (position > F.col("earliest")))
         return materialize(later.groupBy(*KEY).agg(merge_spans(F.collect_set(F.struct("start", "end"))).alias("runs")))
 
 
 def _hashed_lines(text: Column) -> Column:
-    """The ``number`` and ``hash`` of each line that is not blank."""
+    """The ``number``, ``hash`` and length in ``chars`` of each line that is not blank."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("number"), F.xxhash64(F.btrim(line, F.lit(_MARGINS))).alias("hash"))
+        return F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("chars"))
+
+    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_MARGINS)))
+    return F.filter(F.transform(trimmed, hashed), lambda line: line["chars"] > 0)
+
+
+def _repeated(fingerprints: DataFrame) -> DataFrame:
+    """The rows whose fingerprint stands in several ``positions``, with the number of those."""
+    counted = with_totals(fingerprints, ["fingerprint"], [*KEY, "place"], positions=(F.sum, F.lit(1)))
+    return counted.where(F.col("positions") > 1)
+
+
+def _short_runs(lines: Column, min_lines: int) -> Column:
+    """The ``fingerprint``, ``place`` and extent of every run of fewer than ``min_lines`` lines."""
+
+    def described(run: Column, place: Column) -> Column:
+        return F.struct(
+            F.xxhash64(run["hash"]).alias("fingerprint"),
+            place.alias("place"),
+            run[0]["number"].alias("start"),
+            (F.element_at(run, -1)["number"] + 1).alias("end"),
+            F.aggregate(run, F.lit(0), lambda total, line: total + line["chars"]).alias("chars"),
+            (F.size(run) == F.size(lines)).alias("is_whole_text"),
+        )
+
+    def of_width(width: Column) -> Column:
+        places = indices(F.size(lines) - width + 1)
+        return F.transform(places, lambda at: let(F.slice(lines, at + 1, width), lambda run: described(run, at)))
+
+    return F.flatten(F.transform(indices(F.lit(min_lines - 1)), lambda further: of_width(further + 1)))
+
 
-    return F.filter(F.transform(F.split(text, "\n"), hashed), lambda line: line["hash"] != F.xxhash64(F.lit("")))
+def _judge(short: DataFrame, corpus_lines: int, min_chars: int, min_count: int) -> DataFrame:
+    """Say of each repeated short run whether it ``is_copy`` rather than chance. It is its own ``extension``."""
+    chars, positions = F.col("chars"), F.col("positions")
+    is_suspect = (positions >= min_count) | F.col("is_whole_text")
+    is_copy = (chars >= min_chars) | (is_suspect & (positions > corpus_lines * F.pow(0.5, chars)))
+    extension = F.col("fingerprint").alias("extension")
+    return short.select(*KEY, "fingerprint", "place", extension, "start", "end", is_copy.alias("is_copy"))
 
 
 def _winnow(lines: Column, min_lines: int, seed_lines: int) -> Column:

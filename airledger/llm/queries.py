@@ -141,7 +141,7 @@ def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def line_removal(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's text without the runs of three or more lines that occurred before."""
+    """Every document's text without the lines and runs of lines that occurred before, short chance repeats aside."""
     cleaned = remove_repeated_lines(read_documents(spark, tables))
     return cleaned.select("doc_id", "n_lines", "n_removed", F.size("removed").cast("long").alias("n_runs"), "text")
 
@@ -150,12 +150,19 @@ LINE_REMOVAL_SQL = """
 WITH split AS (SELECT DISTINCT doc_id, string_split(text, chr(10)) AS lines FROM documents WHERE text <> ''),
 lines AS (SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines))) AS number FROM split),
 filled AS (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS content FROM lines WHERE content <> ''),
-runs AS (
-  SELECT doc_id, number, max(number) OVER three AS last, list(content) OVER three AS contents FROM filled
+ahead AS (
+  SELECT doc_id, number, list(number) OVER three AS numbers, list(content) OVER three AS upcoming,
+    count(*) OVER (PARTITION BY doc_id) AS n_filled FROM filled
   WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
+runs AS (
+  SELECT doc_id, number, width, n_filled, numbers[width] AS last, upcoming[1:width] AS contents
+  FROM ahead, range(1, 4) AS widths(width) WHERE width <= len(numbers)),
+counted AS (
+  SELECT *, length(array_to_string(contents, '')) AS chars, count(*) OVER (PARTITION BY contents) AS positions,
+    row_number() OVER (PARTITION BY contents ORDER BY doc_id, number) AS turn FROM runs),
 later AS (
-  SELECT * FROM runs WHERE len(contents) = 3
-  QUALIFY row_number() OVER (PARTITION BY contents ORDER BY doc_id, number) > 1),
+  SELECT * FROM counted WHERE turn > 1 AND (width = 3 OR chars >= 40
+    OR ((positions >= 5 OR width = n_filled) AND positions > (SELECT count(*) FROM filled) * pow(0.5, chars)))),
 removed AS (SELECT DISTINCT doc_id, unnest(range(number, last + 1)) AS number, true AS gone FROM later),
 marked AS (
   SELECT *, gone AND lag(gone) OVER (PARTITION BY doc_id ORDER BY number) IS NULL AS opens

@@ -32,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that occurred before, and the documents of which that leaves only white space.
+    """Delete the lines that repeat earlier ones beyond chance, and the documents left with only white space.
 
     ``n_chars``, where there is such a column, is counted anew.
     """

@@ -4,10 +4,15 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from airledger.llm import queries
 from airledger.llm.lines import remove_repeated_lines
 from tests.compare import assert_same_rows, run_sql
-from tests.llm.corpora import CLASHING, documents, tuples, with_clashes
+from tests.llm.corpora import CLASHING, documents, prose, tuples, with_clashes
+
+# The notices, like all texts here, are made up for the tests.
+NOTICE = "All rights reserved."
+LONG_NOTICE = "Sign up for our letter and never miss a story."
 
 
 def without_repeats(rows, min_lines):
@@ -49,6 +54,50 @@ def test_odd_rows_get_their_stated_results(spark):
     ]
 
 
+def between_own_lines(doc_id, *lines):
+    return doc_id, "\n".join([f"head {doc_id}", *lines, f"tail {doc_id}"])
+
+
+@pytest.mark.parametrize("through", ["query", "stage"])
+def test_lone_boilerplate_a_one_line_passage_and_a_one_line_copy_go(spark, tmp_path, through):
+    passage, brief = prose(random.Random(0), 60), "A text of one line."
+    rows = [between_own_lines(doc_id, NOTICE) for doc_id in range(20)]
+    rows += [between_own_lines(20, passage), between_own_lines(21, passage), (22, brief), (23, brief), (24, passage)]
+    expected = [rows[0], *map(between_own_lines, range(1, 20)), rows[20], between_own_lines(21), rows[22]]
+    docs = documents(spark, rows)
+    if through == "query":
+        docs.write.parquet(f"{tmp_path}/documents.parquet")
+        assert tuples(queries.line_removal(spark, str(tmp_path)), "doc_id", "text") == [*expected, (23, ""), (24, "")]
+    else:
+        assert tuples(corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)), "doc_id", "text") == expected
+
+
+def test_short_runs_go_unless_they_may_be_chance(spark):
+    cases = [
+        ([LONG_NOTICE], 2, True),
+        (["é" * 40], 2, True),
+        (["ü" * 39], 2, False),
+        (["a" * 20, "", "b" * 20], 2, True),
+        (["c" * 20, "d" * 19], 2, False),
+        (["Read more"], 5, True),
+        (["Thank you"], 4, False),
+        (["Top", "Map"], 5, True),
+        (["No."], 6, False),
+    ]
+    rows, expected = [], []
+    for lines, count, goes in cases:
+        for turn in range(count):
+            rows.append(between_own_lines(len(rows), *lines))
+            expected.append(between_own_lines(len(expected)) if goes and turn else rows[-1])
+    assert tuples(remove_repeated_lines(documents(spark, rows)), "doc_id", "text") == expected
+
+
+def test_short_runs_count_within_a_text_but_not_in_equal_rows(spark):
+    rare = [between_own_lines(1, NOTICE)] * 5 + [between_own_lines(2, NOTICE)]
+    result = remove_repeated_lines(documents(spark, [*rare, (3, f"{LONG_NOTICE}\nown\n\t{LONG_NOTICE} \r")]))
+    assert tuples(result, "doc_id", "text") == [*rare, (3, f"{LONG_NOTICE}\nown")]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
