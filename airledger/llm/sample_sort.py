substring_removal: attach each block's text while its ranks are gathered

Symptom: Substring removal shuffled 15.5 times its input, 7,906 MB for 0.51 GB of documents.
Evidence: Each of the three merge levels joined text to finished ranks, and ran that join twice, to draw splitters and to send entries: 1,390 MB of those 7,906.
Fix: Cogroup the text with the replies from which the ranks are gathered. The text moves once and the finished ranks not at all; nothing new is broadcast.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1054 -> 718 s, shuffle 16.30 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 9.62 -> 5.66 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 11128 -> 6066 s, shuffle 229.29 -> 94.55 GB, spill 0.00 -> 0.00 GB, read 134.70 -> 74.25 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 0.6 GB of input CPU 480 -> 463 s, shuffle 3.62 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.95 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -70,8 +70,14 @@ class SampleSort:
         share = F.when(F.col("range") % 2 == 1, F.col("block"))
         return parcels.withColumn("share", share).groupBy("volume", "range", "share")
 
-    def ranks(self, blocks: DataFrame, entries_of: EntriesOf, order: Order, save: Save) -> DataFrame:
-        """Per block, packed as ``ranked`` and by place: each entry's rank in its volume, and its further numbers."""
+    def ranks(
+        self, blocks: DataFrame, entries_of: EntriesOf, order: Order, save: Save, beside: DataFrame | None = None
+    ) -> DataFrame:
+        """Per block, packed as ``ranked`` and by place: each entry's rank in its volume, and its further numbers.
+
+        ``beside`` has a ``text`` for each of the blocks, which is added while their ranks are gathered. A join
+        afterwards would shuffle the ranks once more.
+        """
 
         def reply(parcels: pa.Table) -> pa.Table:
             entries, sizes = open_parcels(parcels["entries"].to_pylist())
@@ -83,7 +89,11 @@ class SampleSort:
 
         ranges = self.ranges(blocks, entries_of, order, save)
         replies = ranges.applyInArrow(reply, "volume long, block long, range long, extent long, entries binary")
-        return replies.groupBy(*BLOCK).applyInArrow(_gather, "volume long, block long, ranked binary")
+        columns = "volume long, block long, ranked binary"
+        if beside is None:
+            return replies.groupBy(*BLOCK).applyInArrow(_gather, columns)
+        with_texts = replies.groupBy(*BLOCK).cogroup(beside.groupBy(*BLOCK))
+        return with_texts.applyInArrow(_gather_beside, f"{columns}, text binary")
 
     def _splitters(self, blocks: DataFrame, entries_of: EntriesOf, order: Order) -> DataFrame:
         """Per volume, the entries that cut a random draw into even ranges. They decide only who sorts what."""
@@ -117,6 +127,10 @@ def _gather(replies: pa.Table) -> pa.Table:
     return replies.select(BLOCK).slice(0, 1).append_column("ranked", pa.array([pack(ranked)]))
 
 
+def _gather_beside(replies: pa.Table, block: pa.Table) -> pa.Table:
+    return _gather(replies).append_column("text", block["text"])
+
+
 def map_blocks(blocks: DataFrame, rows_of: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:
     """Turn one block at a time into one or more rows, of its :func:`address` and these long or binary ``columns``."""
 

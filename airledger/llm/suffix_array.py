@@ -51,9 +51,9 @@ def repeated_suffixes(blocks: DataFrame, length: int, sort: SampleSort, save: Sa
     with scratch_tables(blocks.sparkSession, "suffixes") as save_briefly:
         with scratch_tables(blocks.sparkSession, "byte-triples") as save_triples:
             triples = save_triples(map_blocks(blocks, _byte_triples, "text binary"))
-            sampled = suffix_ranks(triples, -(-length // 3), sort, save_briefly)
+            sampled = suffix_ranks(triples, -(-length // 3), sort, save_briefly, beside=blocks)
         entries_of = partial(_suffixes_with_digests, length=length)
-        ranges = sort.ranges(blocks.join(sampled, BLOCK), entries_of, SuffixOrder(), save_briefly)
+        ranges = sort.ranges(sampled, entries_of, SuffixOrder(), save_briefly)
         columns = "volume long, block long, places binary, edge long, digest long"
         compared = save(ranges.applyInArrow(_compare_neighbours, columns))
     alike = Window.partitionBy("volume", "digest").orderBy("block", "edge")
@@ -62,17 +62,20 @@ def repeated_suffixes(blocks: DataFrame, length: int, sort: SampleSort, save: Sa
     return repeats.repartition(*BLOCK).groupBy(*BLOCK).agg(F.collect_list("places").alias("repeats"))
 
 
-def suffix_ranks(blocks: DataFrame, depth: int, sort: SampleSort, save: Save) -> DataFrame:
+def suffix_ranks(
+    blocks: DataFrame, depth: int, sort: SampleSort, save: Save, beside: DataFrame | None = None
+) -> DataFrame:
     """Rank the wanted suffixes of each volume by their first ``depth`` symbols. Those equal in them come in any order.
 
-    Gives each block's ranks by place, packed as ``ranked``. A level's tables are removed as soon as it is done.
+    Gives each block's ranks by place, packed as ``ranked``, and its ``text`` in ``beside``, the level above, whose
+    merge reads both. A level's tables are removed as soon as it is done.
     """
     with scratch_tables(blocks.sparkSession, "suffix-level") as save_briefly:
         if depth <= _DIRECT_DEPTH:
-            return save(sort.ranks(blocks, partial(_prefixes, depth=depth), TupleOrder(depth), save_briefly))
+            return save(sort.ranks(blocks, partial(_prefixes, depth=depth), TupleOrder(depth), save_briefly, beside))
         names = save_briefly(sort.ranks(blocks, _sampled_triples, TupleOrder(3), save_briefly))
-        sampled = suffix_ranks(names.withColumnRenamed("ranked", "text"), -(-depth // 3), sort, save_briefly)
-        return save(sort.ranks(blocks.join(sampled, BLOCK), _suffixes, SuffixOrder(), save_briefly))
+        sampled = suffix_ranks(names.withColumnRenamed("ranked", "text"), -(-depth // 3), sort, save_briefly, blocks)
+        return save(sort.ranks(sampled, _suffixes, SuffixOrder(), save_briefly, beside))
 
 
 @dataclass(frozen=True)

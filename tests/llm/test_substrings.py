@@ -4,6 +4,7 @@ import hashlib
 import random
 import subprocess
 import sys
+from contextlib import nullcontext
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +15,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from airledger.llm import queries
+from airledger.llm import queries, suffix_array
 from airledger.llm.corpus import keyed_texts, read_table
 from airledger.llm.sample_sort import SampleSort, open_parcels, pack, unpack
 from airledger.llm.stretches import sift_stretches
@@ -57,6 +58,23 @@ def test_suffixes_are_ranked_like_a_plain_sort(spark, range_entries):
     assert all(one == other or rank < next_rank for (one, rank), (other, next_rank) in pairwise(suffixes))
 
 
+def test_no_merge_shuffles_finished_ranks_to_meet_their_text(spark, spark_options, monkeypatch, capsys):
+    spark_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    text = pack(np.array([np.arange(1, 41), np.arange(40) <= 20]))
+    with scratch_tables(spark, "test") as save:
+
+        def explain_and_save(rows):
+            rows.explain()
+            return save(rows)
+
+        monkeypatch.setattr(suffix_array, "scratch_tables", lambda *_: nullcontext(explain_and_save))
+        blocks = table(spark, [(0, 0, text), (0, 1, text), (1, 2, text)], "volume long, block long, text binary")
+        (found,) = suffix_array.repeated_suffixes(blocks, 20, SampleSort(120, 1_000), explain_and_save).collect()
+    assert (found.block, sorted(open_parcels(found.repeats)[0][0])) == (1, list(range(21)))
+    plans = capsys.readouterr().out
+    assert "Exchange" in plans and "SortMergeJoin" not in plans
+
+
 @settings(max_examples=100)
 @given(arrays(np.uint32, st.tuples(st.integers(1, 4), st.integers(0, 30))))
 def test_packed_numbers_come_back(numbers):
