substring_removal: do not sort text that shares only a short phrase

Symptom: The suffix sorts made 3,671 of the 7,906 MB shuffled for 0.51 GB of documents.
Evidence: 1,277,869 stretches went through all six sorts. Sharing a 32-byte anchor was enough for that, though a repeat takes 100 bytes; sorting 788,114 of them, trimmed, is enough.
Fix: In the bucket where rivals already meet, trim each to the suffixes that also share an anchor of twice the length. No match is lost, no shuffle is added, and the suffix array still decides which of them repeat. Split buckets stay whole.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1054 -> 718 s, shuffle 16.30 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 9.62 -> 5.66 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 11128 -> 6066 s, shuffle 229.29 -> 94.55 GB, spill 0.00 -> 0.00 GB, read 134.70 -> 74.25 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 0.6 GB of input CPU 480 -> 463 s, shuffle 3.62 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.95 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -2,7 +2,8 @@
 
 Suffixes that share their first ``min_bytes`` have the same *anchor*, the least hash among the short strings within
 those bytes. Consecutive suffixes mostly have the same anchor too, and form one *stretch* of text. A stretch whose
-anchor occurs nowhere else repeats nothing, and of equal stretches only the earliest needs sorting. No match is lost.
+anchor occurs nowhere else repeats nothing, and of equal stretches only the earliest needs sorting. A common phrase is
+enough to share an anchor, so the rest is narrowed once more, by anchors of twice the length. No match is lost.
 """
 
 from collections.abc import Iterable, Iterator
@@ -42,13 +43,13 @@ def sift_stretches(texts: DataFrame, min_bytes: int, bucket_size: int, anchor_by
     if not 1 <= min_bytes <= _HASHED_BYTES_AT_ONCE:
         raise ValueError(f"min_bytes must be between 1 and {_HASHED_BYTES_AT_ONCE}.")
     marks = _shared_stretches(texts, min_bytes, bucket_size, save)
-    sifted = save(_set_copies_aside(_cut_stretches(texts, marks, min_bytes)))
+    sifted = save(_set_copies_aside(_cut_stretches(texts, marks, min_bytes), min_bytes))
     weights = sifted.dropna(subset="anchor").groupBy("anchor").agg(F.sum(stretch_bytes()).alias("weight"))
     heavy = save(weights.where(F.col("weight") > anchor_bytes).select("anchor"))
     if not (heavy_count := heavy.count()):
         return sifted
     heavy = broadcast_if_small(heavy, heavy_count)
-    singles = _set_copies_aside(_single_suffixes(sifted.join(heavy, "anchor", "left_semi"), min_bytes))
+    singles = _set_copies_aside(_single_suffixes(sifted.join(heavy, "anchor", "left_semi"), min_bytes), min_bytes)
     return save(sifted.join(heavy, "anchor", "left_anti").unionByName(singles))
 
 
@@ -93,7 +94,7 @@ def _shared_stretches(texts: DataFrame, min_bytes: int, bucket_size: int, save:
 
 def _chunk(texts: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     """One row with the ``keys`` of these documents and their ``stretches``, packed in the order of the anchors."""
-    owners, anchors, *numbers = _anchored_stretches(texts["text"], min_bytes)
+    owners, anchors, *numbers = _anchored_stretches(texts["text"], min_bytes, min_bytes // 3)
     halves = anchors.view(np.uint32).reshape(-1, 2).T
     stretches = np.array([*halves, owners, *numbers], np.uint32).take(np.argsort(anchors), axis=1)
     keys = pa.ListArray.from_arrays([0, len(texts)], texts.select(list(KEY)).to_struct_array())
@@ -139,7 +140,7 @@ def _marks(keys: pa.Array, stretches: np.ndarray, parts: np.ndarray) -> pa.Recor
     return documents.append_column("marks", pa.ListArray.from_arrays(np.append(firsts, len(shared)), marks))
 
 
-def _anchored_stretches(texts: pa.Array, min_bytes: int) -> list[np.ndarray]:
+def _anchored_stretches(texts: pa.Array, min_bytes: int, max_width: int) -> list[np.ndarray]:
     """The suffixes of at least ``min_bytes``, in runs with one anchor: each run's text, anchor, start, size and load.
 
     A run's ``load`` is 1, unless the anchor recurs within it, as in a row of dashes. Then it counts for as many
@@ -151,7 +152,7 @@ def _anchored_stretches(texts: pa.Array, min_bytes: int) -> list[np.ndarray]:
     breaks = np.column_stack([offsets[:-1], limits]).ravel()
     found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool))]
     for first in range(0, len(data) - min_bytes + 1, _HASHED_BYTES_AT_ONCE):
-        hashes, least = _least_hashes(data[first : first + _HASHED_BYTES_AT_ONCE + min_bytes - 1], min_bytes)
+        hashes, least = _least_hashes(data[first : first + _HASHED_BYTES_AT_ONCE + min_bytes - 1], min_bytes, max_width)
         is_break = np.zeros(len(least), bool)
         is_break[breaks[slice(*np.searchsorted(breaks, [first, first + len(least)]))] - first] = True
         moves = np.flatnonzero(opens_run(least) | is_break)
@@ -166,14 +167,14 @@ def _anchored_stretches(texts: pa.Array, min_bytes: int) -> list[np.ndarray]:
     return [column[real] for column in (owners, anchors, *numbers)]
 
 
-def _least_hashes(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all strings of about a third of ``min_bytes``, and the least of them in every ``min_bytes``.
+def _least_hashes(data: np.ndarray, min_bytes: int, max_width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all strings of about ``max_width`` bytes, and the least of them in every ``min_bytes``.
 
     The least hashes have their place in the low bits, which also settles ties in favour of the leftmost.
     """
     width = 8 if min_bytes >= 24 else 1
     hashes = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1) * MIXERS[0]
-    while 2 * width <= min_bytes // 3:
+    while 2 * width <= max_width:
         hashes ^= hashes >> np.uint64(32)
         hashes, width = hashes[:-width] * MIXERS[0] + hashes[width:] * MIXERS[1], 2 * width
     least = hashes & ~_PLACES | np.arange(len(hashes), dtype=np.uint64)
@@ -206,20 +207,20 @@ def _single_suffixes(stretches: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def _set_copies_aside(stretches: DataFrame) -> DataFrame:
+def _set_copies_aside(stretches: DataFrame, min_bytes: int) -> DataFrame:
     """Deal the stretches of each anchor to its ``parts`` buckets, and sift every bucket."""
 
     def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _ in whole_groups(batches, ["bucket"]):
-            yield _sift_buckets(rows)
+            yield from _sift_buckets(rows, min_bytes)
 
     bucket = F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), F.col("parts"))).alias("bucket")
     dealt = stretches.select(bucket, (F.col("parts") > 1).alias("is_part"), "anchor", "load", *KEY, "start", "bytes")
     return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sift, _SIFTED)
 
 
-def _sift_buckets(stretches: pa.RecordBatch) -> pa.RecordBatch:
-    """The later copies of each distinct stretch, and its earliest one if that has a rival.
+def _sift_buckets(stretches: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The later copies of each distinct stretch, and as much of its earliest one as may match a rival.
 
     A stretch has none if it holds its anchor once, and all stretches of that anchor are copies of it.
     """
@@ -233,8 +234,33 @@ def _sift_buckets(stretches: pa.RecordBatch) -> pa.RecordBatch:
     is_open = (stretches["load"].to_numpy() > 1) | stretches["is_part"].to_numpy(zero_copy_only=False)
     rivals = earliest[np.unique(forms[np.concatenate([meetings, meetings - 1, np.flatnonzero(is_open)])])]
 
-    chosen = np.concatenate([copies, rivals])
-    rivals_only = pa.array(chosen, mask=np.arange(len(chosen)) < len(copies))
     ends = position[-1] + np.diff(flat_bytes(stretches["bytes"])[1]).astype(np.int32)
-    spans = {name: stretches[name].take(chosen) for name in (*KEY, "start")} | {"end": ends[chosen]}
-    return pa.record_batch(spans | {name: stretches[name].take(rivals_only) for name in ("anchor", "bytes")})
+    spans = {name: stretches[name].take(copies) for name in (*KEY, "start")} | {"end": ends[copies]}
+    yield pa.record_batch(spans | {name: pa.nulls(len(copies), stretches[name].type) for name in ("anchor", "bytes")})
+    yield _trim_rivals(stretches.take(rivals), min_bytes)
+
+
+def _trim_rivals(rivals: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """Each stretch from the first to the last suffix whose longer anchor occurs again in the bucket, if there is one.
+
+    Equal prefixes agree in that anchor too. A part of a split bucket does not see all its rivals, so it stays whole.
+    """
+    owners, anchors, starts, sizes, loads = _anchored_stretches(rivals["bytes"], min_bytes, 2 * min_bytes // 3)
+    numbers = np.unique(anchors.view(np.int64) ^ rivals["bucket"].to_numpy()[owners], return_inverse=True)[1]
+    is_part = rivals["is_part"].to_numpy(zero_copy_only=False)[owners]
+    shared = np.flatnonzero((np.bincount(numbers, loads)[numbers] > 1) | is_part)
+
+    firsts = np.flatnonzero(opens_run(owners[shared]))
+    ends = np.maximum.reduceat((starts + sizes)[shared], firsts) + min_bytes - 1
+    kept, starts = rivals.take(owners[shared[firsts]]), starts[shared[firsts]]
+    trimmed = [text[start:end] for text, start, end in zip(kept["bytes"].to_pylist(), starts, ends)]
+    origins = kept["start"].to_numpy()
+    return pa.record_batch(
+        {key: kept[key] for key in KEY}
+        | {
+            "start": (origins + starts).astype(np.int32),
+            "end": (origins + ends).astype(np.int32),
+            "anchor": kept["anchor"],
+            "bytes": pa.array(trimmed, kept["bytes"].type),
+        }
+    )

@@ -134,6 +134,20 @@ def test_an_anchor_too_heavy_for_a_volume_is_cut_into_single_suffixes(spark):
     assert stretches[0][2] == b"ab" * 50 and sum(len(row[2] or b"") for row in stretches) < 2_000
 
 
+def test_texts_that_share_only_a_phrase_are_not_sorted(spark):
+    rng = random.Random(5)
+    phrase, passage = rng.randbytes(25).hex(), rng.randbytes(50).hex()
+    shared = [phrase] * 40 + [passage] * 10
+    rows = [(number, f"{rng.randbytes(100).hex()}{own}{rng.randbytes(100).hex()}") for number, own in enumerate(shared)]
+    rows += [rows[0], rows[-1], (50, None), (None, "")]
+    texts = keyed_texts(documents(spark, rows)).withColumn("text", F.col("text").cast("binary"))
+    with scratch_tables(spark, "test") as save:
+        rivals = tuples(sift_stretches(texts, 100, 4_000, 10**6, save).dropna(), "doc_key", "start", "end", "bytes")
+    assert [row[0] for row in rivals if row[0] < 40] == []
+    assert [number for number, start, end, _ in rivals if start <= 200 and end >= 300] == list(range(40, 50))
+    assert all(data == rows[number][1].encode()[start:end] for number, start, end, data in rivals)
+
+
 def test_odd_rows_get_their_stated_results(spark):
     hundred, long = prose(random.Random(1), 50)[:100], prose(random.Random(2), 60_000)
     rows = [(1, None), (2, ""), (3, hundred), (3, hundred), (4, hundred[:99]), (5, hundred[99:])]
