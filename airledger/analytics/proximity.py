close_approaches: pair aircraft in wide cells unless a slot is crowded

Symptom: For 0.10 GB of snapshots the query wrote 295 MB of shuffle and read 333 MB.
Evidence: Cells were so small that each position was copied to eight of them: 750,269 positions became 5,996,872 rows and 220 MB, and were shuffled again as the other side of the join.
Fix: Use cells 16 times as wide, and join one listing of them to itself, which takes one shuffle of 891,448 rows. Slots in which a wide cell is crowded keep the fine cells and the salted join. Nothing is broadcast.
Effect: at 1 GB of input CPU 387 -> 284 s, shuffle 3.73 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 172 -> 168 MB; at 6 GB of input CPU 1582 -> 792 s, shuffle 22.50 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 310 -> 201 MB; with hot keys, at 1 GB of input CPU 424 -> 284 s, shuffle 3.21 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 206 -> 168 MB.

@@ -11,10 +11,14 @@ from airledger.operators.joins import HotKeys
 from airledger.operators.observations import fixes, newest_rows
 
 _CELL = ["slot_start", "layer", "band", "sector"]
+_AIRCRAFT = ["altitude", "hex", "lat", "lon"]
 
 # A cell's work grows with the square of its rows, so it is split long before its size alone would call for that.
 MAX_FIXES_PER_CELL = 2_000
 
+# A wide cell spans this many fine ones each way, so an aircraft is within reach of 1.2 cells on average instead of 8.
+_WIDE = 16
+
 
 def close_approaches(
     snapshots: DataFrame, max_km: float = 5.0, max_feet: int = 1000, min_altitude: int = 1000, slot_seconds: int = 10
@@ -23,8 +27,11 @@ def close_approaches(
 
     Space is cut into altitude layers, latitude bands and, within a band, sectors of about equal
     length, so there are few sectors near the poles and no seam at longitude 180. Each aircraft looks
-    for partners at or above its own altitude in the handful of cells within its reach. Candidates
-    thus stay in proportion to the true pairs, and every pair is met exactly once.
+    for partners at or above its own altitude in the cells within its reach, and every pair counts
+    once, in the upper aircraft's own cell.
+
+    Cells are wide, so that few aircraft are copied to a second one. A slot in which a wide cell is
+    crowded gets fine cells instead, where candidates stay in proportion to the true pairs.
     """
     airborne = fixes(snapshots.where(F.col("altitude") >= min_altitude))
     slot = slot_start("captured_at", slot_seconds * SECOND).alias("slot_start")
@@ -32,25 +39,59 @@ def close_approaches(
     positions = newest_rows(in_slots, ["hex", "slot_start"])
 
     reach = math.degrees(max_km / EARTH_RADIUS_KM) * 1.001
-    aircraft = F.struct("altitude", "hex", "lat", "lon")
-    upper = _in_own_cell(positions, reach, max_feet).select(*_CELL, aircraft.alias("upper"))
-    lower = _in_cells_within_reach(positions, reach, max_feet).select(*_CELL, aircraft.alias("lower"))
+    homes = _in_own_cell(in_slots, reach * _WIDE, max_feet * _WIDE)
+    crowded = _crowded(homes, _CELL)
+    if crowded:
+        is_busy = _crowded(homes.where(crowded.may_contain(*_CELL)), ["slot_start"]).may_contain("slot_start")
+        still_crowded = _crowded(_in_own_cell(in_slots.where(is_busy), reach, max_feet), _CELL)
+        busy = _pairs_in_fine_cells(positions.where(is_busy), reach, max_feet, still_crowded)
+        pairs = _pairs_in_wide_cells(positions.where(~is_busy), reach, max_feet, crowded).unionByName(busy)
+    else:
+        pairs = _pairs_in_wide_cells(positions, reach, max_feet, crowded)
+
     distance = haversine_km(F.col("lower.lat"), F.col("lower.lon"), F.col("upper.lat"), F.col("upper.lon"))
     altitude_gap = F.col("upper.altitude") - F.col("lower.altitude")
-    crowded = HotKeys.of(_in_own_cell(in_slots, reach, max_feet), _CELL, MAX_FIXES_PER_CELL, distinct="hex")
+    return pairs.where((altitude_gap < max_feet) & (distance < max_km)).select(
+        "slot_start",
+        F.least("lower.hex", "upper.hex").alias("hex_a"),
+        F.greatest("lower.hex", "upper.hex").alias("hex_b"),
+        distance.alias("distance_km"),
+        altitude_gap.alias("altitude_gap"),
+    )
+
+
+def _crowded(rows: DataFrame, keys: list[str]) -> HotKeys:
+    return HotKeys.of(rows, keys, MAX_FIXES_PER_CELL, distinct="hex")
+
+
+def _pairs_in_wide_cells(positions: DataFrame, reach: float, max_feet: int, crowded: HotKeys) -> DataFrame:
+    """Candidates as ``lower`` and ``upper``. One listing of the cells is joined to itself, so it is shuffled once."""
+    cell = F.struct(*_CELL)
+    homes = _in_own_cell(positions, reach * _WIDE, max_feet * _WIDE).withColumn("home", cell)
+    listed = _in_cells_within_reach(homes, reach, max_feet, _WIDE)
+    one, other = (
+        listed.select(*_CELL, F.struct(*_AIRCRAFT).alias(side), (cell == F.col("home")).alias(f"{side}_is_home"))
+        for side in ("one", "other")
+    )
+    is_level = F.abs(F.col("one.altitude") - F.col("other.altitude")) < max_feet
+    is_abreast = F.abs(F.col("one.lat") - F.col("other.lat")) <= reach
+    upper_is_home = F.when(F.col("one") > F.col("other"), F.col("one_is_home")).otherwise(F.col("other_is_home"))
     return (
-        crowded.join(lower, upper.hint("merge"), _CELL, spread_by="lower.hex")
-        .where((F.col("lower") < F.col("upper")) & (altitude_gap < max_feet) & (distance < max_km))
-        .select(
-            "slot_start",
-            F.least("lower.hex", "upper.hex").alias("hex_a"),
-            F.greatest("lower.hex", "upper.hex").alias("hex_b"),
-            distance.alias("distance_km"),
-            altitude_gap.alias("altitude_gap"),
-        )
+        crowded.join(one, other.hint("merge"), _CELL, spread_by="one.hex")
+        .where(is_level & is_abreast & (F.col("one.hex") < F.col("other.hex")) & upper_is_home)
+        .select("slot_start", F.least("one", "other").alias("lower"), F.greatest("one", "other").alias("upper"))
     )
 
 
+def _pairs_in_fine_cells(positions: DataFrame, reach: float, max_feet: int, crowded: HotKeys) -> DataFrame:
+    """Candidates as ``lower`` and ``upper``. Many fine cells are within reach, so only the lower side is copied."""
+    aircraft = F.struct(*_AIRCRAFT)
+    upper = _in_own_cell(positions, reach, max_feet).select(*_CELL, aircraft.alias("upper"))
+    lower = _in_cells_within_reach(positions, reach, max_feet).select(*_CELL, aircraft.alias("lower"))
+    pairs = crowded.join(lower, upper.hint("merge"), _CELL, spread_by="lower.hex")
+    return pairs.where(F.col("lower") < F.col("upper")).select("slot_start", "lower", "upper")
+
+
 def _band(lat: Column, reach: float) -> Column:
     return F.floor(lat / (2 * reach))
 
@@ -74,7 +115,8 @@ def _in_own_cell(positions: DataFrame, reach: float, max_feet: int) -> DataFrame
     )
 
 
-def _in_cells_within_reach(positions: DataFrame, reach: float, max_feet: int) -> DataFrame:
+def _in_cells_within_reach(positions: DataFrame, reach: float, max_feet: int, scale: int = 1) -> DataFrame:
+    size = reach * scale
     lat = F.col("lat")
     lon = F.col("lon")
     layer = floor_div(F.col("altitude"), max_feet)
@@ -83,9 +125,9 @@ def _in_cells_within_reach(positions: DataFrame, reach: float, max_feet: int) ->
     westmost = _sector(lon - lon_reach)
     eastmost = F.least(_sector(lon + lon_reach), westmost + F.col("sectors") - 1)
     return (
-        positions.withColumn("band", F.explode(F.sequence(_band(lat - reach, reach), _band(lat + reach, reach))))
-        .withColumn("sectors", _sectors_in_band(reach))
+        positions.withColumn("band", F.explode(F.sequence(_band(lat - reach, size), _band(lat + reach, size))))
+        .withColumn("sectors", _sectors_in_band(size))
         .withColumn("sector", F.explode(F.sequence(westmost, eastmost)))
         .withColumn("sector", F.pmod("sector", "sectors"))
-        .withColumn("layer", F.explode(F.array(layer, layer + 1)))
+        .withColumn("layer", F.explode(F.sequence(floor_div(layer, scale), floor_div(layer + 1, scale))))
     )

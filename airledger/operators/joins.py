@@ -55,6 +55,10 @@ class HotKeys:
         """Whether these values, in the types that were drawn, are a hot key."""
         return F.xxhash64(*keys).isin(list(self.salts))
 
+    def may_contain(self, *keys: Column | str) -> Column:
+        """Like :meth:`contains`, but true of all values if there may be more hot keys than are listed."""
+        return self.contains(*keys) if len(self.salts) < _MAX_HOT_KEYS else F.lit(True)
+
     def join(
         self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
     ) -> DataFrame:
