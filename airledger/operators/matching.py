message_state_lookup: shuffle the timeline once

Symptom: For 0.11 GB of messages and snapshots the query wrote and read 157 MB of shuffle.
Evidence: The timeline was shuffled by instant to merge equal times (75 MB), and again by slice to carry the state (81 MB). Merging only took it from 4,153,462 to 3,859,682 rows.
Fix: Partition by aircraft and slice once, so that one sort serves both steps. Only bursts are still merged before they move and cut into fine slices. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 443 -> 336 s, shuffle 1.89 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 1680 -> 1076 s, shuffle 11.70 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 805 -> 503 MB; with hot keys, at 1 GB of input CPU 897 -> 402 s, shuffle 6.08 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.27 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 671 -> 369 MB.

@@ -4,6 +4,8 @@ A busy transmitter would give a number of pairs that is quadratic in its traffic
 are put on one timeline instead, cut into slices, and each row reads what it needs off running values.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +29,11 @@ def states_at_messages(messages: DataFrame, snapshots: DataFrame, max_age: int)
         "hex", F.col("received_at").alias("at"), time_slot("received_at", width).alias(SLICE)
     )
     events = reports.unionByName(received, allowMissingColumns=True)
-    timeline = events.groupBy("hex", SLICE, "at").agg(
-        F.count_if(F.col("snapshot_id").isNull()).alias("messages"),
-        F.max("snapshot_id").alias("snapshot_id"),
-        F.max_by("altitude", "snapshot_id").alias("altitude"),
-    )
-    state = F.when(F.col("snapshot_id").isNotNull(), F.struct("at", "snapshot_id", "altitude"))
+    # A snapshot that is repeated in a later slice also counts towards crowding that one.
+    bursts = _bursts_in(events.withColumn("at", F.timestamp_micros(F.col(SLICE) * width)))
     age = micros_between("state.at", "at")
     return (
-        running_in_slices(timeline.withColumn("state", state), ["hex"], "at", _bursts_in(events), state=F.max)
+        _running_states(events, bursts)
         .where(F.col("messages") > 0)
         .withColumn("state", F.when(age <= max_age, F.col("state")))
         .select(
@@ -49,6 +47,27 @@ def states_at_messages(messages: DataFrame, snapshots: DataFrame, max_age: int)
     )
 
 
+def _running_states(events: DataFrame, bursts: Bursts) -> DataFrame:
+    """One row for each instant of a slice, with its number of ``messages`` and the newest ``state`` so far.
+
+    An ordinary slice is shuffled and sorted once, which serves both to merge its instants and to carry the state.
+    Only a burst, which may be a flood of copies, has its instants merged before they move, and is cut finer.
+    """
+    instant = ["hex", SLICE, "at"]
+    messages = F.count_if(F.col("snapshot_id").isNull()).alias("messages")
+    state = F.when(F.col("snapshot_id").isNotNull(), F.struct("at", "snapshot_id", "altitude"))
+    in_burst = bursts.crowded.may_contain("hex", SLICE)
+
+    calm = events.where(~in_burst).repartition("hex", SLICE).groupBy(instant).agg(messages, F.max(state).alias("state"))
+    states = running_in_slices(calm, ["hex"], "at", replace(bursts, crowded=HotKeys({})), state=F.max)
+    if not bursts.crowded:
+        return states
+    newest = [F.max("snapshot_id").alias("snapshot_id"), F.max_by("altitude", "snapshot_id").alias("altitude")]
+    busy = events.where(in_burst).groupBy(instant).agg(messages, *newest)
+    busy = busy.select(*instant, "messages", state.alias("state"))
+    return states.unionByName(running_in_slices(busy, ["hex"], "at", bursts, state=F.max))
+
+
 def backing_messages(reports: DataFrame, received: DataFrame, reach: int) -> DataFrame:
     """Count, for each report, its aircraft's messages from ``reach`` microseconds before it up to it.
 
